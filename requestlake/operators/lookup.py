@@ -1,0 +1,76 @@
+"""Joining per-key results back onto rows whose keys are very unevenly used."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from requestlake.functions.numbers import total
+from requestlake.session import checkpointed
+
+# Session settings and their defaults.
+BROADCAST_BYTES = ("spark.requestlake.lookup.broadcastBytes", 32 * 1024 * 1024)
+ROWS_PER_SALT = ("spark.requestlake.lookup.rowsPerSalt", 500_000)
+
+# Any key beyond this many of the most used holds less than 1/100,000 of the rows.
+MOST_HOT_KEYS = 100_000
+
+_BYTES_PER_FIELD = 16
+
+
+class Lookup:
+    """One row per key, to be attached to the many rows that carry the key.
+
+    ``entries`` has a column ``n``: how many rows carry the key. Only entries that satisfy
+    ``wanted`` are attached, but all of them tell which keys are hot.
+
+    The entries are computed once and measured. If they are small they are broadcast, and the rows
+    are not shuffled at all. Otherwise each hot key is split over as many salts as its rows need,
+    and only the entries of hot keys are copied.
+    """
+
+    def __init__(self, entries: DataFrame, keys: Sequence[str], wanted: Column | None = None):
+        settings = entries.sparkSession.conf
+        self._keys = list(keys)
+        self._rows_per_salt = int(settings.get(ROWS_PER_SALT[0], str(ROWS_PER_SALT[1])))
+        wanted = F.lit(True) if wanted is None else wanted
+        is_hot = F.col("n") > self._rows_per_salt
+        stored = checkpointed(entries.where(wanted | is_hot))
+        self._hot = stored.where(is_hot)
+        self._values = stored.where(wanted).drop("n")
+        limit = int(settings.get(BROADCAST_BYTES[0], str(BROADCAST_BYTES[1])))
+        self._fits_broadcast = size_in_bytes(self._values) <= limit
+
+    def attach(self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``rows`` with the entries, inner or left. ``spread_by`` tells the rows apart."""
+        if self._fits_broadcast:
+            return rows.join(F.broadcast(self._values), self._keys, how)
+        spread = F.xxhash64(*spread_by)
+        unmatchable = F.exists(F.array(*map(F.isnull, self._keys)), lambda is_null: is_null)
+        row_salt = F.when(unmatchable, spread).otherwise(F.pmod(spread, "_salts"))
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+        salted_rows = self._salted(rows, row_salt)
+        salted_values = self._salted(self._values, every_salt)
+        return salted_rows.join(salted_values, [*self._keys, "_salt"], how).drop("_salt")
+
+    def _salted(self, frame: DataFrame, salt: Column) -> DataFrame:
+        key_hash = F.xxhash64(*self._keys).alias("_key_hash")
+        salts = (
+            self._hot.groupBy(key_hash)
+            .agg(F.ceil(F.sum("n") / self._rows_per_salt).alias("_salts"))
+            .orderBy(F.desc("_salts"), "_key_hash")
+            .limit(MOST_HOT_KEYS)
+        )
+        return (
+            frame.select("*", key_hash)
+            .join(F.broadcast(salts), "_key_hash", "left")
+            .fillna({"_salts": 1})
+            .withColumn("_salt", salt)
+            .drop("_key_hash", "_salts")
+        )
+
+
+def size_in_bytes(frame: DataFrame) -> int:
+    """Measure about how much memory the rows of a frame take."""
+    printed = F.octet_length(F.struct("*").cast("string")).cast("long")
+    return frame.agg(total(printed + _BYTES_PER_FIELD * len(frame.columns))).collect()[0][0]
