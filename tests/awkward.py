@@ -59,7 +59,7 @@ DESCRIPTORS = ("Rear Lot", "Rear Lots", "rear\u00a0 lot", "loud loud LOUD", "噪
 def write_awkward_dataset(folder, seed=7):
     chance = random.Random(seed)
     raw = _raw_requests(chance)
-    keys = sorted({record["unique_key"] for record in raw} - {None})
+    keys = sorted({record.get("unique_key") for record in raw} - {None})
     return write_dataset(
         folder,
         raw_requests=raw,
