@@ -13,13 +13,19 @@ PLACEHOLDERS = ("UNSPECIFIED", "N/A", "NA", "NONE", "")
 # Unicode white space, and the four ASCII separator controls.
 WHITE_SPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
 
+# Printable ASCII, in which the only white space is the plain space.
+_PLAIN_TEXT = r"\A[ -~]*+\z"
+
 # A word is two or more letters, digits or underscores in any script.
 WORD = r"[\p{L}\p{N}_]{2,}"
 
 
 def normalize_text(text: ColumnOrName) -> Column:
     """Collapse white space, trim and upper-case. Null becomes the empty string."""
-    collapsed = F.regexp_replace(text, WHITE_SPACE_RUN, " ")
+    text = as_column(text)
+    # Most values have nothing to collapse, and finding that out costs half of a replacement.
+    is_tidy = text.rlike(_PLAIN_TEXT) & ~text.contains("  ")
+    collapsed = F.when(is_tidy, text).otherwise(F.regexp_replace(text, WHITE_SPACE_RUN, " "))
     return F.coalesce(F.upper(F.trim(collapsed)), F.lit(""))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from requestlake.functions.numbers import rounded_percent
 from requestlake.functions.times import month_label
+from requestlake.operators.joins import join_by_request
 from requestlake.schemas import FLAGS
 
 TOP = 10
@@ -23,7 +24,7 @@ def current_predictions(prediction_sets: DataFrame) -> DataFrame:
 
 def enrich(requests: DataFrame, predictions: DataFrame) -> DataFrame:
     """Give every request its prediction, if it has one. Keys are unique on both sides."""
-    return requests.join(predictions, "unique_key", "left").select("*", prediction_matches())
+    return join_by_request(requests, predictions, "left").select("*", prediction_matches())
 
 
 def monthly_volume(requests: DataFrame) -> DataFrame:

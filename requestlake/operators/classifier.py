@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,10 @@ from requestlake.session import checkpointed
 MAX_CLASSES = 10_000
 MAX_WEIGHTS = 25_000_000
 
+# The fit ends when twenty iterations together lower the objective by less than this fraction.
+STALL_FRACTION = 5e-4
+_TIGHTEST_TOLERANCE = 1e-7
+
 
 def fit_classifier(
     rows: DataFrame,
@@ -59,6 +63,7 @@ class FitProblem:
         label = F.array_position(F.lit(self._labels), F.col("label")) - 1
         self._features = checkpointed(
             unit_vectors(examples, placed, "place").select(
+                "text_id",
                 label.cast("int").alias("label"),
                 "n",
                 _sparse_vector(max(self._terms.num_rows, 1)).alias("features"),
@@ -74,7 +79,7 @@ class FitProblem:
         weights = np.zeros((len(self._labels), self._terms.num_rows))
         intercepts = np.zeros(len(self._labels))
         if len(self._labels) > 1:
-            fitted = self._estimator(c).fit(self._weighted_features(balanced))
+            fitted = self._fit(c, balanced)
             free = fitted.interceptVector.size
             weights[-free:] = fitted.coefficientMatrix.toArray()[:, : self._terms.num_rows]
             intercepts[-free:] = fitted.interceptVector.toArray()
@@ -84,20 +89,32 @@ class FitProblem:
             self._labels, intercepts.tolist(), self._spark.createDataFrame(terms, TERMS_SCHEMA)
         )
 
-    def _estimator(self, c: float) -> LogisticRegression:
+    def _fit(self, c: float, balanced: bool) -> LogisticRegressionModel:
+        rows = self._class_rows
+        class_weights = rows.mean() / rows if balanced else np.ones(len(rows))
+        weight = F.col("n") * F.get(F.lit(class_weights.tolist()), "label")
+        weighted = self._features.withColumn("weight", weight)
+
+        # MLlib measures progress against the objective at the start, which is the entropy of the
+        # labels. Scaling by a lower bound of the minimum measures it against the result instead.
+        priors = rows * class_weights / rows.sum()
+        tolerance = STALL_FRACTION * _least_mean_loss(weighted) / -(priors @ np.log(priors))
         # MLlib averages the loss over the rows, so the penalty is divided by their number.
         return LogisticRegression(
             weightCol="weight",
-            regParam=1 / (c * float(self._class_rows.sum())),
+            regParam=1 / (c * float(rows.sum())),
             standardization=False,
             maxIter=self._max_iterations,
-        )
+            tol=max(float(tolerance), _TIGHTEST_TOLERANCE),
+        ).fit(weighted)
+
 
-    def _weighted_features(self, balanced: bool) -> DataFrame:
-        weight = F.col("n").cast("double")
-        if balanced:
-            weight *= F.get(F.lit((self._class_rows.mean() / self._class_rows).tolist()), "label")
-        return self._features.withColumn("weight", weight)
+def _least_mean_loss(weighted: DataFrame) -> float:
+    """Give the entropy of the label given the text, which no model of the text can go below."""
+    weight = F.col("weight")
+    loss = F.sum(weight) * F.ln(F.sum(weight)) - F.sum(weight * F.ln(weight))
+    texts = weighted.groupBy("text_id").agg(loss.alias("loss"), F.sum(weight).alias("weight"))
+    return texts.agg(F.sum("loss") / F.sum(weight)).collect()[0][0]
 
 
 def _bounded(parameters: DataFrame, most: int) -> pa.Table:

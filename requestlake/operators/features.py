@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from requestlake.functions.numbers import total
 from requestlake.functions.text import digest, term_counts, terms
-from requestlake.operators.lookup import Lookup
+from requestlake.operators.joins import Lookup, join_dimension
 from requestlake.session import checkpointed
 
 MIN_TERM_ROWS = 5
@@ -27,11 +27,15 @@ def with_text_id(rows: DataFrame) -> DataFrame:
 
 
 def text_ngrams(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` with one row per distinct term, its number of words and its occurrences."""
+    """Replace ``text`` with a row per distinct term and its occurrences. Reads ``rows`` twice."""
     others = [name for name in rows.columns if name != "text"]
+    split = with_text_id(distinct_texts(rows)).withColumn("terms", term_counts("text"))
     n_words = F.when(F.col("term").contains(" "), 2).otherwise(1)
-    return rows.select(*others, F.inline(term_counts("text"))).select(
-        *others, "term", n_words.alias("n_words"), "occurrences"
+    return (
+        Lookup(split.drop("text"), ["text_id"])
+        .attach(with_text_id(rows), spread_by=others)
+        .select(*others, F.inline("terms"))
+        .select(*others, "term", n_words.alias("n_words"), "occurrences")
     )
 
 
@@ -51,13 +55,11 @@ def term_values(texts: DataFrame, known_terms: DataFrame) -> DataFrame:
     """Give one row per text and term, with ``value``, its occurrences times its idf.
 
     ``text_id`` replaces ``text``, and the columns of ``known_terms`` are added. They and the value
-    are null for unknown terms, and in the single row of a text without terms. Spark broadcasts the
-    known terms while they are below its size threshold and splits skewed terms beyond it.
+    are null for unknown terms, and in the single row of a text without terms.
     """
+    found = with_text_id(texts).select("*", F.inline_outer(term_counts("text")))
     return (
-        with_text_id(texts)
-        .select("*", F.inline_outer(term_counts("text")))
-        .join(known_terms, "term", "left")
+        join_dimension(found, known_terms, "term", spread_by=["text_id"])
         .withColumn("value", F.col("occurrences") * F.col("idf"))
         .drop("text", "idf")
     )
@@ -88,7 +90,7 @@ def unit_vectors(texts: DataFrame, known_terms: DataFrame, coordinate: str = "te
 
 def tfidf_features(rows: DataFrame, texts: DataFrame, known_terms: DataFrame) -> DataFrame:
     """Replace each row's ``text``, one of ``texts``, with a row per known term and its weight."""
-    vectors = Lookup(unit_vectors(texts, known_terms), ["text_id"])
+    vectors = Lookup(unit_vectors(texts, checkpointed(known_terms)), ["text_id"])
     others = [name for name in rows.columns if name != "text"]
     pairs = F.inline(F.arrays_zip("coordinates", "weights")).alias("term", "weight")
     return vectors.attach(with_text_id(rows), spread_by=others).select(*others, pairs)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from requestlake.functions.numbers import percent, rounded_percent, total
 from requestlake.functions.times import parse_timestamp
-from requestlake.operators.lookup import Lookup
+from requestlake.operators.joins import Lookup
 from requestlake.operators.validation import (
     LANDING_ORDER,
     drop_missing_required,

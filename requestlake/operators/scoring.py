@@ -16,7 +16,7 @@ from requestlake.operators.features import (
     vector_length,
     with_text_id,
 )
-from requestlake.operators.lookup import Lookup
+from requestlake.operators.joins import Lookup
 from requestlake.session import checkpointed
 
 REVIEW_CONFIDENCE = 0.9

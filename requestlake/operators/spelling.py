@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from requestlake.functions.text import digest
 from requestlake.operators.components import connected_components
-from requestlake.operators.lookup import Lookup
+from requestlake.operators.joins import Lookup
 from requestlake.session import checkpointed
 
 SPELLING_FIELDS = ("complaint_type", "descriptor", "city")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from requestlake.functions.numbers import total
 from requestlake.functions.text import complaint_text
 from requestlake.operators.features import MIN_TERM_ROWS, distinct_texts
-from requestlake.operators.lookup import Lookup
+from requestlake.operators.joins import Lookup
 from requestlake.operators.sampling import uniform_sample
 from requestlake.session import checkpointed
 

@@ -16,6 +16,7 @@ from requestlake.functions import ColumnOrName
 from requestlake.functions.numbers import parse_decimal
 from requestlake.functions.text import PLACEHOLDERS, is_placeholder, normalize_text
 from requestlake.functions.times import local_time, parse_timestamp
+from requestlake.operators.joins import join_by_request
 from requestlake.schemas import NORMALIZED_FIELDS, REQUEST_COLUMNS
 
 LANDING_ORDER = ("source_file", "source_pos")
@@ -58,7 +59,7 @@ def first_per_key(
 
 def drop_claimed(records: DataFrame, claimed: DataFrame) -> DataFrame:
     """Drop records whose key is among ``claimed``."""
-    return records.join(claimed.select("unique_key"), "unique_key", "left_anti")
+    return join_by_request(records, claimed.select("unique_key"), "left_anti")
 
 
 def claimed_keys(records: DataFrame) -> DataFrame:

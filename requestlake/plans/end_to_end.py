@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from requestlake.operators.joins import join_by_request
 from requestlake.operators.monitoring import DEFAULT_THRESHOLDS, Thresholds
 from requestlake.operators.training import DEFAULT_SETTINGS, TrainingSettings
 from requestlake.operators.validation import DEFAULT_RULES, Rules
@@ -98,9 +99,9 @@ class Lake:
             F.sum("rows_in").alias("rows_landed")
         )
         predictions = ServedTables(self.spark, self.folder("served")).predictions.read()
+        scored = join_by_request(validation.requests, predictions, "left")
         kept = (
-            validation.requests.join(predictions, "unique_key", "left")
-            .join(data.requests().select("unique_key", "label"), "unique_key", "left")
+            join_by_request(scored, data.requests().select("unique_key", "label"), "left")
             .groupBy("file_month")
             .agg(
                 F.count("*").alias("rows_clean"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from requestlake.errors import NoDataError
 from requestlake.operators import analytics
 from requestlake.operators.changes import TRACKED_COLUMNS, current_portal_requests, upsert_requests
+from requestlake.operators.joins import join_by_request
 from requestlake.operators.scoring import AgencyModel, predict_requests
 from requestlake.operators.validation import DEFAULT_RULES, Rules
 from requestlake.schemas import LINEAGE
@@ -20,7 +21,7 @@ from requestlake.sources.served import ServedTables
 
 ENRICHED_VIEW = """
 CREATE OR REPLACE TEMPORARY VIEW requests_enriched AS
-SELECT *, agency = predicted_agency AS prediction_matches
+SELECT /*+ MERGE(predictions) */ *, agency = predicted_agency AS prediction_matches
 FROM requests LEFT JOIN predictions USING (unique_key)
 """
 
@@ -91,12 +92,12 @@ def score_missing(requests: DataFrame, model: AgencyModel, served_folder: str) -
     table = ServedTables(requests.sparkSession, served_folder).predictions
     before = table.read()
     texts = requests.select("unique_key", "complaint_type_norm", "descriptor_norm")
-    matched = checkpointed(texts.join(before, "unique_key", "left"))
+    matched = checkpointed(join_by_request(texts, before, "left"))
     kept = matched.where(F.isnotnull("model_file")).select(*before.columns)
     table.overwrite(kept.union(predict_requests(matched.where(F.isnull("model_file")), model)))
 
     known = before.select("unique_key", F.lit("kept").alias("action"))
-    return table.read().join(known, "unique_key", "left").fillna({"action": "inserted"})
+    return join_by_request(table.read(), known, "left").fillna({"action": "inserted"})
 
 
 def store_prediction_sets(

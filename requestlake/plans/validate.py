@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from requestlake.operators.changes import repulled_requests
+from requestlake.operators.joins import with_keys_of
 from requestlake.operators.quality import (
     COUNTERS,
     file_quality_stats,
@@ -19,7 +20,7 @@ from requestlake.session import checkpointed
 from requestlake.sources.clean_layer import CleanLayer
 from requestlake.sources.files import Folder, utc_stamp
 from requestlake.sources.landed_files import file_manifest, file_records, parse_files
-from requestlake.sources.raw_layer import MONTH_FILE_NAME
+from requestlake.sources.raw_layer import with_source_file
 from requestlake.sources.reports import keyed_section, write_report
 
 FILES_PER_REPORT_PAGE = 20_000
@@ -113,7 +114,8 @@ def validate_increment(
     same records, neither loses nor repeats a row.
     """
     layer = CleanLayer(records.sparkSession, clean_folder)
-    return layer.add(drop_claimed(claims(records, now, rules), layer.claims()))
+    arrivals = checkpointed(claims(records, now, rules))
+    return layer.add(drop_claimed(arrivals, with_keys_of(layer.claims(), arrivals)))
 
 
 def quarantine_rejects(raw: DataFrame, quarantine_folder: str) -> DataFrame:
@@ -135,9 +137,8 @@ def refresh_months(
     """Rebuild stale months of the clean layer from the portal, and compare sizes by month."""
     layer = CleanLayer(portal_rows.sparkSession, clean_folder)
     before = layer.requests()
-    name = F.format_string(MONTH_FILE_NAME, "file_month", F.lit(utc_stamp()))
     repulled = repulled_requests(portal_rows, before, months, now, rules)
-    layer.replace_months(repulled.withColumn("source_file", name), months)
+    layer.replace_months(with_source_file(repulled, utc_stamp()), months)
 
     after = F.col("after")
     return (

@@ -27,6 +27,9 @@ TABLE_SCHEMAS = {
     "pull_ranges": schemas.PULL_RANGES_SCHEMA,
 }
 
+# A stream works off a backlog in batches of this size, so that a stop loses little.
+MAX_BATCH_BYTES = 2**40
+
 TEXT_COLUMNS = ("complaint_type_norm", "descriptor_norm")
 
 
@@ -45,6 +48,7 @@ class Dataset:
     def stream(self, name: str) -> DataFrame:
         """Read a table as a stream. The pattern lets a single file stand where a folder is due."""
         reader = self._spark.readStream.schema(TABLE_SCHEMAS[name])
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
         return reader.parquet(f"{self._folder}/{{{name}.parquet}}")
 
     def portal(self) -> DataFrame:

@@ -31,7 +31,7 @@ def text_feature(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_ngrams(spark: SparkSession, folder: str) -> DataFrame:
     """Split each request's text into its words and word pairs."""
-    return features.text_ngrams(text_feature(spark, folder))
+    return features.text_ngrams(checkpointed(text_feature(spark, folder)))
 
 
 def training_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requestlake.operators.validation import drop_unparseable, first_per_key
+from requestlake.operators.joins import broadcast_if_small, join_by_request, with_keys_of
+from requestlake.operators.validation import LANDING_ORDER, drop_unparseable
 from requestlake.schemas import CLEAN_SCHEMA
+from requestlake.session import checkpointed
 from requestlake.sources.tables import VersionedTable
 
 DROPPED_PARTITION = "dropped"
@@ -45,7 +47,29 @@ class CleanLayer:
 
     def merge(self, claims: DataFrame, notes: dict | None = None) -> None:
         """Add claims that may compete with stored ones. The record landed first wins its key."""
-        self.table.merge(_set_dropped_aside(claims), "unique_key", first_per_key, notes)
+        merge_claims(self.table, _set_dropped_aside(claims), notes)
+
+
+def merge_claims(table: VersionedTable, claims: DataFrame, notes: dict | None = None) -> None:
+    """Merge claims into a table that is partitioned by ``file_month``.
+
+    New keys are appended and later copies are ignored. Only a month in which a stored claim loses
+    to an earlier record is rewritten.
+    """
+    if not table.exists():
+        table.append(claims, notes)
+        return
+    arrivals, place = checkpointed(claims), F.struct(*LANDING_ORDER)
+    rivals = with_keys_of(table.read(), arrivals).select(
+        "unique_key", place.alias("rival_place"), F.col("file_month").alias("rival_month")
+    )
+    wins = F.isnull("rival_place") | (place < F.col("rival_place"))
+    winners = checkpointed(join_by_request(arrivals, rivals, "left").where(wins))
+    displaced = winners.where(F.isnotnull("rival_place"))
+    months = table.partitions_of(displaced.withColumn("file_month", F.col("rival_month")))
+    losing_keys = broadcast_if_small(displaced.select("unique_key"))
+    staying = table.read(months).join(losing_keys, "unique_key", "left_anti")
+    table.replace_partitions(staying.unionByName(winners.select(*claims.columns)), months, notes)
 
 
 def _set_dropped_aside(claims: DataFrame) -> DataFrame:

@@ -20,9 +20,12 @@ class Folder:
     """A folder reached through Hadoop's file system API. It offers no way to delete anything."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        location = self._hadoop_path(str(path))
+        self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        if not location.isAbsolute():
+            location = self._files.makeQualified(location)
+        self.path = location.toString()
 
     def child(self, name: str) -> str:
         """Give the full path of an entry."""

@@ -10,8 +10,8 @@ from requestlake.schemas import RAW_SCHEMA
 from requestlake.sources.files import Folder, utc_stamp
 from requestlake.sources.tables import VersionedTable
 
-# Names under which a month (yyyyMM, UTC stamp) and a sample are landed.
-MONTH_FILE_NAME = "311_%s_%s.json"
+# Names under which a month and a sample are landed.
+MONTH_FILE_NAME = "311_{month}_{stamp}.json"
 SAMPLE_PREFIX = "311_sample"
 
 _FULL_PRECISION_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -38,14 +38,19 @@ class RawLayer:
         stamp = utc_stamp()
         entries = {
             window.file_month: {
-                "source_file": MONTH_FILE_NAME % (window.file_month, stamp),
+                "source_file": MONTH_FILE_NAME.format(month=window.file_month, stamp=stamp),
                 "window_start": window.start.isoformat(),
                 "window_end": window.end.isoformat(),
             }
             for window in windows
         }
-        name = F.format_string(MONTH_FILE_NAME, "file_month", F.lit(stamp))
-        self._table.append(records.withColumn("source_file", name), entries)
+        self._table.append(with_source_file(records, stamp), entries)
+
+
+def with_source_file(records: DataFrame, stamp: str) -> DataFrame:
+    """Name the file of each record's ``file_month``."""
+    before, after = MONTH_FILE_NAME.format(month="|", stamp=stamp).split("|")
+    return records.withColumn("source_file", F.concat(F.lit(before), "file_month", F.lit(after)))
 
 
 def land_sample(sample: DataFrame, folder: str) -> DataFrame:

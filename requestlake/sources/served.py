@@ -3,19 +3,21 @@
 from pyspark.sql import SparkSession
 
 from requestlake.schemas import PREDICTIONS_SCHEMA, REQUESTS_SCHEMA
-from requestlake.sources.tables import VersionedTable
+from requestlake.sources.tables import BucketedTable, VersionedTable
 
 
 class ServedTables:
     """Requests and predictions are stored apart, so retraining never rewrites validated data.
 
-    ``predictions`` holds at most one row per request. ``prediction_sets`` keeps whole sets of
-    several models side by side.
+    Both hold at most one row per request and are bucketed alike, so the enriched view joins them
+    without a shuffle. ``prediction_sets`` keeps whole sets of several models side by side.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.requests = VersionedTable(spark, f"{folder}/requests", REQUESTS_SCHEMA)
-        self.predictions = VersionedTable(spark, f"{folder}/predictions", PREDICTIONS_SCHEMA)
+        self.requests = BucketedTable(spark, f"{folder}/requests", REQUESTS_SCHEMA, "unique_key")
+        self.predictions = BucketedTable(
+            spark, f"{folder}/predictions", PREDICTIONS_SCHEMA, "unique_key"
+        )
         self.prediction_sets = VersionedTable(
             spark, f"{folder}/prediction_sets", PREDICTIONS_SCHEMA, ("model_file",)
         )

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from requestlake.frames import empty_frame
+from requestlake.operators.joins import with_keys_of
+from requestlake.session import checkpointed
 from requestlake.sources.files import Folder
 
 # How Spark names the folder of a null or empty partition value.
@@ -88,10 +90,13 @@ class VersionedTable:
     ) -> None:
         """Upsert ``changes``, rewriting only the partitions that hold one of their keys.
 
-        ``resolve`` gets stored and changed rows together and returns one row per key.
-        ``changes`` is read twice.
+        ``resolve`` reduces any mix of stored and changed rows to one row per key.
         """
-        touched = self.partitions_of(self.read().join(changes.select(key), key, "left_semi"))
+        if not self.exists():
+            self.append(resolve(changes), notes)
+            return
+        changes = checkpointed(resolve(changes))
+        touched = self.partitions_of(with_keys_of(self.read(), changes, key))
         rows = resolve(self.read(touched).unionByName(changes))
         self.replace_partitions(rows, touched, notes)
 
@@ -119,13 +124,16 @@ class VersionedTable:
             .selectExpr(*self._schema.names)
         )
 
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.write.format(self._format).partitionBy(*self._partition_by)
+        writer.save(self._data.child(folder))
+
     def _change(
         self, rows: DataFrame, keep: Callable[[str], bool], notes: dict | None
     ) -> list[str]:
         before = self._current()
         write = f"write=w{uuid.uuid4().hex}"
-        writer = rows.to(self._schema).write.format(self._format)
-        writer.partitionBy(*self._partition_by).save(self._data.child(write))
+        self._save(rows.to(self._schema), write)
         added = self._leaves(write)
         after = _Version(
             number=before.number + 1,
@@ -143,6 +151,46 @@ class VersionedTable:
         return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version()
 
 
+class BucketedTable(VersionedTable):
+    """A table that is bucketed and sorted by a unique key, so joins on the key need no shuffle.
+
+    A write gets one bucket per shuffle partition, and records their number beside its files. Spark
+    only knows of buckets through its catalog, so each write is registered there, as an external
+    table, by the sessions that use it.
+    """
+
+    _BUCKETS_FILE = "_buckets"
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: str):
+        super().__init__(spark, folder, schema)
+        self._key = key
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        buckets = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = rows.repartition(buckets, self._key).write.format(self._format)
+        writer.bucketBy(buckets, self._key).sortBy(self._key).saveAsTable(
+            _catalog_name(folder), path=self._data.child(folder)
+        )
+        self._data.publish_text(f"{folder}/{self._BUCKETS_FILE}", str(buckets))
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        if len(folders) != 1:
+            return super()._load(folders)
+        name = _catalog_name(folders[0])
+        buckets = int(self._data.read_text(f"{folders[0]}/{self._BUCKETS_FILE}"))
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({self._schema.toDDL()}) USING {self._format} "
+            f"CLUSTERED BY ({self._key}) SORTED BY ({self._key}) INTO {buckets} BUCKETS "
+            "LOCATION :location",
+            args={"location": self._data.child(folders[0])},
+        )
+        return self._spark.table(name)
+
+
+def _catalog_name(folder: str) -> str:
+    return f"requestlake_{folder.removeprefix('write=')}"
+
+
 def _is_in(folder: str, partitions: Collection[str]) -> bool:
     value = unquote(folder.split("/")[1].partition("=")[2])
     return any(value == (partition or _DEFAULT_PARTITION) for partition in partitions)

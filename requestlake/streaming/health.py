@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from requestlake.functions.numbers import percent
 from requestlake.functions.text import normalize_text
 from requestlake.functions.times import day_of, days, month_key, parse_timestamp
+from requestlake.operators.joins import with_keys_of
 from requestlake.operators.monitoring import DEFAULT_THRESHOLDS, Thresholds, detect_drift
 from requestlake.operators.validation import (
     DEFAULT_RULES,
@@ -18,6 +19,7 @@ from requestlake.operators.validation import (
 )
 from requestlake.schemas import LINEAGE, MONITORED_FLAGS
 from requestlake.session import checkpointed
+from requestlake.sources.clean_layer import merge_claims
 from requestlake.sources.tables import VersionedTable
 from requestlake.streaming.base import BatchMark, TableUpdateJob
 
@@ -62,9 +64,7 @@ class DailyVolume(TableUpdateJob):
             .agg(F.count("*").alias("records"), F.max("created").alias("newest_record"))
             .withColumn("created_month", month_key("created_day"))
         )
-        seen = self._seen.read(self._seen.partitions_of(arrivals))
-        same = [arrivals[name].eqNullSafe(seen[name]) for name in seen.columns]
-        unseen = arrivals.join(seen, same, "left_anti")
+        unseen = self._not_yet_seen(arrivals) if self._seen.exists() else arrivals
         if mark.is_missing_from(self._counts):
             new_keys = unseen.select("created_day", "agency", F.lit(1).alias("n"))
             counts = (
@@ -84,6 +84,12 @@ class DailyVolume(TableUpdateJob):
     def result(self) -> DataFrame:
         return self._counts.read()
 
+    def _not_yet_seen(self, arrivals: DataFrame) -> DataFrame:
+        seen = with_keys_of(self._seen.read(self._seen.partitions_of(arrivals)), arrivals)
+        entry = F.struct("created_day", "agency", "unique_key").alias("entry")
+        entries = seen.select(entry).hint("merge")
+        return checkpointed(arrivals.select("*", entry).join(entries, "entry", "left_anti"))
+
 
 class QualityWindows(TableUpdateJob):
     """Keeps flag rates of portal rows over a sliding period that starts at every midnight.
@@ -153,7 +159,7 @@ class DriftWatch(TableUpdateJob):
                 normalize_text("complaint_type").alias("complaint_type_norm"),
                 *LINEAGE,
             )
-            self._claims.merge(arrivals, "unique_key", first_per_key, mark.notes)
+            merge_claims(self._claims, arrivals, mark.notes)
         requests = drop_unparseable(self._claims.read())
         self._alerts.overwrite(detect_drift(requests, self._thresholds), mark.notes)
 

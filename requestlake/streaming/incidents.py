@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from requestlake.functions.text import normalize_text
 from requestlake.functions.times import day_of, month_key, parse_timestamp
-from requestlake.operators.lookup import Lookup
+from requestlake.operators.joins import Lookup
 from requestlake.session import checkpointed
 from requestlake.sources.tables import VersionedTable
 from requestlake.streaming.base import BatchMark, TableUpdateJob

@@ -8,6 +8,7 @@ from requestlake.functions.numbers import percent, total
 from requestlake.functions.text import raw_complaint_text
 from requestlake.functions.times import month_key, parse_timestamp
 from requestlake.operators.analytics import prediction_matches
+from requestlake.operators.joins import broadcast_if_small
 from requestlake.operators.scoring import predict
 from requestlake.session import checkpointed
 from requestlake.sources.models import ModelStore
@@ -98,13 +99,18 @@ class AgreementTracker(TableUpdateJob):
         return self._counts.read()
 
     def _completed_pairs(self, mark: BatchMark) -> DataFrame:
-        def pair(requests: DataFrame, predictions: DataFrame) -> DataFrame:
-            left = requests.select("unique_key", "created_month", "agency", "n")
-            right = predictions.selectExpr("unique_key", "model_file", "predicted_agency", "n AS m")
-            return left.join(right, "unique_key").withColumn("n", F.col("n") * F.col("m"))
+        def pair(stored: DataFrame, other_side: DataFrame) -> DataFrame:
+            new = broadcast_if_small(other_side.where(is_new).drop("batch_id"))
+            return stored.join(new, "unique_key").withColumn("n", F.col("n") * F.col("copies"))
 
         is_new = F.col("batch_id") == mark.batch_id
-        requests = self._arrivals.read(["request"])
-        predictions = self._arrivals.read(["prediction"])
-        by_new_request = pair(requests.where(is_new), predictions)
-        return by_new_request.union(pair(requests.where(~is_new), predictions.where(is_new)))
+        requests = self._arrivals.read(["request"]).select(
+            "unique_key", "batch_id", "created_month", "agency", "n"
+        )
+        predictions = self._arrivals.read(["prediction"]).select(
+            "unique_key", "batch_id", "model_file", "predicted_agency", F.col("n").alias("copies")
+        )
+        pairs = pair(requests, predictions)
+        if mark.batch_id > 0:
+            pairs = pairs.unionByName(pair(predictions.where(~is_new), requests))
+        return pairs

@@ -62,7 +62,7 @@ class StatusTracker(TableUpdateJob):
                     "versions": F.lit(1),
                 }
             )
-            self._table.merge(_latest_status(updates), "unique_key", _latest_status, mark.notes)
+            self._table.merge(updates, "unique_key", _latest_status, mark.notes)
 
     def result(self) -> DataFrame:
         return self._table.read().drop("updated_month")

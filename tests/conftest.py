@@ -5,15 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from requestlake.operators.lookup import BROADCAST_BYTES, ROWS_PER_SALT
+from requestlake.operators.joins import BROADCAST_BYTES, ROWS_PER_SALT
 from requestlake.session import build_session
 from tests.awkward import write_awkward_dataset
 from tests.support import configured
 
 # Makes small data take the paths of large data: nothing is broadcast, and keys are hot early.
 AS_IF_LARGE = {
-    BROADCAST_BYTES[0]: "-1",
-    ROWS_PER_SALT[0]: "40",
+    BROADCAST_BYTES.name: "-1",
+    ROWS_PER_SALT.name: "40",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
