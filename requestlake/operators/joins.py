@@ -72,7 +72,7 @@ def join_dimension(
 
 
 class Lookup:
-    """One row per key, to be attached to the many rows that carry the key.
+    """A row or a few per key, to be attached to the many rows that carry the key.
 
     ``entries`` has a column ``n``: how many rows carry the key. Only entries that satisfy
     ``wanted`` are attached, but all of them tell which keys are hot.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from requestlake.session import checkpointed
 
-_SPARE_DEVIATIONS = 6
+_BAND_DEVIATIONS = 6
 
 
 def uniform_sample(
@@ -15,15 +15,19 @@ def uniform_sample(
 ) -> DataFrame:
     """Draw ``min(size, population)`` rows, those whose seeded hash of a unique key is smallest.
 
-    ``population`` is the number of rows. It tells about how small a drawn hash must be, so a filter
-    leaves barely more than ``size`` rows to rank. Should it leave too few, it is widened.
+    ``population`` is the number of rows. It tells about where the last drawn hash lies, so only a
+    narrow band of rows around that point has to be ranked. Should the band miss, it is widened.
     """
     if population <= size:
         return rows
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 1)
-    fraction = (size + _SPARE_DEVIATIONS * (math.sqrt(size) + 1)) / population
+    expected_rank = lot * (population / 2**63)
+    margin = _BAND_DEVIATIONS * (math.sqrt(size) + 1)
     while True:
-        shortlist = checkpointed(rows.where(lot <= min(int(fraction * 2**63), 2**63 - 1)))
-        if fraction >= 1 or shortlist.count() >= size:
-            return shortlist.orderBy(lot, key).limit(size)
-        fraction *= 2
+        shortlist = checkpointed(rows.where(expected_rank <= size + margin))
+        is_sure = expected_rank < size - margin
+        ((listed, sure),) = shortlist.agg(F.count("*"), F.count_if(is_sure)).collect()
+        if sure <= size and (listed >= size or size + margin > population):
+            last = shortlist.where(~is_sure).orderBy(lot, key).limit(size - sure)
+            return shortlist.where(is_sure).union(last)
+        margin *= 4

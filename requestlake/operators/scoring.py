@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,11 +95,20 @@ def predict(
     return Lookup(verdicts, ["text_id"]).attach(with_text_id(rows), [key]).drop("text_id")
 
 
-def predict_requests(requests: DataFrame, model: AgencyModel) -> DataFrame:
-    """Give the rows of a predictions table: one per request, tagged with the model's name."""
-    texts = requests.select("unique_key", complaint_text().alias("text"))
-    name = F.lit(model.name).cast("string").alias("model_file")
-    return predict(texts, model).select("unique_key", "predicted_agency", name)
+def predict_requests(requests: DataFrame, *models: AgencyModel) -> DataFrame:
+    """Give one prediction per request and model, in two passes over the requests for any number."""
+    rows = requests.select("unique_key", complaint_text().alias("text"))
+    verdicts = (
+        score_texts(distinct_texts(rows), model)
+        .withColumn("model_file", F.lit(model.name).cast("string"))
+        .drop("scores")
+        for model in models
+    )
+    return (
+        Lookup(reduce(DataFrame.union, verdicts), ["text_id"])
+        .attach(with_text_id(rows), ["unique_key"])
+        .select("unique_key", "predicted_agency", "model_file")
+    )
 
 
 def misrouted_requests(

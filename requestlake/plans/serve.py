@@ -105,8 +105,9 @@ def store_prediction_sets(
 ) -> DataFrame:
     """Rebuild the given models' full sets, leave all other sets alone, and return every set."""
     table = ServedTables(requests.sparkSession, served_folder).prediction_sets
-    for model in models:
-        table.replace_partitions(predict_requests(requests, model), [model.name])
+    if models:
+        names = [model.name for model in models]
+        table.replace_partitions(predict_requests(requests, *models), names)
     return table.read()
 
 

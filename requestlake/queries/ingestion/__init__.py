@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requestlake.functions.times import day_of, parse_timestamp, portal_time_text
+from requestlake.functions.times import day_of, parse_timestamp
 from requestlake.operators import windows
 from requestlake.plans.ingest import (
     SAMPLE_SIZE,
@@ -15,7 +15,7 @@ from requestlake.plans.ingest import (
 )
 from requestlake.queries.dataset import PORTAL_READ_AT, RAW_PULLED_AT, Dataset
 from requestlake.session import new_run_folder
-from requestlake.sources.portal import TablePortal
+from requestlake.sources.portal import TablePortal, created_between
 from requestlake.sources.raw_layer import RawLayer
 from requestlake.sources.web_source import PAGE_SIZE
 
@@ -40,9 +40,8 @@ def source_slice(
     offset: int = 20,
 ) -> DataFrame:
     """Fetch one page of an agency's requests of a period, newest first."""
-    created = F.col("created_date")
-    in_period = (created >= portal_time_text(start)) & (created < portal_time_text(end))
-    where = (F.col("agency") == agency) & in_period & parse_timestamp(created).isNotNull()
+    in_period = created_between(start, end) & parse_timestamp("created_date").isNotNull()
+    where = (F.col("agency") == agency) & in_period
     return _portal(spark, folder).slice(where, SLICE_COLUMNS, limit=limit, offset=offset)
 
 

@@ -2,13 +2,14 @@
 
 import operator
 from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from requestlake.functions.times import month_key, parse_timestamp, portal_time_text
+from requestlake.functions.times import parse_timestamp, portal_time_text
 from requestlake.operators.numbering import number_rows
 from requestlake.operators.windows import MonthWindow
 from requestlake.schemas import REQUEST_FIELDS
@@ -57,8 +58,10 @@ class TablePortal:
 
     def scan(self, windows: Sequence[MonthWindow]) -> DataFrame:
         """Give the rows created in the windows, with ``file_month``, in no particular order."""
-        inside = reduce(operator.or_, map(_text_within, windows), F.lit(False))
-        return with_file_month(self._rows.where(inside))
+        # Adjoining windows share a bound, which cancels out and leaves one range to push down.
+        starts, ends = {window.start for window in windows}, {window.end for window in windows}
+        ranges = map(created_between, sorted(starts - ends), sorted(ends - starts))
+        return with_file_month(self._rows.where(reduce(operator.or_, ranges, F.lit(False))))
 
     def pull(self, windows: Sequence[MonthWindow]) -> DataFrame:
         """Scan the windows and number each month's records in key order."""
@@ -69,12 +72,12 @@ class TablePortal:
 
 def with_file_month(portal_rows: DataFrame) -> DataFrame:
     """File each row under the month it was created in. Rows without a real date are left out."""
-    month = month_key(parse_timestamp("created_date"))
-    filed = portal_rows.select("row_id", month.alias("file_month"), *REQUEST_FIELDS)
-    return filed.where(parse_timestamp("created_date").isNotNull())
+    month = F.concat(F.substring("created_date", 1, 4), F.substring("created_date", 6, 2))
+    dated = portal_rows.where(parse_timestamp("created_date").isNotNull())
+    return dated.select("row_id", month.alias("file_month"), *REQUEST_FIELDS)
 
 
-def _text_within(window: MonthWindow) -> Column:
-    """Compare as text, which the scan can push down and which orders real times correctly."""
+def created_between(start: datetime, end: datetime) -> Column:
+    """Test a half-open range as text, which a scan can push down and which orders real times."""
     created = F.col("created_date")
-    return (created >= portal_time_text(window.start)) & (created < portal_time_text(window.end))
+    return (created >= portal_time_text(start)) & (created < portal_time_text(end))

@@ -166,7 +166,9 @@ class BucketedTable(VersionedTable):
         self._key = key
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        buckets = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        settings = self._spark.conf
+        adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        buckets = int(adaptive or settings.get("spark.sql.shuffle.partitions"))
         writer = rows.repartition(buckets, self._key).write.format(self._format)
         writer.bucketBy(buckets, self._key).sortBy(self._key).saveAsTable(
             _catalog_name(folder), path=self._data.child(folder)
