@@ -1,4 +1,4 @@
-"""Command line for the five stages and for SQL over their result."""
+"""Command line for the five stages, for SQL over their result, and for the ready-made jobs."""
 
 import argparse
 import logging
@@ -14,6 +14,7 @@ from requestlake.errors import RequestLakeError
 from requestlake.operators.quality import quality_totals
 from requestlake.plans.end_to_end import Lake
 from requestlake.plans.ingest import SAMPLE_SIZE
+from requestlake.queries.catalog import all_queries
 from requestlake.schemas import PORTAL_SCHEMA
 from requestlake.session import build_session
 from requestlake.sources.portal import Portal, TablePortal
@@ -24,7 +25,10 @@ TOKEN_VARIABLE = "REQUESTLAKE_PORTAL_TOKEN"
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, print its results and return the exit code."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if arguments.lake is None and arguments.run is not _job:
+        parser.error("this command needs --lake")
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(arguments.master)
@@ -85,6 +89,15 @@ def _query(lake: Lake, arguments: argparse.Namespace) -> dict:
     return lake.query(arguments.sql)
 
 
+def _job(lake: Lake, arguments: argparse.Namespace) -> dict:
+    """Run a ready-made query or job over a folder of tables."""
+    result = all_queries()[arguments.name](lake.spark, arguments.tables)
+    if arguments.output is None:
+        return {arguments.name: result}
+    result.write.parquet(arguments.output)
+    return {"written": arguments.output}
+
+
 def _portal(lake: Lake, arguments: argparse.Namespace) -> Portal:
     if arguments.endpoint:
         return WebPortal(lake.spark, arguments.endpoint, token=os.environ.get(TOKEN_VARIABLE))
@@ -93,7 +106,7 @@ def _portal(lake: Lake, arguments: argparse.Namespace) -> Portal:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="requestlake", description=__doc__)
-    parser.add_argument("--lake", required=True, help="folder that holds all layers")
+    parser.add_argument("--lake", help="folder that holds all layers")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--rows", type=int, default=200, help="most rows to print of a result")
     parser.add_argument(
@@ -104,15 +117,20 @@ def _parser() -> argparse.ArgumentParser:
     )
     subparsers = parser.add_subparsers(required=True, metavar="command")
     commands = {}
-    for run in (_sample, _ingest, _validate, _enrich, _serve, _monitor, _all, _query):
+    for run in (_sample, _ingest, _validate, _enrich, _serve, _monitor, _all, _query, _job):
         commands[run] = subparsers.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
         commands[run].set_defaults(run=run)
     for run in (_sample, _ingest, _all):
         source = commands[run].add_mutually_exclusive_group(required=True)
-        source.add_argument("--endpoint", help=f"dataset URL; a token is read from {TOKEN_VARIABLE}")
+        source.add_argument("--endpoint", help=f"dataset URL; token from {TOKEN_VARIABLE}")
         source.add_argument("--portal-table", help="Parquet export of the portal")
     commands[_sample].add_argument("--size", type=int, default=SAMPLE_SIZE)
     commands[_ingest].add_argument("--months-per-write", type=int, help="default: all at once")
     commands[_validate].add_argument("--json-folder", help="validate these JSON array files")
     commands[_query].add_argument("sql", nargs="?", help="default: the standard questions")
+    jobs = commands[_job].add_subparsers(dest="name", required=True, metavar="name")
+    for name, query in all_queries().items():
+        job = jobs.add_parser(name, help=query.__doc__, description=query.__doc__)
+        job.add_argument("tables", help="folder of Parquet tables")
+        job.add_argument("--output", help="write the result to this new folder, as Parquet")
     return parser

@@ -13,8 +13,8 @@ class NoModelError(RequestLakeError):
     """Scoring was asked for a model that has not been saved."""
 
 
-class ModelTooLargeError(RequestLakeError):
-    """The classifier would have more weights than the optimizer is allowed to hold."""
+class TooManyClassesError(RequestLakeError):
+    """So many agencies count as frequent that the column cannot be a label."""
 
 
 class ConcurrentWriteError(RequestLakeError):

@@ -73,4 +73,5 @@ def upsert_requests(target: DataFrame, source: DataFrame) -> DataFrame:
 
 
 def _usable(portal_rows: DataFrame) -> DataFrame:
-    return portal_rows.where(F.isnotnull("unique_key") & parse_timestamp("created_date").isNotNull())
+    is_dated = parse_timestamp("created_date").isNotNull()
+    return portal_rows.where(F.isnotnull("unique_key") & is_dated)

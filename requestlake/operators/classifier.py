@@ -1,33 +1,28 @@
-"""Fitting the agency classifier: TF-IDF and L2-penalized logistic regression on MLlib."""
+"""Fitting the agency classifier: TF-IDF and L2-penalized logistic regression."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from requestlake.errors import ModelTooLargeError, NoDataError
+from requestlake.errors import NoDataError, TooManyClassesError
 from requestlake.operators.features import distinct_texts, unit_vectors, vocabulary
-from requestlake.operators.scoring import AgencyModel
+from requestlake.operators.scoring import INTERCEPT_TERM, AgencyModel
+from requestlake.operators.sharded_fit import STALL_FRACTION, fit_sharded
 from requestlake.operators.training import DEFAULT_SETTINGS, TrainingSettings
 from requestlake.schemas import TERMS_SCHEMA
-from requestlake.session import checkpointed
+from requestlake.session import Setting, checkpointed
 
-# MLlib keeps all weights in one place and sends them to every task, so their number is checked.
+# MLlib keeps all weights in one place and sends them to every task. Larger models are sharded.
+MLLIB_WEIGHTS = Setting("spark.requestlake.mllibWeights", 10_000_000)
 MAX_CLASSES = 10_000
-MAX_WEIGHTS = 25_000_000
-
-# The fit ends when twenty iterations together lower the objective by less than this fraction.
-STALL_FRACTION = 5e-4
-_TIGHTEST_TOLERANCE = 1e-7
 
 
 def fit_classifier(
-    rows: DataFrame,
-    settings: TrainingSettings = DEFAULT_SETTINGS,
-    balanced: bool = False,
+    rows: DataFrame, settings: TrainingSettings = DEFAULT_SETTINGS, balanced: bool = False
 ) -> AgencyModel:
     """Learn terms, idf and weights from rows of ``text`` and ``label``, and optionally ``n``."""
     return FitProblem(rows, settings).solve(settings.c, balanced)
@@ -40,93 +35,82 @@ class FitProblem:
     single rows, and each iteration is cheaper by as much as texts repeat.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        settings: TrainingSettings = DEFAULT_SETTINGS,
-        max_weights: int = MAX_WEIGHTS,
-    ):
+    def __init__(self, rows: DataFrame, settings: TrainingSettings = DEFAULT_SETTINGS):
         self._spark = rows.sparkSession
         self._max_iterations = settings.max_iterations
         examples = checkpointed(distinct_texts(rows, "label"))
 
-        classes = _bounded(examples.groupBy("label").agg(F.sum("n").alias("n")), MAX_CLASSES)
+        classes = _fetch_if_at_most(MAX_CLASSES, examples.groupBy("label").sum("n"))
+        if classes is None:
+            raise TooManyClassesError(f"Over {MAX_CLASSES} classes. Raise min_class_rows.")
         if not classes.num_rows:
             raise NoDataError("There are no train rows. The test months need earlier months.")
-        self._labels = classes["label"].to_pylist()
-        self._class_rows = classes["n"].to_numpy()
+        self._labels, self._class_rows = classes[0].to_pylist(), classes[1].to_numpy()
+        place = F.array_position(F.lit(self._labels), F.col("label")) - 1
+        examples = examples.withColumn("label", place.cast("int"))
 
         known = vocabulary(examples, settings.min_term_rows).select("term", "idf")
-        self._terms = _bounded(known, max_weights // len(self._labels))
-        places = pa.array(np.arange(self._terms.num_rows, dtype=np.int32))
-        placed = self._spark.createDataFrame(self._terms.append_column("place", places))
-        label = F.array_position(F.lit(self._labels), F.col("label")) - 1
-        self._features = checkpointed(
-            unit_vectors(examples, placed, "place").select(
-                "text_id",
-                label.cast("int").alias("label"),
-                "n",
-                _sparse_vector(max(self._terms.num_rows, 1)).alias("features"),
-            )
-        )
+        most_terms = MLLIB_WEIGHTS.value(self._spark) // len(self._labels)
+        self._local_terms = _fetch_if_at_most(most_terms, known)
+        if self._local_terms is None:
+            self._sharded_terms = checkpointed(known)
+            self._vectors = checkpointed(unit_vectors(examples, self._sharded_terms))
+        else:
+            self._vectors = checkpointed(_mllib_vectors(examples, self._local_terms))
 
     def solve(self, c: float, balanced: bool = False) -> AgencyModel:
         """Minimize half the squared weights plus ``c`` times the summed log loss.
 
         With ``balanced``, rows are weighted so that every class counts the same. With two labels
-        the first keeps zero weights, and a lone label needs no fit at all.
+        the first keeps zero weights, and so does a lone label.
         """
-        weights = np.zeros((len(self._labels), self._terms.num_rows))
-        intercepts = np.zeros(len(self._labels))
-        if len(self._labels) > 1:
-            fitted = self._fit(c, balanced)
-            free = fitted.interceptVector.size
-            weights[-free:] = fitted.coefficientMatrix.toArray()[:, : self._terms.num_rows]
-            intercepts[-free:] = fitted.interceptVector.toArray()
-        by_term = pa.FixedSizeListArray.from_arrays(weights.T.ravel(), len(self._labels))
-        terms = self._terms.append_column("weights", by_term.cast(pa.list_(pa.float64())))
-        return AgencyModel(
-            self._labels, intercepts.tolist(), self._spark.createDataFrame(terms, TERMS_SCHEMA)
-        )
-
-    def _fit(self, c: float, balanced: bool) -> LogisticRegressionModel:
         rows = self._class_rows
         class_weights = rows.mean() / rows if balanced else np.ones(len(rows))
         weight = F.col("n") * F.get(F.lit(class_weights.tolist()), "label")
-        weighted = self._features.withColumn("weight", weight)
-
-        # MLlib measures progress against the objective at the start, which is the entropy of the
-        # labels. Scaling by a lower bound of the minimum measures it against the result instead.
-        priors = rows * class_weights / rows.sum()
-        tolerance = STALL_FRACTION * _least_mean_loss(weighted) / -(priors @ np.log(priors))
-        # MLlib averages the loss over the rows, so the penalty is divided by their number.
-        return LogisticRegression(
-            weightCol="weight",
-            regParam=1 / (c * float(rows.sum())),
-            standardization=False,
-            maxIter=self._max_iterations,
-            tol=max(float(tolerance), _TIGHTEST_TOLERANCE),
-        ).fit(weighted)
-
-
-def _least_mean_loss(weighted: DataFrame) -> float:
-    """Give the entropy of the label given the text, which no model of the text can go below."""
-    weight = F.col("weight")
-    loss = F.sum(weight) * F.ln(F.sum(weight)) - F.sum(weight * F.ln(weight))
-    texts = weighted.groupBy("text_id").agg(loss.alias("loss"), F.sum(weight).alias("weight"))
-    return texts.agg(F.sum("loss") / F.sum(weight)).collect()[0][0]
+        weighted = self._vectors.withColumn("weight", weight)
+        # Both solvers average the loss over the rows, so the penalty is divided by their number.
+        penalty = 1 / (c * float(rows.sum()))
+        if self._local_terms is None:
+            return self._solve_sharded(weighted, penalty)
+        return self._solve_with_mllib(weighted, penalty, rows * class_weights / rows.sum())
+
+    def _solve_with_mllib(self, rows: DataFrame, penalty: float, priors: np.ndarray) -> AgencyModel:
+        classes, terms = len(self._labels), self._local_terms
+        weights, intercepts = np.zeros((classes, terms.num_rows)), np.zeros(classes)
+        if classes > 1:
+            fitted = LogisticRegression(
+                weightCol="weight",
+                regParam=penalty,
+                standardization=False,
+                maxIter=self._max_iterations,
+                tol=_mllib_tolerance(rows, priors),
+            ).fit(rows)
+            free = fitted.interceptVector.size
+            weights[-free:] = fitted.coefficientMatrix.toArray()[:, : terms.num_rows]
+            intercepts[-free:] = fitted.interceptVector.toArray()
+        by_term = pa.FixedSizeListArray.from_arrays(weights.T.ravel(), classes)
+        terms = terms.append_column("weights", by_term.cast(pa.list_(pa.float64())))
+        table = self._spark.createDataFrame(terms, TERMS_SCHEMA)
+        return AgencyModel(self._labels, intercepts.tolist(), table)
+
+    def _solve_sharded(self, rows: DataFrame, penalty: float) -> AgencyModel:
+        weights = fit_sharded(rows, len(self._labels), penalty, self._max_iterations)
+        ((_, intercepts),) = weights.where(F.col("term") == INTERCEPT_TERM).collect()
+        terms = checkpointed(self._sharded_terms.join(weights.hint("merge"), "term"))
+        return AgencyModel(self._labels, intercepts, terms)
 
 
-def _bounded(parameters: DataFrame, most: int) -> pa.Table:
-    """Fetch one axis of the weight matrix in order, refusing one that is too long to fit."""
-    name = parameters.columns[0]
-    table = parameters.limit(most + 1).toArrow()
-    if table.num_rows > most:
-        raise ModelTooLargeError(
-            f"The model would have over {most} values of {name}. Train on a sample, or raise "
-            "min_term_rows or min_class_rows."
-        )
-    return table.sort_by(name)
+def _fetch_if_at_most(most: int, axis: DataFrame) -> pa.Table | None:
+    """Fetch one axis of the weight matrix in order, unless it is too long."""
+    table = axis.limit(most + 1).toArrow()
+    return table.sort_by(axis.columns[0]) if table.num_rows <= most else None
+
+
+def _mllib_vectors(examples: DataFrame, terms: pa.Table) -> DataFrame:
+    places = pa.array(np.arange(terms.num_rows, dtype=np.int32))
+    placed = examples.sparkSession.createDataFrame(terms.append_column("place", places))
+    features = _sparse_vector(max(terms.num_rows, 1)).alias("features")
+    return unit_vectors(examples, placed, "place").select("text_id", "label", "n", features)
 
 
 def _sparse_vector(size: int) -> Column:
@@ -139,3 +123,16 @@ def _sparse_vector(size: int) -> Column:
     )
     schema = StructType([StructField("vector", VectorUDT())])
     return F.from_json(F.to_json(F.struct(layout.alias("vector"))), schema)["vector"]
+
+
+def _mllib_tolerance(rows: DataFrame, priors: np.ndarray) -> float:
+    """Restate ``STALL_FRACTION`` in MLlib's terms.
+
+    MLlib measures progress against the objective at the start, the entropy of the labels. What
+    counts is progress against the minimum, which is at least the entropy of labels given the text.
+    """
+    weight = F.col("weight")
+    loss = F.sum(weight) * F.ln(F.sum(weight)) - F.sum(weight * F.ln(weight))
+    texts = rows.groupBy("text_id").agg(loss.alias("loss"), F.sum(weight).alias("weight"))
+    ((least,),) = texts.agg(F.sum("loss") / F.sum(weight)).collect()
+    return max(STALL_FRACTION * least / float(-priors @ np.log(priors)), 1e-7)

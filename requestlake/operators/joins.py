@@ -5,25 +5,12 @@ grows with the data is broadcast on that guess.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from requestlake.functions.numbers import total
-from requestlake.session import checkpointed
-
-
-class Setting(NamedTuple):
-    """A whole number that a session can override."""
-
-    name: str
-    default: int
-
-    def value(self, spark: SparkSession) -> int:
-        """Read the setting."""
-        return int(spark.conf.get(self.name, str(self.default)))
-
+from requestlake.session import Setting, checkpointed
 
 BROADCAST_BYTES = Setting("spark.requestlake.broadcastBytes", 32 * 1024 * 1024)
 ROWS_PER_SALT = Setting("spark.requestlake.rowsPerSalt", 100_000)
@@ -55,8 +42,13 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 
 def with_keys_of(table: DataFrame, stored: DataFrame, key: str = "unique_key") -> DataFrame:
-    """Narrow a large table to the keys of ``stored``. If those are few, it is not shuffled."""
-    return table.join(broadcast_if_small(stored.select(key)), key, "left_semi")
+    """Narrow a large table to the keys of ``stored``. If those are few, it is not shuffled.
+
+    Their range is pushed into the scan, which skips old files as long as keys rise with time.
+    """
+    ((least, greatest),) = stored.agg(F.min(key), F.max(key)).collect()
+    in_range = table.where(F.col(key).between(F.lit(least), F.lit(greatest)))
+    return in_range.join(broadcast_if_small(stored.select(key)), key, "left_semi")
 
 
 def join_dimension(

@@ -60,7 +60,8 @@ class Timespan:
 def age_in_days(newest: ColumnOrName, now: datetime) -> Column:
     """Give the days from ``newest`` to ``now``, to two decimals. Future dates are negative."""
     elapsed = seconds_between(newest, local_time(now)) * _MICROSECONDS
-    return F.when(elapsed.isNotNull(), rounded_ratio(elapsed, F.lit(SECONDS_PER_DAY * _MICROSECONDS), 2))
+    one_day = F.lit(SECONDS_PER_DAY * _MICROSECONDS)
+    return F.when(elapsed.isNotNull(), rounded_ratio(elapsed, one_day, 2))
 
 
 def freshness(requests: DataFrame, now: datetime) -> DataFrame:

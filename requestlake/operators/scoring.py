@@ -22,6 +22,9 @@ from requestlake.session import checkpointed
 
 REVIEW_CONFIDENCE = 0.9
 
+# Where intercepts are listed among terms. No text has an empty term.
+INTERCEPT_TERM = ""
+
 
 @dataclass(frozen=True)
 class AgencyModel:
@@ -45,9 +48,8 @@ class AgencyModel:
 
     def weight_table(self) -> DataFrame:
         """List the model as ``label, term, weight``, with the intercepts under the empty term."""
-        intercepts = local_frame(
-            self.terms.sparkSession, [("", self.intercepts)], "term string, weights array<double>"
-        )
+        row, schema = (INTERCEPT_TERM, self.intercepts), "term string, weights array<double>"
+        intercepts = local_frame(self.terms.sparkSession, [row], schema)
         weight = F.coalesce(F.get("weights", "place"), F.lit(0.0))
         return (
             intercepts.unionByName(self.terms.drop("idf"))
@@ -132,10 +134,10 @@ def misrouted_requests(
         .drop("scores", "n")
     )
     # Undisputed cases stay, without their text, because they too tell which texts are hot.
-    judged = with_text_id(cases).join(disputes, ["text_id", "agency"], "left")
+    all_cases = with_text_id(cases).join(disputes, ["text_id", "agency"], "left")
     disputed = F.isnotnull("predicted_agency")
-    explained = _with_deciding_term(judged.where(disputed), model).unionByName(
-        judged.where(~disputed).drop("text"), allowMissingColumns=True
+    explained = _with_deciding_term(all_cases.where(disputed), model).unionByName(
+        all_cases.where(~disputed).drop("text"), allowMissingColumns=True
     )
     return (
         Lookup(explained, ["text_id", "agency"], wanted=disputed)

@@ -1,0 +1,153 @@
+"""Logistic regression for vocabularies whose weights do not fit on one machine.
+
+Weights, gradient and optimizer history are one table with a row per term and class. Scores and
+gradients are joins and sums. The search direction is found from dot products alone, as in
+vector-free L-BFGS (Chen, Wang and Zhou, 2014), so only a small square matrix is ever collected.
+"""
+
+from itertools import combinations_with_replacement
+
+import numpy as np
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from requestlake.operators.joins import Lookup
+from requestlake.operators.scoring import INTERCEPT_TERM
+from requestlake.session import checkpointed
+
+# A fit ends when this many iterations together lower the objective by less than this fraction.
+STALL_ITERATIONS = 20
+STALL_FRACTION = 5e-4
+
+_REMEMBERED_STEPS = 6
+_SUFFICIENT_DECREASE = 1e-4
+# Terms are scaled to a common size, but rare ones only up to this floor of their mean square.
+_SCALING_FLOOR = 0.01
+
+_EXAMPLE = ["text_id", "label"]
+
+
+def fit_sharded(rows: DataFrame, classes: int, penalty: float, max_iterations: int) -> DataFrame:
+    """Minimize the mean log loss plus ``penalty`` times half the squared weights.
+
+    ``rows`` are unit vectors over terms, with a ``weight`` and a ``label`` from 0. The result is
+    ``term, weights``, the intercepts included.
+    """
+    entries = _entries(rows)
+    point, value = _evaluate(_origin(entries, classes, penalty), entries)
+    values, steps = [value], 0
+    for _ in range(max_iterations):
+        products = _dot_products(point, 2 * steps + 1)
+        enough = STALL_FRACTION * values[-1]
+        stalled = len(values) > STALL_ITERATIONS and values[-1 - STALL_ITERATIONS] - value < enough
+        # The penalty makes the objective curved, so the gradient bounds what is left to gain.
+        if stalled or products[0, 0] / (2 * penalty) <= enough:
+            break
+        mix = _search_direction(products)
+        while True:
+            trial, value = _evaluate(_moved(point, mix), entries)
+            if value <= values[-1] + _SUFFICIENT_DECREASE * (mix @ products[0]) + 1e-12:
+                break
+            mix /= 2
+        point, steps = _remembering(trial), min(steps + 1, _REMEMBERED_STEPS)
+        values.append(value)
+
+    by_class = F.collect_list(F.struct("class", (F.col("position") * F.col("scale")).alias("w")))
+    return point.groupBy("term").agg(F.sort_array(by_class)["w"].alias("weights"))
+
+
+def _entries(rows: DataFrame) -> DataFrame:
+    terms = F.array_append("coordinates", INTERCEPT_TERM).alias("term")
+    values = F.array_append("weights", 1.0).alias("x")
+    share = (F.col("weight") / rows.agg(F.sum("weight")).scalar()).alias("share")
+    return checkpointed(rows.select(*_EXAMPLE, share, F.inline(F.arrays_zip(terms, values))))
+
+
+def _origin(entries: DataFrame, classes: int, penalty: float) -> DataFrame:
+    """Start at zero. A weight is its ``position`` times its ``scale``, so a zero scale holds it."""
+    mean_square = F.sum(F.col("share") * F.col("x") ** 2)
+    is_free = (F.col("class") > 0) | F.lit(classes > 2)
+    return (
+        entries.groupBy("term")
+        .agg(F.count("*").alias("n"), ((mean_square + _SCALING_FLOOR) ** -0.5).alias("scale"))
+        .withColumn("class", F.explode(F.sequence(F.lit(0), F.lit(classes - 1))))
+        .withColumns(
+            {
+                "scale": F.when(is_free, F.col("scale")).otherwise(0.0),
+                "penalty": F.when(F.col("term") != INTERCEPT_TERM, penalty).otherwise(0.0),
+                "position": F.lit(0.0),
+                "history": F.array().cast("array<double>"),
+            }
+        )
+    )
+
+
+def _evaluate(point: DataFrame, entries: DataFrame) -> tuple[DataFrame, float]:
+    """Give the point with its ``gradient``, and the objective there."""
+    weight = F.col("position") * F.col("scale")
+    weights = Lookup(point.select("term", "n", "class", weight.alias("w")), ["term"])
+    example = Window.partitionBy(_EXAMPLE)
+    is_label = (F.col("class") == F.col("label")).cast("double")
+    fits = checkpointed(
+        weights.attach(entries, _EXAMPLE)
+        .groupBy(*_EXAMPLE, "share", "class")
+        .agg(F.sum(F.col("x") * F.col("w")).alias("score"))
+        .withColumn("score", F.col("score") - F.max("score").over(example))
+        .withColumn("log_p", F.col("score") - F.ln(F.sum(F.exp("score")).over(example)))
+        .select(
+            *_EXAMPLE,
+            "class",
+            (F.exp("log_p") - is_label).alias("error"),
+            (-F.col("share") * is_label * F.col("log_p")).alias("loss"),
+        )
+    )
+    pulls = (
+        entries.join(fits.hint("merge"), _EXAMPLE)
+        .groupBy("term", "class")
+        .agg(F.sum(F.col("share") * F.col("x") * F.col("error")).alias("pull"))
+    )
+    gradient = F.col("scale") * (F.col("pull") + F.col("penalty") * weight)
+    point = point.join(pulls.hint("merge"), ["term", "class"]).withColumn("gradient", gradient)
+    point = checkpointed(point.drop("pull"))
+    costs = fits.select("loss").union(point.select(F.col("penalty") * weight**2 / 2))
+    return point, costs.agg(F.sum("loss")).collect()[0][0]
+
+
+def _basis(size: int) -> list[str]:
+    """Name the gradient, and then each remembered step and its change of gradient, newest first."""
+    return ["gradient", *(f"history[{place}]" for place in range(size - 1))]
+
+
+def _dot_products(point: DataFrame, size: int) -> np.ndarray:
+    sums = [f"sum({a} * {b})" for a, b in combinations_with_replacement(_basis(size), 2)]
+    upper = np.zeros((size, size))
+    upper[np.triu_indices(size)] = tuple(point.selectExpr(*sums).collect()[0])
+    return upper + np.triu(upper, 1).T
+
+
+def _search_direction(products: np.ndarray) -> np.ndarray:
+    """Run the two loops of L-BFGS on the direction's coefficients in the basis."""
+    mix = -np.eye(len(products))[0]
+    pairs = [(step, step + 1) for step in range(1, len(products), 2)]
+    alphas = {}
+    for step, change in pairs:
+        alphas[step] = mix @ products[step] / products[step, change]
+        mix[change] -= alphas[step]
+    if pairs:
+        mix *= products[1, 2] / products[2, 2]
+    for step, change in reversed(pairs):
+        mix[step] += alphas[step] - mix @ products[change] / products[step, change]
+    return mix
+
+
+def _moved(point: DataFrame, mix: np.ndarray) -> DataFrame:
+    step = sum(F.expr(name) * float(part) for name, part in zip(_basis(len(mix)), mix, strict=True))
+    return point.withColumns(
+        {"position": F.col("position") + step, "step": step, "last_gradient": F.col("gradient")}
+    )
+
+
+def _remembering(point: DataFrame) -> DataFrame:
+    newest = F.array("step", F.col("gradient") - F.col("last_gradient"))
+    history = F.slice(F.concat(newest, "history"), 1, 2 * _REMEMBERED_STEPS)
+    return point.withColumn("history", history)

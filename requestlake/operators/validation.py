@@ -5,9 +5,10 @@ flagged and kept, because dropping imperfect requests would bias every later cou
 text is added beside the original, never in its place.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,12 +70,12 @@ def claimed_keys(records: DataFrame) -> DataFrame:
 
 def coerce_timestamps(records: DataFrame) -> DataFrame:
     """Parse both dates in place. What does not parse becomes null."""
-    return records.withColumns({c: parse_timestamp(c) for c in ("created_date", "closed_date")})
+    return records.withColumns(_applied(parse_timestamp, ("created_date", "closed_date")))
 
 
 def coerce_coordinates(records: DataFrame) -> DataFrame:
     """Parse both coordinates in place. What does not parse becomes null."""
-    return records.withColumns({c: parse_decimal(c) for c in ("latitude", "longitude")})
+    return records.withColumns(_applied(parse_decimal, ("latitude", "longitude")))
 
 
 def drop_unparseable(typed: DataFrame) -> DataFrame:
@@ -84,24 +85,12 @@ def drop_unparseable(typed: DataFrame) -> DataFrame:
 
 def add_normalized_text(records: DataFrame) -> DataFrame:
     """Add a ``_norm`` column for each text field."""
-    return records.withColumns({f"{c}_norm": normalize_text(c) for c in NORMALIZED_FIELDS})
+    return records.withColumns(_applied(normalize_text, NORMALIZED_FIELDS, suffix="_norm"))
 
 
 def add_flags(typed: DataFrame, now: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the six soft-failure flags to typed and normalized rows. No flag is ever null."""
-    created, latitude, longitude = F.col("created_date"), F.col("latitude"), F.col("longitude")
-    unlocated = latitude.isNull() | longitude.isNull()
-    in_city = latitude.between(*rules.latitudes) & longitude.between(*rules.longitudes)
-    return typed.withColumns(
-        {
-            "flag_sentinel_borough": is_placeholder("borough_norm", rules.placeholders),
-            "flag_missing_descriptor": is_placeholder("descriptor_norm", rules.placeholders),
-            "flag_future_created": (created > local_time(now)).eqNullSafe(True),
-            "flag_closed_before_created": (F.col("closed_date") < created).eqNullSafe(True),
-            "flag_missing_coords": unlocated,
-            "flag_out_of_bounds_coords": ~(unlocated | in_city),
-        }
-    )
+    return typed.withColumns(_flags(now, rules))
 
 
 def conform(records: DataFrame, now: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -123,3 +112,25 @@ def clean_requests(raw: DataFrame, now: datetime, rules: Rules = DEFAULT_RULES)
     later copies out with it.
     """
     return drop_unparseable(claims(raw, now, rules))
+
+
+# Nearly every job and every stream batch needs the expressions below, and building one takes many
+# calls into the JVM. They are immutable, so they are built once.
+@lru_cache
+def _applied(function: Callable, fields: tuple[str, ...], suffix: str = "") -> dict[str, Column]:
+    return {field + suffix: function(field) for field in fields}
+
+
+@lru_cache
+def _flags(now: datetime, rules: Rules) -> dict[str, Column]:
+    created, latitude, longitude = F.col("created_date"), F.col("latitude"), F.col("longitude")
+    unlocated = latitude.isNull() | longitude.isNull()
+    in_city = latitude.between(*rules.latitudes) & longitude.between(*rules.longitudes)
+    return {
+        "flag_sentinel_borough": is_placeholder("borough_norm", rules.placeholders),
+        "flag_missing_descriptor": is_placeholder("descriptor_norm", rules.placeholders),
+        "flag_future_created": (created > local_time(now)).eqNullSafe(True),
+        "flag_closed_before_created": (F.col("closed_date") < created).eqNullSafe(True),
+        "flag_missing_coords": unlocated,
+        "flag_out_of_bounds_coords": ~(unlocated | in_city),
+    }

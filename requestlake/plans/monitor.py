@@ -28,7 +28,8 @@ class MonitorRun:
         """Flatten the report into one row per checked item, as a dashboard wants it."""
         volume = F.col("volume")
         rates = volume.baseline_daily_rate, volume.recent_daily_rate
-        volume_item = _item("volume", F.lit("daily_rate"), *rates, volume.change_fraction, volume.alert)
+        verdict = volume.change_fraction, volume.alert
+        volume_item = _item("volume", F.lit("daily_rate"), *rates, *verdict)
         quality_items = F.transform(
             F.map_entries("quality"),
             lambda flag: _item("quality", flag.key, flag.value.baseline_pct, flag.value.recent_pct),

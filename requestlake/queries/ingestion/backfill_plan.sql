@@ -8,7 +8,8 @@ FROM (
            greatest(range_start, month) AS window_start,
            least(range_end, month + INTERVAL 1 MONTH) AS window_end
     FROM (
-        SELECT *, unnest(range(date_trunc('month', range_start), range_end, INTERVAL 1 MONTH)) AS month
+        SELECT *, unnest(range(date_trunc('month', range_start), range_end, INTERVAL 1 MONTH))
+                      AS month
         FROM pull_ranges
         WHERE range_start < range_end
     )

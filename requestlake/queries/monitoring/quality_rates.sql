@@ -1,7 +1,8 @@
 -- uses: monitored_flags
 SELECT flag_name,
-       floor(1e5 * count(*) FILTER (raised AND recent) / greatest(count(*) FILTER (recent), 1) + 0.5)
-           / 1000 AS recent_pct,
+       floor(
+           1e5 * count(*) FILTER (raised AND recent) / greatest(count(*) FILTER (recent), 1) + 0.5
+       ) / 1000 AS recent_pct,
        floor(
            1e5 * count(*) FILTER (raised AND NOT recent) / greatest(count(*) FILTER (NOT recent), 1)
            + 0.5

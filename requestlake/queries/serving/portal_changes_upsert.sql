@@ -1,6 +1,8 @@
 -- The served requests after the portal's latest rows are merged in.
 -- uses: clean_requests, dated_portal
-WITH served AS (SELECT unique_key, created_date, closed_date, agency, status_norm FROM clean_requests),
+WITH served AS (
+    SELECT unique_key, created_date, closed_date, agency, status_norm FROM clean_requests
+),
 offered AS (
     SELECT DISTINCT ON (unique_key) unique_key, created AS created_date,
            parsed_time(closed_date) AS closed_date, agency, normalized(status) AS status_norm

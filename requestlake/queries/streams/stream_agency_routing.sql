@@ -19,7 +19,8 @@ known AS (
 ),
 scores AS (
     SELECT row_id, place, coalesce((SELECT intercepts FROM model)[place], 0)
-           + coalesce(sum(value * weights[place] ORDER BY term) / sqrt(sum(value * value ORDER BY term)), 0)
+           + coalesce(sum(value * weights[place] ORDER BY term)
+                      / sqrt(sum(value * value ORDER BY term)), 0)
            AS score
     FROM (
         SELECT row_id, generate_subscripts((SELECT class_labels FROM model), 1) AS place FROM split

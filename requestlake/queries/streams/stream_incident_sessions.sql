@@ -2,7 +2,8 @@
 -- uses: dated_portal
 WITH reports AS (
     SELECT unique_key, incident_zip, normalized(complaint_type) AS complaint_type_norm, created,
-           created - lag(created) OVER (PARTITION BY incident_zip, complaint_type_norm ORDER BY created)
+           created - lag(created)
+               OVER (PARTITION BY incident_zip, complaint_type_norm ORDER BY created)
                > INTERVAL 2 HOUR AS opens
     FROM dated_portal
     WHERE unique_key IS NOT NULL AND complaint_type_norm <> ''

@@ -1,4 +1,4 @@
--- A template: {0} normalized. DuckDB's upper() maps one character to one, so the sharp s needs help.
+-- A template: {0} normalized. DuckDB's upper() never adds letters, so the sharp s needs help.
 upper(replace(
     trim(regexp_replace(coalesce({0}, ''), '[\s\p{Z}\x0b\x1c-\x1f\x85]+', ' ', 'g')), 'ß', 'SS'
 ))

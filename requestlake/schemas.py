@@ -40,7 +40,6 @@ MONITORED_FLAGS = (
 LINEAGE = ("file_month", "source_file", "source_pos")
 NORM_COLUMNS = tuple(f"{field}_norm" for field in NORMALIZED_FIELDS)
 REQUEST_COLUMNS = (*REQUEST_FIELDS, *NORM_COLUMNS, *FLAGS)
-CLEAN_COLUMNS = (*REQUEST_COLUMNS, *LINEAGE)
 
 _CLEAN_TYPES = {
     "created_date": "timestamp_ntz",

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,17 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+class Setting(NamedTuple):
+    """A whole number that a session can override."""
+
+    name: str
+    default: int
+
+    def value(self, spark: SparkSession) -> int:
+        """Read the setting."""
+        return int(spark.conf.get(self.name, str(self.default)))
+
+
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Return a session with the recommended settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName("requestlake")

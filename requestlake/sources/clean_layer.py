@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requestlake.operators.joins import broadcast_if_small, join_by_request, with_keys_of
-from requestlake.operators.validation import LANDING_ORDER, drop_unparseable
+from requestlake.operators.validation import LANDING_ORDER, drop_claimed, drop_unparseable
 from requestlake.schemas import CLEAN_SCHEMA
 from requestlake.session import checkpointed
 from requestlake.sources.tables import VersionedTable
@@ -42,8 +42,11 @@ class CleanLayer:
         return drop_unparseable(self.table.append(_set_dropped_aside(claims)))
 
     def replace_months(self, requests: DataFrame, months: Collection[str]) -> None:
-        """Replace the given months, emptying those for which there are no requests."""
-        self.table.replace_partitions(requests, months)
+        """Replace the given months, also with nothing. A new request lifts a dropped claim."""
+        requests = checkpointed(requests)
+        still_dropped = drop_claimed(self.table.read([DROPPED_PARTITION]), requests)
+        rows = requests.unionByName(still_dropped)
+        self.table.replace_partitions(rows, [*months, DROPPED_PARTITION])
 
     def merge(self, claims: DataFrame, notes: dict | None = None) -> None:
         """Add claims that may compete with stored ones. The record landed first wins its key."""

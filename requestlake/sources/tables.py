@@ -109,7 +109,7 @@ class VersionedTable:
         self.overwrite(self.read().hint("rebalance", *self._partition_by))
 
     def unused_folders(self) -> list[str]:
-        """List folders that the current table does not use, for a retention policy to judge."""
+        """List folders that the current table does not use, as input to a retention policy."""
         current = set(self._current().folders)
         return [self._data.child(name) for name in self._leaves("write=*") if name not in current]
 

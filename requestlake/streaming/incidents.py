@@ -98,7 +98,8 @@ class IncidentTracker(TableUpdateJob):
         spans = checkpointed(
             reach.union(stale.select(*_PLACE, first, last, "reports"))
             .groupBy(*_PLACE)
-            .agg(F.min("since").alias("since"), F.max("until").alias("until"), F.sum("n").alias("n"))
+            .agg(F.min("since"), F.max("until"), F.sum("n"))
+            .toDF(*reach.columns)
         )
         covered = F.sequence(
             F.trunc(day_of("since"), "month"), day_of("until"), F.expr("INTERVAL 1 MONTH")

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from requestlake.schemas import RECORD_SCHEMA, REQUEST_FIELDS
 from requestlake.sources.landed_files import MANIFEST_SCHEMA, file_manifest, parse_files
 from requestlake.sources.portal import with_file_month
+from requestlake.sources.raw_layer import with_source_file
 from requestlake.streaming.base import StreamJob
 
 
@@ -21,6 +22,10 @@ class ContinuousIngest(StreamJob):
         landed = self.spark.read.schema(schema).json(f"{self.folder}/raw")
         return landed.select("row_id", "file_month", *REQUEST_FIELDS)
 
+    def records(self) -> DataFrame:
+        """Read what has landed as raw records for validation, with row numbers as positions."""
+        return with_source_file(self.result(), "stream").withColumnRenamed("row_id", "source_pos")
+
 
 class RawFileWatch(StreamJob):
     """Keeps a manifest that tells which arriving ``file_name, body`` rows can be validated."""

@@ -21,7 +21,7 @@ _STATUS_SCHEMA = (
 class ContinuousValidation(TableUpdateJob):
     """Keeps a clean layer equal to what validating all raw records so far would give.
 
-    Without a fixed ``now``, each batch is judged against the time at which it is handled.
+    Without a fixed ``now``, each batch is checked against the time at which it is handled.
     """
 
     def __init__(

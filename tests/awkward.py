@@ -40,6 +40,7 @@ JUNK_TIMES = (
 ODD_LATITUDES = (None, "", "NaN", "Infinity", "1e999", "40,7", "40.7d", "0", "40.4", "41", "4.07e1")
 ODD_LONGITUDES = (None, "west", "-74.3", "-73.6", "-73.59999", " -73.9 ", "73.9")
 ODD_AGENCIES = (None, "", " ", "road", "ROAD ", "OTHER", "ÉCO", "𝐀", "Ａ")
+ODD_ZIPS = (None, "123", "00123\n", "١٢٣٤٥", "00007")
 ODD_TEXTS = (None, "", " ", "N/A", " n/a\t", "none", "Unspecified", "x", "- ! -")
 
 # Complaint types, with the agencies that they are routed to.
@@ -108,7 +109,7 @@ def _record(chance, hot_key="77"):
         "complaint_type": _sometimes(chance, 0.1, (*ODD_TEXTS, *[messy_type] * 5), complaint_type),
         "descriptor": _sometimes(chance, 0.3, ODD_TEXTS, descriptor),
         "borough": _sometimes(chance, 0.1, (*ODD_TEXTS, f"Pier {created.month}"), "Île Nord"),
-        "incident_zip": _sometimes(chance, 0.2, (None, "123", "00123\n", "١٢٣٤٥", "00007"), "00123"),
+        "incident_zip": _sometimes(chance, 0.2, ODD_ZIPS, "00123"),
         "city": chance.choice((None, "Old Harbor", "Old Harbour", "Olde Harbour", "Quay", "Quai")),
         "status": chance.choice((None, "Closed", "closed\n", "In  Progress")),
         "latitude": _sometimes(chance, 0.05, ODD_LATITUDES, latitude),
@@ -164,10 +165,12 @@ def _landed_files(chance):
                     )
                 )
             )
-        return json.dumps(objects, indent=chance.choice((None, 2)), ensure_ascii=chance.random() < 0.5)
+        layout = {"indent": chance.choice((None, 2)), "ensure_ascii": chance.random() < 0.5}
+        return json.dumps(objects, **layout)
 
     bodies = [body() for _ in range(20)]
-    broken = ("[]", " [ ]\n", "", "{}", "null", "[1]", "[null]", "[[]]", "[{}]", "[{}] x", "[{}][{}]")
+    broken = ("", "{}", "null", "[1]", "[null]", "[[]]", "[{}] x", "[{}][{}]")
+    bodies += ["[]", " [ ]\n", "[{}]"]
     bodies += [*broken, bodies[0][:-1], bodies[1][:200], bodies[2][:-1] + ", 3]"]
     names = [f"311_20250{number % 3 + 1}_{number:03d}.json" for number in range(len(bodies))]
     files = dict(zip(names, bodies, strict=True)) | {"311_202506_only_empty.json": "[]"}
@@ -208,7 +211,8 @@ def _pull_ranges(chance):
 def _models(chance):
     """The first model knows no terms. The last has two classes that always tie, and gaps."""
     labels = ["CALM", "HOME", "OTHER", "ROAD"]
-    known = ("loud", "music", "loud loud", "pothole", "strasse", "шум", "rear lot", "lamp", "broken")
+    known = ("loud", "music", "loud loud", "pothole", "strasse", "шум", "rear lot")
+    known += ("lamp", "broken")
 
     def weights():
         tied, other, road = (round(chance.gauss(0, 6), 1) for _ in range(3))

@@ -46,7 +46,8 @@ def raw_frame(spark, *records):
     rows = []
     for position, record in enumerate(records):
         month = record.get("file_month", "202501")
-        lineage = {"file_month": month, "source_file": f"311_{month}_a.json", "source_pos": position}
+        name = f"311_{month}_a.json"
+        lineage = {"file_month": month, "source_file": name, "source_pos": position}
         rows.append({"unique_key": str(position), **SOUND_RECORD, **lineage, **record})
     return frame(spark, rows, RAW_SCHEMA)
 

@@ -1,21 +1,12 @@
 """Every query whose result SQL can state, compared with that SQL on DuckDB."""
 
-import inspect
 from pathlib import Path
 
 import pytest
 
 from requestlake import queries
-from requestlake.queries import (
-    audits,
-    ingestion,
-    modeling,
-    monitoring,
-    operations,
-    serving,
-    streams,
-    validation,
-)
+from requestlake.queries import ingestion, monitoring, serving, streams, validation
+from requestlake.queries.catalog import all_queries
 from tests.support import assert_same_rows, configured, expected
 
 # Queries whose SQL goes by another name, because it states what several of them compute.
@@ -31,10 +22,9 @@ SHARED_SQL = {
 
 def stated_queries():
     files = {path.stem for path in Path(queries.__file__).parent.glob("*/*.sql")}
-    for area in (ingestion, validation, audits, modeling, serving, monitoring, operations, streams):
-        for name, query in inspect.getmembers(area, inspect.isfunction):
-            if query.__module__ == area.__name__ and SHARED_SQL.get(query, name) in files:
-                yield pytest.param(query, SHARED_SQL.get(query, name), id=name)
+    for name, query in all_queries().items():
+        if SHARED_SQL.get(query, name) in files:
+            yield pytest.param(query, SHARED_SQL.get(query, name), id=name)
 
 
 def check(spark, folder, query, sql_name):

@@ -9,9 +9,9 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from requestlake.errors import ModelTooLargeError, NoDataError, NoModelError
+from requestlake.errors import NoDataError, NoModelError, TooManyClassesError
 from requestlake.frames import local_frame
-from requestlake.operators.classifier import FitProblem, fit_classifier
+from requestlake.operators.classifier import MLLIB_WEIGHTS, fit_classifier
 from requestlake.operators.evaluation import class_scores, overall_scores
 from requestlake.operators.sampling import uniform_sample
 from requestlake.operators.scoring import predict
@@ -19,7 +19,7 @@ from requestlake.operators.training import TrainingSet, TrainingSettings, usable
 from requestlake.plans.enrich import run_enrichment
 from requestlake.queries import modeling
 from requestlake.sources.models import ModelFolder
-from tests.support import dicts, expected, read_report, requests_frame, tuples
+from tests.support import configured, dicts, expected, read_report, requests_frame, tuples
 
 WORDS = {"A": ("loud", "party", "street"), "B": ("hole", "street", "lamp"), "C": ("heat", "lamp")}
 
@@ -123,11 +123,19 @@ def baseline_hits(train, test):
 
 
 @pytest.mark.parametrize(
-    ("labels", "c", "balanced"), [("ABC", 1.0, False), ("AB", 10.0, False), ("ABC", 0.1, True)]
+    ("labels", "c", "balanced", "solver"),
+    [
+        ("ABC", 1.0, False, "mllib"),
+        ("AB", 10.0, False, "mllib"),
+        ("ABC", 0.1, True, "mllib"),
+        ("ABC", 1.0, True, "sharded"),
+        ("AB", 0.1, False, "sharded"),
+    ],
 )
-def test_the_fit_reaches_the_minimum_of_its_objective(spark, labels, c, balanced):
+def test_the_fit_reaches_the_minimum_of_its_objective(spark, labels, c, balanced, solver):
     rows = invented_rows(labels)
-    model = fit_classifier(labelled(spark, rows), TrainingSettings(c=c), balanced)
+    with configured(spark, {MLLIB_WEIGHTS.name: "10"} if solver == "sharded" else {}):
+        model = fit_classifier(labelled(spark, rows), TrainingSettings(c=c), balanced)
     problem = DenseProblem(rows, c, balanced)
     weights = problem.matrix(model.weight_table())
     assert problem.objective(weights) == pytest.approx(problem.objective(problem.minimizer()), 1e-3)
@@ -151,16 +159,17 @@ def test_degenerate_training_data_still_gives_a_model(spark, rows, wanted):
     assert tuples(predicted, "predicted_agency") == [(wanted,)] * 2
 
 
-def test_an_oversized_model_is_refused_before_it_is_fetched(spark):
-    with pytest.raises(ModelTooLargeError):
-        FitProblem(labelled(spark, invented_rows("ABC")), max_weights=12)
+def test_a_column_of_identifiers_is_refused_as_a_label(spark):
+    with pytest.raises(TooManyClassesError):
+        fit_classifier(spark.range(20_000).selectExpr("'loud' AS text", "string(id) AS label"))
 
 
 def test_classes_come_from_the_train_months_alone(spark):
-    sizes = [("202501", "KEPT", 3), ("202501", "RARE", 2), ("202503", "RARE", 9), ("202507", "NEW", 9)]
+    train = [("202501", "KEPT", 3), ("202501", "RARE", 2)]
+    test = [("202503", "RARE", 9), ("202507", "NEW", 9)]
     requests = [
         {"file_month": month, "agency": agency, "complaint_type_norm": "X"}
-        for month, agency, n in sizes
+        for month, agency, n in train + test
         for _ in range(n)
     ]
     unusable = [{"file_month": "202508", "agency": "KEPT"}, {**requests[0], "agency": ""}]
@@ -176,7 +185,8 @@ def test_classes_come_from_the_train_months_alone(spark):
 
 def test_macro_f1_counts_labels_that_are_only_predicted(spark):
     outcomes = [("A", "A", 1), ("A", "C", 1), ("B", "B", 1)]
-    classes = class_scores(local_frame(spark, outcomes, "label string, predicted_agency string, n int"))
+    schema = "label string, predicted_agency string, n int"
+    classes = class_scores(local_frame(spark, outcomes, schema))
     assert tuples(overall_scores(classes, digits=4)) == [(3, 0.6667, 0.5556)]
 
 
@@ -253,7 +263,8 @@ def test_a_model_is_the_same_after_saving_and_unlisted_while_half_saved(spark, t
     (tmp_path / "agency_model_99990101T000000Z" / "terms").mkdir(parents=True)
     fitted = fit_classifier(labelled(spark, invented_rows("AB")))
     ModelFolder(spark, tmp_path).save(fitted)
-    assert tuples(ModelFolder(spark, tmp_path).latest().weight_table()) == tuples(fitted.weight_table())
+    loaded = ModelFolder(spark, tmp_path).latest()
+    assert tuples(loaded.weight_table()) == tuples(fitted.weight_table())
 
 
 def test_enrichment_without_train_months_fails_clearly(spark, folder):
@@ -267,11 +278,12 @@ def test_every_origin_of_the_backtest_uses_only_its_past(spark, small, rows):
     for result in results:
         month = result["test_month"]
         sizes = Counter(row["agency"] for row in rows if row["file_month"] < month)
-        known = [{**r, "label": r["agency"] if sizes[r["agency"]] >= 1000 else "OTHER"} for r in rows]
+        kept = {agency: agency for agency, n in sizes.items() if n >= 1000}
+        known = [{**row, "label": kept.get(row["agency"], "OTHER")} for row in rows]
         train = [row for row in known if row["file_month"] < month]
         hits = baseline_hits(train, [row for row in known if row["file_month"] == month])
         assert (result["train_rows"], result["test_rows"]) == (len(train), len(hits))
-        assert result["classes_kept"] == sum(n >= 1000 for n in sizes.values())
+        assert result["classes_kept"] == len(kept)
         assert result["baseline_accuracy"] == pytest.approx(hits.mean())
         assert result["accuracy"] >= hits.mean() - 0.02
 
@@ -284,8 +296,8 @@ def test_the_search_scores_each_penalty_as_its_exact_minimizer_does(spark, awkwa
     results = dicts(modeling.regularization_search(spark, awkward))
     for result in results:
         problem = DenseProblem(fit, result["c"])
-        best = (np.array([problem.features(text) for text, _ in held]) @ problem.minimizer()).argmax(1)
-        hits = [problem.labels[place] == label for place, (_, label) in zip(best, held, strict=True)]
+        scores = np.array([problem.features(text) for text, _ in held]) @ problem.minimizer()
+        hits = np.array(problem.labels)[scores.argmax(axis=1)] == [label for _, label in held]
         assert (result["fit_rows"], result["validation_rows"]) == (len(fit), len(held))
         assert result["accuracy"] == pytest.approx(np.mean(hits), abs=0.01)
     winner = min(results, key=lambda result: (-result["macro_f1"], result["c"]))

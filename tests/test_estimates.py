@@ -51,7 +51,8 @@ def test_seen_keys(spark, dataset):
 
 def test_the_key_filter_stays_small_and_sharp_for_many_keys(spark, folder):
     def keys(start):
-        return spark.range(start, start + 200_000).selectExpr("string(id) unique_key", "'' created_date")
+        numbers = spark.range(start, start + 200_000)
+        return numbers.selectExpr("string(id) AS unique_key", "'' AS created_date")
 
     summaries = KeySummaries(spark, folder)
     summaries.summarize_claims(keys(0))

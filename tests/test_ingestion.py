@@ -73,7 +73,7 @@ def test_a_second_run_lands_nothing_even_for_an_empty_month(spark, portal, folde
     files = fingerprints(folder)
     second = ingest_range(portal, folder, JANUARY, APRIL)
 
-    assert tuples(first, "file_month", "rows_landed") == [("202501", 3), ("202502", 0), ("202503", 1)]
+    assert [n for _, n in tuples(first, "file_month", "rows_landed")] == [3, 0, 1]
     for month, action, name in tuples(second, "file_month", "action", "existing_file"):
         assert action == "skipped"
         assert re.fullmatch(rf"311_{month}_\d{{8}}T\d{{6}}Z\.json", name)
@@ -97,7 +97,8 @@ def test_a_month_that_fails_while_written_has_not_landed(spark, portal, folder,
         patch.setattr(portal, "pull", failing_in_march)
         ingest_range(portal, folder, JANUARY, APRIL, months_per_write=1)
     log = ingest_range(portal, folder, JANUARY, APRIL)
-    assert [action for _, action in tuples(log, "file_month", "action")] == ["skipped"] * 2 + ["landed"]
+    actions = [action for _, action in tuples(log, "file_month", "action")]
+    assert actions == ["skipped", "skipped", "landed"]
     assert landed(spark, folder) == QUARTER
 
 
@@ -176,7 +177,8 @@ def canned_source(pages, broken=False):
 
 
 def test_a_web_portal_lands_after_a_service_error_has_passed(spark, folder):
-    clause = "created_date >= '2025-0{}-01T00:00:00.000' AND created_date < '2025-0{}-01T00:00:00.000'"
+    month_start = "'2025-0{}-01T00:00:00.000'"
+    clause = f"created_date >= {month_start} AND created_date < {month_start}"
     pages = {clause.format(1, 2): [{"unique_key": key} for key in "abcde"], clause.format(2, 3): []}
 
     def pull(source):

@@ -24,7 +24,8 @@ def test_validation_shuffles_once_and_thins_out_copies_before_it(spark, tiny):
 
 
 def test_a_narrow_question_reads_only_its_columns(spark, tiny):
-    scan = re.search(r"FileScan parquet \[(.*?)\]", physical_plan(serving.monthly_volume(spark, tiny)))
+    plan = physical_plan(serving.monthly_volume(spark, tiny))
+    scan = re.search(r"FileScan parquet \[(.*?)\]", plan)
     columns = set(re.findall(r"(\w+)#", scan[1]))
     assert columns == {"unique_key", "created_date", "source_file", "source_pos"}
 
@@ -44,7 +45,8 @@ def skewed(spark):
     """A quarter each of a hot key, a hot key that no entry wants, null keys and rare keys."""
     key = "CASE id % 4 WHEN 0 THEN -1 WHEN 1 THEN -2 WHEN 2 THEN NULL ELSE id END AS key"
     rows = spark.range(8_000).selectExpr("id", key)
-    return rows, rows.dropna().groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("first"))
+    keys = rows.dropna().groupBy("key")
+    return rows, keys.agg(F.count("*").alias("n"), F.min("id").alias("first"))
 
 
 def test_a_small_lookup_leaves_the_rows_where_they_are(skewed):

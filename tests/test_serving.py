@@ -162,3 +162,8 @@ def test_each_stage_runs_alone_from_the_command_line(spark, tiny, folder, capsys
     for command, sign in steps.items():
         code, printed = run(*command)
         assert code == 0 and sign in printed, printed
+
+
+def test_a_ready_made_job_runs_from_the_command_line(spark, tiny, folder):
+    assert main(["job", "monthly_volume", tiny, "--output", f"{folder}/out"]) == 0
+    assert_same_rows(spark.read.parquet(f"{folder}/out"), expected(tiny, "monthly_volume"))

@@ -11,8 +11,9 @@ from requestlake.errors import NoModelError
 from requestlake.frames import local_frame
 from requestlake.operators.scoring import AgencyModel
 from requestlake.operators.training import TrainingSettings
-from requestlake.queries.dataset import RAW_PULLED_AT, TABLE_SCHEMAS, Dataset
-from requestlake.schemas import TERMS_SCHEMA
+from requestlake.operators.validation import clean_requests
+from requestlake.queries.dataset import RAW_PULLED_AT, Dataset
+from requestlake.schemas import PORTAL_SCHEMA, TERMS_SCHEMA
 from requestlake.sources.files import Folder
 from requestlake.sources.models import ModelFolder
 from requestlake.streaming.base import BatchMark
@@ -23,10 +24,18 @@ from requestlake.streaming.replay import replay_by_month
 from requestlake.streaming.retraining import AdaptiveRouter, RetrainingPolicy
 from requestlake.streaming.routing import AgencyRouter, AgreementTracker, requests_and_predictions
 from requestlake.streaming.upserts import ContinuousValidation, StatusTracker
-from tests.support import arrow_table, assert_same_rows, dicts, expected, raw_frame, tuples
+from tests.support import (
+    SOUND_RECORD,
+    arrow_table,
+    assert_same_rows,
+    dicts,
+    expected,
+    raw_frame,
+    tuples,
+)
 
 DELIVERIES = 3
-PORTAL, RAW = ["portal_requests"], ["raw_requests"]
+PORTAL, RAW, PREDICTIONS = ["portal_requests"], ["raw_requests"], ["past_predictions"]
 
 # For each SQL answer: the tables that are streamed, the job, and its further arguments.
 JOBS = {
@@ -38,7 +47,7 @@ JOBS = {
     "stream_quality_windows": (PORTAL, QualityWindows, lambda data: ()),
     "drift_alerts": (RAW, DriftWatch, lambda data: ()),
     "stream_agency_routing": (PORTAL, AgencyRouter, lambda data: (data.models(),)),
-    "stream_prediction_agreement": ([*PORTAL, "past_predictions"], AgreementTracker, lambda data: ()),
+    "stream_prediction_agreement": (PORTAL + PREDICTIONS, AgreementTracker, lambda data: ()),
     "stream_incident_sessions": (PORTAL, IncidentTracker, lambda data: ()),
 }
 
@@ -88,6 +97,14 @@ def test_batches_and_stops_do_not_change_the_result(spark, awkward, tmp_path, mo
     assert_same_rows(result, expected(awkward, answer))
 
 
+def test_continuously_landed_rows_can_be_validated(spark, tmp_path):
+    rows = [{**SOUND_RECORD, "row_id": row_id, "unique_key": "k"} for row_id in (8, 3)]
+    job = ContinuousIngest(spark, tmp_path / "job")
+    job.catch_up(Inbox(spark, tmp_path).deliver(*PORTAL, arrow_table(rows, PORTAL_SCHEMA)))
+    requests = clean_requests(job.records(), RAW_PULLED_AT)
+    assert tuples(requests, "unique_key", "file_month", "source_pos") == [("k", "202501", 3)]
+
+
 def test_an_earlier_record_displaces_a_row_and_a_later_copy_rewrites_nothing(spark, folder):
     job = ContinuousValidation(spark, folder, RAW_PULLED_AT)
     months = {"a": "202502", "b": "202502", "c": "202503"}
@@ -116,7 +133,7 @@ def test_a_late_report_unites_incidents_across_a_month_end(spark, tmp_path, as_i
             }
             for key, hours in keys_and_hours
         )
-        stream = inbox.deliver("portal_requests", arrow_table(rows, TABLE_SCHEMAS["portal_requests"]))
+        stream = inbox.deliver("portal_requests", arrow_table(rows, PORTAL_SCHEMA))
         incidents = tuples(job.catch_up(stream), "first_created", "last_created", "reports")
         hour = timedelta(hours=1)
         return [((first - start) / hour, (last - start) / hour, n) for first, last, n in incidents]

@@ -103,7 +103,8 @@ def test_a_rerun_replaces_the_layer_and_keeps_the_earlier_report(spark, folder):
     raw = raw_frame(spark, {}, {"source_file": "311_202501_b.json", "closed_date": None})
     runs = [run_validation(raw, f"{folder}/clean", f"{folder}/reports", NOW) for _ in range(2)]
 
-    assert tuples(runs[1].requests, "unique_key", "file_month") == [("0", "202501"), ("1", "202501")]
+    stored = tuples(runs[1].requests, "unique_key", "file_month")
+    assert stored == [("0", "202501"), ("1", "202501")]
     assert all("/file_month=202501/" in path for path in runs[1].requests.inputFiles())
     (first,), (second,) = (read_report(run.report_path) for run in runs)
     assert first["run_at"] < second["run_at"]
@@ -153,7 +154,8 @@ def test_increments_respect_the_claims_of_all_earlier_runs(spark, folder):
 def test_refreshing_replaces_only_the_chosen_months(spark, folder):
     layer = CleanLayer(spark, folder)
     months = ({"file_month": month} for month in ("202501", "202502", "202503"))
-    layer.rebuild(claims(raw_frame(spark, *months), NOW))
+    once_junk = {"unique_key": "new", "created_date": "junk"}
+    layer.rebuild(claims(raw_frame(spark, *months, once_junk), NOW))
     january = layer.requests(["202501"]).inputFiles()
     offered = [
         {"row_id": row_id, "unique_key": key, "created_date": "2025-02-03T00:00:00.000"}
@@ -161,6 +163,6 @@ def test_refreshing_replaces_only_the_chosen_months(spark, folder):
     ]
     for _ in range(2):
         refresh_months(frame(spark, offered, PORTAL_SCHEMA), folder, ["202502", "202503"], NOW)
-        stored = tuples(layer.requests(), "file_month", "unique_key", "source_pos")
+        stored = tuples(layer.claims(), "file_month", "unique_key", "source_pos")
         assert stored == [("202501", "0", 0), ("202502", "2", 1), ("202502", "new", 2)]
     assert layer.requests(["202501"]).inputFiles() == january
