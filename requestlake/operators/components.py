@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not (links := checkpointed(links)).isEmpty():
         leaders = _leaders(links, seed=len(levels))
         levels.append(leaders)
-        links = _contract(links, leaders)
+        links = _between_leaders(links, leaders)
 
     components = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
     for leaders in reversed(levels):
@@ -43,7 +43,7 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     return links.groupBy(F.col("a").alias("node")).agg(best["node"].alias("leader"))
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     return (
         links.join(leaders.toDF("a", "leader_a"), "a")
         .join(leaders.toDF("b", "leader_b"), "b")

@@ -76,7 +76,7 @@ class TrainingSet:
         self.test_months = sorted(test_months)
         self.train_months = sorted(set(month_rows) - set(test_months))
         self.train_rows = sum(month_rows[month] for month in self.train_months)
-        self.test_rows = sum(month_rows.get(month, 0) for month in self.test_months)
+        self.test_rows = sum(month_rows[month] for month in self.test_months)
         self.settings = settings
 
     @classmethod

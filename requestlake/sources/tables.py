@@ -51,6 +51,7 @@ class VersionedTable:
         self._format = file_format
         self._data = Folder(spark, f"{folder}/data")
         self._versions = Folder(spark, f"{folder}/versions")
+        self._known = _Version()
 
     def exists(self) -> bool:
         """Tell whether anything has been published, even an empty table."""
@@ -140,15 +141,19 @@ class VersionedTable:
             folders=[*filter(keep, before.folders), *added],
             notes={**before.notes, **(notes or {})},
         )
-        self._versions.publish_text(f"v{after.number:012d}.json", json.dumps(asdict(after)))
+        self._versions.publish_text(_version_name(after.number), json.dumps(asdict(after)))
+        self._known = after
         return added
 
     def _leaves(self, write: str) -> list[str]:
         return self._data.glob("/".join([write, *(f"{name}=*" for name in self._partition_by)]))
 
     def _current(self) -> _Version:
-        names = self._versions.glob("v*.json")
-        return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version()
+        # A stream piles up versions. They are listed only if one has appeared that is not known.
+        if not self._known.number or self._versions.has(_version_name(self._known.number + 1)):
+            for newest in self._versions.glob("v*.json")[-1:]:
+                self._known = _Version(**json.loads(self._versions.read_text(newest)))
+        return self._known
 
 
 class BucketedTable(VersionedTable):
@@ -189,6 +194,10 @@ class BucketedTable(VersionedTable):
         return self._spark.table(name)
 
 
+def _version_name(number: int) -> str:
+    return f"v{number:012d}.json"
+
+
 def _catalog_name(folder: str) -> str:
     return f"requestlake_{folder.removeprefix('write=')}"
 

@@ -51,7 +51,11 @@ class BatchMark:
 
 
 class TableUpdateJob(StreamJob):
-    """A job that folds each batch into stored tables."""
+    """A job that folds each batch into stored ``tables``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.tables: list[VersionedTable] = []
 
     @abstractmethod
     def absorb(self, batch: DataFrame, mark: BatchMark) -> None:
@@ -61,3 +65,14 @@ class TableUpdateJob(StreamJob):
         return stream.writeStream.foreachBatch(
             lambda batch, batch_id: self.absorb(batch, BatchMark(batch_id))
         )
+
+    def compact(self) -> None:
+        """Merge the small files that many batches leave. Call it while the job is stopped."""
+        for table in self.tables:
+            if table.exists():
+                table.compact()
+
+    def _open_table(self, name: str, schema: str, *partition_by: str) -> VersionedTable:
+        table = VersionedTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
+        self.tables.append(table)
+        return table

@@ -20,7 +20,6 @@ from requestlake.operators.validation import (
 from requestlake.schemas import LINEAGE, MONITORED_FLAGS
 from requestlake.session import checkpointed
 from requestlake.sources.clean_layer import merge_claims
-from requestlake.sources.tables import VersionedTable
 from requestlake.streaming.base import BatchMark, TableUpdateJob
 
 _RATES = {flag: flag.replace("flag_", "pct_") for flag in MONITORED_FLAGS}
@@ -50,8 +49,8 @@ class DailyVolume(TableUpdateJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._counts = VersionedTable(spark, f"{self.folder}/counts", _VOLUME_SCHEMA)
-        self._seen = VersionedTable(spark, f"{self.folder}/seen", _SEEN_SCHEMA, ("created_month",))
+        self._counts = self._open_table("counts", _VOLUME_SCHEMA)
+        self._seen = self._open_table("seen", _SEEN_SCHEMA, "created_month")
 
     def absorb(self, batch: DataFrame, mark: BatchMark) -> None:
         # The seen keys go last, so a repeated batch finds them as they were the first time.
@@ -105,7 +104,7 @@ class QualityWindows(TableUpdateJob):
         rules: Rules = DEFAULT_RULES,
     ):
         super().__init__(spark, folder)
-        self._rates = VersionedTable(spark, f"{self.folder}/rates", _RATES_SCHEMA)
+        self._rates = self._open_table("rates", _RATES_SCHEMA)
         self._period_days = period_days
         self._rules = rules
 
@@ -145,10 +144,8 @@ class DriftWatch(TableUpdateJob):
         self, spark: SparkSession, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
     ):
         super().__init__(spark, folder)
-        self._claims = VersionedTable(
-            spark, f"{self.folder}/claims", _CLAIMS_SCHEMA, ("file_month",)
-        )
-        self._alerts = VersionedTable(spark, f"{self.folder}/alerts", _ALERTS_SCHEMA)
+        self._claims = self._open_table("claims", _CLAIMS_SCHEMA, "file_month")
+        self._alerts = self._open_table("alerts", _ALERTS_SCHEMA)
         self._thresholds = thresholds
 
     def absorb(self, batch: DataFrame, mark: BatchMark) -> None:

@@ -8,7 +8,6 @@ from requestlake.functions.text import normalize_text
 from requestlake.functions.times import day_of, month_key, parse_timestamp
 from requestlake.operators.joins import Lookup
 from requestlake.session import checkpointed
-from requestlake.sources.tables import VersionedTable
 from requestlake.streaming.base import BatchMark, TableUpdateJob
 
 QUIET_HOURS = 2
@@ -42,10 +41,8 @@ class IncidentTracker(TableUpdateJob):
         super().__init__(spark, folder)
         self._quiet_hours = quiet_hours
         self._min_reports = min_reports
-        self._reports = VersionedTable(spark, f"{self.folder}/reports", _REPORTS_SCHEMA, ("month",))
-        self._incidents = VersionedTable(
-            spark, f"{self.folder}/incidents", _INCIDENTS_SCHEMA, ("month",)
-        )
+        self._reports = self._open_table("reports", _REPORTS_SCHEMA, "month")
+        self._incidents = self._open_table("incidents", _INCIDENTS_SCHEMA, "month")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         reports = stream.select(

@@ -12,7 +12,6 @@ from requestlake.operators.joins import broadcast_if_small
 from requestlake.operators.scoring import predict
 from requestlake.session import checkpointed
 from requestlake.sources.models import ModelStore
-from requestlake.sources.tables import VersionedTable
 from requestlake.streaming.base import BatchMark, TableUpdateJob
 
 _ROUTES_SCHEMA = (
@@ -34,7 +33,7 @@ class AgencyRouter(TableUpdateJob):
     def __init__(self, spark: SparkSession, folder: str, models: ModelStore):
         super().__init__(spark, folder)
         self._models = models
-        self._routes = VersionedTable(spark, f"{self.folder}/routes", _ROUTES_SCHEMA)
+        self._routes = self._open_table("routes", _ROUTES_SCHEMA)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         # Without a model, fail now and not inside the first batch.
@@ -75,10 +74,8 @@ class AgreementTracker(TableUpdateJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._arrivals = VersionedTable(
-            spark, f"{self.folder}/arrivals", _ARRIVALS_SCHEMA, ("side",)
-        )
-        self._counts = VersionedTable(spark, f"{self.folder}/counts", _AGREEMENT_SCHEMA)
+        self._arrivals = self._open_table("arrivals", _ARRIVALS_SCHEMA, "side")
+        self._counts = self._open_table("counts", _AGREEMENT_SCHEMA)
 
     def absorb(self, batch: DataFrame, mark: BatchMark) -> None:
         if mark.is_missing_from(self._arrivals):

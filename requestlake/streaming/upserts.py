@@ -9,7 +9,6 @@ from requestlake.functions.text import normalize_text
 from requestlake.functions.times import month_key, parse_timestamp
 from requestlake.operators.validation import DEFAULT_RULES, Rules, claims
 from requestlake.sources.clean_layer import CleanLayer
-from requestlake.sources.tables import VersionedTable
 from requestlake.streaming.base import BatchMark, TableUpdateJob
 
 _STATUS_SCHEMA = (
@@ -33,6 +32,7 @@ class ContinuousValidation(TableUpdateJob):
     ):
         super().__init__(spark, folder)
         self.layer = CleanLayer(spark, f"{self.folder}/clean")
+        self.tables.append(self.layer.table)
         self._now = now
         self._rules = rules
 
@@ -49,9 +49,7 @@ class StatusTracker(TableUpdateJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = VersionedTable(
-            spark, f"{self.folder}/status", _STATUS_SCHEMA, ("updated_month",)
-        )
+        self._table = self._open_table("status", _STATUS_SCHEMA, "updated_month")
 
     def absorb(self, batch: DataFrame, mark: BatchMark) -> None:
         if mark.is_missing_from(self._table):

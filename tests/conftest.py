@@ -5,18 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from requestlake.operators.joins import BROADCAST_BYTES, ROWS_PER_SALT
 from requestlake.session import build_session
 from tests.awkward import write_awkward_dataset
-from tests.support import configured
+from tests.support import AS_IF_LARGE, configured
 
-# Makes small data take the paths of large data: nothing is broadcast, and keys are hot early.
-AS_IF_LARGE = {
-    BROADCAST_BYTES.name: "-1",
-    ROWS_PER_SALT.name: "40",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+# Tests run many short jobs, which gain nothing from the JVM's slow optimizing compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +20,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

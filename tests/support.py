@@ -2,21 +2,30 @@
 
 import hashlib
 import json
-import math
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from requestlake.operators.joins import BROADCAST_BYTES, ROWS_PER_SALT
 from requestlake.queries.dataset import TABLE_SCHEMAS
 from requestlake.queries.equivalents import equivalent_sql
 from requestlake.schemas import RAW_SCHEMA, REQUESTS_SCHEMA
 
+# Makes small data take the paths of large data: nothing is broadcast, and keys are hot early.
+AS_IF_LARGE = {
+    BROADCAST_BYTES.name: "-1",
+    ROWS_PER_SALT.name: "40",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 SOUND_RECORD = {
     "created_date": "2025-01-15T08:30:00.000",
     "closed_date": "2025-01-15T10:00:00.000",
@@ -91,9 +100,18 @@ def assert_same_rows(actual, wanted):
     """Compare column names and rows in any order. Floats may differ in their last digits."""
     actual, wanted = (r.toArrow() if isinstance(r, DataFrame) else r for r in (actual, wanted))
     assert actual.column_names == wanted.column_names, (actual.column_names, wanted.column_names)
-    for got, want in zip(tuples(actual), tuples(wanted), strict=False):
-        assert got == want or all(map(_is_close, got, want)), f"\n got {got}\nwant {want}"
     assert actual.num_rows == wanted.num_rows, (actual.num_rows, wanted.num_rows)
+    floats = {field.name for field in actual.schema if pa.types.is_floating(field.type)}
+    order = [(name, "ascending") for name in sorted(actual.column_names, key=floats.__contains__)]
+    actual, wanted = actual.sort_by(order), wanted.sort_by(order)
+    for name in actual.column_names:
+        got, want = actual[name], wanted[name].cast(actual[name].type)
+        assert got.is_null().equals(want.is_null()), f"{name} is null in other rows"
+        if name in floats:
+            np.testing.assert_allclose(got, want, rtol=1e-9, atol=1e-9, err_msg=name)
+        elif not got.equals(want):
+            pairs = zip(actual.to_pylist(), wanted.to_pylist(), strict=True)
+            raise AssertionError(next(pair for pair in pairs if pair[0][name] != pair[1][name]))
 
 
 def read_report(path):
@@ -132,9 +150,3 @@ def _sort_key(row):
     floats = [round(value, 6) for value in row if isinstance(value, float)]
     others = [(0,) if value is None or isinstance(value, float) else (1, value) for value in row]
     return others, floats
-
-
-def _is_close(got, want):
-    if isinstance(got, float) and isinstance(want, float):
-        return math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-9)
-    return got == want

@@ -1,55 +1,60 @@
 """Every query whose result SQL can state, compared with that SQL on DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from requestlake import queries
-from requestlake.queries import ingestion, monitoring, serving, streams, validation
 from requestlake.queries.catalog import all_queries
-from tests.support import assert_same_rows, configured, expected
-
-# Queries whose SQL goes by another name, because it states what several of them compute.
-SHARED_SQL = {
-    ingestion.ingest_trailing_year_job: "numbered_year",
-    validation.validate: "clean_requests",
-    validation.validation_job: "clean_requests",
-    validation.write_report: "file_quality_stats",
-    streams.stream_validation: "clean_requests",
-    streams.stream_drift_alerts: "drift_alerts",
+from tests.support import AS_IF_LARGE, assert_same_rows, configured, expected
+
+QUERIES = all_queries()
+SQL_FILES = {path.stem for path in Path(queries.__file__).parent.glob("*/*.sql")}
+
+# Most SQL is named after its query. The rest states what several queries compute.
+SQL_OF = {name: name for name in QUERIES if name in SQL_FILES} | {
+    "ingest_trailing_year_job": "numbered_year",
+    "validate": "clean_requests",
+    "validation_job": "clean_requests",
+    "write_report": "file_quality_stats",
+    "stream_validation": "clean_requests",
+    "stream_drift_alerts": "drift_alerts",
 }
+STAMPED_COLUMNS = {"ingest_trailing_year_job": ["source_file"]}
 
-
-def stated_queries():
-    files = {path.stem for path in Path(queries.__file__).parent.glob("*/*.sql")}
-    for name, query in all_queries().items():
-        if SHARED_SQL.get(query, name) in files:
-            yield pytest.param(query, SHARED_SQL.get(query, name), id=name)
-
-
-def check(spark, folder, query, sql_name):
-    result = query(spark, folder)
-    if query is ingestion.ingest_trailing_year_job:
-        result = result.drop("source_file")
-    assert_same_rows(result, expected(folder, sql_name))
-
-
-@pytest.mark.parametrize(("query", "sql_name"), list(stated_queries()))
-def test_on_ordinary_data(spark, small, query, sql_name):
-    check(spark, small, query, sql_name)
-
-
-@pytest.mark.parametrize(("query", "sql_name"), list(stated_queries()))
-def test_on_awkward_data_without_broadcasts(spark, awkward, as_if_large, query, sql_name):
-    check(spark, awkward, query, sql_name)
-
-
-@pytest.mark.parametrize(
-    "query",
-    [validation.raw_folder_validation_job, serving.serving_job, monitoring.monitor_job],
-    ids=lambda query: query.__name__,
-)
-def test_other_session_settings_change_nothing(spark, awkward, query):
-    settings = {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "Asia/Kathmandu"}
-    with configured(spark, settings):
-        check(spark, awkward, query, query.__name__)
+SETTINGS = {
+    "usual": {},
+    "as_if_large": AS_IF_LARGE,
+    "lenient": {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "Asia/Kathmandu"},
+}
+CASES = [
+    *((name, "small", "usual") for name in SQL_OF),
+    *((name, "awkward", "as_if_large") for name in SQL_OF),
+    *((name, "awkward", "lenient") for name in SQL_OF if name.endswith("_job")),
+]
+
+
+def compare(spark, name, folder, settings):
+    session = spark.newSession()
+    with configured(session, settings):
+        result = QUERIES[name](session, folder).drop(*STAMPED_COLUMNS.get(name, ()))
+        assert_same_rows(result, expected(folder, SQL_OF[name]))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small, awkward):
+    """Start the selected cases a few at a time, because each alone leaves most cores idle."""
+    folders = {"small": small, "awkward": awkward}
+    items = (item for item in request.session.items if item.module is request.module)
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (name, data, mode): pool.submit(compare, spark, name, folders[data], SETTINGS[mode])
+            for name, data, mode in (item.callspec.params["case"] for item in items)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_the_query_gives_what_its_sql_gives(comparisons, case):
+    comparisons[case].result()

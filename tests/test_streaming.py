@@ -16,7 +16,7 @@ from requestlake.queries.dataset import RAW_PULLED_AT, Dataset
 from requestlake.schemas import PORTAL_SCHEMA, TERMS_SCHEMA
 from requestlake.sources.files import Folder
 from requestlake.sources.models import ModelFolder
-from requestlake.streaming.base import BatchMark
+from requestlake.streaming.base import BatchMark, TableUpdateJob
 from requestlake.streaming.health import DailyVolume, DriftWatch, QualityWindows
 from requestlake.streaming.incidents import IncidentTracker
 from requestlake.streaming.landing import ContinuousIngest, RawFileWatch
@@ -89,10 +89,11 @@ def test_batches_and_stops_do_not_change_the_result(spark, awkward, tmp_path, mo
         parts = {name: tables[name].take(orders[name][number::DELIVERIES]) for name in names}
         streams = [inbox.deliver(name, part) for name, part in parts.items()]
         stream = requests_and_predictions(*streams) if len(streams) > 1 else streams[0]
-        if number == 1 and hasattr(job_type, "absorb"):
+        if number == 1 and issubclass(job_type, TableUpdateJob):
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
                 stop_after_first_write(patch)
                 restarted_job().catch_up(stream)
+            restarted_job().compact()
         result = restarted_job().catch_up(stream)
     assert_same_rows(result, expected(awkward, answer))
 
