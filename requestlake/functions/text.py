@@ -14,7 +14,7 @@ PLACEHOLDERS = ("UNSPECIFIED", "N/A", "NA", "NONE", "")
 WHITE_SPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
 
 # Printable ASCII, in which the only white space is the plain space.
-_PLAIN_TEXT = r"\A[ -~]*+\z"
+_PLAIN_TEXT = r"\A[ -~]*\z"
 
 # A word is two or more letters, digits or underscores in any script.
 WORD = r"[\p{L}\p{N}_]{2,}"
