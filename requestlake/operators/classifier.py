@@ -2,18 +2,15 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from requestlake.errors import NoDataError, TooManyClassesError
-from requestlake.operators.features import distinct_texts, unit_vectors, vocabulary
-from requestlake.operators.scoring import INTERCEPT_TERM, AgencyModel
-from requestlake.operators.sharded_fit import STALL_FRACTION, fit_sharded
+from requestlake.operators.features import distinct_texts, vocabulary
+from requestlake.operators.mllib_fit import MllibSolver
+from requestlake.operators.scoring import AgencyModel
+from requestlake.operators.sharded_fit import ShardedSolver
 from requestlake.operators.training import DEFAULT_SETTINGS, TrainingSettings
-from requestlake.schemas import TERMS_SCHEMA
 from requestlake.session import Setting, checkpointed
 
 # MLlib keeps all weights in one place and sends them to every task. Larger models are sharded.
@@ -36,10 +33,7 @@ class FitProblem:
     """
 
     def __init__(self, rows: DataFrame, settings: TrainingSettings = DEFAULT_SETTINGS):
-        self._spark = rows.sparkSession
-        self._max_iterations = settings.max_iterations
         examples = checkpointed(distinct_texts(rows, "label"))
-
         classes = _fetch_if_at_most(MAX_CLASSES, examples.groupBy("label").sum("n"))
         if classes is None:
             raise TooManyClassesError(f"Over {MAX_CLASSES} classes. Raise min_class_rows.")
@@ -49,14 +43,13 @@ class FitProblem:
         place = F.array_position(F.lit(self._labels), F.col("label")) - 1
         examples = examples.withColumn("label", place.cast("int"))
 
-        known = vocabulary(examples, settings.min_term_rows).select("term", "idf")
-        most_terms = MLLIB_WEIGHTS.value(self._spark) // len(self._labels)
-        self._local_terms = _fetch_if_at_most(most_terms, known)
-        if self._local_terms is None:
-            self._sharded_terms = checkpointed(known)
-            self._vectors = checkpointed(unit_vectors(examples, self._sharded_terms))
+        terms = vocabulary(examples, settings.min_term_rows)
+        most_terms = MLLIB_WEIGHTS.value(rows.sparkSession) // len(self._labels)
+        few_terms = _fetch_if_at_most(most_terms, terms)
+        if few_terms is None:
+            self._solver = ShardedSolver(examples, terms, settings)
         else:
-            self._vectors = checkpointed(_mllib_vectors(examples, self._local_terms))
+            self._solver = MllibSolver(examples, few_terms, settings)
 
     def solve(self, c: float, balanced: bool = False) -> AgencyModel:
         """Minimize half the squared weights plus ``c`` times the summed log loss.
@@ -67,72 +60,13 @@ class FitProblem:
         rows = self._class_rows
         class_weights = rows.mean() / rows if balanced else np.ones(len(rows))
         weight = F.col("n") * F.get(F.lit(class_weights.tolist()), "label")
-        weighted = self._vectors.withColumn("weight", weight)
-        # Both solvers average the loss over the rows, so the penalty is divided by their number.
+        # The solvers average the loss over the rows, so the penalty is divided by their number.
         penalty = 1 / (c * float(rows.sum()))
-        if self._local_terms is None:
-            return self._solve_sharded(weighted, penalty)
-        return self._solve_with_mllib(weighted, penalty, rows * class_weights / rows.sum())
-
-    def _solve_with_mllib(self, rows: DataFrame, penalty: float, priors: np.ndarray) -> AgencyModel:
-        classes, terms = len(self._labels), self._local_terms
-        weights, intercepts = np.zeros((classes, terms.num_rows)), np.zeros(classes)
-        if classes > 1:
-            fitted = LogisticRegression(
-                weightCol="weight",
-                regParam=penalty,
-                standardization=False,
-                maxIter=self._max_iterations,
-                tol=_mllib_tolerance(rows, priors),
-            ).fit(rows)
-            free = fitted.interceptVector.size
-            weights[-free:] = fitted.coefficientMatrix.toArray()[:, : terms.num_rows]
-            intercepts[-free:] = fitted.interceptVector.toArray()
-        by_term = pa.FixedSizeListArray.from_arrays(weights.T.ravel(), classes)
-        terms = terms.append_column("weights", by_term.cast(pa.list_(pa.float64())))
-        table = self._spark.createDataFrame(terms, TERMS_SCHEMA)
-        return AgencyModel(self._labels, intercepts.tolist(), table)
-
-    def _solve_sharded(self, rows: DataFrame, penalty: float) -> AgencyModel:
-        weights = fit_sharded(rows, len(self._labels), penalty, self._max_iterations)
-        ((_, intercepts),) = weights.where(F.col("term") == INTERCEPT_TERM).collect()
-        terms = checkpointed(self._sharded_terms.join(weights.hint("merge"), "term"))
-        return AgencyModel(self._labels, intercepts, terms)
+        priors = rows * class_weights / rows.sum()
+        return AgencyModel(self._labels, *self._solver.solve(weight, penalty, priors))
 
 
 def _fetch_if_at_most(most: int, axis: DataFrame) -> pa.Table | None:
     """Fetch one axis of the weight matrix in order, unless it is too long."""
     table = axis.limit(most + 1).toArrow()
     return table.sort_by(axis.columns[0]) if table.num_rows <= most else None
-
-
-def _mllib_vectors(examples: DataFrame, terms: pa.Table) -> DataFrame:
-    places = pa.array(np.arange(terms.num_rows, dtype=np.int32))
-    placed = examples.sparkSession.createDataFrame(terms.append_column("place", places))
-    features = _sparse_vector(max(terms.num_rows, 1)).alias("features")
-    return unit_vectors(examples, placed, "place").select("text_id", "label", "n", features)
-
-
-def _sparse_vector(size: int) -> Column:
-    """Make an MLlib vector without a Python UDF, by reading it from its own JSON layout."""
-    layout = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        F.col("coordinates").alias("indices"),
-        F.col("weights").alias("values"),
-    )
-    schema = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(layout.alias("vector"))), schema)["vector"]
-
-
-def _mllib_tolerance(rows: DataFrame, priors: np.ndarray) -> float:
-    """Restate ``STALL_FRACTION`` in MLlib's terms.
-
-    MLlib measures progress against the objective at the start, the entropy of the labels. What
-    counts is progress against the minimum, which is at least the entropy of labels given the text.
-    """
-    weight = F.col("weight")
-    loss = F.sum(weight) * F.ln(F.sum(weight)) - F.sum(weight * F.ln(weight))
-    texts = rows.groupBy("text_id").agg(loss.alias("loss"), F.sum(weight).alias("weight"))
-    ((least,),) = texts.agg(F.sum("loss") / F.sum(weight)).collect()
-    return max(STALL_FRACTION * least / float(-priors @ np.log(priors)), 1e-7)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from requestlake.functions.numbers import total
-from requestlake.functions.text import digest, term_counts, terms
+from requestlake.functions.text import digest, term_counts
 from requestlake.operators.joins import Lookup, join_dimension
 from requestlake.session import checkpointed
 
@@ -40,12 +40,17 @@ def text_ngrams(rows: DataFrame) -> DataFrame:
 
 
 def vocabulary(texts: DataFrame, min_rows: int = MIN_TERM_ROWS) -> DataFrame:
-    """Give the terms of at least ``min_rows`` rows, with their smoothed inverse frequency."""
+    """Give the terms of at least ``min_rows`` rows, with their smoothed inverse frequency.
+
+    Terms have the same ``footprint`` if they occur in the same texts equally often.
+    """
     all_rows = texts.agg(F.sum("n")).scalar()
+    footprint = F.bit_xor(F.xxhash64("row_hash", "occurrences")).alias("footprint")
     return (
-        texts.select(F.explode(F.array_distinct(terms("text"))).alias("term"), "n")
+        texts.withColumn("row_hash", F.xxhash64(*texts.columns))
+        .select("n", "row_hash", F.inline(term_counts("text")))
         .groupBy("term")
-        .agg(F.sum("n").alias("doc_count"))
+        .agg(F.sum("n").alias("doc_count"), footprint)
         .where(F.col("doc_count") >= min_rows)
         .withColumn("idf", F.ln((all_rows + 1) / (F.col("doc_count") + 1)) + 1)
     )

@@ -1,0 +1,90 @@
+"""Logistic regression with MLlib, for vocabularies of ordinary size."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from requestlake.operators.features import unit_vectors
+from requestlake.operators.training import TrainingSettings
+from requestlake.schemas import TERMS_SCHEMA
+from requestlake.session import checkpointed
+
+_LEAST_TOLERANCE = 1e-7
+
+
+class MllibSolver:
+    """Fits ``text, label, n`` examples whose labels are numbered from 0.
+
+    Terms that always occur together, as those of one long text do, end up with equal weights. Each
+    group of ``m`` such terms is fitted as one feature that is ``sqrt(m)`` times as large, which
+    leaves lengths, scores and the penalty as they are and makes the model much smaller to fit.
+    """
+
+    def __init__(self, examples: DataFrame, terms: pa.Table, settings: TrainingSettings):
+        self._spark = examples.sparkSession
+        self._settings = settings
+        self._terms = terms.select(["term", "idf"])
+        _, leaders, self._feature_of_term, sizes = np.unique(
+            terms["footprint"], return_index=True, return_inverse=True, return_counts=True
+        )
+        self._enlargement = np.sqrt(sizes)
+        features = {
+            "term": terms["term"].take(leaders),
+            "idf": terms["idf"].to_numpy()[leaders] * self._enlargement,
+            "feature": np.arange(len(leaders), dtype=np.int32),
+        }
+        vectors = unit_vectors(examples, self._spark.createDataFrame(pa.table(features)), "feature")
+        vector = _sparse_vector(max(len(leaders), 1)).alias("features")
+        self._vectors = checkpointed(vectors.select("text_id", "label", "n", vector))
+
+    def solve(
+        self, weight: Column, penalty: float, priors: np.ndarray
+    ) -> tuple[list[float], DataFrame]:
+        """Give the intercepts and the terms with their weights. ``priors`` are the class shares."""
+        classes, features = len(priors), len(self._enlargement)
+        weights, intercepts = np.zeros((classes, features)), np.zeros(classes)
+        if classes > 1:
+            rows = self._vectors.withColumn("weight", weight)
+            fitted = LogisticRegression(
+                weightCol="weight",
+                regParam=penalty,
+                standardization=False,
+                maxIter=self._settings.max_iterations,
+                tol=self._tolerance(rows, priors),
+            ).fit(rows)
+            free = fitted.interceptVector.size
+            weights[-free:] = fitted.coefficientMatrix.toArray()[:, :features]
+            intercepts[-free:] = fitted.interceptVector.toArray()
+        by_term = (weights / self._enlargement).T[self._feature_of_term]
+        lists = pa.FixedSizeListArray.from_arrays(by_term.ravel(), classes)
+        terms = self._terms.append_column("weights", lists.cast(pa.list_(pa.float64())))
+        return intercepts.tolist(), self._spark.createDataFrame(terms, TERMS_SCHEMA)
+
+    def _tolerance(self, rows: DataFrame, priors: np.ndarray) -> float:
+        """Restate the tolerance in MLlib's terms.
+
+        MLlib measures progress against the objective at the start, the entropy of the labels. What
+        counts is progress against the minimum, which is at least their entropy given the text.
+        """
+        weight = F.col("weight")
+        loss = F.sum(weight) * F.ln(F.sum(weight)) - F.sum(weight * F.ln(weight))
+        texts = rows.groupBy("text_id").agg(loss.alias("loss"), F.sum(weight).alias("weight"))
+        ((least,),) = texts.agg(F.sum("loss") / F.sum(weight)).collect()
+        start = float(-priors @ np.log(priors))
+        return max(self._settings.tolerance * least / start, _LEAST_TOLERANCE)
+
+
+def _sparse_vector(size: int) -> Column:
+    """Make an MLlib vector without a Python UDF, by reading it from its own JSON layout."""
+    layout = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        F.col("coordinates").alias("indices"),
+        F.col("weights").alias("values"),
+    )
+    schema = StructType([StructField("vector", VectorUDT())])
+    return F.from_json(F.to_json(F.struct(layout.alias("vector"))), schema)["vector"]

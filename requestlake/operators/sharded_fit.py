@@ -8,17 +8,16 @@ vector-free L-BFGS (Chen, Wang and Zhou, 2014), so only a small square matrix is
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from requestlake.operators.features import unit_vectors
 from requestlake.operators.joins import Lookup
 from requestlake.operators.scoring import INTERCEPT_TERM
+from requestlake.operators.training import TrainingSettings
 from requestlake.session import checkpointed
 
-# A fit ends when this many iterations together lower the objective by less than this fraction.
-STALL_ITERATIONS = 20
-STALL_FRACTION = 5e-4
-
+_STALL_ITERATIONS = 20
 _REMEMBERED_STEPS = 6
 _SUFFICIENT_DECREASE = 1e-4
 # Terms are scaled to a common size, but rare ones only up to this floor of their mean square.
@@ -27,19 +26,34 @@ _SCALING_FLOOR = 0.01
 _EXAMPLE = ["text_id", "label"]
 
 
-def fit_sharded(rows: DataFrame, classes: int, penalty: float, max_iterations: int) -> DataFrame:
-    """Minimize the mean log loss plus ``penalty`` times half the squared weights.
+class ShardedSolver:
+    """Fits ``text, label, n`` examples whose labels are numbered from 0."""
+
+    def __init__(self, examples: DataFrame, terms: DataFrame, settings: TrainingSettings):
+        self._settings = settings
+        self._terms = checkpointed(terms.select("term", "idf"))
+        self._vectors = checkpointed(unit_vectors(examples, self._terms))
+
+    def solve(
+        self, weight: Column, penalty: float, priors: np.ndarray
+    ) -> tuple[list[float], DataFrame]:
+        """Give the intercepts and the terms with their weights. ``priors`` are the class shares."""
+        entries = _entries(self._vectors.withColumn("weight", weight))
+        weights = _minimize(entries, len(priors), penalty, self._settings)
+        ((_, intercepts),) = weights.where(F.col("term") == INTERCEPT_TERM).collect()
+        return intercepts, checkpointed(self._terms.join(weights.hint("merge"), "term"))
+
 
-    ``rows`` are unit vectors over terms, with a ``weight`` and a ``label`` from 0. The result is
-    ``term, weights``, the intercepts included.
-    """
-    entries = _entries(rows)
+def _minimize(
+    entries: DataFrame, classes: int, penalty: float, settings: TrainingSettings
+) -> DataFrame:
+    """Minimize the mean log loss plus ``penalty`` times half the squared weights."""
     point, value = _evaluate(_origin(entries, classes, penalty), entries)
     values, steps = [value], 0
-    for _ in range(max_iterations):
+    for _ in range(settings.max_iterations):
         products = _dot_products(point, 2 * steps + 1)
-        enough = STALL_FRACTION * values[-1]
-        stalled = len(values) > STALL_ITERATIONS and values[-1 - STALL_ITERATIONS] - value < enough
+        enough = settings.tolerance * value
+        stalled = any(earlier - value < enough for earlier in values[:-_STALL_ITERATIONS])
         # The penalty makes the objective curved, so the gradient bounds what is left to gain.
         if stalled or products[0, 0] / (2 * penalty) <= enough:
             break

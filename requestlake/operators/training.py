@@ -23,7 +23,8 @@ class TrainingSettings:
     """How the classifier's data is chosen and how it is fitted.
 
     ``c`` is the inverse strength of the L2 penalty: the weight of the summed log loss against
-    half the squared length of the weights.
+    half the squared length of the weights. A fit ends when twenty iterations together lower that
+    objective by less than the fraction ``tolerance``.
     """
 
     test_months: int = 2
@@ -33,6 +34,7 @@ class TrainingSettings:
     min_term_rows: int = MIN_TERM_ROWS
     c: float = 1.0
     max_iterations: int = 1_000
+    tolerance: float = 5e-4
 
 
 DEFAULT_SETTINGS = TrainingSettings()

@@ -186,7 +186,7 @@ def _row_level_set(spark: SparkSession, folder: str) -> TrainingSet:
 
 
 def _train_vocabulary(data: TrainingSet) -> DataFrame:
-    return features.vocabulary(features.distinct_texts(data.examples(TRAIN)))
+    return features.vocabulary(features.distinct_texts(data.examples(TRAIN))).drop("footprint")
 
 
 def _saved_model(spark: SparkSession, folder: str) -> AgencyModel:
