@@ -1,0 +1,126 @@
+"""Logistic regression for weights that are few enough to be sent to every task.
+
+Each iteration of L-BFGS is one Spark pass over cached blocks of rows. MLlib's estimator has the
+same shape but always searches in standardized features. On TF-IDF that inflates rare terms, and on
+millions of requests it is still percents above the minimum after hundreds of passes. Scaling by
+the loss's own curvature takes well under a hundred.
+"""
+
+import math
+from collections import deque
+from collections.abc import Callable
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from requestlake.operators.features import unit_vectors
+from requestlake.operators.log_loss import Totals, add_totals, pack, sum_blocks
+from requestlake.operators.training import TrainingSettings
+from requestlake.schemas import TERMS_SCHEMA
+from requestlake.session import checkpointed
+
+_REMEMBERED_STEPS = 10
+_SUMS_PER_REDUCER = 12
+
+
+class BroadcastSolver:
+    """Fits ``text, label, n`` examples whose labels are numbered from 0.
+
+    Terms that always occur together, as those of one long text do, end up with equal weights. Each
+    group of ``m`` such terms is fitted as one feature that is ``sqrt(m)`` times as large, which
+    leaves lengths, scores and the penalty as they are. The last feature is the intercept's.
+    """
+
+    def __init__(self, examples: DataFrame, terms: pa.Table, settings: TrainingSettings):
+        self._spark = examples.sparkSession
+        self._settings = settings
+        self._terms = terms.select(["term", "idf"])
+        _, leaders, self._feature_of_term, sizes = np.unique(
+            terms["footprint"], return_index=True, return_inverse=True, return_counts=True
+        )
+        self._enlargement = np.sqrt(sizes)
+        features = {
+            "term": terms["term"].take(leaders),
+            "idf": terms["idf"].to_numpy()[leaders] * self._enlargement,
+            "feature": np.arange(len(leaders), dtype=np.int32),
+        }
+        vectors = unit_vectors(examples, self._spark.createDataFrame(pa.table(features)), "feature")
+        with_intercept = F.array_append("coordinates", len(leaders)), F.array_append("weights", 1.0)
+        self._vectors = checkpointed(vectors.select("label", "n", *with_intercept))
+
+    def solve(self, row_shares: np.ndarray, penalty: float) -> tuple[list[float], DataFrame]:
+        """Give the intercepts, and the terms with their weights."""
+        classes = len(row_shares)
+        penalties = np.append(np.full(len(self._enlargement), penalty), 0)
+        is_free = ((np.arange(classes) > 0) | (classes > 2))[:, None]
+        blocks = self._vectors.rdd.mapPartitions(pack).persist(StorageLevel.MEMORY_AND_DISK)
+
+        def objective(weights: np.ndarray) -> Totals:
+            loss, gradient, curvature = _sum_over(blocks, weights, row_shares)
+            pull = penalties * weights
+            return loss + _dot(pull, weights) / 2, (gradient + pull) * is_free, curvature + penalty
+
+        try:
+            origin = np.zeros((classes, len(penalties)))
+            weights = _minimize(objective, origin, penalty, self._settings)
+        finally:
+            blocks.unpersist()
+        by_term = (weights[:, :-1] / self._enlargement).T[self._feature_of_term]
+        lists = pa.FixedSizeListArray.from_arrays(by_term.ravel(), classes)
+        terms = self._terms.append_column("weights", lists.cast(pa.list_(pa.float64())))
+        return weights[:, -1].tolist(), self._spark.createDataFrame(terms, TERMS_SCHEMA)
+
+
+def _sum_over(blocks: RDD, weights: np.ndarray, row_shares: np.ndarray) -> Totals:
+    shared = blocks.context.broadcast(weights)
+    try:
+        depth = math.ceil(math.log(blocks.getNumPartitions() + 1, _SUMS_PER_REDUCER))
+        sums = blocks.mapPartitions(partial(sum_blocks, shared, row_shares))
+        return sums.treeReduce(add_totals, depth)
+    finally:
+        shared.destroy()
+
+
+def _minimize(
+    objective: Callable[[np.ndarray], Totals],
+    weights: np.ndarray,
+    penalty: float,
+    settings: TrainingSettings,
+) -> np.ndarray:
+    value, gradient, curvature = objective(weights)
+    values, history = [value], deque(maxlen=_REMEMBERED_STEPS)
+    while not settings.is_fit_done(values, _dot(gradient, gradient), penalty):
+        step = _search_direction(gradient, curvature**-0.5, history)
+        while True:
+            value, next_gradient, curvature = objective(weights + step)
+            if settings.accepts_step(value - values[-1], _dot(step, gradient)):
+                break
+            step /= 2
+        history.appendleft((step, next_gradient - gradient))
+        weights, gradient = weights + step, next_gradient
+        values.append(value)
+    return weights
+
+
+def _search_direction(gradient: np.ndarray, scale: np.ndarray, history: deque) -> np.ndarray:
+    """Run the two loops of L-BFGS over the steps and changes of gradient, newest first."""
+    direction, corrections = -gradient, []
+    for step, change in history:
+        bend = _dot(step, change)
+        alpha = _dot(step, direction) / bend
+        direction -= alpha * change
+        corrections.append((step, change, bend, alpha))
+    direction *= scale
+    for _, change, bend, _ in corrections[:1]:
+        direction *= bend / _dot(change, scale * change)
+    for step, change, bend, alpha in reversed(corrections):
+        direction += (alpha - _dot(change, direction) / bend) * step
+    return direction
+
+
+def _dot(a: np.ndarray, b: np.ndarray) -> float:
+    return float(np.einsum("ij,ij->", a, b))

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from requestlake.errors import NoDataError, TooManyClassesError
+from requestlake.operators.broadcast_fit import BroadcastSolver
 from requestlake.operators.features import distinct_texts, vocabulary
-from requestlake.operators.mllib_fit import MllibSolver
 from requestlake.operators.scoring import AgencyModel
 from requestlake.operators.sharded_fit import ShardedSolver
 from requestlake.operators.training import DEFAULT_SETTINGS, TrainingSettings
 from requestlake.session import Setting, checkpointed
 
-# MLlib keeps all weights in one place and sends them to every task. Larger models are sharded.
-MLLIB_WEIGHTS = Setting("spark.requestlake.mllibWeights", 10_000_000)
+# Up to this many weights, terms times classes, are sent to every task. More are sharded.
+BROADCAST_WEIGHTS = Setting("spark.requestlake.broadcastWeights", 4_000_000)
 MAX_CLASSES = 10_000
 
 
@@ -44,12 +44,12 @@ class FitProblem:
         examples = examples.withColumn("label", place.cast("int"))
 
         terms = vocabulary(examples, settings.min_term_rows)
-        most_terms = MLLIB_WEIGHTS.value(rows.sparkSession) // len(self._labels)
+        most_terms = BROADCAST_WEIGHTS.value(rows.sparkSession) // len(self._labels)
         few_terms = _fetch_if_at_most(most_terms, terms)
         if few_terms is None:
             self._solver = ShardedSolver(examples, terms, settings)
         else:
-            self._solver = MllibSolver(examples, few_terms, settings)
+            self._solver = BroadcastSolver(examples, few_terms, settings)
 
     def solve(self, c: float, balanced: bool = False) -> AgencyModel:
         """Minimize half the squared weights plus ``c`` times the summed log loss.
@@ -59,11 +59,9 @@ class FitProblem:
         """
         rows = self._class_rows
         class_weights = rows.mean() / rows if balanced else np.ones(len(rows))
-        weight = F.col("n") * F.get(F.lit(class_weights.tolist()), "label")
         # The solvers average the loss over the rows, so the penalty is divided by their number.
         penalty = 1 / (c * float(rows.sum()))
-        priors = rows * class_weights / rows.sum()
-        return AgencyModel(self._labels, *self._solver.solve(weight, penalty, priors))
+        return AgencyModel(self._labels, *self._solver.solve(class_weights / rows.sum(), penalty))
 
 
 def _fetch_if_at_most(most: int, axis: DataFrame) -> pa.Table | None:

@@ -1,0 +1,69 @@
+"""What one task adds to a pass over the training rows: log loss, gradient and curvature."""
+
+import sys
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain
+from typing import NamedTuple
+
+import numpy as np
+from pyspark import cloudpickle
+
+_ROWS_PER_BLOCK = 20_000
+
+# This module's code travels with the tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Totals = tuple[float, np.ndarray, np.ndarray]
+
+
+class _Block(NamedTuple):
+    """Sparse rows. Entry ``i`` is ``x[i]``, in row ``row[i]`` and ``features[column[i]]``."""
+
+    labels: np.ndarray
+    counts: np.ndarray
+    features: np.ndarray
+    row: np.ndarray
+    column: np.ndarray
+    x: np.ndarray
+
+
+def pack(rows: Iterable[tuple]) -> Iterator[tuple]:
+    """Turn ``label, n, coordinates, values`` rows into blocks of arrays, once for all passes."""
+    for batch in batched(rows, _ROWS_PER_BLOCK):
+        labels, counts, coordinates, values = zip(*batch, strict=True)
+        used = np.fromiter(chain.from_iterable(coordinates), int)
+        features, column = np.unique(used, return_inverse=True)
+        row = np.repeat(np.arange(len(batch)), [len(each) for each in coordinates])
+        x = np.fromiter(chain.from_iterable(values), float)
+        yield np.array(labels), np.array(counts), features, row, column, x
+
+
+def sum_blocks(shared_weights, row_shares: np.ndarray, blocks: Iterable[tuple]) -> list[Totals]:
+    """Sum over a partition, at broadcast weights that have a row per class.
+
+    ``row_shares`` tells for each class what one of its requests counts in the mean.
+    """
+    weights = shared_weights.value
+    loss, gradient, curvature = 0.0, np.zeros_like(weights), np.zeros_like(weights)
+    for block in map(_Block._make, blocks):
+        scores = np.stack(
+            [np.bincount(block.row, block.x * w[block.column]) for w in weights[:, block.features]]
+        )
+        scores -= scores.max(axis=0)
+        log_p = scores - np.log(np.exp(scores).sum(axis=0))
+        shares = block.counts * row_shares[block.labels]
+        loss -= (shares * log_p[block.labels, np.arange(len(shares))]).sum()
+        for label, p in enumerate(np.exp(log_p)):
+            error, doubt = shares * (p - (block.labels == label)), shares * p * (1 - p)
+            gradient[label, block.features] += _by_feature(block, block.x, error)
+            curvature[label, block.features] += _by_feature(block, block.x**2, doubt)
+    return [(loss, gradient, curvature)]
+
+
+def add_totals(left: Totals, right: Totals) -> Totals:
+    """Combine the sums of two partitions."""
+    return tuple(a + b for a, b in zip(left, right, strict=True))
+
+
+def _by_feature(block: _Block, per_entry: np.ndarray, per_row: np.ndarray) -> np.ndarray:
+    return np.bincount(block.column, per_entry * per_row[block.row])

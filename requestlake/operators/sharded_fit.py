@@ -8,7 +8,7 @@ vector-free L-BFGS (Chen, Wang and Zhou, 2014), so only a small square matrix is
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from requestlake.operators.features import unit_vectors
@@ -17,9 +17,7 @@ from requestlake.operators.scoring import INTERCEPT_TERM
 from requestlake.operators.training import TrainingSettings
 from requestlake.session import checkpointed
 
-_STALL_ITERATIONS = 20
 _REMEMBERED_STEPS = 6
-_SUFFICIENT_DECREASE = 1e-4
 # Terms are scaled to a common size, but rare ones only up to this floor of their mean square.
 _SCALING_FLOOR = 0.01
 
@@ -34,12 +32,10 @@ class ShardedSolver:
         self._terms = checkpointed(terms.select("term", "idf"))
         self._vectors = checkpointed(unit_vectors(examples, self._terms))
 
-    def solve(
-        self, weight: Column, penalty: float, priors: np.ndarray
-    ) -> tuple[list[float], DataFrame]:
-        """Give the intercepts and the terms with their weights. ``priors`` are the class shares."""
-        entries = _entries(self._vectors.withColumn("weight", weight))
-        weights = _minimize(entries, len(priors), penalty, self._settings)
+    def solve(self, row_shares: np.ndarray, penalty: float) -> tuple[list[float], DataFrame]:
+        """Give the intercepts, and the terms with their weights."""
+        entries = _entries(self._vectors, row_shares)
+        weights = _minimize(entries, len(row_shares), penalty, self._settings)
         ((_, intercepts),) = weights.where(F.col("term") == INTERCEPT_TERM).collect()
         return intercepts, checkpointed(self._terms.join(weights.hint("merge"), "term"))
 
@@ -50,30 +46,26 @@ def _minimize(
     """Minimize the mean log loss plus ``penalty`` times half the squared weights."""
     point, value = _evaluate(_origin(entries, classes, penalty), entries)
     values, steps = [value], 0
-    for _ in range(settings.max_iterations):
-        products = _dot_products(point, 2 * steps + 1)
-        enough = settings.tolerance * value
-        stalled = any(earlier - value < enough for earlier in values[:-_STALL_ITERATIONS])
-        # The penalty makes the objective curved, so the gradient bounds what is left to gain.
-        if stalled or products[0, 0] / (2 * penalty) <= enough:
-            break
+    products = _dot_products(point, 1)
+    while not settings.is_fit_done(values, products[0, 0], penalty):
         mix = _search_direction(products)
         while True:
             trial, value = _evaluate(_moved(point, mix), entries)
-            if value <= values[-1] + _SUFFICIENT_DECREASE * (mix @ products[0]) + 1e-12:
+            if settings.accepts_step(value - values[-1], mix @ products[0]):
                 break
             mix /= 2
         point, steps = _remembering(trial), min(steps + 1, _REMEMBERED_STEPS)
+        products = _dot_products(point, 2 * steps + 1)
         values.append(value)
 
     by_class = F.collect_list(F.struct("class", (F.col("position") * F.col("scale")).alias("w")))
     return point.groupBy("term").agg(F.sort_array(by_class)["w"].alias("weights"))
 
 
-def _entries(rows: DataFrame) -> DataFrame:
+def _entries(rows: DataFrame, row_shares: np.ndarray) -> DataFrame:
     terms = F.array_append("coordinates", INTERCEPT_TERM).alias("term")
     values = F.array_append("weights", 1.0).alias("x")
-    share = (F.col("weight") / rows.agg(F.sum("weight")).scalar()).alias("share")
+    share = (F.col("n") * F.get(F.lit(row_shares.tolist()), "label")).alias("share")
     return checkpointed(rows.select(*_EXAMPLE, share, F.inline(F.arrays_zip(terms, values))))
 
 

@@ -1,6 +1,6 @@
 """Labelled text for the agency classifier, split by time as the model will meet it in use."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,13 +17,15 @@ from requestlake.session import checkpointed
 OTHER = "OTHER"
 TRAIN, TEST = "train", "test"
 
+_STALL_ITERATIONS = 10
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
     """How the classifier's data is chosen and how it is fitted.
 
     ``c`` is the inverse strength of the L2 penalty: the weight of the summed log loss against
-    half the squared length of the weights. A fit ends when twenty iterations together lower that
+    half the squared length of the weights. A fit ends when ten iterations together lower that
     objective by less than the fraction ``tolerance``.
     """
 
@@ -36,6 +38,19 @@ class TrainingSettings:
     max_iterations: int = 1_000
     tolerance: float = 5e-4
 
+    def is_fit_done(self, values: Sequence[float], squared_gradient: float, penalty: float) -> bool:
+        """Tell from the objective's values so far whether to stop."""
+        enough = self.tolerance * values[-1]
+        stalled = any(earlier - values[-1] < enough for earlier in values[:-_STALL_ITERATIONS])
+        # The penalty makes the objective curved, so the gradient bounds what is left to gain.
+        at_minimum = squared_gradient / (2 * penalty) <= enough
+        return stalled or at_minimum or len(values) > self.max_iterations
+
+    @staticmethod
+    def accepts_step(change: float, slope: float) -> bool:
+        """Armijo's rule: a step must gain a little of what its slope promised, rounding aside."""
+        return change <= 1e-4 * slope + 1e-12
+
 
 DEFAULT_SETTINGS = TrainingSettings()
 

@@ -11,7 +11,7 @@ import pytest
 
 from requestlake.errors import NoDataError, NoModelError, TooManyClassesError
 from requestlake.frames import local_frame
-from requestlake.operators.classifier import MLLIB_WEIGHTS, fit_classifier
+from requestlake.operators.classifier import BROADCAST_WEIGHTS, fit_classifier
 from requestlake.operators.evaluation import class_scores, overall_scores
 from requestlake.operators.sampling import uniform_sample
 from requestlake.operators.scoring import predict
@@ -19,9 +19,22 @@ from requestlake.operators.training import TrainingSet, TrainingSettings, usable
 from requestlake.plans.enrich import run_enrichment
 from requestlake.queries import modeling
 from requestlake.sources.models import ModelFolder
-from tests.support import configured, dicts, expected, read_report, requests_frame, tuples
+from tests.support import (
+    AS_IF_LARGE,
+    configured,
+    dicts,
+    expected,
+    read_report,
+    requests_frame,
+    tuples,
+)
 
 WORDS = {"A": ("loud", "party", "street"), "B": ("hole", "street", "lamp"), "C": ("heat", "lamp")}
+SOLVERS = {
+    "broadcast": {},
+    "many_tasks": {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "24"},
+    "sharded": {BROADCAST_WEIGHTS.name: "10"},
+}
 
 
 class DenseProblem:
@@ -125,16 +138,17 @@ def baseline_hits(train, test):
 @pytest.mark.parametrize(
     ("labels", "c", "balanced", "solver"),
     [
-        ("ABC", 1.0, False, "mllib"),
-        ("AB", 10.0, False, "mllib"),
-        ("ABC", 0.1, True, "mllib"),
+        ("ABC", 1.0, False, "broadcast"),
+        ("AB", 10.0, False, "broadcast"),
+        ("ABC", 0.1, True, "broadcast"),
+        ("ABC", 0.1, False, "many_tasks"),
         ("ABC", 1.0, True, "sharded"),
         ("AB", 0.1, False, "sharded"),
     ],
 )
 def test_the_fit_reaches_the_minimum_of_its_objective(spark, labels, c, balanced, solver):
     rows = invented_rows(labels)
-    with configured(spark, {MLLIB_WEIGHTS.name: "10"} if solver == "sharded" else {}):
+    with configured(spark, SOLVERS[solver]):
         model = fit_classifier(labelled(spark, rows), TrainingSettings(c=c), balanced)
     problem = DenseProblem(rows, c, balanced)
     weights = problem.matrix(model.weight_table())
