@@ -1,5 +1,6 @@
 """Stage 4: publish requests and predictions for SQL, and keep both up to date."""
 
+import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ SELECT /*+ MERGE(predictions) */ *, agency = predicted_agency AS prediction_matc
 FROM requests LEFT JOIN predictions USING (unique_key)
 """
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ServingRun:
@@ -44,7 +47,9 @@ def run_serving(requests: DataFrame, models: ModelStore, served_folder: str) ->
     served.predictions.overwrite(predict_requests(stored, model))
     predictions = served.predictions.read()
     publish_views(stored, predictions)
-    return ServingRun(model.name, stored.count(), predictions.count())
+    run = ServingRun(model.name, stored.count(), predictions.count())
+    logger.info("Serving %d requests and %d predictions", run.request_rows, run.prediction_rows)
+    return run
 
 
 def open_served(spark: SparkSession, served_folder: str) -> None:
