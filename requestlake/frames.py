@@ -1,4 +1,4 @@
-"""DataFrames made from values that the application already holds."""
+"""DataFrames made from values that the application already holds, and names for work columns."""
 
 from collections.abc import Iterable, Sequence
 
@@ -22,3 +22,12 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """Return a DataFrame that the optimizer knows to be empty, so joins with it fold away."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
     return spark.range(1).selectExpr(*nulls).limit(0)
+
+
+def spare_name(purpose: str, *frames: DataFrame) -> str:
+    """Name a work column so that it clashes with no column of ``frames``."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    name = f"_{purpose}"
+    while name in taken:
+        name = f"_{name}"
+    return name

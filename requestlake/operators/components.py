@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from requestlake.operators.joins import HotKeys
 from requestlake.session import checkpointed
 
 
@@ -13,18 +14,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the graph of those leaders becomes the next level. A new hash per level shrinks any graph by a
     constant factor on average, so even a long chain takes a logarithmic number of levels. A
     component is named after one of its nodes.
+
+    A node has at most as many followers as links, so its degree tells how far to split it in joins.
     """
     links = _both_ways(edges)
     levels = []
     while not (links := checkpointed(links)).isEmpty():
-        leaders = _leaders(links, seed=len(levels))
-        levels.append(leaders)
-        links = _between_leaders(links, leaders)
+        degrees = checkpointed(_leaders(links, seed=len(levels)))
+        leaders, hubs = degrees.drop("n"), HotKeys(degrees, ["node"])
+        levels.append((leaders, hubs))
+        links = _between_leaders(links, leaders, hubs)
 
-    components = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
-    for leaders in reversed(levels):
+    components = links.toDF("node", "component").limit(0)
+    for leaders, hubs in reversed(levels):
         above = components.withColumnRenamed("node", "leader")
-        components = leaders.join(above, "leader", "left").select(
+        components = hubs.join(leaders, above, ["leader"], ["node"], "left").select(
             "node", F.coalesce("component", "leader").alias("component")
         )
     return components
@@ -40,13 +44,14 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
 
     best = F.min(F.least(ranked("a"), ranked("b")))
-    return links.groupBy(F.col("a").alias("node")).agg(best["node"].alias("leader"))
+    by_node = links.groupBy(F.col("a").alias("node"))
+    return by_node.agg(best["node"].alias("leader"), F.count("*").alias("n"))
 
 
-def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(links: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
+    half_led = hubs.join(links, leaders.toDF("a", "leader_a"), ["a"], ["b"])
     return (
-        links.join(leaders.toDF("a", "leader_a"), "a")
-        .join(leaders.toDF("b", "leader_b"), "b")
+        hubs.join(half_led, leaders.toDF("b", "leader_b"), ["b"], ["a"])
         .where(F.col("leader_a") != F.col("leader_b"))
         .select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b"))
         .distinct()

@@ -9,14 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from requestlake.frames import spare_name
+from requestlake.functions import ColumnOrName
 from requestlake.functions.numbers import total
 from requestlake.session import Setting, checkpointed
 
 BROADCAST_BYTES = Setting("spark.requestlake.broadcastBytes", 32 * 1024 * 1024)
 ROWS_PER_SALT = Setting("spark.requestlake.rowsPerSalt", 100_000)
 
-# Any key beyond this many of the most used holds less than 1/100,000 of the rows.
-MOST_HOT_KEYS = 100_000
+# A key with less than this share of the rows is smaller than a task's due on any cluster.
+LEAST_HOT_SHARE = 1e-5
 
 _BYTES_PER_FIELD = 16
 
@@ -63,6 +65,52 @@ def join_dimension(
     return used.attach(rows, spread_by, "left").drop("_known")
 
 
+class HotKeys:
+    """Knows from ``counts`` how many rows ``n`` carry each key, and splits the hot keys in joins.
+
+    A key is hot if it has more rows than one salt takes. That number grows with the sum of all
+    counts, so that there are never more than ``1 / LEAST_HOT_SHARE`` hot keys to broadcast.
+    """
+
+    def __init__(self, counts: DataFrame, keys: Sequence[str]):
+        ((rows, most),) = counts.agg(total("n"), F.coalesce(F.max("n"), F.lit(0))).collect()
+        rows_per_salt = max(ROWS_PER_SALT.value(counts.sparkSession), rows * LEAST_HOT_SHARE)
+        self._salts = None
+        if most > rows_per_salt:
+            self._salts = (
+                counts.where(F.col("n") > rows_per_salt)
+                .groupBy(F.xxhash64(*keys).alias("_key_hash"))
+                .agg(F.ceil(F.sum("n") / rows_per_salt).alias("_salts"))
+            )
+
+    def join(
+        self,
+        rows: DataFrame,
+        entries: DataFrame,
+        keys: Sequence[str],
+        spread_by: Sequence[ColumnOrName],
+        how: str = "inner",
+    ) -> DataFrame:
+        """Join inner or left, copying the entries of hot keys. ``spread_by`` tells rows apart."""
+        if self._salts is None:
+            return rows.join(entries.hint("merge"), list(keys), how)
+        key_hash, count, salt = (spare_name(name, rows, entries) for name in ("key", "n", "salt"))
+
+        def salted(frame: DataFrame, choice: Column) -> DataFrame:
+            return (
+                frame.withColumn(key_hash, F.xxhash64(*keys))
+                .join(F.broadcast(self._salts.toDF(key_hash, count)), key_hash, "left")
+                .withColumn(salt, choice)
+                .drop(key_hash, count)
+            )
+
+        salts, spread = F.coalesce(count, F.lit(1)), F.xxhash64(*spread_by)
+        unmatchable = F.array_max(F.array(*map(F.isnull, keys)))
+        one_salt = salted(rows, F.when(unmatchable, spread).otherwise(F.pmod(spread, salts)))
+        every_salt = salted(entries, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return one_salt.join(every_salt.hint("merge"), [*keys, salt], how).drop(salt)
+
+
 class Lookup:
     """A row or a few per key, to be attached to the many rows that carry the key.
 
@@ -70,44 +118,19 @@ class Lookup:
     ``wanted`` are attached, but all of them tell which keys are hot.
 
     The entries are computed once and measured. If they are small they are broadcast, and the rows
-    are not shuffled at all. Otherwise each hot key is split over as many salts as its rows need,
-    and only the entries of hot keys are copied.
+    are not shuffled at all. Otherwise each hot key is split over as many salts as its rows need.
     """
 
     def __init__(self, entries: DataFrame, keys: Sequence[str], wanted: Column | None = None):
         self._keys = list(keys)
-        self._rows_per_salt = ROWS_PER_SALT.value(entries.sparkSession)
         wanted = F.lit(True) if wanted is None else wanted
-        is_hot = F.col("n") > self._rows_per_salt
-        stored = checkpointed(entries.where(wanted | is_hot))
-        self._hot = stored.where(is_hot)
+        may_be_hot = F.col("n") > ROWS_PER_SALT.value(entries.sparkSession)
+        stored = checkpointed(entries.where(wanted | may_be_hot))
         self._values = stored.where(wanted).drop("n")
-        self._fits_broadcast = fits_broadcast(self._values)
+        self._hot_keys = None if fits_broadcast(self._values) else HotKeys(stored, keys)
 
     def attach(self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` with the entries, inner or left. ``spread_by`` tells the rows apart."""
-        if self._fits_broadcast:
+        if self._hot_keys is None:
             return rows.join(F.broadcast(self._values), self._keys, how)
-        spread = F.xxhash64(*spread_by)
-        unmatchable = F.array_max(F.array(*map(F.isnull, self._keys)))
-        row_salt = F.when(unmatchable, spread).otherwise(F.pmod(spread, "_salts"))
-        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-        salted_rows = self._salted(rows, row_salt)
-        salted_values = self._salted(self._values, every_salt).hint("merge")
-        return salted_rows.join(salted_values, [*self._keys, "_salt"], how).drop("_salt")
-
-    def _salted(self, frame: DataFrame, salt: Column) -> DataFrame:
-        key_hash = F.xxhash64(*self._keys).alias("_key_hash")
-        salts = (
-            self._hot.groupBy(key_hash)
-            .agg(F.ceil(F.sum("n") / self._rows_per_salt).alias("_salts"))
-            .orderBy(F.desc("_salts"), "_key_hash")
-            .limit(MOST_HOT_KEYS)
-        )
-        return (
-            frame.select("*", key_hash)
-            .join(F.broadcast(salts), "_key_hash", "left")
-            .fillna({"_salts": 1})
-            .withColumn("_salt", salt)
-            .drop("_key_hash", "_salts")
-        )
+        return self._hot_keys.join(rows, self._values, self._keys, spread_by, how)

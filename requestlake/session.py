@@ -10,8 +10,9 @@ from requestlake.errors import NoSharedFolderError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Settings that only affect speed. Results are the same under any time zone or ANSI mode.
+# Settings that only affect speed and storage. Results are the same in any time zone or ANSI mode.
 RECOMMENDED_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
