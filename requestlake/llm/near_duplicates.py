@@ -61,9 +61,9 @@ def link_counts(
     near copies, so a very large family of different near copies is costly.
     """
     with Scratch(docs.sparkSession) as scratch:
-        sets = scratch.store(_distinct_sets(docs, similarity))
+        sets = _distinct_sets(docs, similarity, scratch)
         matrix = TokenGroupMatrix(docs, sets, similarity, group_tokens, scratch)
-        visits = matrix.candidate_groups(matrix.entries, matrix.entries)
+        visits = matrix.visits(matrix.candidate_groups(matrix.entries, matrix.entries))
         found = matrix.search(visits, _count_links, "set_id long, links long")
         totals = found.groupBy("set_id").agg(F.sum("links").alias("links"))
         copies = F.when(F.col("size") > 0, F.col("n") - 1).otherwise(0)
@@ -75,16 +75,13 @@ def _set_key() -> Column:
     return F.when(text_of().rlike(r"[^\x20\x09-\x0D]"), text_key()).otherwise(row_key())
 
 
-def _distinct_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give each text once, with its ``n`` copies and the ``first`` of them.
-
-    The ``set_id`` is fixed only once the result is stored.
-    """
+def _distinct_sets(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Store each text's prefix once, with a ``set_id``, its ``n`` copies and the ``first`` of them."""
     if not 0 < similarity.percent <= 100 or similarity.shingle_words < 1:
         raise ValueError(f"{similarity} needs a percentage from 1 to 100, and at least one word.")
     row = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", row_key().alias("row_key"))
-    return (
-        with_prefixes(docs.select("doc_id", "text"), similarity)
+    return scratch.store(
+        with_prefixes(docs.select("doc_id", "text"), similarity, scratch)
         .select(_set_key().alias("set_key"), row.alias("row"), "size", "prefix")
         .groupBy("set_key")
         .agg(
@@ -101,7 +98,7 @@ def _classes(
     docs: DataFrame, similarity: Similarity, group_tokens: int, scratch: Scratch
 ) -> DataFrame:
     """Give every set the first row of its component, as ``class_first``."""
-    sets = scratch.store(_distinct_sets(docs, similarity))
+    sets = _distinct_sets(docs, similarity, scratch)
     labels = _labels(TokenGroupMatrix(docs, sets, similarity, group_tokens, scratch), scratch)
     labelled = scratch.store(_with_labels(sets.drop("prefix"), labels))
     firsts = scratch.store(
@@ -109,38 +106,38 @@ def _classes(
         .agg(F.count("*").alias("n"), F.min("first").alias("class_first"))
         .where(F.col("n") > 1)
     )
-    joined = HotKeys(firsts, ["label"]).join(labelled, firsts.drop("n"), ["label"], ["set_id"], "left")
+    large = HotKeys(firsts, ["label"])
+    joined = large.join(labelled, firsts.drop("n"), ["label"], ["set_id"], "left")
     return joined.withColumn("class_first", F.coalesce("class_first", "first"))
 
 
 def _labels(matrix: TokenGroupMatrix, scratch: Scratch) -> DataFrame:
     """Give the components of the linked sets, without comparing sets that are already connected.
 
-    First each set visits its own group and, for each of its entries, the group of the token's most
-    central holder. That connects a large family of near copies in linear time. Then only the sets
-    that ended up apart from such a holder visit the token's other groups. Of two linked sets with
-    different labels at least one is apart from it, so no link between components is missed.
+    A token's *lead* is its most central holder. First each set visits its own group and those of
+    its leads, which connects a large family of near copies in linear time. Then only entries that
+    ended up apart from their lead call for the token's other groups. If two linked sets still have
+    different labels, one of them is apart in half the entries they share, so no link is missed.
     """
 
     def of_lead(column: str) -> Column:
-        return F.max_by(column, F.struct("centrality", "set_id")).alias(f"lead_{column}")
+        return F.max_by(column, F.struct("centrality", "set_id")).alias("lead")
 
-    def search(visits: DataFrame) -> DataFrame:
+    def links_of(visits: DataFrame) -> DataFrame:
         return scratch.store(matrix.search(visits, _spanning_links, "a long, b long"))
 
-    led = matrix.join_by_token(matrix.entries, matrix.entries.groupBy("token").agg(of_lead("group_id")))
-    links = search(led.withColumn("target", F.explode(F.array("group_id", "lead_group_id"))))
-    labels = scratch.store(connected_components(links))
+    entries = matrix.entries
+    led = matrix.join_by_token(entries, entries.groupBy("token").agg(of_lead("group_id")))
+    first_visits = matrix.visits(led.withColumn("target", F.explode(F.array("group_id", "lead"))))
+    labels = scratch.store(connected_components(links_of(first_visits)))
 
-    labelled = scratch.store(_with_labels(matrix.entries, labels))
+    labelled = scratch.store(_with_labels(entries, labels))
     is_split = (F.min("label") != F.max("label")).alias("is_split")
-    leads = labelled.groupBy("token").agg(of_lead("group_id"), of_lead("label"), is_split)
-    elsewhere = matrix.join_by_token(labelled, leads.where("is_split")).where(
-        F.col("group_id") != F.col("lead_group_id")
-    )
-    apart = elsewhere.where(F.col("label") != F.col("lead_label"))
-    visits = matrix.candidate_groups(apart, elsewhere).where(F.col("target") != F.col("group_id"))
-    further = search(visits)
+    leads = labelled.groupBy("token").agg(of_lead("label"), is_split).where("is_split")
+    contested = matrix.join_by_token(labelled, leads)
+    apart = contested.where(F.col("label") != F.col("lead"))
+    visits = matrix.visits(matrix.candidate_groups(apart, contested))
+    further = links_of(visits.join(first_visits.hint("merge"), ["set_id", "target"], "left_anti"))
     return labels if further.isEmpty() else connected_components(further.union(labels))
 
 

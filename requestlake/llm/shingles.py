@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame
 from requestlake.llm.batches import map_rows, with_computed
 from requestlake.llm.documents import bytes_of
 from requestlake.llm.hashing import word_window_hashes
+from requestlake.scratch import Scratch
 
 # Tokens are counted in a table of this many rows and columns, whatever the corpus's size.
 _COUNTER_SHAPE = (256, 16384)
 _COUNTERS = _COUNTER_SHAPE[0] * _COUNTER_SHAPE[1]
 
+# A prefix has one spare token for this many of its set. Linked sets share one more prefix token
+# than the smaller has spares, which tells them from long texts that share a few by chance.
+TOKENS_PER_SPARE = 40
+
 
 class Similarity(NamedTuple):
     """Two texts are linked if their shingle sets have a Jaccard similarity of ``percent`` or more.
@@ -40,7 +45,7 @@ class Similarity(NamedTuple):
         return (np.unique(self.shingles(_words(data))).tobytes(),)
 
     def sized_prefix(self, commonness: np.ndarray, data: bytes) -> tuple[int, np.ndarray]:
-        """Give a set's size, and so many of its rarest tokens that linked sets share one of them.
+        """Give a set's size, and so many of its rarest tokens that linked sets share some.
 
         Among tokens that count as equally common the longest come first, as long words are rare.
         """
@@ -49,16 +54,17 @@ class Similarity(NamedTuple):
         offsets = np.cumsum(np.fromiter(map(len, [b"", *words]), np.int64))
         lengths = offsets.take(starts + self.shingle_words, mode="clip") - offsets[starts]
         rank = (commonness[tokens % _COUNTERS].astype(np.int64) << 32) - lengths
-        may_differ = len(tokens) * (100 - self.percent) // 100
-        return len(tokens), tokens[np.argsort(rank, kind="stable")[: may_differ + 1]]
+        size = len(tokens)
+        may_differ, spares = size * (100 - self.percent) // 100, size // TOKENS_PER_SPARE
+        return size, tokens[np.argsort(rank, kind="stable")[: may_differ + 1 + spares]]
 
 
-def with_prefixes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def with_prefixes(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Add each set's ``size`` and ``prefix``, in an order that is measured on all of ``docs``.
 
     Any fixed order gives the same links. This one keeps boilerplate out of the prefixes.
     """
-    commonness = docs.sparkSession.sparkContext.broadcast(_commonness(docs, similarity))
+    commonness = docs.sparkSession.sparkContext.broadcast(_commonness(docs, similarity, scratch))
     return with_computed(
         docs,
         lambda: partial(similarity.sized_prefix, commonness.value),
@@ -71,13 +77,13 @@ def _words(data: bytes) -> list[bytes]:
     return data.lower().split()
 
 
-def _commonness(docs: DataFrame, similarity: Similarity) -> np.ndarray:
+def _commonness(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> np.ndarray:
     """Give for each counter how far it stands out from the typical one, on a log scale."""
     schema = "row int, counts binary"
     counted = map_rows(docs.select(bytes_of()), partial(_count_tokens, similarity), schema)
     summed = map_rows(counted.repartition("row").sortWithinPartitions("row"), _sum_counts, schema)
     counts = np.zeros(_COUNTER_SHAPE, np.float32)
-    for row, packed in summed.collect():
+    for row, packed in scratch.store(summed).collect():
         counts[row] = np.frombuffer(packed, np.float32)
     return np.log2(1 + np.maximum(counts - np.median(counts), 0)).astype(np.uint8).ravel()
 

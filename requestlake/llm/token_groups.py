@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from requestlake.llm.batches import map_rows, with_computed
 from requestlake.llm.documents import keyed_bytes
-from requestlake.llm.shingles import Similarity
+from requestlake.llm.shingles import TOKENS_PER_SPARE, Similarity
 from requestlake.operators.joins import HotKeys
 from requestlake.scratch import Scratch
 
@@ -36,9 +36,10 @@ _MEMBER = np.dtype([("set_id", "i8"), ("size", "i8"), ("copies", "i8")])
 class TokenGroupMatrix:
     """Indexes those stored ``sets`` that may have a link. Their texts are read from ``docs``.
 
-    ``entries`` has a row for each set and prefix token that could be the first token it shares with
-    a linked set: ``token``, its ``n`` holders, the set's ``set_id, size, group_id``, its ``reach``
-    (tokens from this one on) and its ``centrality`` (how widely its prefix is shared).
+    ``entries`` has a row for each set and prefix token that could be among the first it shares with
+    a linked set: the ``token`` and its ``n`` holders, and the set's ``set_id, size, group_id``, its
+    ``reach`` (the most it can then overlap), its ``quorum`` (the least number of entries that it
+    shares with any linked set) and its ``centrality`` (how widely its prefix is shared).
     """
 
     def __init__(
@@ -57,10 +58,14 @@ class TokenGroupMatrix:
             .where(F.col("n") > 1)
         )
         self._hot_tokens = HotKeys(shared, ["token"])
+        size = F.col("size")
+        spares = F.floor(size / TOKENS_PER_SPARE)
+        least_partner_spares = F.floor(size * similarity.percent / (100 * TOKENS_PER_SPARE))
         entries = (
             self.join_by_token(prefixes, shared)
-            .withColumn("reach", F.col("size") - F.col("place"))
-            .where(similarity.is_reached(F.col("reach"), F.col("size"), F.col("least_size")))
+            .withColumn("reach", size - F.col("place") + spares)
+            .where(similarity.is_reached(F.col("reach"), size, F.col("least_size")))
+            .withColumn("quorum", least_partner_spares + 1)
             .drop("place", "least_size")
         )
         self.entries = scratch.store(_with_groups(entries, group_tokens))
@@ -82,12 +87,16 @@ class TokenGroupMatrix:
         could_link = self._similarity.is_reached(overlap, F.col("size"), F.col("least_size"))
         return self.join_by_token(queries, cells).where(could_link)
 
+    def visits(self, candidates: DataFrame) -> DataFrame:
+        """Store each set and ``target`` group for which half of the set's quorum of entries speak."""
+        votes = candidates.groupBy("set_id", "size", "quorum", "target").count()
+        return self._scratch.store(votes.where(2 * F.col("count") >= F.col("quorum")))
+
     def search(self, visits: DataFrame, report: Report, schema: str) -> DataFrame:
-        """Send each ``set_id`` to its ``target`` groups, and give what ``report`` makes of it.
+        """Send each set to the groups that it visits, and give what ``report`` makes of it.
 
         The members of one group travel together, so a task's unit of work is two groups at most.
         """
-        visits = self._scratch.store(visits.select("set_id", "size", "target").distinct())
         load = visits.groupBy("target").agg(F.ceil(F.sum("size") / _TOKENS_PER_ROW).alias("n"))
         parties = (
             visits.join(self._members.hint("merge"), "set_id")
@@ -109,7 +118,7 @@ class TokenGroupMatrix:
 
 
 def _with_groups(entries: DataFrame, group_tokens: int) -> DataFrame:
-    """Group the sets by their most widely held entry, split by hash into groups of bounded size."""
+    """Group the sets that have their quorum by their most widely held entry, in bounded parts."""
 
     def power_of_two(value: Column) -> Column:
         return F.pow(F.lit(2), F.ceil(F.log2(F.ceil(value)))).cast("long")
@@ -119,8 +128,10 @@ def _with_groups(entries: DataFrame, group_tokens: int) -> DataFrame:
     parts = power_of_two(F.col("home.n") / group_tokens * (F.col("size") + _TOKENS_PER_MEMBER))
     return (
         entries.withColumns({"home": home, "centrality": F.sum("n").over(of_set) / F.col("size")})
+        .withColumn("has_quorum", F.count("*").over(of_set) >= F.col("quorum"))
+        .where("has_quorum")
         .withColumn("group_id", F.xxhash64("home", parts, F.pmod(F.xxhash64("set_id"), parts)))
-        .drop("home")
+        .drop("home", "has_quorum")
     )
 
 
