@@ -6,6 +6,7 @@ two runs or two engines can be compared row by row.
 
 from collections.abc import Iterable
 from datetime import UTC, datetime
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
+def equivalent_sql(name: str) -> str:
+    """Give the DuckDB SQL that restates a query by brute force, where there is such."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text("utf-8")
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Tell what each document loses when all repeated strings of 400 bytes are removed."""
     cut = remove_repeats(read_table(spark, folder, "documents"), min_bytes=400)
