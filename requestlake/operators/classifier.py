@@ -1,21 +1,25 @@
 """Fitting the agency classifier: TF-IDF and L2-penalized logistic regression."""
 
+import pickle
+from functools import partial
+
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from requestlake.errors import NoDataError, TooManyClassesError
-from requestlake.operators.broadcast_fit import BroadcastSolver
-from requestlake.operators.features import distinct_texts, vocabulary
+from requestlake.errors import NoDataError
+from requestlake.operators.features import distinct_texts, unit_vectors, vocabulary
+from requestlake.operators.fitting.lbfgs import INTERCEPT_FEATURE, Shard, minimize
+from requestlake.operators.fitting.log_loss import pack
+from requestlake.operators.fitting.passes import BroadcastPoint, Objective, ShuffledPoint
 from requestlake.operators.scoring import AgencyModel
-from requestlake.operators.sharded_fit import ShardedSolver
 from requestlake.operators.training import DEFAULT_SETTINGS, TrainingSettings
 from requestlake.session import Setting, checkpointed
 
-# Up to this many weights, terms times classes, are sent to every task. More are sharded.
-BROADCAST_WEIGHTS = Setting("spark.requestlake.broadcastWeights", 4_000_000)
-MAX_CLASSES = 10_000
+# Up to this many weights, features times classes, are sent to every task. More are cut into shards
+# of this size and shuffled. The search is the same either way.
+BROADCAST_WEIGHTS = Setting("spark.requestlake.broadcastWeights", 1_000_000)
 
 
 def fit_classifier(
@@ -26,30 +30,39 @@ def fit_classifier(
 
 
 class FitProblem:
-    """Training rows turned into features once, to be fitted with any penalty.
+    """Training rows turned into blocks of features once, to be fitted with any penalty.
 
-    Rows with equal text and label become one weighted row. The objective is the same as over the
-    single rows, and each iteration is cheaper by as much as texts repeat.
+    Rows with equal text and label become one weighted row. Terms that always occur together, as
+    those of one long text do, end up with equal weights, so ``m`` such terms become one feature that
+    is ``sqrt(m)`` times as large. Neither changes the objective.
     """
 
     def __init__(self, rows: DataFrame, settings: TrainingSettings = DEFAULT_SETTINGS):
+        self._spark, self._settings = rows.sparkSession, settings
         examples = checkpointed(distinct_texts(rows, "label"))
-        classes = _fetch_if_at_most(MAX_CLASSES, examples.groupBy("label").sum("n"))
-        if classes is None:
-            raise TooManyClassesError(f"Over {MAX_CLASSES} classes. Raise min_class_rows.")
+        classes = examples.groupBy("label").sum("n").toArrow().sort_by("label")
         if not classes.num_rows:
             raise NoDataError("There are no train rows. The test months need earlier months.")
         self._labels, self._class_rows = classes[0].to_pylist(), classes[1].to_numpy()
         place = F.array_position(F.lit(self._labels), F.col("label")) - 1
         examples = examples.withColumn("label", place.cast("int"))
 
-        terms = vocabulary(examples, settings.min_term_rows)
-        most_terms = BROADCAST_WEIGHTS.value(rows.sparkSession) // len(self._labels)
-        few_terms = _fetch_if_at_most(most_terms, terms)
-        if few_terms is None:
-            self._solver = ShardedSolver(examples, terms, settings)
-        else:
-            self._solver = BroadcastSolver(examples, few_terms, settings)
+        together = Window.partitionBy("feature")
+        self._terms = checkpointed(
+            vocabulary(examples, settings.min_term_rows)
+            .withColumn("feature", F.col("footprint").bitwiseOR(1))
+            .withColumn("enlargement", F.sqrt(F.count("*").over(together)))
+            .withColumn("leads", F.col("term") == F.min("term").over(together))
+        )
+        enlarged_idf = (F.col("idf") * F.col("enlargement")).alias("idf")
+        self._features = self._terms.where("leads").select("term", enlarged_idf, "feature")
+        vectors = unit_vectors(examples, self._features, "feature").select(
+            "label",
+            "n",
+            F.array_append("coordinates", F.lit(INTERCEPT_FEATURE).cast("long")).alias("features"),
+            F.array_append("weights", 1.0).alias("values"),
+        )
+        self._packed = checkpointed(vectors.mapInArrow(pack, "block binary"))
 
     def solve(self, c: float, balanced: bool = False) -> AgencyModel:
         """Minimize half the squared weights plus ``c`` times the summed log loss.
@@ -59,12 +72,27 @@ class FitProblem:
         """
         rows = self._class_rows
         class_weights = rows.mean() / rows if balanced else np.ones(len(rows))
-        # The solvers average the loss over the rows, so the penalty is divided by their number.
-        penalty = 1 / (c * float(rows.sum()))
-        return AgencyModel(self._labels, *self._solver.solve(class_weights / rows.sum(), penalty))
-
+        # The loss is averaged over the rows, so the penalty is divided by their number.
+        fitted = self._fit(Objective(class_weights / rows.sum(), 1 / (c * float(rows.sum()))))
+        ((_, intercepts),) = fitted.where(F.col("feature") == INTERCEPT_FEATURE).collect()
+        of_term = F.transform("weights", lambda weight: weight / F.col("enlargement"))
+        terms = self._terms.join(fitted.hint("merge"), "feature").withColumn("weights", of_term)
+        return AgencyModel(self._labels, intercepts, checkpointed(terms["term", "idf", "weights"]))
 
-def _fetch_if_at_most(most: int, axis: DataFrame) -> pa.Table | None:
-    """Fetch one axis of the weight matrix in order, unless it is too long."""
-    table = axis.limit(most + 1).toArrow()
-    return table.sort_by(axis.columns[0]) if table.num_rows <= most else None
+    def _fit(self, objective: Objective) -> DataFrame:
+        classes = len(self._labels)
+        per_shard = max(BROADCAST_WEIGHTS.value(self._spark) // classes, 1)
+        features = self._features.select("feature").limit(per_shard).toArrow()["feature"].to_numpy()
+        blocks = self._packed.rdd.map(lambda row: pickle.loads(row.block))
+        blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if len(features) < per_shard:
+                shard = Shard.origin(np.union1d(features, [INTERCEPT_FEATURE]), classes)
+                origin = BroadcastPoint(blocks, objective, shard)
+            else:
+                shards = self._features.count() // per_shard + 1
+                origin = ShuffledPoint.origin(blocks, objective, shards)
+            is_done = partial(self._settings.is_fit_done, penalty=objective.penalty)
+            return minimize(origin, is_done).weight_table(self._spark)
+        finally:
+            blocks.unpersist()

@@ -46,11 +46,6 @@ class TrainingSettings:
         at_minimum = squared_gradient / (2 * penalty) <= enough
         return stalled or at_minimum or len(values) > self.max_iterations
 
-    @staticmethod
-    def accepts_step(change: float, slope: float) -> bool:
-        """Armijo's rule: a step must gain a little of what its slope promised, rounding aside."""
-        return change <= 1e-4 * slope + 1e-12
-
 
 DEFAULT_SETTINGS = TrainingSettings()
 

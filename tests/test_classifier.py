@@ -5,14 +5,16 @@ import random
 import re
 from collections import Counter, defaultdict
 from itertools import pairwise
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
-from requestlake.errors import NoDataError, NoModelError, TooManyClassesError
+from requestlake.errors import NoDataError, NoModelError
 from requestlake.frames import local_frame
 from requestlake.operators.classifier import BROADCAST_WEIGHTS, fit_classifier
 from requestlake.operators.evaluation import class_scores, overall_scores
+from requestlake.operators.fitting.lbfgs import minimize
 from requestlake.operators.sampling import uniform_sample
 from requestlake.operators.scoring import predict
 from requestlake.operators.training import TrainingSet, TrainingSettings, usable_rows
@@ -173,9 +175,36 @@ def test_degenerate_training_data_still_gives_a_model(spark, rows, wanted):
     assert tuples(predicted, "predicted_agency") == [(wanted,)] * 2
 
 
-def test_a_column_of_identifiers_is_refused_as_a_label(spark):
-    with pytest.raises(TooManyClassesError):
-        fit_classifier(spark.range(20_000).selectExpr("'loud' AS text", "string(id) AS label"))
+def test_shuffled_weights_take_the_same_steps_as_broadcast_ones(spark):
+    examples, few_steps = labelled(spark, invented_rows("ABC")), TrainingSettings(max_iterations=4)
+    broadcast = tuples(fit_classifier(examples, few_steps).weight_table())
+    with configured(spark, {**SOLVERS["sharded"], **AS_IF_LARGE, "spark.sql.shuffle.partitions": "3"}):
+        shuffled = tuples(fit_classifier(examples, few_steps).weight_table())
+    assert shuffled == [pytest.approx(row, abs=1e-9) for row in broadcast]
+
+
+def test_shuffled_weights_reach_the_minimum_of_a_full_training(spark, rows):
+    examples = [(row["text"], row["label"]) for row in of_split(rows, "train")]
+    with configured(spark, {BROADCAST_WEIGHTS.name: "4000"}):
+        model = fit_classifier(labelled(spark, examples))
+    problem = DenseProblem(examples)
+    weights = problem.matrix(model.weight_table())
+    assert len(np.unique(weights.round(9))) > 4000
+    assert problem.objective(weights) == pytest.approx(problem.objective(problem.minimizer()), 2e-3)
+
+
+@pytest.mark.parametrize("value", [math.nan, 2.0])
+def test_the_search_ends_where_no_step_gains_and_skips_steps_without_bend(value):
+    products = np.stack([np.diag([1.0, 1.0, 0.0])] * 2)
+    worse = SimpleNamespace(value=value)
+    start = SimpleNamespace(value=1.0, products=products, moved=lambda mix: worse)
+    assert minimize(SimpleNamespace(moved=lambda mix: start), lambda *_: False) is start
+
+
+def test_any_number_of_classes_is_fitted(spark):
+    rows = spark.range(10_001).selectExpr("'loud' AS text", "string(id) AS label")
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000"}):
+        assert len(fit_classifier(rows, TrainingSettings(max_iterations=0)).intercepts) == 10_001
 
 
 def test_classes_come_from_the_train_months_alone(spark):
@@ -266,7 +295,7 @@ def test_enrichment_keeps_every_model_and_learns_nothing_from_test_months(spark,
     assert models.names() == [first.model.name, second.model.name]
     weights = tuples(models.latest().weight_table())
     assert weights == [pytest.approx(row, abs=1e-3) for row in tuples(first.model.weight_table())]
-    (report,) = read_report(first.report_path)
+    report = read_report(first.report_path)
     assert (report["train_rows_available"], report["train_rows_sampled"]) == (402, 300)
     assert (report["classes_kept"], list(report["per_class"])) == (["A", "B"], ["A", "B", "OTHER"])
     assert sum(scores["support"] for scores in report["per_class"].values()) == report["test_rows"]
