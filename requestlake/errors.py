@@ -13,8 +13,8 @@ class NoModelError(RequestLakeError):
     """Scoring was asked for a model that has not been saved."""
 
 
-class TooManyClassesError(RequestLakeError):
-    """So many agencies count as frequent that the column cannot be a label."""
+class PortalError(RequestLakeError):
+    """The portal did not answer a page that a pull needs."""
 
 
 class ConcurrentWriteError(RequestLakeError):

@@ -4,10 +4,13 @@
 ``40.7``), takes a lone object for an array and ignores whatever follows the closing bracket.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from requestlake.functions import ColumnOrName, evaluate_once
+from requestlake.schemas import RECORD_SCHEMA
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -30,21 +33,28 @@ def nullify_numbers(json_text: ColumnOrName) -> Column:
     return F.regexp_replace(json_text, _NEXT_NUMBER_VALUE, "$1 null ")
 
 
-def object_array(json_text: ColumnOrName, element_type: str) -> Column:
+def object_array(json_text: ColumnOrName, element_type: str, text_field: str = "end") -> Column:
     """Parse text that is exactly one complete array of objects. Anything else gives null.
 
-    The text is parsed as the first half of the pair ``[text, null]``, which only reads back as
-    such a pair if nothing is missing from the array and nothing follows it.
+    The text is parsed as the first half of a pair. The second half has a random marker in its
+    ``text_field``, which no text can know, and which is only reached if nothing is missing from the
+    array and nothing follows it.
     """
+    marker = uuid.uuid4().hex
     pair = F.from_json(
-        F.concat(F.lit("["), json_text, F.lit(",null]")),
+        F.concat(F.lit("["), json_text, F.lit(f',[{{"{text_field}":"{marker}"}}]]')),
         f"array<array<{element_type}>>",
         STRICT_JSON,
     )
 
     def first_half(parsed: Column) -> Column:
         objects = F.get(parsed, 0)
-        whole = (F.size(parsed) == 2) & F.get(parsed, 1).isNull()
+        whole = F.get(F.get(parsed, 1), 0)[text_field] == marker
         return F.when(whole & ~F.exists(objects, F.isnull), objects)
 
     return evaluate_once(pair, first_half)
+
+
+def request_array(json_text: ColumnOrName) -> Column:
+    """Parse an array of requests into their twelve fields, with numbers as they were written."""
+    return object_array(quote_numbers(json_text), f"struct<{RECORD_SCHEMA}>", "unique_key")

@@ -33,8 +33,8 @@ def ingest_range(
     """Land every month of ``[start, end)`` that has not landed, and return one log row per month.
 
     The job can be stopped and started again at any point. ``landed_before`` are raw records kept
-    elsewhere, whose months count as landed too. By default one pass over the source lands all
-    missing months; a small ``months_per_write`` loses less work when a slow pull is stopped.
+    elsewhere, whose months count as landed too. A web service's months are committed one by one
+    and a table's in one pass, unless ``months_per_write`` says otherwise.
     """
     layer = RawLayer(portal.spark, raw_folder)
     landed = {month: entry["source_file"] for month, entry in layer.manifest().items()}
@@ -43,7 +43,7 @@ def ingest_range(
 
     windows = list_month_windows(portal.spark, start, end)
     missing = [window for window in windows if window.file_month not in landed]
-    for group in batched(missing, months_per_write or len(missing) or 1):
+    for group in batched(missing, months_per_write or portal.months_per_write or len(missing) or 1):
         layer.land(portal.pull(group), group)
         logger.info("Landed %s", ", ".join(window.file_month for window in group))
 
@@ -51,7 +51,7 @@ def ingest_range(
         (*window, "landed" if window in missing else "skipped", landed.get(window.file_month))
         for window in windows
     ]
-    new_records = layer.records([window.file_month for window in missing])
+    new_records = layer.pulled([window.file_month for window in missing])
     sizes = new_records.groupBy("file_month").agg(F.count("*").alias("rows_landed"))
     log = local_frame(portal.spark, steps, _LOG_SCHEMA)
     return log.join(sizes, "file_month", "left").fillna({"rows_landed": 0})

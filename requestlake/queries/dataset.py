@@ -19,6 +19,7 @@ PORTAL_READ_AT = datetime(2025, 8, 12, 19)
 
 TABLE_SCHEMAS = {
     "portal_requests": schemas.PORTAL_SCHEMA,
+    "portal_responses": schemas.RESPONSES_SCHEMA,
     "raw_requests": schemas.RAW_SCHEMA,
     "landed_files": schemas.LANDED_FILES_SCHEMA,
     "past_predictions": schemas.PREDICTIONS_SCHEMA,

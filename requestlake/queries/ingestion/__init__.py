@@ -17,6 +17,7 @@ from requestlake.queries.dataset import PORTAL_READ_AT, RAW_PULLED_AT, Dataset
 from requestlake.session import new_run_folder
 from requestlake.sources.portal import TablePortal, created_between
 from requestlake.sources.raw_layer import RawLayer
+from requestlake.sources.recorded_portal import RecordedPortal
 from requestlake.sources.web_source import PAGE_SIZE
 
 SLICE_COLUMNS = (
@@ -102,6 +103,15 @@ def ingest_trailing_year_job(spark: SparkSession, folder: str) -> DataFrame:
     return RawLayer(spark, raw_folder).records()
 
 
+def live_portal_pull(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the trailing year from the web service's logged pages, up to a month that failed."""
+    portal = RecordedPortal(Dataset(spark, folder).table("portal_responses"))
+    raw_folder, (start, end) = new_run_folder(spark), windows.trailing_range(PORTAL_READ_AT)
+    failed = portal.incomplete(windows.list_month_windows(spark, start, end))
+    ingest_range(portal, raw_folder, start, min((window.start for window in failed), default=end))
+    return RawLayer(spark, raw_folder).records().drop("source_file")
+
+
 def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Run the yearly pull on two dates into one raw layer, and give the second run's log."""
     portal, raw_folder = _portal(spark, folder), new_run_folder(spark)

@@ -61,6 +61,10 @@ PORTAL_SCHEMA = (
     "published_at timestamp_ntz, updated_at timestamp_ntz"
 )
 LANDED_FILES_SCHEMA = "file_name string, body string"
+RESPONSES_SCHEMA = (
+    "response_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, "
+    "page_limit bigint, page_offset bigint, http_status int, body string"
+)
 PULL_RANGES_SCHEMA = "range_id bigint, range_start timestamp_ntz, range_end timestamp_ntz"
 PREDICTIONS_SCHEMA = "unique_key string, predicted_agency string, model_file string"
 MODELS_SCHEMA = "model_file string, class_labels array<string>, intercepts array<double>"

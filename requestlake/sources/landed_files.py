@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requestlake.functions.json_arrays import object_array, quote_numbers
-from requestlake.schemas import RECORD_SCHEMA
+from requestlake.functions.json_arrays import request_array
 
 # Monthly files are named 311_<yyyyMM>_<stamp>.json. Samples and backups do not match.
 MONTH_FILE_PREFIX = "311_2"
@@ -34,12 +33,11 @@ def parse_files(files: DataFrame) -> DataFrame:
 
     ``file_month`` is null for files that are not meant for validation. Those are not parsed.
     """
-    records = object_array(quote_numbers("body"), f"struct<{RECORD_SCHEMA}>")
     return files.select(
         "file_name",
         F.octet_length("body").cast("long").alias("body_bytes"),
         F.when(_is_month_file(), _month_in_name()).alias("file_month"),
-        F.when(_is_month_file(), records).alias("parsed"),
+        F.when(_is_month_file(), request_array("body")).alias("parsed"),
     )
 
 

@@ -14,11 +14,16 @@ from requestlake.operators.numbering import number_rows
 from requestlake.operators.windows import MonthWindow
 from requestlake.schemas import REQUEST_FIELDS
 
+# Up to this many leading rows are cheapest to gather in one task. Deeper pages sort in parallel.
+_SHALLOW_ROWS = 100_000
+
 
 class Portal(Protocol):
     """What the ingestion jobs need from a source of requests."""
 
     spark: SparkSession
+    # How many months are best committed at a time, or None for all that are missing.
+    months_per_write: int | None
 
     def pull(self, windows: Sequence[MonthWindow]) -> DataFrame:
         """Give ``file_month``, ``source_pos`` and the request fields of each window's rows."""
@@ -30,6 +35,9 @@ class Portal(Protocol):
 class TablePortal:
     """A portal table or export, with the portal's own ``row_id`` beside the request fields."""
 
+    # One scan serves all months, and Spark repeats only the tasks that fail.
+    months_per_write = None
+
     def __init__(self, rows: DataFrame):
         self.spark = rows.sparkSession
         self._rows = rows
@@ -48,9 +56,13 @@ class TablePortal:
         """
         order = [*(order or [F.desc("created_date"), F.asc_nulls_last("unique_key")]), "row_id"]
         rows = self._rows if where is None else self._rows.where(where)
-        page = rows.orderBy(*order).offset(offset).limit(limit)
-        place = F.row_number().over(Window.orderBy(*order)).cast("long") + (offset - 1)
-        return page.select(place.alias("slice_pos"), *(columns or self._rows.columns))
+        if offset + limit > _SHALLOW_ROWS:
+            numbered = number_rows(rows.withColumn("_all", F.lit(0)), "_all", order, "slice_pos")
+            page = numbered.where(F.col("slice_pos").between(offset, offset + limit - 1))
+        else:
+            place = F.row_number().over(Window.orderBy(*order)).cast("long") + (offset - 1)
+            page = rows.orderBy(*order).offset(offset).limit(limit).withColumn("slice_pos", place)
+        return page.select("slice_pos", *(columns or self._rows.columns))
 
     def newest(self, count: int) -> DataFrame:
         """Give the most recently created rows. Rows without a real date never qualify."""

@@ -4,9 +4,11 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from requestlake.frames import empty_frame
 from requestlake.operators.windows import MonthWindow
-from requestlake.schemas import RAW_SCHEMA
+from requestlake.schemas import RAW_SCHEMA, RECORD_SCHEMA
 from requestlake.sources.files import Folder, utc_stamp
 from requestlake.sources.tables import VersionedTable
 
@@ -14,25 +16,48 @@ from requestlake.sources.tables import VersionedTable
 MONTH_FILE_NAME = "311_{month}_{stamp}.json"
 SAMPLE_PREFIX = "311_sample"
 
+_STREAMED_SCHEMA = f"row_id bigint, file_month string, {RECORD_SCHEMA}"
 _FULL_PRECISION_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 class RawLayer:
-    """Landed months and their manifest. A month's records and its entry appear together."""
+    """Pulled months with their manifest, and beside them the rows that a stream lands.
+
+    A month's records and its entry appear together. Streamed rows have no entry, so they never make
+    a month count as pulled. A pull and a stream may write at the same time.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self._table = VersionedTable(
             spark, folder, RAW_SCHEMA, ("file_month", "source_file"), file_format="json"
         )
+        self.stream_folder = Folder(spark, f"{folder}/streamed")
+
+    def exists(self) -> bool:
+        """Tell whether a pull or a stream has landed anything, even an empty month."""
+        return self._table.exists() or self._has_stream()
 
     def manifest(self) -> dict[str, dict[str, str]]:
         """Give the file name and pulled bounds of each landed month, empty months included."""
         return self._table.notes()
 
-    def records(self, months: Collection[str] | None = None) -> DataFrame:
-        """Read the records of all months, or of the given ones, with their lineage."""
+    def records(self) -> DataFrame:
+        """Read all records with their lineage. A month's streamed rows follow its pulled ones."""
+        streamed = with_source_file(self.streamed(), "stream")
+        return self.pulled().unionByName(streamed.withColumnRenamed("row_id", "source_pos"))
+
+    def pulled(self, months: Collection[str] | None = None) -> DataFrame:
+        """Read the pulled records of all months, or of the given ones."""
         return self._table.read(months)
 
+    def streamed(self) -> DataFrame:
+        """Read the rows that the stream has committed, with the portal's ``row_id``."""
+        schema = StructType.fromDDL(_STREAMED_SCHEMA)
+        if not self._has_stream():
+            return empty_frame(self._spark, schema)
+        return self._spark.read.schema(schema).json(self.stream_folder.path).select(*schema.names)
+
     def land(self, records: DataFrame, windows: Sequence[MonthWindow]) -> None:
         """Store the records pulled for ``windows``, each month under a UTC-stamped name."""
         stamp = utc_stamp()
@@ -46,6 +71,9 @@ class RawLayer:
         }
         self._table.append(with_source_file(records, stamp), entries)
 
+    def _has_stream(self) -> bool:
+        return self.stream_folder.has("_spark_metadata")
+
 
 def with_source_file(records: DataFrame, stamp: str) -> DataFrame:
     """Name the file of each record's ``file_month``."""

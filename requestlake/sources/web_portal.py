@@ -4,10 +4,12 @@ import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from requestlake.functions.times import portal_time_text
 from requestlake.operators.windows import MonthWindow
-from requestlake.schemas import REQUEST_FIELDS
+from requestlake.schemas import RECORD_SCHEMA, REQUEST_FIELDS
+from requestlake.session import checkpointed
 from requestlake.sources.web_source import SodaSource
 
 # ":id" is the service's own row number. It keeps rows with equal values in one order.
@@ -18,21 +20,22 @@ NEWEST_FIRST = "created_date DESC,unique_key,:id"
 class WebPortal:
     """Reads pages on the executors, over at most ``connections`` connections at a time.
 
-    ``columns`` names what the dataset offers. ``options`` go to the data source, for example
-    ``token``, ``page_size``, ``pause`` and ``timeout``.
+    ``options`` go to the data source, for example ``token``, ``page_size``, ``pause`` and
+    ``timeout``.
     """
 
+    # A pull is slow and can fail, so each month is committed as soon as it is whole.
+    months_per_write = 1
+
     def __init__(
         self,
         spark: SparkSession,
         endpoint: str,
-        columns: Sequence[str] = REQUEST_FIELDS,
         connections: int = 4,
         source: type[SodaSource] = SodaSource,
         **options,
     ):
         self.spark = spark
-        self._columns = columns
         self._connections = connections
         self._format = source.name()
         self._options = {"endpoint": endpoint, **options}
@@ -46,16 +49,17 @@ class WebPortal:
         limit: int = 5,
         offset: int = 0,
     ) -> DataFrame:
-        """Fetch one page. The clauses are in the service's language and are applied by it."""
-        rows = self._load(
-            {"": where},
-            columns or self._columns,
-            select=columns and ",".join(columns),
-            order=order,
-            limit=limit,
-            offset=offset,
-        )
-        return rows.drop("filter_label").withColumnRenamed("row_offset", "slice_pos")
+        """Fetch one page, by default with every field that any of its rows has.
+
+        The clauses are in the service's language and are applied by it.
+        """
+        clauses = {"select": columns and ",".join(columns), "order": order}
+        schema = "served map<string,string>"
+        rows = checkpointed(self._load({"": where}, schema, limit=limit, offset=offset, **clauses))
+        fields = rows.select(F.explode(F.map_keys("served"))).distinct()
+        names = columns or sorted(name for (name,) in fields.collect())
+        values = (F.try_element_at("served", F.lit(name)).alias(name) for name in names)
+        return rows.select(F.col("row_offset").alias("slice_pos"), *values)
 
     def newest(self, count: int) -> DataFrame:
         """Give the most recently created rows."""
@@ -66,16 +70,15 @@ class WebPortal:
         filters = {window.file_month: window_clause(window) for window in windows}
         rows = self._load(
             filters,
-            REQUEST_FIELDS,
+            RECORD_SCHEMA,
             select=",".join(REQUEST_FIELDS),
             order=KEY_ORDER,
             lanes=self._connections,
         )
         names = {"filter_label": "file_month", "row_offset": "source_pos"}
-        return rows.coalesce(self._connections).withColumnsRenamed(names)
+        return rows.withColumnsRenamed(names)
 
-    def _load(self, filters: dict, columns: Sequence[str], **options) -> DataFrame:
-        fields = ", ".join(f"`{name}` string" for name in columns)
+    def _load(self, filters: dict, fields: str, **options) -> DataFrame:
         options = {**options, **self._options, "filters": json.dumps(filters)}
         return (
             self.spark.read.format(self._format)

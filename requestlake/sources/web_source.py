@@ -11,19 +11,23 @@ Registered under the format name ``soda``. Options:
 ``offset``     Rows to skip, and
 ``limit``      most rows to read, per filter.
 ``page_size``  Rows per request.
-``lanes``      Tasks per filter. Lane ``i`` reads pages ``i``, ``i + lanes`` and so on.
-``pause``      Seconds a task waits between two requests.
+``lanes``      Number of tasks. Lane ``i`` reads pages ``i``, ``i + lanes``, ... of every filter.
+``pause``      Seconds a task waits between any two requests. It doubles with each retry.
+``attempts``   How often a page is asked for if the service is busy, down or sends no array.
 ``timeout``    Seconds after which a request fails.
 
-The column ``row_offset`` holds a row's place in its filter's order. Other columns are read by
-name, as text.
+The column ``row_offset`` holds a row's place in its filter's order, and ``served`` is a map of
+all its fields. Other columns are read by name. Values are text, and nested ones JSON text.
 """
 
 import json
 import sys
 import time
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from http import HTTPStatus
+from http.client import HTTPException
+from itertools import chain, repeat
+from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
@@ -36,6 +40,7 @@ from pyspark.sql.types import StructType
 PAGE_SIZE = 50_000
 PAUSE_SECONDS = 0.5
 TIMEOUT_SECONDS = 60
+ATTEMPTS = 4
 TOKEN_HEADER = "X-App-Token"
 
 Transport = Callable[[Request, float], bytes]
@@ -44,15 +49,6 @@ Transport = Callable[[Request, float], bytes]
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-@dataclass
-class Lane(InputPartition):
-    """One task's share of the pages of one filter."""
-
-    label: str
-    where: str | None
-    number: int
-
-
 class PagedReader(DataSourceReader):
     """Pages through the service on the executors until each lane meets a short page."""
 
@@ -69,34 +65,41 @@ class PagedReader(DataSourceReader):
         self._lanes = int(options.get("lanes", 1))
         self._pause = float(options.get("pause", PAUSE_SECONDS))
         self._timeout = float(options.get("timeout", TIMEOUT_SECONDS))
-
-    def partitions(self) -> list[Lane]:
-        return [
-            Lane(label, where, number)
-            for label, where in self._filters.items()
-            for number in range(self._lanes)
-        ]
-
-    def read(self, partition: Lane | None) -> Iterator[pa.RecordBatch]:
-        if partition is None:
-            return
-        start = self._first + partition.number * self._page_size
-        for offset in range(start, self._end, self._lanes * self._page_size):
-            if offset > start:
-                time.sleep(self._pause)
-            wanted = min(self._page_size, self._end - offset)
-            rows = self._request(partition.where, offset, wanted)
-            if rows:
-                yield self._to_batch(rows, partition.label, offset)
-            if len(rows) < wanted:
-                break
+        self._attempts = int(options.get("attempts", ATTEMPTS))
+
+    def partitions(self) -> list[InputPartition]:
+        return [InputPartition(lane) for lane in range(self._lanes)]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        start = self._first + partition.value * self._page_size
+        pauses = chain([0], repeat(self._pause))
+        for label, where in self._filters.items():
+            for offset in range(start, self._end, self._lanes * self._page_size):
+                if pause := next(pauses):
+                    time.sleep(pause)
+                wanted = min(self._page_size, self._end - offset)
+                rows = self._page(where, offset, wanted)
+                if rows:
+                    yield self._to_batch(rows, label, offset)
+                if len(rows) < wanted:
+                    break
+
+    def _page(self, where: str | None, offset: int, limit: int) -> list[dict]:
+        for retry in range(1, self._attempts):
+            try:
+                return self._request(where, offset, limit)
+            except (OSError, HTTPException, ValueError) as error:
+                if isinstance(error, HTTPError) and not _may_pass(error.code):
+                    raise
+                time.sleep(self._pause * 2**retry)
+        return self._request(where, offset, limit)
 
     def _request(self, where: str | None, offset: int, limit: int) -> list[dict]:
         clauses = {**self._clauses, "$where": where, "$offset": offset, "$limit": limit}
         query = urlencode({name: value for name, value in clauses.items() if value is not None})
         request = Request(f"{self._endpoint}?{query}", headers=self._headers)
         rows = json.loads(self._transport(request, self._timeout), parse_int=str, parse_float=str)
-        if not isinstance(rows, list):
+        if not isinstance(rows, list) or not all(isinstance(row, dict) for row in rows):
             raise ValueError(f"The portal sent no page of rows at offset {offset}: {rows!r:.200}")
         return rows
 
@@ -106,6 +109,9 @@ class PagedReader(DataSourceReader):
                 return pa.array(range(offset, offset + len(rows)), pa.int64())
             if name == "filter_label":
                 return pa.array([label] * len(rows), pa.string())
+            if name == "served":
+                fields = [[(key, _as_text(value)) for key, value in row.items()] for row in rows]
+                return pa.array(fields, pa.map_(pa.string(), pa.string()))
             return pa.array([_as_text(row.get(name)) for row in rows], pa.string())
 
         return pa.record_batch([column(name) for name in self._columns], names=self._columns)
@@ -123,10 +129,14 @@ class SodaSource(DataSource):
 
     @staticmethod
     def transport(request: Request, timeout: float) -> bytes:
-        """Send one request. An error status raises, which fails the task."""
+        """Send one request. An error status raises."""
         with urlopen(request, timeout=timeout) as response:
             return response.read()
 
 
+def _may_pass(status: int) -> bool:
+    return status == HTTPStatus.TOO_MANY_REQUESTS or status >= HTTPStatus.INTERNAL_SERVER_ERROR
+
+
 def _as_text(value: object) -> str | None:
     return value if value is None or isinstance(value, str) else json.dumps(value)

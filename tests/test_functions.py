@@ -114,8 +114,13 @@ def test_anything_but_one_whole_array_of_objects_is_unreadable(spark, element_ty
     bodies = [whole[:end] for end in range(len(whole))]
     bodies += ["{}", "[{}]]", "[{}],[]", "[{},]", "[{}, 1]", "[null]", "[{'a': 1}]", '[{"a": 01}]']
     bodies += ['[{"a": NaN}]', '[{"a": 1.}]', "[{1: 2}]", f"{whole} x", f"{whole}{whole}"]
-    parsed = apply(spark, lambda body: object_array(quote_numbers(body), element_type), bodies)
-    assert parsed == [None] * len(bodies)
+    bodies += ['[{"a": "1"}],null] junk', '[{"a": "1"}],[{"a": "end"}]] junk']
+
+    def read(body):
+        return object_array(quote_numbers(body), element_type, "a")
+
+    *broken, sound = apply(spark, read, [*bodies, whole])
+    assert broken == [None] * len(bodies) and len(sound) == 2
 
 
 def test_a_large_body_does_not_overflow_the_pattern_matcher(spark):

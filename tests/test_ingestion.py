@@ -15,14 +15,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from requestlake.errors import PortalError
 from requestlake.operators.windows import list_month_windows, trailing_range
+from requestlake.plans.end_to_end import Lake
 from requestlake.plans.ingest import ingest_range, pull_recent_sample
 from requestlake.queries.dataset import Dataset
-from requestlake.schemas import PORTAL_SCHEMA, REQUEST_FIELDS
+from requestlake.queries.ingestion import live_portal_pull
+from requestlake.schemas import PORTAL_SCHEMA, REQUEST_FIELDS, RESPONSES_SCHEMA
 from requestlake.sources import web_source
 from requestlake.sources.portal import TablePortal
 from requestlake.sources.raw_layer import RawLayer
-from requestlake.sources.web_portal import WebPortal
+from requestlake.sources.recorded_portal import RecordedPortal
+from requestlake.sources.web_portal import WebPortal, window_clause
 from tests.support import fingerprints, frame, physical_plan, tuples
 
 JANUARY, FEBRUARY, MARCH, APRIL = (datetime(2025, month, 1) for month in (1, 2, 3, 4))
@@ -114,6 +118,7 @@ def test_pages_neither_overlap_nor_leave_gaps(spark, awkward):
     ties = {"where": "unique_key = '78'", "columns": ["row_id"], "order": [F.asc("unique_key")]}
     pages = [tuples(portal.slice(**ties, limit=7, offset=offset)) for offset in (0, 7, 14)]
     assert [row for page in pages for row in page] == tuples(portal.slice(**ties, limit=21))
+    assert tuples(portal.slice(**ties, limit=10**7, offset=7))[:7] == pages[1]
 
 
 def test_every_sample_is_landed_under_its_own_name(portal, folder):
@@ -123,13 +128,15 @@ def test_every_sample_is_landed_under_its_own_name(portal, folder):
     assert len(list(Path(folder).glob("311_sample_*.json"))) == 2
 
 
-def read_pages(monkeypatch, rows, **options):
+def read_pages(monkeypatch, rows, failures=(), **options):
     """Run the reader on canned rows, and give what it read, asked for and slept."""
-    asked, pauses = [], []
+    asked, pauses, failures = [], [], list(failures)
 
     def transport(request, timeout):
         query = dict(parse_qsl(urlsplit(request.full_url).query))
         asked.append({**query, "token": request.get_header("X-app-token"), "timeout": timeout})
+        if failures:
+            raise HTTPError(request.full_url, failures.pop(0), "Refused", {}, None)
         return json.dumps(rows[int(query["$offset"]) :][: int(query["$limit"])]).encode()
 
     monkeypatch.setattr(web_source.time, "sleep", pauses.append)
@@ -158,6 +165,20 @@ def test_lanes_share_the_pages_of_a_slice(monkeypatch):
     assert [page["token"] for page in asked] == ["test-token"] * 6
 
 
+def test_a_task_pauses_between_all_its_requests(monkeypatch):
+    filters = json.dumps({"first": "a", "second": "b"})
+    _, asked, pauses = read_pages(monkeypatch, [{}] * 7, page_size="2", lanes="3", filters=filters)
+    assert (len(asked), pauses) == (12, [0.5] * (12 - 3))
+
+
+def test_a_busy_service_is_asked_again_and_a_refusal_is_final(monkeypatch):
+    read, _, pauses = read_pages(monkeypatch, [{}], failures=[429, 503])
+    assert (read, pauses) == ([(0, None)], [1.0, 2.0])
+    for failures in ([403], [503] * 4):
+        with pytest.raises(HTTPError):
+            read_pages(monkeypatch, [{}], failures)
+
+
 def canned_source(pages, broken=False):
     """Make a source that answers from ``pages``, keyed by filter, and that travels by value."""
     fields = ",".join(REQUEST_FIELDS)
@@ -192,7 +213,56 @@ def test_a_web_portal_lands_after_a_service_error_has_passed(spark, folder):
     assert landed(spark, folder) == [("202501", place, key) for place, key in enumerate("abcde")]
 
 
-def test_a_web_portal_gives_a_sample_with_all_its_columns(spark, folder):
-    source = canned_source({"created_date IS NOT NULL": [{"unique_key": "a", "channel": "web"}]})
-    portal = WebPortal(spark, "https://x.invalid", ("unique_key", "channel"), source=source)
-    assert tuples(pull_recent_sample(portal, folder)) == [(1, "a", "web")]
+def test_months_pulled_before_a_failure_stay_landed(spark, folder):
+    first, second, *_ = list_month_windows(spark, *trailing_range(APRIL))
+    pages = {window_clause(window): [{"unique_key": "a"}] for window in (first, second)}
+    portal = WebPortal(spark, "https://x.invalid", connections=1, source=canned_source(pages))
+    with pytest.raises(Exception, match="KeyError"):
+        Lake(spark, folder).run_all(portal, APRIL)
+    assert landed(spark, f"{folder}/raw") == [("202404", 0, "a"), ("202405", 0, "a")]
+
+
+def test_a_web_sample_keeps_columns_that_nobody_named(spark, folder):
+    served = [{"unique_key": "a", "channel": "web"}, {"unique_key": "b", ":geo.x": {"at": "1"}}]
+    source = canned_source({"created_date IS NOT NULL": served})
+    sample = pull_recent_sample(WebPortal(spark, "https://x.invalid", source=source), folder)
+    assert sample.columns == ["sample_rank", ":geo.x", "channel", "unique_key"]
+    assert tuples(sample) == [(1, None, "web", "a"), (2, '{"at": "1"}', None, "b")]
+
+
+def test_logged_pages_are_put_together_as_a_live_pull_would(spark, folder):
+    # Month, offset, status and keys of made-up answers, in the order in which they came.
+    answers = [
+        (1, 0, 200, "x"),
+        (1, 0, 200, "ab"),
+        (1, 0, 503, "yz"),
+        (1, 2, 200, "c"),
+        (1, 2, 200, None),
+        (1, 4, 200, "z"),
+        (2, 0, 200, ""),
+        (3, 0, 429, "de"),
+        (3, 2, 200, "f"),
+    ]
+    rows = (
+        {
+            "response_id": number,
+            "window_start": datetime(2025, month, 1),
+            "window_end": datetime(2025, month + 1, 1),
+            "page_limit": 2,
+            "page_offset": offset,
+            "http_status": status,
+            "body": "<html>" if keys is None else json.dumps([{"unique_key": key} for key in keys]),
+        }
+        for number, (month, offset, status, keys) in enumerate(answers)
+    )
+    portal = RecordedPortal(frame(spark, rows, RESPONSES_SCHEMA))
+    with pytest.raises(PortalError, match="202503"):
+        ingest_range(portal, folder, JANUARY, APRIL, months_per_write=1)
+    assert landed(spark, folder) == [("202501", place, key) for place, key in enumerate("abc")]
+    assert list(RawLayer(spark, folder).manifest()) == ["202501", "202502"]
+
+
+def test_the_logged_year_lands_without_gaps(spark, tiny):
+    months = live_portal_pull(spark, tiny).groupBy("file_month")
+    sizes = tuples(months.agg(F.count_distinct("source_pos"), F.max("source_pos"), F.count("*")))
+    assert len(sizes) > 6 and all(places == last + 1 == rows for _, places, last, rows in sizes)
