@@ -20,8 +20,13 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """Return a DataFrame that the optimizer knows to be empty, so joins with it fold away."""
+    return spark.sql(empty_query(schema))
+
+
+def empty_query(schema: StructType) -> str:
+    """Write SQL that has the given columns and no rows."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
-    return spark.range(1).selectExpr(*nulls).limit(0)
+    return f"SELECT {', '.join(nulls)} LIMIT 0"
 
 
 def spare_name(purpose: str, *frames: DataFrame) -> str:

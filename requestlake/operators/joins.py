@@ -43,16 +43,6 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
 
 
-def with_keys_of(table: DataFrame, stored: DataFrame, key: str = "unique_key") -> DataFrame:
-    """Narrow a large table to the keys of ``stored``. If those are few, it is not shuffled.
-
-    Their range is pushed into the scan, which skips old files as long as keys rise with time.
-    """
-    ((least, greatest),) = stored.agg(F.min(key), F.max(key)).collect()
-    in_range = table.where(F.col(key).between(F.lit(least), F.lit(greatest)))
-    return in_range.join(broadcast_if_small(stored.select(key)), key, "left_semi")
-
-
 def join_dimension(
     rows: DataFrame, stored: DataFrame, key: str, spread_by: Sequence[str]
 ) -> DataFrame:

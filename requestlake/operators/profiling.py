@@ -56,7 +56,7 @@ def raw_schema_drift(month_files: DataFrame) -> DataFrame:
         tallies.where(F.isnotnull("field_name"))
         .join(expected, ["file_month", "field_name"], "full")
         .fillna(0)
-        .join(F.broadcast(one_row_per_month), "file_month")
+        .join(one_row_per_month, "file_month")
         .select(
             "file_month",
             "field_name",

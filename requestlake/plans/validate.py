@@ -1,29 +1,27 @@
 """Stage 2: build and maintain the clean layer, accounting for every record."""
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from requestlake.errors import NoDataError
+from requestlake.functions.numbers import total
 from requestlake.operators.changes import repulled_requests
-from requestlake.operators.joins import with_keys_of
-from requestlake.operators.quality import (
-    COUNTERS,
-    file_quality_stats,
-    quality_totals,
-    rejected_records,
-)
+from requestlake.operators.quality import COUNTERS, file_quality_stats, rejected_records
 from requestlake.operators.validation import DEFAULT_RULES, Rules, claims, drop_claimed
+from requestlake.schemas import FLAGS
 from requestlake.session import checkpointed
 from requestlake.sources.clean_layer import CleanLayer
 from requestlake.sources.files import Folder, utc_stamp
 from requestlake.sources.landed_files import file_manifest, file_records, parse_files
 from requestlake.sources.raw_layer import with_source_file
-from requestlake.sources.reports import keyed_section, write_report
+from requestlake.sources.reports import write_report
 
-FILES_PER_REPORT_PAGE = 20_000
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -43,12 +41,14 @@ def run_validation(
     rules: Rules = DEFAULT_RULES,
     manifest: DataFrame | None = None,
 ) -> ValidationRun:
-    """Rebuild the clean layer from the whole raw layer and write the quality report.
+    """Rebuild the clean layer's months that ``raw`` has, and write the quality report on them.
 
-    Records are shuffled once. The report's counts of survivors are taken from what was stored.
+    Other months stay as they are, and keep their keys. Records are shuffled once. The report's
+    counts of survivors are taken from what was stored.
     """
     layer = CleanLayer(raw.sparkSession, clean_folder)
-    layer.rebuild(claims(raw, now, rules))
+    named = raw.select("file_month").distinct().collect() if layer.table.exists() else []
+    layer.rebuild(claims(raw, now, rules), [month for (month,) in named])
     file_stats = checkpointed(file_quality_stats(raw, layer.claims()))
     report_path = write_quality_report(file_stats, report_folder, manifest)
     return ValidationRun(layer.requests(), file_stats, report_path)
@@ -68,41 +68,20 @@ def validate_raw_folder(
 
 
 def write_quality_report(
-    file_stats: DataFrame,
-    report_folder: str,
-    manifest: DataFrame | None = None,
-    files_per_page: int = FILES_PER_REPORT_PAGE,
+    file_stats: DataFrame, report_folder: str, manifest: DataFrame | None = None
 ) -> str:
-    """Write ``run_at``, ``files``, ``unreadable_files`` and ``totals`` as one JSON document.
-
-    A raw layer with very many files gives several such documents in the one report, each with the
-    same totals and its own page of the files.
-    """
+    """Write ``run_at``, ``totals`` and the number of ``unreadable_files``, and list the ``files``."""
     entries = file_stats.withColumn("readable", F.lit(True))
     if manifest is not None:
         without_records = manifest.where("file_state IN ('empty', 'unreadable')").selectExpr(
             "file_name AS source_file", "file_state = 'empty' AS readable"
         )
         entries = entries.unionByName(without_records, allowMissingColumns=True)
-    pages = entries.count() // files_per_page + 1
-    # The extra row names no file. It makes a first page exist even if there are no files at all.
-    paged = (
-        entries.fillna(0, list(COUNTERS))
-        .withColumn("page", F.pmod(F.xxhash64("source_file"), F.lit(pages)))
-        .unionByName(file_stats.sparkSession.range(0, 1, 1, 1).toDF("page"), True)
-    )
-    name, readable = F.col("source_file"), F.col("readable")
-    counts = F.struct(*COUNTERS, "pct_null_closed_date")
-    document = (
-        paged.groupBy("page")
-        .agg(
-            keyed_section(F.when(readable, name), counts).alias("files"),
-            F.sort_array(F.collect_list(F.when(~readable, name))).alias("unreadable_files"),
-        )
-        .withColumn("totals", quality_totals(file_stats).select(F.struct("*")).scalar())
-        .drop("page")
+    summary = entries.agg(
+        F.count_if(~F.col("readable")).alias("unreadable_files"),
+        F.struct(*(total(name).alias(name) for name in COUNTERS)).alias("totals"),
     )
-    return write_report(document, report_folder, "quality")
+    return write_report(summary, report_folder, "quality", files=entries.fillna(0, list(COUNTERS)))
 
 
 def validate_increment(
@@ -115,7 +94,33 @@ def validate_increment(
     """
     layer = CleanLayer(records.sparkSession, clean_folder)
     arrivals = checkpointed(claims(records, now, rules))
-    return layer.add(drop_claimed(arrivals, with_keys_of(layer.claims(), arrivals)))
+    return layer.add(drop_claimed(arrivals, layer.table.with_keys_of(arrivals)))
+
+
+def maintain_clean_layer(spark: SparkSession, clean_folder: str) -> DataFrame:
+    """Merge each month's small files, expire replaced ones, and describe what a plain read finds.
+
+    Files go only after their successors are published, so a stop at any point loses nothing. Only
+    files that this run wrote are removed. Those of earlier runs are counted in a warning, and
+    ``CleanLayer.table.unused_files()`` lists them.
+    """
+    layer = CleanLayer(spark, clean_folder)
+    if not layer.table.exists():
+        raise NoDataError(f"There is no clean layer in {clean_folder}.")
+    layer.table.compact()
+    layer.table.expire()
+    if left := layer.table.unused_files():
+        logger.warning("%d replaced files of earlier runs are still in %s", len(left), clean_folder)
+    by_month = layer.plain_read().groupBy("file_month")
+    return by_month.agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("unique_key").alias("distinct_keys"),
+        F.count_distinct("source_file").alias("source_files"),
+        F.count_if(F.greatest(*FLAGS)).alias("flagged_rows"),
+        F.min("created_date").alias("first_created"),
+        F.max("created_date").alias("last_created"),
+        F.count_distinct("file_path").alias("data_files"),
+    )
 
 
 def quarantine_rejects(raw: DataFrame, quarantine_folder: str) -> DataFrame:

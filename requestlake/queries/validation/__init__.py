@@ -12,6 +12,7 @@ from requestlake.queries.dataset import PORTAL_READ_AT, RAW_PULLED_AT, TEXT_COLU
 from requestlake.schemas import NORM_COLUMNS
 from requestlake.session import checkpointed, new_run_folder
 from requestlake.sources.clean_layer import CleanLayer
+from requestlake.sources.reports import listing_path
 
 STALE_MONTHS = ("202503", "202507")
 
@@ -69,7 +70,7 @@ def flag_missing_descriptor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_future_created(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell for each request whether it is dated after the pull that brought it."""
+    """Tell for each request whether it is dated after the time of the validation."""
     return validate(spark, folder).select("unique_key", "created_date", "flag_future_created")
 
 
@@ -145,9 +146,7 @@ def write_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the quality report, and read the counts per file back out of its JSON."""
     stats = checkpointed(file_quality_stats(spark, folder))
     path = jobs.write_quality_report(stats, new_run_folder(spark))
-    counts = stats.drop("source_file").schema.simpleString()
-    report = spark.read.schema(f"files map<string,{counts}>").json(path)
-    return report.select(F.explode("files")).select(F.col("key").alias("source_file"), "value.*")
+    return spark.read.schema(stats.schema).json(listing_path(path, "files"))
 
 
 def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,8 +172,17 @@ def refresh_clean_months(
     return jobs.refresh_months(portal_rows, clean_folder, months, PORTAL_READ_AT)
 
 
+def clean_layer_upkeep_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate twice, add the landed files, tidy the layer, and count what its files then hold."""
+    data, run = Dataset(spark, folder), new_run_folder(spark)
+    for _ in range(2):
+        jobs.run_validation(data.raw(), f"{run}/clean", f"{run}/reports", RAW_PULLED_AT)
+    jobs.validate_increment(data.landed_records(), f"{run}/clean", PORTAL_READ_AT)
+    return jobs.maintain_clean_layer(spark, f"{run}/clean")
+
+
 def _store_clean_layer(spark: SparkSession, folder: str) -> str:
     clean_folder = new_run_folder(spark)
     claims = validation.claims(Dataset(spark, folder).raw(), RAW_PULLED_AT)
-    CleanLayer(spark, clean_folder).rebuild(claims)
+    CleanLayer(spark, clean_folder).add(claims)
     return clean_folder

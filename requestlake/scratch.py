@@ -1,10 +1,12 @@
 """Intermediate tables of one job, kept on shared storage for as long as the job needs them."""
 
+import uuid
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from requestlake.session import new_run_folder
+from requestlake.session import shared_folder
+from requestlake.sources.files import Folder
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -29,15 +31,15 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = new_run_folder(spark)
+        self._shared, self._name = Folder(spark, shared_folder(spark)), f"work-{uuid.uuid4().hex}"
+        self._folder = self._shared.own_child(self._name)
         self._tables = 0
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
-        own_folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        own_folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own_folder, True)
+        self._shared.remove_if_own(self._name)
 
     def store(self, frame: DataFrame) -> DataFrame:
         """Compute ``frame`` once, and read it back."""

@@ -1,41 +1,53 @@
 """The clean layer: validated requests as Parquet by month, one row per key."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requestlake.operators.joins import broadcast_if_small, join_by_request, with_keys_of
+from requestlake.operators.joins import broadcast_if_small, join_by_request
 from requestlake.operators.validation import LANDING_ORDER, drop_claimed, drop_unparseable
 from requestlake.schemas import CLEAN_SCHEMA
 from requestlake.session import checkpointed
 from requestlake.sources.tables import VersionedTable
 
-DROPPED_PARTITION = "dropped"
+DROPPED = "dropped"
 
 
 class CleanLayer:
     """Stores each key's *claim*: the first record that carried the key.
 
     A claim whose creation date does not parse is no clean request, but it still keeps later copies
-    of its key out. Such claims are stored in a partition of their own beside the months, so
-    requests and claimed keys always change together.
+    of its key out. Such claims lie in the folder ``dropped``, apart from the months in ``data``.
+    Both are one table, so requests and claimed keys always change together.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, folder, CLEAN_SCHEMA, ("file_month",))
+        self._spark = spark
+        self.table = _ClaimTable(spark, folder, CLEAN_SCHEMA, ("file_month",), key="unique_key")
 
     def requests(self, months: Collection[str] | None = None) -> DataFrame:
         """Read the clean requests of all months, or of the given ones."""
-        return drop_unparseable(self.table.read(months))
+        names = [name for name in self.table.files(months) if not name.startswith(DROPPED)]
+        return self.table.read_files(names)
 
     def claims(self) -> DataFrame:
         """Read every claim, whether or not it became a clean request."""
         return self.table.read()
 
-    def rebuild(self, claims: DataFrame) -> None:
-        """Replace every month."""
-        self.table.overwrite(_set_dropped_aside(claims))
+    def plain_read(self) -> DataFrame:
+        """Read the data folder as any Parquet reader would, with each row's ``file_path``."""
+        reader = self._spark.read.schema(CLEAN_SCHEMA)
+        return reader.parquet(self.table.data_folder).select("*", "_metadata.file_path")
+
+    def rebuild(self, claims: DataFrame, months: Collection[str]) -> None:
+        """Replace all claims of the given months. Keys that other months hold stay with those."""
+        replaced = self.table.files([*months, DROPPED])
+        month_in_name = F.split_part("source_file", F.lit("_"), F.lit(2))
+        still_dropped = self.table.read([DROPPED]).where(~month_in_name.isin(*months))
+        others = self.table.read_files(sorted(set(self.table.files()) - set(replaced)))
+        unclaimed = drop_claimed(claims, others.union(still_dropped))
+        self.table.replace_files(replaced, _set_dropped_aside(unclaimed).unionByName(still_dropped))
 
     def add(self, claims: DataFrame) -> DataFrame:
         """Add claims on keys that the layer does not hold yet, and return the new requests."""
@@ -44,37 +56,71 @@ class CleanLayer:
     def replace_months(self, requests: DataFrame, months: Collection[str]) -> None:
         """Replace the given months, also with nothing. A new request lifts a dropped claim."""
         requests = checkpointed(requests)
-        still_dropped = drop_claimed(self.table.read([DROPPED_PARTITION]), requests)
-        rows = requests.unionByName(still_dropped)
-        self.table.replace_partitions(rows, [*months, DROPPED_PARTITION])
+        still_dropped = drop_claimed(self.table.read([DROPPED]), requests)
+        self.table.replace_partitions(requests.unionByName(still_dropped), [*months, DROPPED])
 
-    def merge(self, claims: DataFrame, notes: dict | None = None) -> None:
-        """Add claims that may compete with stored ones. The record landed first wins its key."""
-        merge_claims(self.table, _set_dropped_aside(claims), notes)
+    def contest(self, claims: DataFrame) -> "Contest":
+        """Set claims against the stored ones, without storing them yet."""
+        return Contest(self.table, _set_dropped_aside(claims))
 
 
-def merge_claims(table: VersionedTable, claims: DataFrame, notes: dict | None = None) -> None:
-    """Merge claims into a table that is partitioned by ``file_month``.
+class Contest:
+    """New claims against the stored claims on their keys. The record that landed first wins.
 
-    New keys are appended and later copies are ignored. Only a month in which a stored claim loses
-    to an earlier record is rewritten.
+    ``winners`` are the new claims that stand, and ``losers`` the stored ones that they displace.
+    Only the files near the new keys are read, and only those near a loser are rewritten.
     """
-    if not table.exists():
-        table.append(claims, notes)
-        return
-    arrivals, place = checkpointed(claims), F.struct(*LANDING_ORDER)
-    rivals = with_keys_of(table.read(), arrivals).select(
-        "unique_key", place.alias("rival_place"), F.col("file_month").alias("rival_month")
-    )
-    wins = F.isnull("rival_place") | (place < F.col("rival_place"))
-    winners = checkpointed(join_by_request(arrivals, rivals, "left").where(wins))
-    displaced = winners.where(F.isnotnull("rival_place"))
-    months = table.partitions_of(displaced.withColumn("file_month", F.col("rival_month")))
-    losing_keys = broadcast_if_small(displaced.select("unique_key"))
-    staying = table.read(months).join(losing_keys, "unique_key", "left_anti")
-    table.replace_partitions(staying.unionByName(winners.select(*claims.columns)), months, notes)
+
+    def __init__(self, table: VersionedTable, claims: DataFrame):
+        self._table = table
+        self.winners, self.losers = checkpointed(claims), table.read_files([])
+        if table.files():
+            place = F.struct(*LANDING_ORDER)
+            rivals = checkpointed(table.with_keys_of(self.winners))
+            places = rivals.select("unique_key", place.alias("rival"))
+            wins = F.isnull("rival") | (place < F.col("rival"))
+            matched = join_by_request(self.winners, places, "left")
+            self.winners = checkpointed(matched.where(wins).drop("rival"))
+            self.losers = checkpointed(join_by_request(rivals, self.winners, "left_semi"))
+
+    def changes(self) -> DataFrame:
+        """Give the requests that come, with ``n`` of 1, and those that go, with ``n`` of -1."""
+        coming, going = self.winners.withColumn("n", F.lit(1)), self.losers.withColumn("n", F.lit(-1))
+        return drop_unparseable(coming.unionByName(going))
+
+    def outcome(self, stored: DataFrame) -> DataFrame:
+        """Give stored claims without the losers, and with all winners."""
+        losing_keys = broadcast_if_small(self.losers.select("unique_key"))
+        return stored.join(losing_keys, "unique_key", "left_anti").unionByName(self.winners)
+
+    def settle(self, notes: dict | None = None) -> None:
+        """Store the outcome."""
+        table = self._table
+        touched = table.files_near(self.losers)
+        rows = self.outcome(table.read_files(touched)) if touched else self.winners
+        table.replace_files(touched, table.in_key_order(rows), notes)
+
+
+class _ClaimTable(VersionedTable):
+    """Keeps the partition of dropped claims out of the data folder."""
+
+    def read_files(self, names: Sequence[str]) -> DataFrame:
+        dropped = [name for name in names if name.startswith(DROPPED)]
+        if len(dropped) in (0, len(names)):
+            return super().read_files(names)
+        months = sorted(set(names) - set(dropped))
+        return super().read_files(months).union(super().read_files(dropped))
+
+    def _save(self, rows: DataFrame, write: str) -> dict[str, int]:
+        partition = f"{write}/file_month={DROPPED}"
+        sizes = super()._save(rows, write)
+        if self._root.has(f"data/{partition}"):
+            self._root.own_child(f"{DROPPED}/{write}")
+            self._root.move(f"data/{partition}", f"{DROPPED}/{partition}")
+        moved = (name.replace(f"data/{partition}/", f"{DROPPED}/{partition}/") for name in sizes)
+        return dict(zip(moved, sizes.values(), strict=True))
 
 
 def _set_dropped_aside(claims: DataFrame) -> DataFrame:
-    month = F.when(F.col("created_date").isNull(), DROPPED_PARTITION).otherwise(F.col("file_month"))
+    month = F.when(F.col("created_date").isNull(), DROPPED).otherwise(F.col("file_month"))
     return claims.withColumn("file_month", month)

@@ -2,6 +2,7 @@
 
 import uuid
 from datetime import UTC, datetime, timedelta
+from itertools import accumulate
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,9 @@ from requestlake.errors import ConcurrentWriteError
 # UTC stamp in the names of raw files, models and reports. Names sort in time order.
 STAMP_FORMAT = "%Y%m%dT%H%M%SZ"
 
+# The folders that this run has made. Nothing outside them is ever removed.
+_OWN_FOLDERS: set[str] = set()
+
 
 def utc_stamp() -> str:
     """Stamp the present moment."""
@@ -17,7 +21,7 @@ def utc_stamp() -> str:
 
 
 class Folder:
-    """A folder reached through Hadoop's file system API. It offers no way to delete anything."""
+    """A folder reached through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
@@ -31,15 +35,41 @@ class Folder:
         """Give the full path of an entry."""
         return f"{self.path}/{name}"
 
+    def own_child(self, name: str) -> str:
+        """Give the path of a folder that does not exist yet, and that this run is about to make."""
+        if self.has(name):
+            raise ConcurrentWriteError(f"{self.child(name)} was made by another job.")
+        _OWN_FOLDERS.add(self.child(name))
+        return self.child(name)
+
+    def remove_if_own(self, name: str) -> None:
+        """Remove an entry if it is, or lies in, a folder that this run made with ``own_child``."""
+        enclosing = accumulate(name.split("/"), "{}/{}".format)
+        if any(self.child(folder) in _OWN_FOLDERS for folder in enclosing):
+            self._files.delete(self._locate(name), True)
+
     def has(self, name: str) -> bool:
         """Tell whether an entry exists."""
         return self._files.exists(self._locate(name))
 
     def glob(self, pattern: str) -> list[str]:
         """List the matching entries as sorted paths relative to this folder."""
+        return sorted(self.sizes(pattern))
+
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """Map the matching entries, as paths relative to this folder, to their sizes in bytes."""
         depth = pattern.count("/") + 1
-        matches = self._files.globStatus(self._locate(pattern)) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        return {
+            "/".join(match.getPath().toString().split("/")[-depth:]): match.getLen()
+            for match in self._files.globStatus(self._locate(pattern)) or []
+        }
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken."""
+        target = self._locate(new_name)
+        self._files.mkdirs(target.getParent())
+        if self.has(new_name) or not self._files.rename(self._locate(name), target):
+            raise ConcurrentWriteError(f"{self.child(new_name)} was written by another job.")
 
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file."""
@@ -51,21 +81,20 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a new file that readers see either whole or not at all."""
-        draft = self._locate(f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._locate(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._locate(name)):
-            raise ConcurrentWriteError(f"{self.child(name)} was written by another job.")
+        self.move(draft, name)
 
     def stamped_name(self, prefix: str, suffix: str = "") -> str:
-        """Make an unused ``<prefix>_<UTC stamp><suffix>`` name, even twice within a second."""
+        """Make a ``<prefix>_<UTC stamp><suffix>`` name whose stamp is unused under any suffix."""
         moment = datetime.now(UTC)
-        while self.has(name := f"{prefix}_{moment.strftime(STAMP_FORMAT)}{suffix}"):
+        while self.glob(f"{prefix}_{moment:{STAMP_FORMAT}}*"):
             moment += timedelta(seconds=1)
-        return name
+        return f"{prefix}_{moment:{STAMP_FORMAT}}{suffix}"
 
     def _locate(self, name: str):
         return self._hadoop_path(self.child(name))

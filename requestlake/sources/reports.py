@@ -8,13 +8,27 @@ from pyspark.sql import functions as F
 from requestlake.sources.files import Folder
 
 
-def write_report(document: DataFrame, folder: str, kind: str) -> str:
-    """Write ``document`` with its ``run_at`` time as the JSON dataset ``<kind>_<stamp>.json``."""
+def write_report(document: DataFrame, folder: str, kind: str, **listings: DataFrame) -> str:
+    """Write the one row of ``document``, with its ``run_at`` time, as ``<kind>_<stamp>.json``.
+
+    A listing is a section that grows with the data. The executors write it as JSON lines into the
+    folder ``<kind>_<stamp>.<section>``, and the document names that folder under the section's key.
+    """
     reports = Folder(document.sparkSession, folder)
-    path = reports.child(reports.stamped_name(kind, ".json"))
-    stamped = document.select(F.lit(datetime.now(UTC).isoformat()).alias("run_at"), "*")
-    stamped.write.json(path, ignoreNullFields=False)
-    return path
+    stem = reports.stamped_name(kind)
+    for section, rows in listings.items():
+        rows.write.json(reports.child(f"{stem}.{section}"), ignoreNullFields=False)
+    run_at = F.lit(datetime.now(UTC).isoformat()).alias("run_at")
+    pointers = (F.lit(f"{stem}.{section}").alias(section) for section in listings)
+    layout = {"ignoreNullFields": "false", "pretty": "true"}
+    ((text,),) = document.select(F.to_json(F.struct(run_at, *pointers, "*"), layout)).collect()
+    reports.publish_text(f"{stem}.json", f"{text}\n")
+    return reports.child(f"{stem}.json")
+
+
+def listing_path(report_path: str, section: str) -> str:
+    """Give the folder that holds one of a report's listings."""
+    return f"{report_path.removesuffix('.json')}.{section}"
 
 
 def keyed_section(key: Column, value: Column) -> Column:

@@ -1,37 +1,52 @@
 """Stored tables that change in one step."""
 
 import json
+import math
 import uuid
+from bisect import bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from itertools import accumulate
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from requestlake.frames import empty_frame
-from requestlake.operators.joins import with_keys_of
-from requestlake.session import checkpointed
+from requestlake.frames import empty_frame, empty_query
+from requestlake.operators.joins import broadcast_if_small
+from requestlake.session import Setting, checkpointed
 from requestlake.sources.files import Folder
 
+# The size that compaction aims at. It merges the files that have under a quarter of it.
+FILE_BYTES = Setting("spark.requestlake.fileBytes", 128 * 1024 * 1024)
+
 # How Spark names the folder of a null or empty partition value.
 _DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Most versions state only their own change. One in this many lists all files.
+_VERSIONS_PER_LISTING = 32
+# A lookup is summed up in this many ranges of keys, which together cover all of it.
+_LOOKUP_RANGES = 10_000
 
 
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
-    notes: dict = field(default_factory=dict)
+class _File(NamedTuple):
+    size: int
+    files_in_folder: int
+    least_key: str | int | None = None
+    greatest_key: str | int | None = None
 
 
 class VersionedTable:
-    """Ordinary Spark output folders, plus a short list that says which of them are current.
+    """Ordinary Spark output files, plus a log that says which of them are current.
 
-    Every change writes to a new folder under ``data/`` and then publishes a new list under
+    Every change writes to a new folder under ``data/`` and then publishes an entry under
     ``versions/``. A job that stops half way therefore leaves the old table, a job may read the
-    table that it is replacing, and no file is ever changed or removed. ``notes`` are published
-    together with the rows, which lets a job record exactly how far it has come.
+    table that it is replacing, and no file is ever changed. ``notes`` are published together with
+    the rows, which lets a job record exactly how far it has come.
+
+    With a ``key``, the log also has each file's range of keys, so that a small change reads and
+    rewrites only the files that it touches. A row covers the keys up to its ``key_end``, if given.
 
     A table takes one writer at a time. "Partition" below means a value of the first partition
     column.
@@ -44,116 +59,190 @@ class VersionedTable:
         schema: str,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        key: str | None = None,
+        key_end: str | None = None,
     ):
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
         self._partition_by = tuple(partition_by)
         self._format = file_format
-        self._data = Folder(spark, f"{folder}/data")
-        self._versions = Folder(spark, f"{folder}/versions")
-        self._known = _Version()
+        self._key, self._key_end = key, key_end or key
+        self._root = Folder(spark, folder)
+        self._version, self._files, self._notes = 0, {}, {}
+        self.data_folder = self._root.child("data")
 
     def exists(self) -> bool:
         """Tell whether anything has been published, even an empty table."""
-        return self._current().number > 0
+        self._catch_up()
+        return self._version > 0
 
     def notes(self) -> dict:
         """Return the notes of all changes so far, later ones overriding earlier ones."""
-        return self._current().notes
+        self._catch_up()
+        return dict(self._notes)
+
+    def files(self, partitions: Collection[str] | None = None) -> list[str]:
+        """Name the current files, or those of some partitions."""
+        self._catch_up()
+        wanted = {partition or _DEFAULT_PARTITION for partition in partitions or ()}
+        return [name for name in self._files if partitions is None or _partition(name) in wanted]
+
+    def files_near(self, stored: DataFrame) -> list[str]:
+        """Name the files whose range holds a key of ``stored``, which has the key columns too."""
+        if not self.files():
+            return []
+        spans = stored.select(F.col(self._key).alias("low"), F.col(self._key_end).alias("high"))
+        spans = spans.dropna().distinct()
+        stretch = F.floor(F.monotonically_increasing_id() / (stored.count() // _LOOKUP_RANGES + 1))
+        by_stretch = spans.orderBy("low").withColumn("stretch", stretch).groupBy("stretch")
+        ranges = by_stretch.agg(F.min("low"), F.max("high")).drop("stretch")
+        return self.files_within(sorted(ranges.collect()))
+
+    def files_within(self, ranges: Sequence[tuple]) -> list[str]:
+        """Name the files that overlap one of the sorted, inclusive ranges of keys."""
+        self._catch_up()
+        lows, reached = [low for low, _ in ranges], list(accumulate((r[1] for r in ranges), max))
+
+        def is_near(file: _File) -> bool:
+            begun = 0 if file.greatest_key is None else bisect_right(lows, file.greatest_key)
+            return begun > 0 and reached[begun - 1] >= file.least_key
+
+        return [name for name, file in self._files.items() if is_near(file)]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Return the table as it is now, or some partitions. Later changes do not affect it."""
-        folders = self._current().folders
-        if partitions is not None:
-            folders = [folder for folder in folders if _is_in(folder, partitions)]
-        return self._load(folders)
+        return self.read_files(self.files(partitions))
+
+    def read_files(self, names: Sequence[str]) -> DataFrame:
+        """Return the rows of some files."""
+        if not names:
+            return empty_frame(self._spark, self._schema)
+        return (
+            self._spark.read.format(self._format)
+            .schema(self._schema)
+            .option("basePath", self._root.child(names[0].split("/")[0]))
+            .load([self._root.child(path) for path in self._shortest_paths(names)])
+            .selectExpr(*self._schema.names)
+        )
+
+    def with_keys_of(self, stored: DataFrame) -> DataFrame:
+        """Return the rows that have a key of ``stored``. If those are few, nothing is shuffled."""
+        nearby = self.read_files(self.files_near(stored))
+        return nearby.join(broadcast_if_small(stored.select(self._key)), self._key, "left_semi")
+
+    def in_key_order(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """Arrange rows so that each of their files holds a narrow range. A hot key gets several."""
+        order = [*self._partition_by, *filter(None, [self._key]), F.xxhash64(*rows.columns)]
+        return rows.repartitionByRange(*filter(None, [tasks]), *order).sortWithinPartitions(*order)
 
     def append(self, rows: DataFrame, notes: dict | None = None) -> DataFrame:
         """Add rows, and return them as they were stored."""
-        return self._load(self._change(rows, lambda folder: True, notes))
+        return self.read_files(self.replace_files([], rows, notes))
 
     def overwrite(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Replace the whole table."""
-        self._change(rows, lambda folder: False, notes)
+        self.replace_files(self.files(), rows, notes)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[str], notes: dict | None = None
     ) -> None:
         """Empty the given partitions and add ``rows``, which may belong to any partition."""
-        self._change(rows, lambda folder: not _is_in(folder, partitions), notes)
+        self.replace_files(self.files(partitions), rows, notes)
+
+    def replace_files(
+        self, names: Sequence[str], rows: DataFrame, notes: dict | None = None
+    ) -> list[str]:
+        """Put ``rows`` in the place of some files, and name the new ones."""
+        self._catch_up()
+        number = self._version + 1
+        added = self._described(self._save(rows.to(self._schema), f"write=w{uuid.uuid4().hex}"))
+        entry = {"removed": list(names), "added": added, "notes": notes or {}}
+        if number % _VERSIONS_PER_LISTING == 1:
+            staying = {name: self._files[name] for name in sorted(self._files.keys() - set(names))}
+            entry |= {"added": staying | added, "notes": self._notes | entry["notes"]}
+        self._root.publish_text(_version_name(number), json.dumps(entry))
+        self._catch_up()
+        return list(added)
 
     def merge(
         self,
         changes: DataFrame,
-        key: str,
         resolve: Callable[[DataFrame], DataFrame],
         notes: dict | None = None,
     ) -> None:
-        """Upsert ``changes``, rewriting only the partitions that hold one of their keys.
+        """Upsert ``changes``, rewriting only the files near those keys that are stored already.
 
         ``resolve`` reduces any mix of stored and changed rows to one row per key.
         """
-        if not self.exists():
-            self.append(resolve(changes), notes)
-            return
-        changes = checkpointed(resolve(changes))
-        touched = self.partitions_of(with_keys_of(self.read(), changes, key))
-        rows = resolve(self.read(touched).unionByName(changes))
-        self.replace_partitions(rows, touched, notes)
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """List the partitions that ``rows`` fall in."""
-        return [value for (value,) in rows.select(self._partition_by[0]).distinct().collect()]
-
-    def compact(self) -> None:
-        """Rewrite the table into few, evenly sized files, as is due after many small appends."""
-        self.overwrite(self.read().hint("rebalance", *self._partition_by))
-
-    def unused_folders(self) -> list[str]:
-        """List folders that the current table does not use, as input to a retention policy."""
-        current = set(self._current().folders)
-        return [self._data.child(name) for name in self._leaves("write=*") if name not in current]
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty_frame(self._spark, self._schema)
-        return (
-            self._spark.read.format(self._format)
-            .schema(self._schema)
-            .option("basePath", self._data.path)
-            .load([self._data.child(folder) for folder in folders])
-            .selectExpr(*self._schema.names)
-        )
-
-    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows, touched = resolve(changes), []
+        if self.files():
+            rows = checkpointed(rows)
+            touched = self.files_near(checkpointed(self.with_keys_of(rows).select(self._key)))
+            rows = resolve(self.read_files(touched).unionByName(rows))
+        self.replace_files(touched, self.in_key_order(rows), notes)
+
+    def compact(self, least_files: int = 2) -> None:
+        """Merge the small files of each partition that has ``least_files`` of them or more."""
+        target, small = FILE_BYTES.value(self._spark), defaultdict(list)
+        for name in self.files():
+            if self._files[name].size < target / 4:
+                small[_partition(name)].append(name)
+        due = [name for names in small.values() if len(names) >= least_files for name in names]
+        if due:
+            tasks = math.ceil(sum(self._files[name].size for name in due) / target)
+            self.replace_files(due, self.in_key_order(self.read_files(due), tasks))
+
+    def expire(self) -> None:
+        """Remove the replaced files that this run wrote. DataFrames read earlier may then fail."""
+        for name in self._unused():
+            self._root.remove_if_own(name)
+
+    def unused_files(self) -> list[str]:
+        """List files that the current table does not use, as input to a retention policy."""
+        return [self._root.child(name) for name in self._unused()]
+
+    def _unused(self) -> list[str]:
+        return sorted(self._sizes("*/write=*").keys() - set(self.files()))
+
+    def _save(self, rows: DataFrame, write: str) -> dict[str, int]:
         writer = rows.write.format(self._format).partitionBy(*self._partition_by)
-        writer.save(self._data.child(folder))
-
-    def _change(
-        self, rows: DataFrame, keep: Callable[[str], bool], notes: dict | None
-    ) -> list[str]:
-        before = self._current()
-        write = f"write=w{uuid.uuid4().hex}"
-        self._save(rows.to(self._schema), write)
-        added = self._leaves(write)
-        after = _Version(
-            number=before.number + 1,
-            folders=[*filter(keep, before.folders), *added],
-            notes={**before.notes, **(notes or {})},
-        )
-        self._versions.publish_text(_version_name(after.number), json.dumps(asdict(after)))
-        self._known = after
-        return added
-
-    def _leaves(self, write: str) -> list[str]:
-        return self._data.glob("/".join([write, *(f"{name}=*" for name in self._partition_by)]))
-
-    def _current(self) -> _Version:
-        # A stream piles up versions. They are listed only if one has appeared that is not known.
-        if not self._known.number or self._versions.has(_version_name(self._known.number + 1)):
-            for newest in self._versions.glob("v*.json")[-1:]:
-                self._known = _Version(**json.loads(self._versions.read_text(newest)))
-        return self._known
+        writer.save(self._root.own_child(f"data/{write}"))
+        return self._sizes(f"data/{write}")
+
+    def _sizes(self, folders: str) -> dict[str, int]:
+        levels = [f"{name}=*" for name in self._partition_by]
+        return self._root.sizes("/".join([folders, *levels, "part-*"]))
+
+    def _described(self, sizes: dict[str, int]) -> dict[str, _File]:
+        ranges, in_folder = {}, Counter(map(_parent, sizes))
+        if self._key and sizes:
+            folders = [self._root.child(folder) for folder in in_folder]
+            reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
+            by_file = reader.format(self._format).load(folders).groupBy("_metadata.file_path")
+            for path, *ends in by_file.agg(F.min(self._key), F.max(self._key_end)).collect():
+                ranges["/".join(unquote(path).split("/")[-3 - len(self._partition_by) :])] = ends
+        return {
+            name: _File(size, in_folder[_parent(name)], *ranges.get(name, ()))
+            for name, size in sizes.items()
+        }
+
+    def _shortest_paths(self, names: Sequence[str]) -> list[str]:
+        """Name a folder in place of all its files, which saves Spark a look at each."""
+        in_folder = Counter(map(_parent, names))
+        whole = {n for n in names if in_folder[_parent(n)] == self._files[n].files_in_folder}
+        return sorted({_parent(name) if name in whole else name for name in names})
+
+    def _catch_up(self) -> None:
+        if not self._version:
+            published = len(self._root.glob("versions/v*.json"))
+            self._version = max(published - 1, 0) // _VERSIONS_PER_LISTING * _VERSIONS_PER_LISTING
+        while self._root.has(name := _version_name(self._version + 1)):
+            entry = json.loads(self._root.read_text(name))
+            for removed in entry["removed"]:
+                self._files.pop(removed, None)
+            self._files |= {added: _File(*file) for added, file in entry["added"].items()}
+            self._notes |= entry["notes"]
+            self._version += 1
 
 
 class BucketedTable(VersionedTable):
@@ -161,47 +250,59 @@ class BucketedTable(VersionedTable):
 
     A write gets one bucket per shuffle partition, and records their number beside its files. Spark
     only knows of buckets through its catalog, so each write is registered there, as an external
-    table, by the sessions that use it.
+    table, by the sessions that use it. The table is always replaced whole.
     """
 
-    _BUCKETS_FILE = "_buckets"
-
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: str):
         super().__init__(spark, folder, schema)
-        self._key = key
+        self._bucket_key = key
+
+    def read(self, partitions: None = None) -> DataFrame:
+        """Return the table as it is now, with its buckets known to the optimizer."""
+        return self._spark.sql(self.query())
+
+    def query(self) -> str:
+        """Register the current files in the catalog, and give the SQL that reads them."""
+        if not self.files():
+            return empty_query(self._schema)
+        folder, key = _parent(self.files()[0]), self._bucket_key
+        buckets = int(self._root.read_text(f"{folder}/_buckets"))
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {_catalog_name(folder)} ({self._schema.toDDL()}) "
+            f"USING {self._format} CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS "
+            "LOCATION :location",
+            args={"location": self._root.child(folder)},
+        )
+        return f"SELECT * FROM {_catalog_name(folder)}"
+
+    def unregister_replaced(self) -> None:
+        """Take earlier writes out of the catalog. They are external, so their files stay."""
+        for folder in {_parent(name) for name in self._unused()}:
+            self._spark.sql(f"DROP TABLE IF EXISTS {_catalog_name(folder)}")
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        settings = self._spark.conf
+    def _save(self, rows: DataFrame, write: str) -> dict[str, int]:
+        settings, folder, key = self._spark.conf, f"data/{write}", self._bucket_key
         adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
         buckets = int(adaptive or settings.get("spark.sql.shuffle.partitions"))
-        writer = rows.repartition(buckets, self._key).write.format(self._format)
-        writer.bucketBy(buckets, self._key).sortBy(self._key).saveAsTable(
-            _catalog_name(folder), path=self._data.child(folder)
+        writer = rows.repartition(buckets, key).write.format(self._format)
+        writer.bucketBy(buckets, key).sortBy(key).saveAsTable(
+            _catalog_name(folder), path=self._root.own_child(folder)
         )
-        self._data.publish_text(f"{folder}/{self._BUCKETS_FILE}", str(buckets))
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        if len(folders) != 1:
-            return super()._load(folders)
-        name = _catalog_name(folders[0])
-        buckets = int(self._data.read_text(f"{folders[0]}/{self._BUCKETS_FILE}"))
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({self._schema.toDDL()}) USING {self._format} "
-            f"CLUSTERED BY ({self._key}) SORTED BY ({self._key}) INTO {buckets} BUCKETS "
-            "LOCATION :location",
-            args={"location": self._data.child(folders[0])},
-        )
-        return self._spark.table(name)
+        self._root.publish_text(f"{folder}/_buckets", str(buckets))
+        return self._sizes(folder)
 
 
 def _version_name(number: int) -> str:
-    return f"v{number:012d}.json"
+    return f"versions/v{number:012d}.json"
 
 
 def _catalog_name(folder: str) -> str:
-    return f"requestlake_{folder.removeprefix('write=')}"
+    return f"requestlake_{folder.rpartition('=')[2]}"
+
+
+def _parent(name: str) -> str:
+    return name.rpartition("/")[0]
 
 
-def _is_in(folder: str, partitions: Collection[str]) -> bool:
-    value = unquote(folder.split("/")[1].partition("=")[2])
-    return any(value == (partition or _DEFAULT_PARTITION) for partition in partitions)
+def _partition(name: str) -> str:
+    return unquote(name.split("/")[2].partition("=")[2])

@@ -50,7 +50,7 @@ def frame(spark, rows, schema):
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
-def raw_frame(spark, *records):
+def raw_records(*records):
     """Make raw records that are sound, and landed in the given order, unless they say otherwise."""
     rows = []
     for position, record in enumerate(records):
@@ -58,7 +58,11 @@ def raw_frame(spark, *records):
         name = f"311_{month}_a.json"
         lineage = {"file_month": month, "source_file": name, "source_pos": position}
         rows.append({"unique_key": str(position), **SOUND_RECORD, **lineage, **record})
-    return frame(spark, rows, RAW_SCHEMA)
+    return rows
+
+
+def raw_frame(spark, *records):
+    return frame(spark, raw_records(*records), RAW_SCHEMA)
 
 
 def requests_frame(spark, *requests):
@@ -115,9 +119,13 @@ def assert_same_rows(actual, wanted):
 
 
 def read_report(path):
-    """Give the JSON documents of a report."""
-    parts = sorted(Path(path).glob("part-*"))
-    return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
+    """Open a report, with the entries of its ``files`` listing in place of that folder's name."""
+    report = json.loads(Path(path).read_text())
+    if "files" in report:
+        parts = Path(path).with_name(report["files"]).glob("part-*")
+        entries = [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
+        report["files"] = sorted(entries, key=lambda entry: entry["source_file"])
+    return report
 
 
 def fingerprints(folder):

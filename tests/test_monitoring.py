@@ -68,7 +68,7 @@ def test_the_drift_replay_skips_centuries_without_requests(spark):
 
 def test_the_report_holds_every_check(spark, tiny, folder):
     run = run_monitor(Dataset(spark, tiny).clean(), folder, MONITORED_AT)
-    (report,) = read_report(run.report_path)
+    report = read_report(run.report_path)
     (volume,) = dicts(expected(tiny, "volume_check"))
     drift = dicts(expected(tiny, "drift_alerts"))
     drift.sort(key=lambda alert: (-abs(alert["change_points"]), alert["complaint_type"]))

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from requestlake.errors import ConcurrentWriteError, NoSharedFolderError
 from requestlake.frames import local_frame
+from requestlake.scratch import Scratch
 from requestlake.session import shared_folder
+from requestlake.sources import files as folders
+from requestlake.sources import tables
 from requestlake.sources.files import Folder
 from requestlake.sources.tables import BucketedTable, VersionedTable
 from tests.support import fingerprints, physical_plan, tuples
@@ -24,7 +27,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, folder, rows):
-    stored = VersionedTable(spark, folder, SCHEMA, ("part",))
+    stored = VersionedTable(spark, folder, SCHEMA, ("part",), key="key")
     stored.append(rows(("a", 1, "01"), ("b", 2, "02")), {"seen": 1})
     return stored
 
@@ -41,7 +44,7 @@ def test_changes_touch_no_earlier_file_and_no_earlier_reader(table, folder, rows
     assert tuples(reader) == [("a", 1, "01"), ("b", 2, "02")]
     assert files.items() <= fingerprints(folder).items()
     assert table.notes() == {"seen": 1, "other": 2}
-    assert len(table.unused_folders()) == 2
+    assert len(table.unused_files()) == 2
 
 
 def test_a_failed_write_leaves_the_old_table(table, rows):
@@ -58,12 +61,12 @@ def test_a_replaced_partition_without_new_rows_is_emptied(table, rows):
     assert tuples(table.read()) == [("b", 2, "02"), ("d", 4, "02")]
 
 
-def test_merging_rewrites_only_partitions_that_hold_a_changed_key(table, rows):
+def test_merging_rewrites_only_files_that_hold_a_changed_key(table, rows):
     def add_up(mixed):
         return mixed.groupBy("key").agg(F.sum("value").alias("value"), F.max("part").alias("part"))
 
     untouched = table.read(["02"]).inputFiles()
-    table.merge(rows(("a", 5, "03"), ("a", 1, "03"), ("c", 1, "01")), "key", add_up)
+    table.merge(rows(("a", 5, "03"), ("a", 1, "03"), ("c", 1, "01")), add_up)
     assert tuples(table.read()) == [("a", 7, "03"), ("b", 2, "02"), ("c", 1, "01")]
     assert table.read(["02"]).inputFiles() == untouched
 
@@ -76,6 +79,35 @@ def test_compacting_keeps_the_rows_in_fewer_files(table, rows):
     assert len(table.read().inputFiles()) == 2
 
 
+def test_a_new_reader_needs_only_the_versions_since_the_last_listing(spark, folder, rows, monkeypatch):
+    monkeypatch.setattr(tables, "_VERSIONS_PER_LISTING", 3)
+    writer = VersionedTable(spark, folder, SCHEMA, ("part",))
+    for n in range(8):
+        writer.replace_partitions(rows(("a", n, str(n % 4))), [str(n % 4)], {f"note {n}": n})
+        reader = VersionedTable(spark, folder, SCHEMA, ("part",))
+        assert (set(reader.files()), len(reader.notes())) == (set(writer.files()), n + 1)
+    assert tuples(reader.read(), "value") == [(4,), (5,), (6,), (7,)]
+
+
+def test_expiry_removes_only_replaced_files_of_this_run(table, rows, monkeypatch):
+    monkeypatch.setattr(folders, "_OWN_FOLDERS", set())
+    table.overwrite(rows(("c", 3, "01")))
+    of_an_earlier_run = table.unused_files()
+    table.overwrite(rows(("d", 4, "01")))
+    table.expire()
+    assert table.unused_files() == of_an_earlier_run != []
+    assert tuples(table.read()) == [("d", 4, "01")]
+
+
+def test_scratch_tables_go_with_their_block_even_after_an_error(spark, rows):
+    with pytest.raises(ZeroDivisionError), Scratch(spark) as scratch:
+        stored = scratch.store(rows(("a", 1, "01")))
+        paths = [Path(name.removeprefix("file:")) for name in stored.inputFiles()]
+        assert tuples(stored) == [("a", 1, "01")] and paths[0].exists()
+        raise ZeroDivisionError
+    assert not paths[0].parent.parent.exists() and Path(shared_folder(spark).removeprefix("file:")).exists()
+
+
 def test_bucketed_tables_join_without_a_shuffle_also_under_a_new_catalog(spark, folder, rows):
     left, right = (BucketedTable(spark, f"{folder}/it's {side}", SCHEMA, "key") for side in "lr")
     left.overwrite(rows(*((str(key), key, "l") for key in range(40))))

@@ -4,10 +4,14 @@ import json
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from requestlake.errors import NoDataError
 from requestlake.operators.quality import file_quality_stats, quality_totals, rejected_records
 from requestlake.operators.validation import Rules, claims, clean_requests
+from requestlake.plans.end_to_end import Lake
 from requestlake.plans.validate import (
     quarantine_rejects,
     refresh_months,
@@ -106,10 +110,10 @@ def test_a_rerun_replaces_the_layer_and_keeps_the_earlier_report(spark, folder):
     stored = tuples(runs[1].requests, "unique_key", "file_month")
     assert stored == [("0", "202501"), ("1", "202501")]
     assert all("/file_month=202501/" in path for path in runs[1].requests.inputFiles())
-    (first,), (second,) = (read_report(run.report_path) for run in runs)
+    first, second = (read_report(run.report_path) for run in runs)
     assert first["run_at"] < second["run_at"]
     assert second["totals"]["rows_out"] == 2
-    assert second["files"]["311_202501_b.json"]["pct_null_closed_date"] == 100
+    assert second["files"][1]["pct_null_closed_date"] == 100
 
 
 def test_a_real_folder_is_validated_and_left_untouched(spark, tmp_path):
@@ -124,19 +128,59 @@ def test_a_real_folder_is_validated_and_left_untouched(spark, tmp_path):
 
     run = validate_raw_folder(read_folder(spark, str(raw)), f"{tmp_path}/c", f"{tmp_path}/r", NOW)
     assert tuples(run.requests, "unique_key", "closed_date", "source_pos") == [("5", None, 0)]
-    (report,) = read_report(run.report_path)
-    assert report["unreadable_files"] == ["311_202503_a.json"]
-    assert [stats["rows_in"] for stats in report["files"].values()] == [1, 0]
+    report = read_report(run.report_path)
+    assert report["unreadable_files"] == 1
+    listed = [(entry["source_file"], entry["rows_in"], entry["readable"]) for entry in report["files"]]
+    assert listed == list(zip(files, (1, 0, 0), (True, True, False), strict=True))
     assert fingerprints(raw) == before
 
 
-def test_a_report_on_many_files_is_written_in_pages(spark, folder):
-    raw = raw_frame(spark, *({"source_file": f"311_202501_{n}.json"} for n in range(30)))
-    stats = file_quality_stats(raw, claims(raw, NOW))
-    pages = read_report(write_quality_report(stats, folder, files_per_page=10))
-    assert len(pages) > 1 and len(list(Path(folder).iterdir())) == 1
-    assert sum(len(page["files"]) for page in pages) == 30
-    assert {page["totals"]["rows_in"] for page in pages} == {30}
+@pytest.mark.parametrize("files", [0, 3, 50_000])
+def test_a_report_has_one_layout_at_every_size(spark, folder, files):
+    names = F.explode(F.slice(F.sequence(F.lit(0), F.lit(files)), 1, files).cast("array<string>"))
+    raw = raw_frame(spark, {}).withColumn("source_file", names)
+    path = write_quality_report(file_quality_stats(raw, claims(raw, NOW)), folder)
+    report = read_report(path)
+    assert list(report) == ["run_at", "files", "unreadable_files", "totals"]
+    assert len(report["files"]) == report["totals"]["rows_in"] == files
+    assert Path(path).stat().st_size < 1000
+
+
+def test_validating_one_month_leaves_the_others_and_their_keys(spark, folder):
+    def validate(*records):
+        run = run_validation(raw_frame(spark, *records), f"{folder}/clean", f"{folder}/reports", NOW)
+        return tuples(run.requests, "file_month", "unique_key")
+
+    def record(month, key, **fields):
+        return {"file_month": f"2025{month:02}", "unique_key": key, **fields}
+
+    junk = [record(month, f"junk {month}", created_date="junk") for month in (2, 3)]
+    year = validate(*(record(month, str(month)) for month in range(1, 13)), *junk)
+    layer = CleanLayer(spark, f"{folder}/clean")
+    others = [month for month, _ in year if month != "202502"]
+    files = layer.table.files(others)
+
+    february = (record(2, key) for key in ("1", "3", "junk 2", "junk 3", "new"))
+    assert validate(*february) == [year[0], ("202502", "junk 2"), ("202502", "new"), *year[2:]]
+    assert validate(record(2, None)) == [year[0], *year[2:]]
+    assert layer.table.files(others) == files
+
+    before = fingerprints(folder)
+    with pytest.raises(NoDataError):
+        Lake(spark, folder).validate(NOW)
+    assert fingerprints(folder) == before
+
+
+def test_after_upkeep_a_plain_reader_finds_each_clean_request_once(spark, folder):
+    lake, raw = Lake(spark, folder), raw_frame(spark, {}, {}, {"created_date": "junk"})
+    for _ in range(3):
+        run_validation(raw, lake.folder("clean"), lake.folder("reports"), NOW)
+    later = raw_frame(spark, *({"source_file": "311_202501_b.json"} for _ in range(4)))
+    for _ in range(2):
+        validate_increment(later, lake.folder("clean"), NOW)
+        assert tuples(lake.tidy(), "n_rows", "source_files", "data_files") == [(3, 2, 1)]
+        plain = pq.read_table(lake.folder("clean/data"), columns=["unique_key"])
+        assert tuples(plain) == [("0",), ("1",), ("3",)]
 
 
 def test_increments_respect_the_claims_of_all_earlier_runs(spark, folder):
@@ -155,7 +199,7 @@ def test_refreshing_replaces_only_the_chosen_months(spark, folder):
     layer = CleanLayer(spark, folder)
     months = ({"file_month": month} for month in ("202501", "202502", "202503"))
     once_junk = {"unique_key": "new", "created_date": "junk"}
-    layer.rebuild(claims(raw_frame(spark, *months, once_junk), NOW))
+    layer.add(claims(raw_frame(spark, *months, once_junk), NOW))
     january = layer.requests(["202501"]).inputFiles()
     offered = [
         {"row_id": row_id, "unique_key": key, "created_date": "2025-02-03T00:00:00.000"}
