@@ -7,6 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from requestlake.sources.tables import VersionedTable
 
+# A running job merges a partition's small files whenever it has this many.
+SMALL_FILES_PER_COMPACTION = 64
+
 
 class StreamJob(ABC):
     """A job whose progress and output share one folder. Started there again, it resumes."""
@@ -26,8 +29,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 minute"``, or by default until nothing is waiting."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress")
-        return writer.trigger(**trigger).start()
+        progress = f"{self.folder}/progress/{type(self).__name__}"
+        return self.writer(stream).option("checkpointLocation", progress).trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off everything that has arrived, and return the result."""
@@ -62,17 +65,19 @@ class TableUpdateJob(StreamJob):
         """Apply one batch. Being called again with it, after any of its writes, does no harm."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(
-            lambda batch, batch_id: self.absorb(batch, BatchMark(batch_id))
-        )
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            self.compact(SMALL_FILES_PER_COMPACTION)
+            self.absorb(batch, BatchMark(batch_id))
+
+        return stream.writeStream.foreachBatch(handle)
 
-    def compact(self) -> None:
-        """Merge the small files that many batches leave. Call it while the job is stopped."""
+    def compact(self, least_files: int = 2) -> None:
+        """Merge the small files that batches leave. A running job does this between its batches."""
         for table in self.tables:
-            if table.exists():
-                table.compact()
+            table.compact(least_files)
 
-    def _open_table(self, name: str, schema: str, *partition_by: str) -> VersionedTable:
-        table = VersionedTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
+    def open_table(self, name: str, schema: str, *partition_by: str, **keys: str) -> VersionedTable:
+        """Add a table in the job's folder to its ``tables``."""
+        table = VersionedTable(self.spark, f"{self.folder}/{name}", schema, partition_by, **keys)
         self.tables.append(table)
         return table

@@ -6,34 +6,35 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from requestlake.functions.numbers import percent
 from requestlake.functions.text import normalize_text
-from requestlake.functions.times import day_of, days, month_key, parse_timestamp
-from requestlake.operators.joins import with_keys_of
-from requestlake.operators.monitoring import DEFAULT_THRESHOLDS, Thresholds, detect_drift
+from requestlake.functions.times import day_of, days, parse_timestamp
+from requestlake.operators.monitoring import DEFAULT_THRESHOLDS, Thresholds
 from requestlake.operators.validation import (
     DEFAULT_RULES,
+    LANDING_ORDER,
     Rules,
     conform,
     drop_missing_required,
     drop_unparseable,
     first_per_key,
 )
-from requestlake.schemas import LINEAGE, MONITORED_FLAGS
+from requestlake.schemas import MONITORED_FLAGS
 from requestlake.session import checkpointed
-from requestlake.sources.clean_layer import merge_claims
+from requestlake.sources.clean_layer import Contest
 from requestlake.streaming.base import BatchMark, TableUpdateJob
+from requestlake.streaming.type_counts import TypeCounts
 
 _RATES = {flag: flag.replace("flag_", "pct_") for flag in MONITORED_FLAGS}
 
 _VOLUME_SCHEMA = (
     "created_day date, agency string, records bigint, n bigint, newest_record timestamp_ntz"
 )
-_SEEN_SCHEMA = "created_day date, agency string, unique_key string, created_month string"
+_SEEN_SCHEMA = "created_day date, agency string, unique_key string"
 _RATES_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, n bigint, " + ", ".join(
     f"{name} double" for name in _RATES.values()
 )
 _CLAIMS_SCHEMA = (
     "unique_key string, created_date timestamp_ntz, complaint_type_norm string, "
-    "file_month string, source_file string, source_pos bigint"
+    "source_file string, source_pos bigint"
 )
 _ALERTS_SCHEMA = (
     "complaint_type string, baseline_share_pct double, recent_share_pct double, "
@@ -44,13 +45,13 @@ _ALERTS_SCHEMA = (
 class DailyVolume(TableUpdateJob):
     """Counts raw records and their exact distinct keys by day of creation and agency.
 
-    The keys already counted are stored by month, and a batch consults only its own months.
+    The keys already counted are stored in key order, and a batch consults only files near its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._counts = self._open_table("counts", _VOLUME_SCHEMA)
-        self._seen = self._open_table("seen", _SEEN_SCHEMA, "created_month")
+        self._counts = self.open_table("counts", _VOLUME_SCHEMA)
+        self._seen = self.open_table("seen", _SEEN_SCHEMA, key="unique_key")
 
     def absorb(self, batch: DataFrame, mark: BatchMark) -> None:
         # The seen keys go last, so a repeated batch finds them as they were the first time.
@@ -61,7 +62,6 @@ class DailyVolume(TableUpdateJob):
             .dropna(subset=["unique_key", "created"])
             .groupBy(day_of("created").alias("created_day"), "agency", "unique_key")
             .agg(F.count("*").alias("records"), F.max("created").alias("newest_record"))
-            .withColumn("created_month", month_key("created_day"))
         )
         unseen = self._not_yet_seen(arrivals) if self._seen.exists() else arrivals
         if mark.is_missing_from(self._counts):
@@ -78,13 +78,13 @@ class DailyVolume(TableUpdateJob):
                 )
             )
             self._counts.overwrite(counts, mark.notes)
-        self._seen.append(unseen, mark.notes)
+        self._seen.append(self._seen.in_key_order(unseen), mark.notes)
 
     def result(self) -> DataFrame:
         return self._counts.read()
 
     def _not_yet_seen(self, arrivals: DataFrame) -> DataFrame:
-        seen = with_keys_of(self._seen.read(self._seen.partitions_of(arrivals)), arrivals)
+        seen = self._seen.with_keys_of(arrivals)
         entry = F.struct("created_day", "agency", "unique_key").alias("entry")
         entries = seen.select(entry).hint("merge")
         return checkpointed(arrivals.select("*", entry).join(entries, "entry", "left_anti"))
@@ -104,7 +104,7 @@ class QualityWindows(TableUpdateJob):
         rules: Rules = DEFAULT_RULES,
     ):
         super().__init__(spark, folder)
-        self._rates = self._open_table("rates", _RATES_SCHEMA)
+        self._rates = self.open_table("rates", _RATES_SCHEMA)
         self._period_days = period_days
         self._rules = rules
 
@@ -137,16 +137,16 @@ class DriftWatch(TableUpdateJob):
     """Keeps the drift alerts equal to those of all raw records so far.
 
     A late record can displace its key's row, and a moving cutoff takes requests from one period to
-    the other. So each key's time and type are stored, and the alerts are taken from those.
+    the other. So each key's time and type are stored, and a displaced row is counted out.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
     ):
         super().__init__(spark, folder)
-        self._claims = self._open_table("claims", _CLAIMS_SCHEMA, "file_month")
-        self._alerts = self._open_table("alerts", _ALERTS_SCHEMA)
-        self._thresholds = thresholds
+        self._claims = self.open_table("claims", _CLAIMS_SCHEMA, key="unique_key")
+        self._alerts = self.open_table("alerts", _ALERTS_SCHEMA)
+        self._counts = TypeCounts(self, thresholds)
 
     def absorb(self, batch: DataFrame, mark: BatchMark) -> None:
         if mark.is_missing_from(self._claims):
@@ -154,11 +154,13 @@ class DriftWatch(TableUpdateJob):
                 "unique_key",
                 parse_timestamp("created_date").alias("created_date"),
                 normalize_text("complaint_type").alias("complaint_type_norm"),
-                *LINEAGE,
+                *LANDING_ORDER,
             )
-            merge_claims(self._claims, arrivals, mark.notes)
-        requests = drop_unparseable(self._claims.read())
-        self._alerts.overwrite(detect_drift(requests, self._thresholds), mark.notes)
+            # The claims go last, so that a repeated batch finds the same winners and losers.
+            contest = Contest(self._claims, arrivals)
+            self._counts.apply(contest.changes(), mark)
+            contest.settle(mark.notes)
+        self._alerts.overwrite(self._counts.alerts(self._counts.newest()), mark.notes)
 
     def result(self) -> DataFrame:
         return self._alerts.read()

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from requestlake.functions import ColumnOrName
 from requestlake.functions.text import normalize_text
-from requestlake.functions.times import day_of, month_key, parse_timestamp
-from requestlake.operators.joins import Lookup
+from requestlake.functions.times import day_of, parse_timestamp
+from requestlake.operators.joins import Lookup, broadcast_if_small
 from requestlake.session import checkpointed
 from requestlake.streaming.base import BatchMark, TableUpdateJob
 
@@ -19,8 +20,8 @@ _SPAN_SCHEMA = (
     "incident_zip string, complaint_type_norm string, first_created timestamp_ntz, "
     "last_created timestamp_ntz"
 )
-_REPORTS_SCHEMA = f"{_SPAN_SCHEMA}, slot bigint, unique_key string, batch_id bigint, month string"
-_INCIDENTS_SCHEMA = f"{_SPAN_SCHEMA}, reports bigint, month string"
+_REPORTS_SCHEMA = f"{_SPAN_SCHEMA}, slot bigint, unique_key string"
+_INCIDENTS_SCHEMA = f"{_SPAN_SCHEMA}, reports bigint, slot bigint, last_slot bigint"
 
 
 class IncidentTracker(TableUpdateJob):
@@ -28,7 +29,8 @@ class IncidentTracker(TableUpdateJob):
 
     Reports are stored by *slot*, a stretch as long as the quiet time, within which all reports of a
     place belong to one incident. Runs are found over slots, so the busiest place costs no more to
-    sort than the calendar is long. A batch reopens only the incidents within its own reach.
+    sort than the calendar is long. Both tables are stored in time order, and a batch reads and
+    rewrites only the files within reach of its own reports.
     """
 
     def __init__(
@@ -41,8 +43,10 @@ class IncidentTracker(TableUpdateJob):
         super().__init__(spark, folder)
         self._quiet_hours = quiet_hours
         self._min_reports = min_reports
-        self._reports = self._open_table("reports", _REPORTS_SCHEMA, "month")
-        self._incidents = self._open_table("incidents", _INCIDENTS_SCHEMA, "month")
+        self._reports = self.open_table("reports", _REPORTS_SCHEMA, key="slot")
+        self._incidents = self.open_table(
+            "incidents", _INCIDENTS_SCHEMA, key="slot", key_end="last_slot"
+        )
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         reports = stream.select(
@@ -55,61 +59,51 @@ class IncidentTracker(TableUpdateJob):
         return super().writer(reports.where(located).dropna())
 
     def absorb(self, batch: DataFrame, mark: BatchMark) -> None:
-        if mark.is_missing_from(self._reports):
-            self._reports.append(self._slotted(batch, mark), mark.notes)
-        if not mark.is_missing_from(self._incidents):
+        # The reports go last, so a repeated batch finds them as they were the first time.
+        if not mark.is_missing_from(self._reports):
             return
-        if self._incidents.exists():
-            self._reopen(mark)
-        else:
-            self._incidents.overwrite(self._group(self._reports.read()), mark.notes)
+        new = checkpointed(
+            batch.groupBy(*_PLACE, self._slot("created").alias("slot"), "unique_key").agg(
+                F.min("created").alias("first_created"), F.max("created").alias("last_created")
+            )
+        )
+        if mark.is_missing_from(self._incidents):
+            files, incidents = self._reopen(new) if self._reports.exists() else ([], self._group(new))
+            self._incidents.replace_files(files, self._incidents.in_key_order(incidents), mark.notes)
+        self._reports.append(self._reports.in_key_order(new), mark.notes)
 
     def result(self) -> DataFrame:
-        return self._incidents.read().where(F.col("reports") >= self._min_reports).drop("month")
+        incidents = self._incidents.read().drop("slot", "last_slot")
+        return incidents.where(F.col("reports") >= self._min_reports)
 
-    def _quiet_time(self) -> Column:
-        return F.make_dt_interval(hours=F.lit(self._quiet_hours))
+    def _slot(self, time: ColumnOrName) -> Column:
+        hour = F.unix_date(day_of(time)).cast("long") * 24 + F.hour(time)
+        return F.floor(hour / self._quiet_hours)
 
-    def _slotted(self, batch: DataFrame, mark: BatchMark) -> DataFrame:
-        hour = F.unix_date(day_of("created")).cast("long") * 24 + F.hour("created")
-        return (
-            batch.groupBy(*_PLACE, F.floor(hour / self._quiet_hours).alias("slot"), "unique_key")
-            .agg(F.min("created").alias("first_created"), F.max("created").alias("last_created"))
-            .withColumns({"batch_id": F.lit(mark.batch_id), "month": month_key("first_created")})
-        )
+    def _reopen(self, new: DataFrame) -> tuple[list[str], DataFrame]:
+        """Give the files of incidents that ``new`` may change, and what takes their place.
 
-    def _reopen(self, mark: BatchMark) -> None:
-        """Regroup, for each place of the batch, the time that its reports can have an effect on."""
-        reports, first, last = self._reports.read(), F.col("first_created"), F.col("last_created")
-        overlaps = (first <= F.col("until")) & (last >= F.col("since"))
-        reach = checkpointed(
-            reports.where(F.col("batch_id") == mark.batch_id)
-            .groupBy(*_PLACE)
-            .agg(
-                (F.min(first) - self._quiet_time()).alias("since"),
-                (F.max(last) + self._quiet_time()).alias("until"),
-                F.count("*").alias("n"),
-            )
-        )
-        stale = self._incidents.read().join(reach, _PLACE).where(overlaps)
-        spans = checkpointed(
-            reach.union(stale.select(*_PLACE, first, last, "reports"))
-            .groupBy(*_PLACE)
-            .agg(F.min("since"), F.max("until"), F.sum("n"))
-            .toDF(*reach.columns)
-        )
-        covered = F.sequence(
-            F.trunc(day_of("since"), "month"), day_of("until"), F.expr("INTERVAL 1 MONTH")
-        )
-        months = self._reports.partitions_of(
-            spans.select(F.explode(covered).alias("day")).withColumn("month", month_key("day"))
-        )
-        span_of = Lookup(spans, _PLACE)
-        affected = span_of.attach(self._reports.read(months), ["unique_key"]).where(overlaps)
-        stored = span_of.attach(self._incidents.read(months), ["first_created"], "left")
-        untouched = stored.where(~overlaps.eqNullSafe(True)).drop("since", "until")
-        regrouped = self._group(affected).unionByName(untouched)
-        self._incidents.replace_partitions(regrouped, months, mark.notes)
+        A report can only join incidents of its place that have its own slot or one beside it. Every
+        slot of an incident holds reports of that incident alone.
+        """
+        slot = [*_PLACE, "slot"]
+        beside = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
+        reach = checkpointed(new.select(*_PLACE, beside).distinct())
+        files = self._incidents.files_near(reach.withColumn("last_slot", F.col("slot")))
+        nearby = self._incidents.read_files(files)
+
+        every_slot = F.explode(F.sequence("slot", "last_slot")).alias("slot")
+        reached = nearby.select(*_PLACE, F.struct("slot", "last_slot").alias("span"), every_slot)
+        reached = reached.join(broadcast_if_small(reach), slot, "left_semi")
+        stale = checkpointed(reached.select(*_PLACE, "span.*").distinct())
+        stale_slots = stale.select(*_PLACE, every_slot)
+        earlier = self._reports.read_files(self._reports.files_near(stale_slots))
+        sizes = earlier.groupBy(*slot).agg(F.count("*").alias("n"))
+        marked = sizes.join(stale_slots.withColumn("is_stale", F.lit(True)).hint("merge"), slot, "left")
+        reopened = Lookup(marked, slot, F.col("is_stale")).attach(earlier, ["unique_key"])
+
+        untouched = nearby.join(broadcast_if_small(stale.select(*slot)), slot, "left_anti")
+        return files, self._group(new.unionByName(reopened.drop("is_stale"))).unionByName(untouched)
 
     def _group(self, reports: DataFrame) -> DataFrame:
         first = F.min("first_created").alias("first_created")
@@ -119,7 +113,7 @@ class IncidentTracker(TableUpdateJob):
         slots = (
             reports.groupBy(*_PLACE, "slot")
             .agg(first, last, F.count("*").alias("n"))
-            .withColumn("opens", gap > self._quiet_time())
+            .withColumn("opens", gap > F.make_dt_interval(hours=F.lit(self._quiet_hours)))
             .select(*_PLACE, "slot", "n", F.count_if("opens").over(in_time_order).alias("incident"))
         )
         return (
@@ -127,6 +121,7 @@ class IncidentTracker(TableUpdateJob):
             .attach(reports, ["unique_key"])
             .groupBy(*_PLACE, "incident")
             .agg(first, last, F.count_distinct("unique_key").alias("reports"))
-            .withColumn("month", month_key("first_created"))
+            .withColumn("slot", self._slot("first_created"))
+            .withColumn("last_slot", self._slot("last_created"))
             .drop("incident")
         )

@@ -1,30 +1,27 @@
 """Append-only streams. Spark's file sink logs its files, so a restart repeats none of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from requestlake.schemas import RECORD_SCHEMA, REQUEST_FIELDS
 from requestlake.sources.landed_files import MANIFEST_SCHEMA, file_manifest, parse_files
 from requestlake.sources.portal import with_file_month
-from requestlake.sources.raw_layer import with_source_file
+from requestlake.sources.raw_layer import RawLayer
 from requestlake.streaming.base import StreamJob
 
 
 class ContinuousIngest(StreamJob):
-    """Lands portal rows as JSON under their month, also when that month landed long ago."""
+    """Lands portal rows in a lake's raw layer, also under months that were pulled long ago."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.layer = RawLayer(spark, f"{self.folder}/raw")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = with_file_month(stream).writeStream.format("json").partitionBy("file_month")
-        return writer.option("path", f"{self.folder}/raw")
+        return writer.option("path", self.layer.stream_folder.path)
 
     def result(self) -> DataFrame:
-        schema = f"row_id bigint, {RECORD_SCHEMA}, file_month string"
-        landed = self.spark.read.schema(schema).json(f"{self.folder}/raw")
-        return landed.select("row_id", "file_month", *REQUEST_FIELDS)
-
-    def records(self) -> DataFrame:
-        """Read what has landed as raw records for validation, with row numbers as positions."""
-        return with_source_file(self.result(), "stream").withColumnRenamed("row_id", "source_pos")
+        return self.layer.streamed()
 
 
 class RawFileWatch(StreamJob):

@@ -20,7 +20,7 @@ _ROUTES_SCHEMA = (
 )
 _ARRIVALS_SCHEMA = (
     "unique_key string, created_month string, agency string, model_file string, "
-    "predicted_agency string, n bigint, batch_id bigint, side string"
+    "predicted_agency string, n bigint, side string"
 )
 _AGREEMENT_SCHEMA = (
     "model_file string, created_month string, n bigint, n_matching bigint, pct_match double"
@@ -33,7 +33,7 @@ class AgencyRouter(TableUpdateJob):
     def __init__(self, spark: SparkSession, folder: str, models: ModelStore):
         super().__init__(spark, folder)
         self._models = models
-        self._routes = self._open_table("routes", _ROUTES_SCHEMA)
+        self._routes = self.open_table("routes", _ROUTES_SCHEMA)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         # Without a model, fail now and not inside the first batch.
@@ -69,21 +69,23 @@ class AgreementTracker(TableUpdateJob):
     """Counts, by model and month, the request and prediction pairs that agree.
 
     Either half of a pair may come first, by any margin, so both sides are stored, with a key's
-    equal rows counted instead of repeated. A pair is counted in the batch that completes it.
+    equal rows counted instead of repeated. A pair is counted in the batch that completes it, and
+    only the files near that batch's keys are read.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._arrivals = self._open_table("arrivals", _ARRIVALS_SCHEMA, "side")
-        self._counts = self._open_table("counts", _AGREEMENT_SCHEMA)
+        self._arrivals = self.open_table("arrivals", _ARRIVALS_SCHEMA, "side", key="unique_key")
+        self._counts = self.open_table("counts", _AGREEMENT_SCHEMA)
 
     def absorb(self, batch: DataFrame, mark: BatchMark) -> None:
-        if mark.is_missing_from(self._arrivals):
-            arrivals = batch.groupBy(*batch.columns).agg(F.count("*").alias("n"))
-            self._arrivals.append(arrivals.withColumn("batch_id", F.lit(mark.batch_id)), mark.notes)
+        # The arrivals go last, so a repeated batch finds them as they were the first time.
+        if not mark.is_missing_from(self._arrivals):
+            return
+        new = checkpointed(batch.groupBy(*batch.columns).agg(F.count("*").alias("n")))
         if mark.is_missing_from(self._counts):
             matching = F.when(prediction_matches(), F.col("n")).alias("n_matching")
-            pairs = self._completed_pairs(mark).select("model_file", "created_month", "n", matching)
+            pairs = self._completed_pairs(new).select("model_file", "created_month", "n", matching)
             counts = (
                 pairs.unionByName(self._counts.read().drop("pct_match"))
                 .groupBy("model_file", "created_month")
@@ -91,23 +93,23 @@ class AgreementTracker(TableUpdateJob):
                 .withColumn("pct_match", percent("n_matching", "n"))
             )
             self._counts.overwrite(counts, mark.notes)
+        self._arrivals.append(self._arrivals.in_key_order(new), mark.notes)
 
     def result(self) -> DataFrame:
         return self._counts.read()
 
-    def _completed_pairs(self, mark: BatchMark) -> DataFrame:
-        def pair(stored: DataFrame, other_side: DataFrame) -> DataFrame:
-            new = broadcast_if_small(other_side.where(is_new).drop("batch_id"))
-            return stored.join(new, "unique_key").withColumn("n", F.col("n") * F.col("copies"))
-
-        is_new = F.col("batch_id") == mark.batch_id
-        requests = self._arrivals.read(["request"]).select(
-            "unique_key", "batch_id", "created_month", "agency", "n"
-        )
-        predictions = self._arrivals.read(["prediction"]).select(
-            "unique_key", "batch_id", "model_file", "predicted_agency", F.col("n").alias("copies")
-        )
-        pairs = pair(requests, predictions)
-        if mark.batch_id > 0:
-            pairs = pairs.unionByName(pair(predictions.where(~is_new), requests))
-        return pairs
+    def _completed_pairs(self, new: DataFrame) -> DataFrame:
+        def requests(rows: DataFrame) -> DataFrame:
+            return rows.where("side = 'request'").select("unique_key", "created_month", "agency", "n")
+
+        def predictions(rows: DataFrame) -> DataFrame:
+            columns = "unique_key", "model_file", "predicted_agency", F.col("n").alias("copies")
+            return rows.where("side = 'prediction'").select(*columns)
+
+        def pair(one_side: DataFrame, new_side: DataFrame) -> DataFrame:
+            joined = one_side.join(broadcast_if_small(new_side), "unique_key")
+            return joined.withColumn("n", F.col("n") * F.col("copies"))
+
+        earlier = self._arrivals.read_files(self._arrivals.files_near(new))
+        with_new_prediction = pair(requests(earlier.unionByName(new)), predictions(new))
+        return with_new_prediction.unionByName(pair(predictions(earlier), requests(new)))

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requestlake.functions.text import normalize_text
-from requestlake.functions.times import month_key, parse_timestamp
+from requestlake.functions.times import parse_timestamp
 from requestlake.operators.validation import DEFAULT_RULES, Rules, claims
-from requestlake.sources.clean_layer import CleanLayer
+from requestlake.sources.clean_layer import CleanLayer, Contest
 from requestlake.streaming.base import BatchMark, TableUpdateJob
 
 _STATUS_SCHEMA = (
     "unique_key string, row_id bigint, updated_at timestamp_ntz, agency string, "
-    "status_norm string, closed_date timestamp_ntz, versions bigint, updated_month string"
+    "status_norm string, closed_date timestamp_ntz, versions bigint"
 )
 
 
@@ -38,7 +38,13 @@ class ContinuousValidation(TableUpdateJob):
 
     def absorb(self, batch: DataFrame, mark: BatchMark) -> None:
         if mark.is_missing_from(self.layer.table):
-            self.layer.merge(claims(batch, self._now or datetime.now(), self._rules), mark.notes)
+            contest = self.layer.contest(claims(batch, self._now or datetime.now(), self._rules))
+            # The layer goes last, so that a repeated batch finds the same winners and losers.
+            self.follow(contest, mark)
+            contest.settle(mark.notes)
+
+    def follow(self, contest: Contest, mark: BatchMark) -> None:
+        """Let a subclass act on a batch's changes before they are stored."""
 
     def result(self) -> DataFrame:
         return self.layer.requests()
@@ -49,7 +55,7 @@ class StatusTracker(TableUpdateJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = self._open_table("status", _STATUS_SCHEMA, "updated_month")
+        self._table = self.open_table("status", _STATUS_SCHEMA, key="unique_key")
 
     def absorb(self, batch: DataFrame, mark: BatchMark) -> None:
         if mark.is_missing_from(self._table):
@@ -60,10 +66,10 @@ class StatusTracker(TableUpdateJob):
                     "versions": F.lit(1),
                 }
             )
-            self._table.merge(updates, "unique_key", _latest_status, mark.notes)
+            self._table.merge(updates, _latest_status, mark.notes)
 
     def result(self) -> DataFrame:
-        return self._table.read().drop("updated_month")
+        return self._table.read()
 
 
 def _latest_status(rows: DataFrame) -> DataFrame:
@@ -72,5 +78,4 @@ def _latest_status(rows: DataFrame) -> DataFrame:
         rows.groupBy("unique_key")
         .agg(latest.alias("latest"), F.sum("versions").alias("versions"))
         .select("unique_key", "latest.*", "versions")
-        .withColumn("updated_month", month_key("updated_at"))
     )

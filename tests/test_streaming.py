@@ -6,16 +6,21 @@ from datetime import datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from requestlake.errors import NoModelError
 from requestlake.frames import local_frame
 from requestlake.operators.scoring import AgencyModel
 from requestlake.operators.training import TrainingSettings
-from requestlake.operators.validation import clean_requests
+from requestlake.plans.end_to_end import Lake
+from requestlake.plans.ingest import ingest_range
 from requestlake.queries.dataset import RAW_PULLED_AT, Dataset
 from requestlake.schemas import PORTAL_SCHEMA, TERMS_SCHEMA
 from requestlake.sources.files import Folder
 from requestlake.sources.models import ModelFolder
+from requestlake.sources.portal import TablePortal
+from requestlake.sources.tables import VersionedTable
+from requestlake.streaming import base
 from requestlake.streaming.base import BatchMark, TableUpdateJob
 from requestlake.streaming.health import DailyVolume, DriftWatch, QualityWindows
 from requestlake.streaming.incidents import IncidentTracker
@@ -28,8 +33,10 @@ from tests.support import (
     SOUND_RECORD,
     arrow_table,
     assert_same_rows,
+    configured,
     dicts,
     expected,
+    frame,
     raw_frame,
     tuples,
 )
@@ -98,12 +105,69 @@ def test_batches_and_stops_do_not_change_the_result(spark, awkward, tmp_path, mo
     assert_same_rows(result, expected(awkward, answer))
 
 
-def test_continuously_landed_rows_can_be_validated(spark, tmp_path):
-    rows = [{**SOUND_RECORD, "row_id": row_id, "unique_key": "k"} for row_id in (8, 3)]
-    job = ContinuousIngest(spark, tmp_path / "job")
-    job.catch_up(Inbox(spark, tmp_path).deliver(*PORTAL, arrow_table(rows, PORTAL_SCHEMA)))
-    requests = clean_requests(job.records(), RAW_PULLED_AT)
-    assert tuples(requests, "unique_key", "file_month", "source_pos") == [("k", "202501", 3)]
+def test_streamed_rows_join_the_pulled_ones_of_the_same_lake(spark, tmp_path):
+    lake, inbox = Lake(spark, tmp_path / "lake"), Inbox(spark, tmp_path)
+    pulled, late = ({**SOUND_RECORD, "row_id": n, "unique_key": str(n)} for n in (8, 3))
+    next_month = {**late, "unique_key": "4", "created_date": "2025-02-01T00:00:00.000"}
+    portal = TablePortal(frame(spark, [pulled], PORTAL_SCHEMA))
+    ingest_range(portal, lake.folder("raw"), datetime(2025, 1, 1), datetime(2025, 2, 1))
+    for rows in ([pulled, late], [next_month]):
+        job = ContinuousIngest(spark, lake.root)
+        job.catch_up(inbox.deliver(*PORTAL, arrow_table(rows, PORTAL_SCHEMA)))
+
+    requests = tuples(lake.validate(RAW_PULLED_AT).requests, "file_month", "unique_key", "source_pos")
+    assert requests == [("202501", "3", 3), ("202501", "8", 0), ("202502", "4", 3)]
+    assert list(job.layer.manifest()) == ["202501"]
+
+
+def dated_records(spark, keys_and_days, file_stamp):
+    """Make rows that serve as raw records and as portal rows."""
+    records = []
+    for key, day in keys_and_days:
+        created = datetime(2024, 1, 1) + timedelta(day)
+        month, time = f"{created:%Y%m}", created.isoformat(timespec="milliseconds")
+        lineage = {"file_month": month, "source_file": f"311_{month}_{file_stamp}.json"}
+        records.append({"unique_key": key, "created_date": time, **lineage})
+    portal = {"row_id": F.col("source_pos"), "updated_at": F.col("created_date").cast("timestamp_ntz")}
+    return raw_frame(spark, *records).withColumns(portal)
+
+
+@pytest.mark.parametrize(
+    "job_type",
+    [ContinuousValidation, StatusTracker, DriftWatch, DailyVolume, AgreementTracker, IncidentTracker],
+)
+def test_a_small_batch_reads_and_rewrites_few_files(spark, folder, monkeypatch, job_type):
+    def batch(keys_and_days, file_stamp):
+        rows = dated_records(spark, keys_and_days, file_stamp)
+        if job_type is AgreementTracker:
+            guesses = rows.selectExpr("unique_key", "agency AS predicted_agency", "'m' AS model_file")
+            return requests_and_predictions(rows, guesses)
+        if job_type is IncidentTracker:
+            return rows.selectExpr("*", "updated_at AS created", "'LEAK' AS complaint_type_norm")
+        return rows if job_type is StatusTracker else rows.drop("row_id", "updated_at")
+
+    def all_files():
+        return {name for table in job.tables for name in table.files()}
+
+    job, history = job_type(spark, folder), [(f"{n:04}", n * 0.3) for n in range(1200)]
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": "20"}):
+        job.absorb(batch([("", 100), *history], "b"), BatchMark(0))
+    before, read, read_files = all_files(), set(), VersionedTable.read_files
+    monkeypatch.setattr(
+        VersionedTable, "read_files", lambda table, names: read.update(names) or read_files(table, names)
+    )
+    job.absorb(batch([("", 100), ("0150", 45), *((f"200{n}", 360) for n in range(8))], "a"), BatchMark(1))
+    assert len(before) > 60
+    assert 0 < len(read & before) <= 10
+    assert len(before - all_files()) <= 4
+
+
+def test_a_running_job_merges_its_small_files(spark, folder, monkeypatch):
+    monkeypatch.setattr(base, "SMALL_FILES_PER_COMPACTION", 2)
+    job = StatusTracker(spark, folder)
+    rows = dated_records(spark, [(str(n), n * 31) for n in range(4)], "a")
+    assert replay_by_month(job, rows, deliveries=4).count() == 4
+    assert (job.tables[0].notes(), len(job.tables[0].files())) == ({"batch_id": 3}, 2)
 
 
 def test_an_earlier_record_displaces_a_row_and_a_later_copy_rewrites_nothing(spark, folder):
@@ -164,6 +228,9 @@ def test_routing_switches_once_to_a_better_model_and_stays_there(spark, folder):
         for month in (1, 3, 5)
         for complaint_type, agency in [("Pothole", "ROAD"), ("Party", "CALM")] * 10
     )
+    from_the_future = {"created_date": "2052-01-15T00:00:00.000"}
+    later_copy = {"unique_key": "0", "file_month": "202503"}
+    records = (*records, from_the_future, later_copy)
     policy = RetrainingPolicy(training=TrainingSettings(min_class_rows=5))
     job = AdaptiveRouter(spark, folder, models, policy)
     log = dicts(replay_by_month(job, raw_frame(spark, *records), deliveries=3).orderBy("batch_id"))
@@ -176,7 +243,7 @@ def test_routing_switches_once_to_a_better_model_and_stays_there(spark, folder):
     better = AdaptiveRouter(spark, folder, models, policy).serving_model().name
     assert [row["model_after"] for row in log] == [naive.name, better, better]
     assert tuples(job.routes().groupBy("batch_id", "model_file").count()) == [
-        (0, naive.name, 20),
+        (0, naive.name, 21),
         (1, better, 20),
         (2, better, 20),
     ]
