@@ -57,7 +57,7 @@ def _ingest(lake: Lake, arguments: argparse.Namespace) -> dict:
 
 
 def _validate(lake: Lake, arguments: argparse.Namespace) -> dict:
-    """Rebuild the clean layer and write the quality report."""
+    """Rebuild the landed months of the clean layer and write the quality report."""
     run = lake.validate(arguments.now, arguments.json_folder)
     return {"totals": quality_totals(run.file_stats), "report": run.report_path}
 
@@ -81,7 +81,13 @@ def _monitor(lake: Lake, arguments: argparse.Namespace) -> dict:
 
 def _all(lake: Lake, arguments: argparse.Namespace) -> dict:
     """Run the five stages in order."""
-    return {"months": lake.run_all(_portal(lake, arguments), arguments.now).orderBy("file_month")}
+    months = lake.run_all(_portal(lake, arguments), arguments.now, arguments.months_per_write)
+    return {"months": months.orderBy("file_month")}
+
+
+def _tidy(lake: Lake, arguments: argparse.Namespace) -> dict:
+    """Merge the clean layer's small files, and describe what its data folder holds."""
+    return {"months": lake.tidy().orderBy("file_month")}
 
 
 def _query(lake: Lake, arguments: argparse.Namespace) -> dict:
@@ -117,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     subparsers = parser.add_subparsers(required=True, metavar="command")
     commands = {}
-    for run in (_sample, _ingest, _validate, _enrich, _serve, _monitor, _all, _query, _job):
+    for run in (_sample, _ingest, _validate, _enrich, _serve, _monitor, _all, _tidy, _query, _job):
         commands[run] = subparsers.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
         commands[run].set_defaults(run=run)
     for run in (_sample, _ingest, _all):
@@ -125,7 +131,8 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--endpoint", help=f"dataset URL; token from {TOKEN_VARIABLE}")
         source.add_argument("--portal-table", help="Parquet export of the portal")
     commands[_sample].add_argument("--size", type=int, default=SAMPLE_SIZE)
-    commands[_ingest].add_argument("--months-per-write", type=int, help="default: all at once")
+    for run in (_ingest, _all):
+        commands[run].add_argument("--months-per-write", type=int, help="default: web 1, table all")
     commands[_validate].add_argument("--json-folder", help="validate these JSON array files")
     commands[_query].add_argument("sql", nargs="?", help="default: the standard questions")
     jobs = commands[_job].add_subparsers(dest="name", required=True, metavar="name")

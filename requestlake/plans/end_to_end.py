@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from requestlake.errors import NoDataError
 from requestlake.operators.joins import join_by_request
 from requestlake.operators.monitoring import DEFAULT_THRESHOLDS, Thresholds
 from requestlake.operators.training import DEFAULT_SETTINGS, TrainingSettings
@@ -14,7 +15,12 @@ from requestlake.plans.enrich import EnrichmentRun, run_enrichment
 from requestlake.plans.ingest import SAMPLE_SIZE, ingest_trailing_year, pull_recent_sample
 from requestlake.plans.monitor import MonitorRun, run_monitor
 from requestlake.plans.serve import ServingRun, answer, open_served, run_serving
-from requestlake.plans.validate import ValidationRun, run_validation, validate_raw_folder
+from requestlake.plans.validate import (
+    ValidationRun,
+    maintain_clean_layer,
+    run_validation,
+    validate_raw_folder,
+)
 from requestlake.sources.clean_layer import CleanLayer
 from requestlake.sources.landed_files import read_folder
 from requestlake.sources.models import ModelFolder
@@ -53,11 +59,18 @@ class Lake:
         return ingest_trailing_year(portal, raw, now, months_per_write=months_per_write)
 
     def validate(self, now: datetime, json_folder: str | None = None) -> ValidationRun:
-        """Rebuild the clean layer from the raw layer, or from a folder of JSON array files."""
+        """Rebuild the clean months that the raw layer has, or a folder of JSON array files."""
         arguments = self.folder("clean"), self.folder("reports"), now, self.rules
         if json_folder is not None:
             return validate_raw_folder(read_folder(self.spark, json_folder), *arguments)
-        return run_validation(RawLayer(self.spark, self.folder("raw")).records(), *arguments)
+        raw = RawLayer(self.spark, self.folder("raw"))
+        if not raw.exists():
+            raise NoDataError(f"Nothing has landed in {self.folder('raw')} yet.")
+        return run_validation(raw.records(), *arguments)
+
+    def tidy(self) -> DataFrame:
+        """Merge the clean layer's small files, expire replaced ones, and describe each month."""
+        return maintain_clean_layer(self.spark, self.folder("clean"))
 
     def enrich(self) -> EnrichmentRun:
         """Train, evaluate and save a new model."""
@@ -79,9 +92,11 @@ class Lake:
         open_served(self.spark, self.folder("served"))
         return answer(self.spark, sql, **parameters)
 
-    def run_all(self, portal: Portal, now: datetime) -> DataFrame:
+    def run_all(
+        self, portal: Portal, now: datetime, months_per_write: int | None = None
+    ) -> DataFrame:
         """Run the five stages in order, and account for every month's rows at each of them."""
-        self.ingest(portal, now)
+        self.ingest(portal, now, months_per_write)
         validation = self.validate(now)
         enrichment = self.enrich()
         self.serve()

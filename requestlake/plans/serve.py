@@ -5,7 +5,9 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +20,12 @@ from requestlake.operators.validation import DEFAULT_RULES, Rules
 from requestlake.schemas import LINEAGE
 from requestlake.session import checkpointed
 from requestlake.sources.models import ModelStore
-from requestlake.sources.served import ServedTables
+from requestlake.sources.served import ENRICHED_QUERY, ServedTables
 
-ENRICHED_VIEW = """
-CREATE OR REPLACE TEMPORARY VIEW requests_enriched AS
-SELECT /*+ MERGE(predictions) */ *, agency = predicted_agency AS prediction_matches
-FROM requests LEFT JOIN predictions USING (unique_key)
-"""
+# What Spark's parser calls the statements that only list or describe things.
+_INSPECTION = re.compile("Show|Describe|Explain")
+# Statements that act while they are analyzed, and so even when they are only explained.
+_ACTS_EARLY = re.compile("ExecuteImmediate|Call")
 
 logger = logging.getLogger(__name__)
 
@@ -39,21 +40,21 @@ class ServingRun:
 
 
 def run_serving(requests: DataFrame, models: ModelStore, served_folder: str) -> ServingRun:
-    """Replace both tables from the clean requests and the latest model, and publish the views."""
+    """Replace both tables from the clean requests and the latest model, and publish their names."""
     model = models.latest()
     served = ServedTables(requests.sparkSession, served_folder)
     served.requests.overwrite(requests)
     stored = served.requests.read()
     served.predictions.overwrite(predict_requests(stored, model))
     predictions = served.predictions.read()
-    publish_views(stored, predictions)
+    served.publish()
     run = ServingRun(model.name, stored.count(), predictions.count())
     logger.info("Serving %d requests and %d predictions", run.request_rows, run.prediction_rows)
     return run
 
 
 def open_served(spark: SparkSession, served_folder: str) -> None:
-    """Offer the stored tables under their SQL names in this session."""
+    """Offer the stored tables under their SQL names in this session alone."""
     served = ServedTables(spark, served_folder)
     if not served.requests.exists():
         raise NoDataError(f"Nothing has been served from {served_folder} yet.")
@@ -61,10 +62,10 @@ def open_served(spark: SparkSession, served_folder: str) -> None:
 
 
 def publish_views(requests: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Offer ``requests``, ``predictions`` and ``requests_enriched``, and return the last."""
+    """Offer any two DataFrames under the served names in this session, and return their view."""
     requests.drop(*LINEAGE).createOrReplaceTempView("requests")
     predictions.createOrReplaceTempView("predictions")
-    requests.sparkSession.sql(ENRICHED_VIEW)
+    requests.sparkSession.sql(f"CREATE OR REPLACE TEMP VIEW requests_enriched AS {ENRICHED_QUERY}")
     return requests.sparkSession.table("requests_enriched")
 
 
@@ -81,12 +82,49 @@ def answer(spark: SparkSession, sql: str | None = None, **parameters) -> dict[st
 
 
 def run_query(spark: SparkSession, sql: str, **parameters) -> DataFrame:
-    """Run a query with optional ``:name`` parameters.
+    """Run a query with optional ``:name`` parameters, or SHOW, DESCRIBE or EXPLAIN.
 
-    Only a query can stand in parentheses, so a statement that would change anything fails to parse.
+    Any other text must pass Spark's grammar for queries, so a statement that would change anything
+    raises a ``ParseException`` before it runs.
     """
-    body = re.sub(r"[;\s]+\Z", "", sql)
-    return spark.sql(f"(\n{body}\n)", args=parameters or None)
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    statement = parser.parsePlan(sql)
+    kind = statement.nodeName()
+    explained = statement.logicalPlan().nodeName() if kind == "ExplainCommand" else ""
+    if not _INSPECTION.match(kind) or _ACTS_EARLY.search(explained):
+        sql = _checked_query(parser, sql)
+    return spark.sql(sql, args=parameters or None)
+
+
+def _checked_query(parser, statement: str) -> str:
+    """Give a statement without its terminator, which the grammar for queries does not have."""
+    try:
+        parser.parseQuery(statement)
+    except ParseException as error:
+        if error.getMessageParameters().get("error") != "';'":
+            raise
+        return _checked_query(parser, statement.rpartition(";")[0])
+    return statement
+
+
+def describe_served(spark: SparkSession) -> DataFrame:
+    """List each served name's columns, with their types and nulls, as this session finds them."""
+
+    def described(name: str) -> DataFrame:
+        columns = [
+            F.struct(
+                F.lit(name).alias("object_name"),
+                F.lit(column).alias("column_name"),
+                F.lit(place).alias("column_pos"),
+                F.lit(data_type).alias("data_type"),
+                F.count("*").alias("n_rows"),
+                F.count_if(F.isnull(column)).alias("null_values"),
+            )
+            for place, (column, data_type, _) in enumerate(run_query(spark, f"DESC {name}").collect())
+        ]
+        return spark.table(name).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+    return reduce(DataFrame.union, map(described, ("requests", "predictions", "requests_enriched")))
 
 
 def score_missing(requests: DataFrame, model: AgencyModel, served_folder: str) -> DataFrame:
@@ -94,12 +132,14 @@ def score_missing(requests: DataFrame, model: AgencyModel, served_folder: str) -
 
     Returns the new table, with an ``action`` of kept or inserted.
     """
-    table = ServedTables(requests.sparkSession, served_folder).predictions
+    served = ServedTables(requests.sparkSession, served_folder)
+    table = served.predictions
     before = table.read()
     texts = requests.select("unique_key", "complaint_type_norm", "descriptor_norm")
     matched = checkpointed(join_by_request(texts, before, "left"))
     kept = matched.where(F.isnotnull("model_file")).select(*before.columns)
     table.overwrite(kept.union(predict_requests(matched.where(F.isnull("model_file")), model)))
+    served.republish()
 
     known = before.select("unique_key", F.lit("kept").alias("action"))
     return join_by_request(table.read(), known, "left").fillna({"action": "inserted"})
@@ -123,7 +163,9 @@ def merge_portal_changes(
 
     Returns the tracked columns as stored afterwards, with the ``action`` taken on each key.
     """
-    table = ServedTables(portal_rows.sparkSession, served_folder).requests
+    served = ServedTables(portal_rows.sparkSession, served_folder)
+    table = served.requests
     before = table.read()
     table.overwrite(upsert_requests(before, current_portal_requests(portal_rows, now, rules)))
+    served.republish()
     return upsert_requests(before.select("unique_key", *TRACKED_COLUMNS), table.read())

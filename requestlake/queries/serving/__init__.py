@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from requestlake.frames import local_frame
 from requestlake.functions.text import complaint_text
 from requestlake.operators import analytics, evaluation, scoring
 from requestlake.plans import serve
@@ -65,6 +66,13 @@ def serving_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table("requests_enriched")
 
 
+def served_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the served tables, and describe them from a session that shares only the catalog."""
+    serving_job(spark, folder)
+    columns = serve.describe_served(spark.newSession())
+    return local_frame(spark, columns.collect(), columns.schema.toDDL())
+
+
 def requests_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the view that gives each request its stored prediction, and read it."""
     data = Dataset(spark, folder)

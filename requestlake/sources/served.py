@@ -5,6 +5,11 @@ from pyspark.sql import SparkSession
 from requestlake.schemas import PREDICTIONS_SCHEMA, REQUESTS_SCHEMA
 from requestlake.sources.tables import BucketedTable, VersionedTable
 
+ENRICHED_QUERY = """
+SELECT /*+ MERGE(predictions) */ *, agency = predicted_agency AS prediction_matches
+FROM requests LEFT JOIN predictions USING (unique_key)
+"""
+
 
 class ServedTables:
     """Requests and predictions are stored apart, so retraining never rewrites validated data.
@@ -14,6 +19,7 @@ class ServedTables:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._origin = spark, f"Served from {folder}"
         self.requests = BucketedTable(spark, f"{folder}/requests", REQUESTS_SCHEMA, "unique_key")
         self.predictions = BucketedTable(
             spark, f"{folder}/predictions", PREDICTIONS_SCHEMA, "unique_key"
@@ -21,3 +27,25 @@ class ServedTables:
         self.prediction_sets = VersionedTable(
             spark, f"{folder}/prediction_sets", PREDICTIONS_SCHEMA, ("model_file",)
         )
+
+    def publish(self) -> None:
+        """Point ``requests``, ``predictions`` and ``requests_enriched`` at the current files.
+
+        They are views in the current database, so every session on the catalog finds them, and they
+        last as long as it does. This session's temporary views of those names give way.
+        """
+        tables = {"requests": self.requests, "predictions": self.predictions}
+        queries = {name: table.query() for name, table in tables.items()}
+        for name, query in {**queries, "requests_enriched": ENRICHED_QUERY}.items():
+            self._spark.catalog.dropTempView(name)
+            statement = f"CREATE OR REPLACE VIEW {name} COMMENT :origin AS {query}"
+            self._spark.sql(statement, args={"origin": self._origin})
+        for table in tables.values():
+            table.unregister_replaced()
+
+    def republish(self) -> None:
+        """Bring the catalog's names up to date, if it is this folder that they show."""
+        catalog = self._spark.catalog
+        name = f"{catalog.currentDatabase()}.requests"
+        if catalog.tableExists(name) and catalog.getTable(name).description == self._origin:
+            self.publish()

@@ -1,7 +1,9 @@
 """Every query whose result SQL can state, compared with that SQL on DuckDB."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from pathlib import Path
+from threading import Lock
 
 import pytest
 
@@ -21,7 +23,9 @@ SQL_OF = {name: name for name in QUERIES if name in SQL_FILES} | {
     "stream_validation": "clean_requests",
     "stream_drift_alerts": "drift_alerts",
 }
-STAMPED_COLUMNS = {"ingest_trailing_year_job": ["source_file"]}
+OPEN_COLUMNS = {"ingest_trailing_year_job": ["source_file"], "clean_layer_upkeep_job": ["data_files"]}
+# Sessions share one catalog, so the queries that publish names in it take turns.
+TURNS = {"serving_job": Lock()}
 
 SETTINGS = {
     "usual": {},
@@ -37,8 +41,8 @@ CASES = [
 
 def compare(spark, name, folder, settings):
     session = spark.newSession()
-    with configured(session, settings):
-        result = QUERIES[name](session, folder).drop(*STAMPED_COLUMNS.get(name, ()))
+    with configured(session, settings), TURNS.get(name, nullcontext()):
+        result = QUERIES[name](session, folder).drop(*OPEN_COLUMNS.get(name, ()))
         assert_same_rows(result, expected(folder, SQL_OF[name]))
 
 

@@ -11,6 +11,7 @@ from requestlake.operators.training import TrainingSettings
 from requestlake.plans import serve
 from requestlake.plans.end_to_end import Lake
 from requestlake.queries.dataset import PORTAL_READ_AT, Dataset
+from requestlake.queries.serving import served_catalog_job
 from requestlake.schemas import REQUEST_COLUMNS
 from requestlake.sources.models import ModelFolder
 from requestlake.sources.portal import TablePortal
@@ -43,7 +44,6 @@ def test_a_rebuild_replaces_both_tables_for_any_session(spark, served, data):
     assert runs == [serve.ServingRun(data.models().names()[-1], requests, requests)] * 2
 
     session = spark.newSession()
-    serve.open_served(session, folder)
     assert session.table("requests").columns == list(REQUEST_COLUMNS)
     assert session.table("requests_enriched").dropna(subset="model_file").count() == requests
     assert "Exchange" not in physical_plan(session.table("requests_enriched"))
@@ -63,6 +63,10 @@ def test_serving_without_a_model_fails_before_anything_is_written(spark, data, f
         "WITH p AS (SELECT * FROM predictions) INSERT OVERWRITE predictions SELECT * FROM p",
         "SELECT 1); DROP VIEW requests; (SELECT 1",
         "SET spark.sql.ansi.enabled = false",
+        "FROM predictions -- ;\n INSERT INTO predictions SELECT *;",
+        "BEGIN DROP VIEW requests; END",
+        "EXECUTE IMMEDIATE 'DROP VIEW requests'",
+        "EXPLAIN EXECUTE IMMEDIATE 'DROP VIEW requests'",
     ],
 )
 def test_only_queries_are_run(spark, served, statement):
@@ -71,6 +75,46 @@ def test_only_queries_are_run(spark, served, statement):
         serve.run_query(spark, statement)
 
 
+@pytest.mark.parametrize(
+    ("statement", "sign"),
+    [
+        ("SELECT count(*) > 0 FROM requests; -- total; all of them", "True"),
+        ("SELECT ';--' /* ; */ ;;", ";--"),
+        ("DESCRIBE predictions;", "predicted_agency"),
+        ("-- what is there?\nSHOW TABLES", "requests_enriched"),
+        ("EXPLAIN SELECT * FROM requests", "Physical Plan"),
+    ],
+)
+def test_terminated_queries_and_inspections_are_answered(spark, served, statement, sign):
+    serve.open_served(spark, served[0])
+    assert sign in str(serve.run_query(spark, statement).collect())
+
+
+def test_another_session_sees_the_served_columns_and_every_later_change(spark, data, tiny, folder):
+    enriched = expected(tiny, "serving_job")
+    described = dicts(served_catalog_job(spark, tiny).orderBy("column_pos"))
+    names = {
+        "requests": list(REQUEST_COLUMNS),
+        "predictions": ["unique_key", "predicted_agency", "model_file"],
+        "requests_enriched": enriched.column_names,
+    }
+    for name, columns in names.items():
+        assert [row["column_name"] for row in described if row["object_name"] == name] == columns
+    types = dict(spark.table("requests_enriched").dtypes)
+    for row in described:
+        column = enriched[row["column_name"]]
+        wanted = types[row["column_name"]], len(column), column.null_count
+        assert (row["data_type"], row["n_rows"], row["null_values"]) == wanted
+
+    session = spark.newSession()
+    serve.run_serving(data.clean().limit(5), data.models(), folder)
+    entries = session.sql("SHOW TABLES").count()
+    assert session.table("requests_enriched").count() == 5
+    merged = serve.merge_portal_changes(data.portal(), folder, PORTAL_READ_AT)
+    assert session.table("requests_enriched").count() == merged.count()
+    assert session.sql("SHOW TABLES").count() == entries
+
+
 def test_a_query_keeps_its_order_comments_and_parameters(spark, served):
     serve.open_served(spark, served[0])
     sql = """WITH sizes AS (SELECT agency, count(*) AS n FROM requests GROUP BY agency)
