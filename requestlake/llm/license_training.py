@@ -38,8 +38,8 @@ class LicenseTraining(NamedTuple):
     """What the classifier learns from.
 
     ``notices`` lists the wordings of each family, and ``near_misses`` labelled paragraphs that are
-    none. Each yields ``variants`` examples. At most ``background_paragraphs`` distinct paragraphs of
-    the corpus are added, and the model has at most ``max_terms`` terms.
+    none. Each yields ``variants`` examples. At most ``background_paragraphs`` paragraphs of the
+    corpus are added, and the model has at most ``max_terms`` terms.
     """
 
     notices: Mapping[str, Sequence[str]] = NOTICES
@@ -67,9 +67,9 @@ def train_license_model(
 
     with Scratch(spark) as scratch:
         background = _background(docs, training.background_paragraphs, shares, scratch)
-        examples = scratch.store(
-            _variants(seeds, training.variants).unionByName(background).repartition(1).sortWithinPartitions("example")
-        )
+        examples = _variants(seeds, training.variants).unionByName(background)
+        # One ordered partition holds this bounded set, so every run adds it up in the same order.
+        examples = scratch.store(examples.repartition(1).sortWithinPartitions("example"))
         vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
         features = vectorizer.transform(examples)
         is_held_out = F.pmod("example", F.lit(_FOLDS)) == 0
@@ -125,10 +125,13 @@ def _variants(seeds: DataFrame, variants: int) -> DataFrame:
 def _background(
     docs: DataFrame, size: int, shares: dict[str, list[float]], scratch: Scratch
 ) -> DataFrame:
-    """Sample paragraphs by hash, and label ``unknown`` those that resemble no template."""
+    """Sample documents and then paragraphs by hash. Those unlike any template are ``unknown``."""
+    one_in = max(docs.count() // max(size, 1), 1)
+    drawn = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(one_in)) == 0)
     example = F.xxhash64("row_key", "paragraph").alias("example")
-    sample = paragraphs(docs).select(example, "text").orderBy("example").limit(size)
-    rows = scratch.store(_term_sets(sample.select("example", words_of(F.col("text")).alias("words"))))
+    sample = paragraphs(drawn).select(example, "text").distinct().orderBy("example").limit(size)
+    worded = sample.select("example", words_of(F.col("text")).alias("words"))
+    rows = scratch.store(_term_sets(worded))
     suspects = (
         rows.select("example", F.explode("terms").alias("term"))
         .join(F.broadcast(_share_table(docs.sparkSession, shares)), "term")
@@ -147,7 +150,7 @@ def _share_table(spark: SparkSession, shares: dict[str, list[float]]) -> DataFra
 def _calibration(held_out: DataFrame) -> tuple[float, float]:
     """Find the temperature and the bias for ``unknown`` with the least log loss."""
     temperature, bias = F.col("temperature"), F.col("bias")
-    adjusted = F.transform("scores", lambda s, k: s / temperature + F.when(k == 0, bias).otherwise(0))
+    adjusted = F.transform("scores", lambda s, k: s / temperature + (k == 0).cast("int") * bias)
     loss = log_sum_exp(F.col("scores")) - F.col("scores")[F.col("label")]
     best = (
         held_out.groupBy("label", vector_to_array("rawPrediction").alias("scores"))

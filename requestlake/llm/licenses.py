@@ -81,7 +81,7 @@ def paragraphs(docs: DataFrame) -> DataFrame:
 
 def words_of(text: Column) -> Column:
     """Split a text into lower-case words. Typographic quotes and dashes part words too."""
-    plain = F.regexp_replace(F.lower(text), r"[\xA0 -⁯]", " ")
+    plain = F.regexp_replace(F.lower(text), r"[\xA0\x{2000}-\x{206F}]", " ")
     return F.regexp_extract_all(plain, F.lit(WORD), 0)
 
 
@@ -95,7 +95,7 @@ def with_terms(rows: DataFrame) -> DataFrame:
 
 
 def classify(texts: DataFrame, model: LicenseModel) -> DataFrame:
-    """Give each ``text`` its ``family, probability, template_share``. The other columns identify it.
+    """Give each ``text`` its ``family, probability, template_share``. Other columns are its key.
 
     A text with none of the model's terms has only the intercepts. It is ``unknown`` and is left
     out, which keeps most of a corpus out of the one shuffle.
@@ -122,7 +122,8 @@ def classify(texts: DataFrame, model: LicenseModel) -> DataFrame:
         .withColumn("scores", F.zip_with("weights", F.lit(model.intercepts), lambda a, b: a + b))
         .withColumn("best", F.array_max("scores"))
     )
-    family = F.element_at(F.lit(model.families), F.array_position("scores", F.col("best")).cast("int"))
+    place = F.array_position("scores", F.col("best")).cast("int")
+    family = F.element_at(F.lit(model.families), place)
     own_shares = F.zip_with(
         "shares", F.lit(model.template_families), lambda share, of: F.when(of == family, share)
     )
