@@ -17,7 +17,7 @@ _SCHEMAS = {
 
 
 class ContentArchive:
-    """A folder of batches. A batch counts once its name is published, so a failed one is never seen.
+    """A folder of batches. Each counts once it is marked complete, so a failed one is never seen.
 
     It takes one writer at a time.
     """
@@ -60,7 +60,8 @@ class ContentArchive:
         """Join the records together again. A payload that is missing or altered is an error."""
         heads = self.heads()
         uses = heads.groupBy("digest").agg(F.count("*").alias("n"))
-        joined = HotKeys(uses, ["digest"]).join(heads, self.payloads(), ["digest"], ["head"], "left")
+        popular = HotKeys(uses, ["digest"])
+        joined = popular.join(heads, self.payloads(), ["digest"], ["head"], "left")
         return joined.select("head", _verified_payload().alias("payload"), "digest", "is_revisit")
 
     def _table(self, name: str) -> DataFrame:

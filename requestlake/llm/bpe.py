@@ -39,7 +39,7 @@ _BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``token_ids``, as tiktoken's ordinary encoding gives them. Null or empty text has none."""
+    """Add ``token_ids``, as tiktoken gives them for ordinary text. Null or empty text has none."""
     codec = _codec_maker(vocabulary)
 
     def prepare() -> Callable:
@@ -120,7 +120,11 @@ class _Codec:
         return ids, self.decode(ids)
 
     def _encode_pre_token(self, pre_token: str) -> bytes:
-        return np.array(self._model.encode(_letters(pre_token.encode())), np.int32).tobytes()
+        # As in tiktoken, a pre-token that is a token stays whole even if no merges lead to it.
+        letters = _letters(pre_token.encode())
+        whole = self._model.piece_to_id(letters)
+        ids = self._model.encode(letters) if whole == len(self._tokens) else [whole]
+        return np.array(ids, np.int32).tobytes()
 
 
 def _codec_maker(vocabulary: Vocabulary) -> Callable[[], _Codec]:

@@ -97,8 +97,8 @@ def message_events(turns: DataFrame) -> DataFrame:
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Give the final messages as ``conv_id, part, turn, message, role, text``.
 
-    The log is shuffled once, by conversation and ``part``: a run of ``turns_per_part`` turn numbers,
-    so that an endless conversation is no hot key. ``message`` numbers the messages of one turn.
+    The log is shuffled once, by conversation and ``part``: a run of ``turns_per_part`` turns, so
+    that an endless conversation is no hot key. ``message`` numbers the messages of one turn.
 
     Null texts and roles are empty. A null ``conv_id`` is a conversation like any other, and a null
     ``turn`` or ``seq`` comes last. Tied events go by kind, role and text. Every ``message`` event

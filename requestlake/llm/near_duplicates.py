@@ -76,7 +76,7 @@ def _set_key() -> Column:
 
 
 def _distinct_sets(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Store each text's prefix once, with a ``set_id``, its ``n`` copies and the ``first`` of them."""
+    """Store each text's prefix once, with a ``set_id``, its ``n`` rows and their ``first``."""
     if not 0 < similarity.percent <= 100 or similarity.shingle_words < 1:
         raise ValueError(f"{similarity} needs a percentage from 1 to 100, and at least one word.")
     row = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", row_key().alias("row_key"))
@@ -148,7 +148,8 @@ def _with_labels(sets: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _attach(docs: DataFrame, sets: DataFrame, result: Column) -> DataFrame:
     key = spare_name("set_key", docs)
-    results = sets.select(F.col("set_key").alias(key), F.col("size").alias("n_shingles"), result, "n")
+    size = F.col("size").alias("n_shingles")
+    results = sets.select(F.col("set_key").alias(key), size, result, "n")
     keyed = docs.withColumn(key, _set_key()).drop(*results.drop(key, "n").columns)
     return Lookup(results, [key]).attach(keyed, ["doc_id"]).drop(key)
 

@@ -46,7 +46,7 @@ class Measurements(NamedTuple):
 
 
 class Rule(NamedTuple):
-    """A SQL condition on the measurements. A bit keeps its meaning for as long as ledgers are kept."""
+    """A SQL condition on the measurements. Stored ledgers rely on a bit keeping its meaning."""
 
     bit: int
     name: str

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from requestlake.llm.batches import map_rows, with_computed
-from requestlake.llm.documents import attach_findings, bytes_of, keyed_bytes, row_key
+from requestlake.llm.documents import attach_findings, bytes_of, keyed_bytes, row_key, text_of
 from requestlake.llm.hashing import byte_window_hashes, fold_windows
 from requestlake.llm.run_length_index import RunLengthIndex
 from requestlake.operators.joins import HotKeys
@@ -77,7 +77,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, copies_per_shard: int
         F.col("removed_spans"),
     )
     kept = F.coalesce("kept_bytes", bytes_of())
-    return cut.withColumns({"kept_bytes": kept, "kept_text": F.make_valid_utf8(kept.cast("string"))})
+    return cut.withColumns({"kept_bytes": kept, "kept_text": text_of(kept.cast("string"))})
 
 
 def _shared_stretches(

@@ -59,7 +59,7 @@ def find_secrets(
     A secret has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and its
     ``chars_per_token``. Secrets are ordered by start and then kind. Known shapes are always
     reported, and may overlap each other; a random string is reported unless one of them covers it.
-    Null or empty text has no secrets, and a text without secrets is returned as it is, even if null.
+    Null or empty text has no secrets. A text without secrets is returned as it is, even if null.
     """
     found = with_computed(
         docs,

@@ -22,10 +22,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """Give the running sums or maxima of non-negative integers, in logarithmically many passes."""
 
     def widen(partial: Column, power: Column) -> Column:
-        distance = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(
-            partial, lambda value, i: combine(value, F.ifnull(F.get(partial, i - distance), F.lit(0)))
-        )
+        def earlier(place: Column) -> Column:
+            distance = F.call_function("shiftleft", F.lit(1), power)
+            return F.ifnull(F.get(partial, place - distance), F.lit(0))
+
+        return F.transform(partial, lambda value, place: combine(value, earlier(place)))
 
     def passes(array: Column) -> Column:
         return F.sequence(F.lit(0), F.log2(F.size(array) + 1).cast("int"))
@@ -36,12 +37,13 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 def located_matches(text: Column, pattern: str) -> Column:
     """Give ``start, end, value`` of the leftmost non-overlapping matches. None may be empty."""
 
+    def match(value: Column, end: Column) -> Column:
+        return span(end - F.length(value), end).withField("value", value)
+
     def locate(values: Column) -> Column:
         steps = F.zip_with(F.split(text, pattern), values, lambda a, b: F.length(a) + F.length(b))
         ends = running(F.slice(steps, 1, F.size(values)), lambda a, b: a + b)
-        return F.zip_with(
-            values, ends, lambda value, end: span(end - F.length(value), end).withField("value", value)
-        )
+        return F.zip_with(values, ends, match)
 
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
     return evaluate_once(

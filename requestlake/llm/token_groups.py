@@ -88,7 +88,7 @@ class TokenGroupMatrix:
         return self.join_by_token(queries, cells).where(could_link)
 
     def visits(self, candidates: DataFrame) -> DataFrame:
-        """Store each set and ``target`` group for which half of the set's quorum of entries speak."""
+        """Store the ``target`` groups that at least half a quorum of a set's entries point to."""
         votes = candidates.groupBy("set_id", "size", "quorum", "target").count()
         return self._scratch.store(votes.where(2 * F.col("count") >= F.col("quorum")))
 

@@ -16,7 +16,8 @@ def prose(seed, words):
     """Make up a text. Different seeds share words, but no longer passages."""
     choice = random.Random(seed)
     syllables = ["ka", "lo", "mi", "ré", "su", "ta", "vo", "ne", "zü", "pi", "do", "ga"]
-    return " ".join("".join(choice.choices(syllables, k=choice.randint(1, 4))) for _ in range(words))
+    parts = (choice.choices(syllables, k=choice.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, parts))
 
 
 def edited(text, seed, changes):

@@ -1,5 +1,6 @@
 """Byte-level BPE, against tiktoken and by round trip."""
 
+import base64
 import random
 import sys
 
@@ -32,7 +33,8 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, name):
         *("".join(choice.choices(pieces, k=40)) for _ in range(200)),
     )
     wanted = tiktoken_ids(vocabulary)
-    for row in rows_of(bpe.decode(bpe.encode(documents(spark, rows), vocabulary), vocabulary), rows):
+    encoded = bpe.encode(documents(spark, rows), vocabulary)
+    for row in rows_of(bpe.decode(encoded, vocabulary), rows):
         assert row["token_ids"] == wanted(row["text"] or "")
         assert row["decoded"] == (row["text"] or "").encode()
 
@@ -44,6 +46,14 @@ def test_the_model_scores_each_piece_by_its_negative_rank():
     assert model.get_score([0, 300, 50_000]) == [0, -300, -50_000]
 
 
+def test_a_token_that_no_merges_lead_to_is_used_only_for_a_whole_pre_token(spark):
+    tokens = [*(bytes([byte]) for byte in range(256)), b"abc"]
+    lines = (b"%s %d" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens))
+    vocabulary = Vocabulary(b"\n".join(lines))
+    ((ids,),) = tuples(bpe.encode(documents(spark, numbered("abc abc")), vocabulary), "token_ids")
+    assert ids == tiktoken_ids(vocabulary)("abc abc") == [256, 32, 97, 98, 99]
+
+
 def test_a_vocabulary_without_all_bytes_is_refused():
     with pytest.raises(ValueError, match="256 bytes"):
         bpe.sentencepiece_model(Vocabulary(b"YQ== 0\n"))
@@ -52,7 +62,8 @@ def test_a_vocabulary_without_all_bytes_is_refused():
 def test_ids_that_name_no_token_decode_to_null(spark):
     rows = enumerate([None, [], [0], [0, None], [-1], [50_256]])
     decoded = bpe.decode(local_frame(spark, rows, "n int, token_ids array<int>"), Vocabulary.load())
-    assert [data for _, data in tuples(decoded, "n", "decoded")] == [b"", b"", b"!", None, None, None]
+    found = [data for _, data in tuples(decoded, "n", "decoded")]
+    assert found == [b"", b"", b"!", None, None, None]
 
 
 def test_the_query_on_the_dataset_needs_no_shuffle(spark, small):

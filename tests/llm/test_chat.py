@@ -58,7 +58,12 @@ def test_deltas_edits_regenerations_and_deletions(spark):
         (3, "edit", None, "back"),
         (4, "delta", "assistant", "never opened"),
         (5, None, "user", "no kind"),
-    ) == [(0, "user", "Hello"), (1, "assistant", "HaHa"), (3, "user", "back"), (4, "assistant", "never opened")]
+    ) == [
+        (0, "user", "Hello"),
+        (1, "assistant", "HaHa"),
+        (3, "user", "back"),
+        (4, "assistant", "never opened"),
+    ]
 
 
 def test_a_delta_that_is_delivered_twice_counts_once(spark):
@@ -78,7 +83,8 @@ def test_control_strings_are_escaped_and_only_answers_are_masked(spark):
 
 def test_any_rows_read_back_from_their_rendering(spark):
     choice = random.Random(8)
-    pieces = [*"\\[]<>/s\n😀\ufeff$", "[INST]", "[/INST]", "</s>", "<s>", "[TEXT]", "[/ROLE", "INST]"]
+    pieces = [*"\\[]<>/s\n😀\ufeff$", "[INST]", "[/INST]", "</s>", "<s>", "[TEXT]"]
+    pieces += ["[/ROLE", "INST]"]
     roles = ["user", "assistant", "assistant", "system", None, "[TEXT]\\", "Assistant"]
     rows = [
         (

@@ -32,7 +32,7 @@ OPERATORS = {
     "secrets": lambda docs: find_secrets(docs, Vocabulary.load()),
     "bpe": lambda docs: bpe.round_trip(docs, Vocabulary.load()),
 }
-WORK_NAMES = "n row_key _row_key _ROW_KEY2 _set_key _result _salt size data words term label a.b".split()
+WORK_NAMES = "n row_key _ROW_KEY _set_key _result _replacements _salt size words term a.b".split()
 
 
 @pytest.mark.parametrize("name", OPERATORS)
@@ -49,6 +49,8 @@ def test_empty_tables_clashing_columns_and_stray_bytes(spark, name):
     crowded = operator(docs.withColumns({column: F.lit("mine") for column in added + WORK_NAMES}))
     assert sorted(crowded.columns) == sorted(empty.columns + WORK_NAMES)
 
-    plain = dicts(operator(docs).drop("text").orderBy("doc_id"))
-    wanted = [row | dict.fromkeys(WORK_NAMES, "mine") for row in plain]
-    assert dicts(crowded.drop("text").orderBy("doc_id")) == wanted
+    def results(frame):
+        return [row.asDict() for row in frame.orderBy("doc_id").collect()]
+
+    untouched = dict.fromkeys(WORK_NAMES, "mine")
+    assert results(crowded) == [row | untouched for row in results(operator(docs))]

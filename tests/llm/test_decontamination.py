@@ -35,16 +35,18 @@ def brute_force(text, items):
 @pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
 def test_every_shared_window_is_found(spark, settings):
     choice, item = random.Random(7), prose("item", 40).split()
+    short_items = "Lone", "two words", "x y z x y z x"
     items = [
-        *numbered(" ".join(item), "Lone", "two words", "x y z x y z x", "q " * 12, "École K", "?!", None),
+        *numbered(" ".join(item), *short_items, "q " * 12, "École K", "?!", None),
         *((20 + n, " ".join(choice.choices("ab", k=12))) for n in range(6)),
         (0, "an id that is used twice"),
         (30, " ".join(item[5:20])),
         (None, "an item without any id"),
         (31, " ".join(prose("very long", 40_000).split()[-10:])),
     ]
+    excerpts = [" ".join(item[n : n + 9 + n % 3]) for n in range(30)]
     rows = ODD_ROWS + numbered(
-        *(f"{prose(n, n % 4)} {' '.join(item[n : n + 9 + n % 3])} {prose(-n, n % 3)}" for n in range(30)),
+        *(f"{prose(n, n % 4)} {part} {prose(-n, n % 3)}" for n, part in enumerate(excerpts)),
         *(" ".join(choice.choices("ab", k=80)) for _ in range(30)),
         "LONE",
         "alone, Two_words; x y z x y z x y z x",

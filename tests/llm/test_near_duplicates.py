@@ -66,14 +66,15 @@ def test_every_link_is_counted(spark):
 
 
 def test_the_threshold_itself_links(spark):
-    rows = numbered("a b c d e f g h i j", "a b c d e f g h i", "k l m n o p q r s", "k l m n o p q r")
+    rows = numbered(*map(" ".join, ("abcdefghij", "abcdefghi", "klmnopqrs", "klmnopqr")))
     result = similarity_classes(documents(spark, rows), Similarity(1, 90))
     assert tuples(result, "doc_id", "component_id") == [(0, 0), (1, 0), (2, 2), (3, 3)]
 
 
 def test_one_row_of_each_component_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
-    rows = [(4, text), (3, edited(text, 1, 1)), (None, text), (7, other), (7, other), (8, ""), (9, "")]
+    rows = [(4, text), (3, edited(text, 1, 1)), (None, text), (7, other), (7, other)]
+    rows += [(8, ""), (9, "")]
     kept = drop_near_duplicates(documents(spark, rows))
     assert tuples(kept) == [rows[1], (7, other), (8, ""), (9, "")]
 

@@ -54,7 +54,8 @@ def sanitized(spark, texts, **protection):
 
 def test_identifiers_are_those_of_the_plain_patterns(spark):
     choice = random.Random(3)
-    pieces = [*"0145..--  +@()a_😀", "255", "256", "1.2.3", "@b.c", "4111 1111 1111 1111", "+1 555"]
+    pieces = [*"0145..--  +@()a_😀", "255", "256", "1.2.3", "@b.c"]
+    pieces += ["4111 1111 1111 1111", "+1 555"]
     noise = ["".join(choice.choices(pieces, k=40)) for _ in range(400)]
     rows = numbered("a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0001.2.3.4", "9" * 400 + ".1.1.1", *noise)
     rows += ODD_ROWS
@@ -65,7 +66,8 @@ def test_identifiers_are_those_of_the_plain_patterns(spark):
 
 
 def test_very_long_runs_and_very_many_matches(spark):
-    rows = numbered("a" * 500_000 + " @", "1 " * 300_000, "x@y" + ".z" * 100_000, "é a@b.c " * 5000)
+    runs = "a" * 500_000 + " @", "1 " * 300_000, "x@y" + ".z" * 100_000
+    rows = numbered(*runs, "é a@b.c " * 5000)
     result = sanitize(documents(spark, rows)).selectExpr("doc_id", "size(spans)")
     assert tuples(result) == [(0, 0), (1, 0), (2, 1), (3, 5000)]
 

@@ -59,7 +59,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, dataset):
 
 
 def test_the_result_is_the_token_ids_of_the_redacted_survivors(spark, dataset):
-    result, decode = dicts(corpus_pipeline.run(spark, dataset(ROWS))), Vocabulary.load().encoding().decode
+    result = dicts(corpus_pipeline.run(spark, dataset(ROWS)))
+    decode = Vocabulary.load().encoding().decode
     redacted = LEAKY.replace("password=madeupmadeup", "[SECRET]")
     texts = {row["doc_id"]: decode(row["token_ids"]) for row in result}
     assert texts == {0: ROWS[0][1], 3: ROWS[3][1], 6: redacted}

@@ -60,7 +60,8 @@ def test_a_stored_ledger_answers_for_any_policy_without_the_text(spark, ledger,
     stored = spark.read.parquet(f"{folder}/ledger")
 
     def kept(policy):
-        return [doc_id for (doc_id,) in tuples(quality.apply_policy(stored, policy).where("kept"), "doc_id")]
+        verdicts = tuples(quality.apply_policy(stored, policy), "doc_id", "kept")
+        return [doc_id for doc_id, is_kept in verdicts if is_kept]
 
     assert kept(quality.BASE) == list(range(2, 12))
     assert kept(quality.STANDARD) == [10, 11]

@@ -13,7 +13,16 @@ from hypothesis import strategies as st
 from requestlake.llm import queries
 from requestlake.llm.repeats import remove_repeats
 from requestlake.llm.run_length_index import RunLengthIndex
-from tests.llm.corpora import ODD_ROWS, documents, edited, numbered, prose, rows_of, sha256, table_rows
+from tests.llm.corpora import (
+    ODD_ROWS,
+    documents,
+    edited,
+    numbered,
+    prose,
+    rows_of,
+    sha256,
+    table_rows,
+)
 from tests.support import tuples
 
 small_texts = st.lists(st.text("ab\0", max_size=30).map(str.encode), min_size=1, max_size=5)
@@ -99,7 +108,8 @@ def test_hot_passages_are_salted_without_losing_a_repeat(spark, as_if_large):
 @pytest.mark.parametrize("min_bytes", [1, 13])
 def test_random_strings_of_two_letters(spark, min_bytes):
     choice = random.Random(min_bytes)
-    rows = numbered(*("".join(choice.choices("ab", k=choice.randrange(90))) for _ in range(80)), "c")
+    texts = ("".join(choice.choices("ab", k=choice.randrange(90))) for _ in range(80))
+    rows = numbered(*texts, "c")
     assert_matches_brute_force(spark, rows, min_bytes, copies_per_shard=8)
 
 

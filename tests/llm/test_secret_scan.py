@@ -41,7 +41,8 @@ def scan(spark):
 
 def test_known_shapes_are_those_of_the_plain_patterns(scan):
     choice = random.Random(9)
-    pieces = [*"=:\"' 😀", "Token", "API_KEY=", "ſecret=", "AKIA", "ABCDEFG", "deadbeef", "123456"]
+    pieces = [*"=:\"' 😀", "Token", "API_KEY=", "ſecret="]
+    pieces += ["AKIA", "ABCDEFG", "deadbeef", "123456"]
     noise = ["".join(choice.choices(pieces, k=30)) for _ in range(400)]
     rows = numbered("token=token=abcdefghijkl", "f" * 300_000, *noise) + ODD_ROWS
     for row in rows_of(scan(rows), rows):

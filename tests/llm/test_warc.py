@@ -62,7 +62,8 @@ def test_a_response_record_is_well_formed(spark):
 def test_the_least_page_of_equal_payloads_is_the_response(spark):
     found = fields(records_of(spark), "WARC-Type", "WARC-Page-ID", "WARC-Refers-To-Page-ID")
     responses = [("response", page, None) for page in ("10", "3", "6", "8", "9", "9")]
-    assert found == [*responses, ("revisit", None, "3"), ("revisit", "5", "3"), ("revisit", "7", "6")]
+    revisits = [("revisit", None, "3"), ("revisit", "5", "3"), ("revisit", "7", "6")]
+    assert found == responses + revisits
     assert records_of(spark, min_revisit_bytes=11).where("is_revisit").count() == 2
     assert records_of(spark, min_revisit_bytes=12).where("is_revisit").count() == 0
 
@@ -111,7 +112,8 @@ def test_files_hold_the_exact_records_and_read_back(spark, folder):
 
 
 def test_foreign_records_keep_their_exact_headers(spark, folder):
-    record = b"WARC/1.0\r\nwarc-type:  resource\r\nX: \xff\r\ncontent-length:2\r\n\r\n\x00\xfe\r\n\r\n"
+    header = b"WARC/1.0\r\nwarc-type:  resource\r\nX: \xff\r\ncontent-length:2\r\n\r\n"
+    record = header + b"\x00\xfe\r\n\r\n"
     Path(folder, "in.warc.gz").write_bytes(gzip.compress(record) * 2)
     archive = ContentArchive(spark, f"{folder}/archive")
     archive.add(warc.read_warc_files(spark, f"{folder}/in.warc.gz"))
@@ -119,7 +121,9 @@ def test_foreign_records_keep_their_exact_headers(spark, folder):
     assert fields(archive.heads(), "WARC-Type") == [("resource",)] * 2
 
 
-@pytest.mark.parametrize("content", [b"junk", b"WARC/1.1\r\nA", b"WARC/1.1\r\nContent-Length: 9\r\n\r\nab"])
+@pytest.mark.parametrize(
+    "content", [b"junk", b"WARC/1.1\r\nA", b"WARC/1.1\r\nContent-Length: 9\r\n\r\nab"]
+)
 def test_a_damaged_file_is_an_error(spark, folder, content):
     Path(folder, "cut.warc").write_bytes(content)
     with pytest.raises(PySparkException, match="no whole WARC record"):
