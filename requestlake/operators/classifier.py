@@ -33,8 +33,8 @@ class FitProblem:
     """Training rows turned into blocks of features once, to be fitted with any penalty.
 
     Rows with equal text and label become one weighted row. Terms that always occur together, as
-    those of one long text do, end up with equal weights, so ``m`` such terms become one feature that
-    is ``sqrt(m)`` times as large. Neither changes the objective.
+    those of one long text do, end up with equal weights, so ``m`` such terms become one feature
+    that is ``sqrt(m)`` times as large. Neither changes the objective.
     """
 
     def __init__(self, rows: DataFrame, settings: TrainingSettings = DEFAULT_SETTINGS):

@@ -111,6 +111,7 @@ def describe_served(spark: SparkSession) -> DataFrame:
     """List each served name's columns, with their types and nulls, as this session finds them."""
 
     def described(name: str) -> DataFrame:
+        listed = run_query(spark, f"DESCRIBE {name}").collect()
         columns = [
             F.struct(
                 F.lit(name).alias("object_name"),
@@ -120,7 +121,7 @@ def describe_served(spark: SparkSession) -> DataFrame:
                 F.count("*").alias("n_rows"),
                 F.count_if(F.isnull(column)).alias("null_values"),
             )
-            for place, (column, data_type, _) in enumerate(run_query(spark, f"DESC {name}").collect())
+            for place, (column, data_type, _) in enumerate(listed)
         ]
         return spark.table(name).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 

@@ -70,7 +70,7 @@ def validate_raw_folder(
 def write_quality_report(
     file_stats: DataFrame, report_folder: str, manifest: DataFrame | None = None
 ) -> str:
-    """Write ``run_at``, ``totals`` and the number of ``unreadable_files``, and list the ``files``."""
+    """Write ``run_at``, ``totals`` and the count of ``unreadable_files``, and list ``files``."""
     entries = file_stats.withColumn("readable", F.lit(True))
     if manifest is not None:
         without_records = manifest.where("file_state IN ('empty', 'unreadable')").selectExpr(

@@ -85,7 +85,8 @@ class Contest:
 
     def changes(self) -> DataFrame:
         """Give the requests that come, with ``n`` of 1, and those that go, with ``n`` of -1."""
-        coming, going = self.winners.withColumn("n", F.lit(1)), self.losers.withColumn("n", F.lit(-1))
+        coming = self.winners.withColumn("n", F.lit(1))
+        going = self.losers.withColumn("n", F.lit(-1))
         return drop_unparseable(coming.unionByName(going))
 
     def outcome(self, stored: DataFrame) -> DataFrame:

@@ -19,9 +19,9 @@ _WINDOW = ["window_start", "window_end"]
 class RecordedPortal:
     """Puts month windows together from logged pages, by the rules of a live pull.
 
-    An answer is sound if its status is 200 and its body one whole array of objects. Of several sound
-    answers to a call the latest counts. A window runs from offset 0 to its first short page, and it
-    is complete if no page between them is missing. ``page_size`` is by default the largest that the
+    An answer is sound if its status is 200 and its body one whole array of objects. The latest
+    sound answer to a call counts. A window runs from offset 0 to its first short page, and it is
+    complete if no page between them is missing. ``page_size`` is by default the largest that the
     log has, which leaves small look-ups out.
     """
 
@@ -38,8 +38,9 @@ class RecordedPortal:
             )
         )
         latest = F.max(F.struct("response_id", F.size("records").alias("length")))
-        last_offset = F.min(F.when(F.col("length") < size, offset)).over(Window.partitionBy(_WINDOW))
-        pages_found = F.count("*").over(Window.partitionBy(_WINDOW))
+        of_window = Window.partitionBy(_WINDOW)
+        last_offset = F.min(F.when(F.col("length") < size, offset)).over(of_window)
+        pages_found = F.count("*").over(of_window)
         self._chosen = checkpointed(
             self._pages.where(F.isnotnull("records"))
             .groupBy(*_WINDOW, offset)

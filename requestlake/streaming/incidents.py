@@ -68,8 +68,8 @@ class IncidentTracker(TableUpdateJob):
             )
         )
         if mark.is_missing_from(self._incidents):
-            files, incidents = self._reopen(new) if self._reports.exists() else ([], self._group(new))
-            self._incidents.replace_files(files, self._incidents.in_key_order(incidents), mark.notes)
+            files, rows = self._reopen(new) if self._reports.exists() else ([], self._group(new))
+            self._incidents.replace_files(files, self._incidents.in_key_order(rows), mark.notes)
         self._reports.append(self._reports.in_key_order(new), mark.notes)
 
     def result(self) -> DataFrame:
@@ -96,10 +96,10 @@ class IncidentTracker(TableUpdateJob):
         reached = nearby.select(*_PLACE, F.struct("slot", "last_slot").alias("span"), every_slot)
         reached = reached.join(broadcast_if_small(reach), slot, "left_semi")
         stale = checkpointed(reached.select(*_PLACE, "span.*").distinct())
-        stale_slots = stale.select(*_PLACE, every_slot)
+        stale_slots = stale.select(*_PLACE, every_slot, F.lit(True).alias("is_stale"))
         earlier = self._reports.read_files(self._reports.files_near(stale_slots))
         sizes = earlier.groupBy(*slot).agg(F.count("*").alias("n"))
-        marked = sizes.join(stale_slots.withColumn("is_stale", F.lit(True)).hint("merge"), slot, "left")
+        marked = sizes.join(stale_slots.hint("merge"), slot, "left")
         reopened = Lookup(marked, slot, F.col("is_stale")).attach(earlier, ["unique_key"])
 
         untouched = nearby.join(broadcast_if_small(stale.select(*slot)), slot, "left_anti")

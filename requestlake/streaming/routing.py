@@ -100,7 +100,8 @@ class AgreementTracker(TableUpdateJob):
 
     def _completed_pairs(self, new: DataFrame) -> DataFrame:
         def requests(rows: DataFrame) -> DataFrame:
-            return rows.where("side = 'request'").select("unique_key", "created_month", "agency", "n")
+            columns = "unique_key", "created_month", "agency", "n"
+            return rows.where("side = 'request'").select(*columns)
 
         def predictions(rows: DataFrame) -> DataFrame:
             columns = "unique_key", "model_file", "predicted_agency", F.col("n").alias("copies")

@@ -23,7 +23,10 @@ SQL_OF = {name: name for name in QUERIES if name in SQL_FILES} | {
     "stream_validation": "clean_requests",
     "stream_drift_alerts": "drift_alerts",
 }
-OPEN_COLUMNS = {"ingest_trailing_year_job": ["source_file"], "clean_layer_upkeep_job": ["data_files"]}
+OPEN_COLUMNS = {
+    "ingest_trailing_year_job": ["source_file"],
+    "clean_layer_upkeep_job": ["data_files"],
+}
 # Sessions share one catalog, so the queries that publish names in it take turns.
 TURNS = {"serving_job": Lock()}
 

@@ -178,7 +178,8 @@ def test_degenerate_training_data_still_gives_a_model(spark, rows, wanted):
 def test_shuffled_weights_take_the_same_steps_as_broadcast_ones(spark):
     examples, few_steps = labelled(spark, invented_rows("ABC")), TrainingSettings(max_iterations=4)
     broadcast = tuples(fit_classifier(examples, few_steps).weight_table())
-    with configured(spark, {**SOLVERS["sharded"], **AS_IF_LARGE, "spark.sql.shuffle.partitions": "3"}):
+    three_blocks = {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "3"}
+    with configured(spark, SOLVERS["sharded"] | three_blocks):
         shuffled = tuples(fit_classifier(examples, few_steps).weight_table())
     assert shuffled == [pytest.approx(row, abs=1e-9) for row in broadcast]
 

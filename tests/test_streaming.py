@@ -6,7 +6,6 @@ from datetime import datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from requestlake.errors import NoModelError
 from requestlake.frames import local_frame
@@ -115,8 +114,9 @@ def test_streamed_rows_join_the_pulled_ones_of_the_same_lake(spark, tmp_path):
         job = ContinuousIngest(spark, lake.root)
         job.catch_up(inbox.deliver(*PORTAL, arrow_table(rows, PORTAL_SCHEMA)))
 
-    requests = tuples(lake.validate(RAW_PULLED_AT).requests, "file_month", "unique_key", "source_pos")
-    assert requests == [("202501", "3", 3), ("202501", "8", 0), ("202502", "4", 3)]
+    requests = lake.validate(RAW_PULLED_AT).requests
+    found = tuples(requests, "file_month", "unique_key", "source_pos")
+    assert found == [("202501", "3", 3), ("202501", "8", 0), ("202502", "4", 3)]
     assert list(job.layer.manifest()) == ["202501"]
 
 
@@ -128,20 +128,27 @@ def dated_records(spark, keys_and_days, file_stamp):
         month, time = f"{created:%Y%m}", created.isoformat(timespec="milliseconds")
         lineage = {"file_month": month, "source_file": f"311_{month}_{file_stamp}.json"}
         records.append({"unique_key": key, "created_date": time, **lineage})
-    portal = {"row_id": F.col("source_pos"), "updated_at": F.col("created_date").cast("timestamp_ntz")}
-    return raw_frame(spark, *records).withColumns(portal)
+    portal = "source_pos AS row_id", "CAST(created_date AS timestamp_ntz) AS updated_at"
+    return raw_frame(spark, *records).selectExpr("*", *portal)
 
 
 @pytest.mark.parametrize(
     "job_type",
-    [ContinuousValidation, StatusTracker, DriftWatch, DailyVolume, AgreementTracker, IncidentTracker],
+    [
+        ContinuousValidation,
+        StatusTracker,
+        DriftWatch,
+        DailyVolume,
+        AgreementTracker,
+        IncidentTracker,
+    ],
 )
 def test_a_small_batch_reads_and_rewrites_few_files(spark, folder, monkeypatch, job_type):
     def batch(keys_and_days, file_stamp):
         rows = dated_records(spark, keys_and_days, file_stamp)
         if job_type is AgreementTracker:
-            guesses = rows.selectExpr("unique_key", "agency AS predicted_agency", "'m' AS model_file")
-            return requests_and_predictions(rows, guesses)
+            guess = "unique_key", "agency AS predicted_agency", "'m' AS model_file"
+            return requests_and_predictions(rows, rows.selectExpr(*guess))
         if job_type is IncidentTracker:
             return rows.selectExpr("*", "updated_at AS created", "'LEAK' AS complaint_type_norm")
         return rows if job_type is StatusTracker else rows.drop("row_id", "updated_at")
@@ -153,10 +160,14 @@ def test_a_small_batch_reads_and_rewrites_few_files(spark, folder, monkeypatch,
     with configured(spark, {"spark.sql.files.maxRecordsPerFile": "20"}):
         job.absorb(batch([("", 100), *history], "b"), BatchMark(0))
     before, read, read_files = all_files(), set(), VersionedTable.read_files
-    monkeypatch.setattr(
-        VersionedTable, "read_files", lambda table, names: read.update(names) or read_files(table, names)
-    )
-    job.absorb(batch([("", 100), ("0150", 45), *((f"200{n}", 360) for n in range(8))], "a"), BatchMark(1))
+
+    def watched(table, names):
+        read.update(names)
+        return read_files(table, names)
+
+    monkeypatch.setattr(VersionedTable, "read_files", watched)
+    ten_rows = [("", 100), ("0150", 45), *((f"200{n}", 360) for n in range(8))]
+    job.absorb(batch(ten_rows, "a"), BatchMark(1))
     assert len(before) > 60
     assert 0 < len(read & before) <= 10
     assert len(before - all_files()) <= 4

@@ -79,7 +79,7 @@ def test_compacting_keeps_the_rows_in_fewer_files(table, rows):
     assert len(table.read().inputFiles()) == 2
 
 
-def test_a_new_reader_needs_only_the_versions_since_the_last_listing(spark, folder, rows, monkeypatch):
+def test_a_new_reader_starts_from_the_last_listing(spark, folder, rows, monkeypatch):
     monkeypatch.setattr(tables, "_VERSIONS_PER_LISTING", 3)
     writer = VersionedTable(spark, folder, SCHEMA, ("part",))
     for n in range(8):
@@ -105,7 +105,8 @@ def test_scratch_tables_go_with_their_block_even_after_an_error(spark, rows):
         paths = [Path(name.removeprefix("file:")) for name in stored.inputFiles()]
         assert tuples(stored) == [("a", 1, "01")] and paths[0].exists()
         raise ZeroDivisionError
-    assert not paths[0].parent.parent.exists() and Path(shared_folder(spark).removeprefix("file:")).exists()
+    assert not paths[0].parent.parent.exists()
+    assert Path(shared_folder(spark).removeprefix("file:")).exists()
 
 
 def test_bucketed_tables_join_without_a_shuffle_also_under_a_new_catalog(spark, folder, rows):

@@ -130,7 +130,7 @@ def test_a_real_folder_is_validated_and_left_untouched(spark, tmp_path):
     assert tuples(run.requests, "unique_key", "closed_date", "source_pos") == [("5", None, 0)]
     report = read_report(run.report_path)
     assert report["unreadable_files"] == 1
-    listed = [(entry["source_file"], entry["rows_in"], entry["readable"]) for entry in report["files"]]
+    listed = [(file["source_file"], file["rows_in"], file["readable"]) for file in report["files"]]
     assert listed == list(zip(files, (1, 0, 0), (True, True, False), strict=True))
     assert fingerprints(raw) == before
 
@@ -148,7 +148,8 @@ def test_a_report_has_one_layout_at_every_size(spark, folder, files):
 
 def test_validating_one_month_leaves_the_others_and_their_keys(spark, folder):
     def validate(*records):
-        run = run_validation(raw_frame(spark, *records), f"{folder}/clean", f"{folder}/reports", NOW)
+        raw = raw_frame(spark, *records)
+        run = run_validation(raw, f"{folder}/clean", f"{folder}/reports", NOW)
         return tuples(run.requests, "file_month", "unique_key")
 
     def record(month, key, **fields):

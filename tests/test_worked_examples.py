@@ -118,7 +118,8 @@ def test_late_means_over_a_day_and_missed_means_from_the_second(run):
         for delay in (-2, 24, 47.5, 48)
     ]
     rows.append({"created_date": "junk", "published_at": last_day})
-    assert run("late_arrival_profile", portal_requests=rows) == [("202503", None, 4, 2, 1, 29.375, 48)]
+    profile = run("late_arrival_profile", portal_requests=rows)
+    assert profile == [("202503", None, 4, 2, 1, 29.375, 48)]
 
 
 def test_the_field_profile_counts_values_as_written(run):
@@ -179,8 +180,8 @@ def test_a_backfill_is_cut_at_month_starts_and_keeps_its_own_ends(run):
     bounds = [(noon, end), (end, noon), (noon, noon), (None, end)]
     ranges = [{"range_id": n, "range_start": a, "range_end": b} for n, (a, b) in enumerate(bounds)]
     times = [at(30, 12, -1), at(30, 12), at(31), at(31), at(61), "2025-04-31T00:00:00.000"]
-    portal = [{"created_date": time} for time in times]
-    assert run("backfill_plan", {"file_month": "202504"}, pull_ranges=ranges, portal_requests=portal) == [
+    tables = {"pull_ranges": ranges, "portal_requests": [{"created_date": time} for time in times]}
+    assert run("backfill_plan", {"file_month": "202504"}, **tables) == [
         (0, "202503", noon, april, False, 1, 1),
         (0, "202504", april, end, True, 2, 1),
     ]
@@ -189,7 +190,8 @@ def test_a_backfill_is_cut_at_month_starts_and_keeps_its_own_ends(run):
 def test_the_cube_tells_a_subtotal_from_a_null_agency(run):
     records = lasting(at(), at(1), unique_key="a"), lasting(at(), agency=None, latitude=None)
     stored = predictions("m2", a="ROAD") + predictions("m1", a="PARK")
-    assert run("request_summary_cube", *records, past_predictions=stored, where="rolled_up > 4") == [
+    cube = run("request_summary_cube", *records, past_predictions=stored, where="rolled_up > 4")
+    assert cube == [
         (5, None, "NORTH", None, 2, 1, 1, 1),
         (6, None, None, None, 1, 0, 1, 0),
         (6, None, None, "ROAD", 1, 1, 0, 1),
@@ -230,7 +232,8 @@ def test_review_needs_a_known_agency_and_a_confident_other_one(run):
 
 def test_coverage_counts_every_occurrence_of_an_unknown_term(run):
     records = ({"complaint_type": text, "descriptor": None} for text in ("leak odd odd", "odd", ""))
-    assert run("vocabulary_coverage", *records, **model(leak=[0.0, 1.0])) == [("202501", 3, 6, 5, 3, 2)]
+    coverage = run("vocabulary_coverage", *records, **model(leak=[0.0, 1.0]))
+    assert coverage == [("202501", 3, 6, 5, 3, 2)]
 
 
 def test_boroughs_drift_against_the_cutoff_of_the_whole_city(run):
@@ -264,7 +267,8 @@ def test_a_change_of_exactly_a_quarter_alerts(run):
 
 def test_the_trailing_rate_pools_thirty_calendar_days(run):
     records = [lasting(at(0), latitude=None), *[lasting(at(29))] * 3, lasting(at(60))]
-    chosen = "flag_name = 'flag_missing_coords' AND datediff(created_day, '2025-03-01') IN (0, 29, 30, 59)"
+    days = "datediff(created_day, '2025-03-01') IN (0, 29, 30, 59)"
+    chosen = f"flag_name = 'flag_missing_coords' AND {days}"
     assert [row[2:] for row in run("quality_daily_series", *records, where=chosen)] == [
         (1, 1, 100.0, 100.0),
         (3, 0, 0.0, 25.0),
@@ -275,7 +279,8 @@ def test_the_trailing_rate_pools_thirty_calendar_days(run):
 
 def test_ages_round_halves_away_from_zero(run):
     now = (datetime(2025, 7, 23) - START).days
-    records = lasting(at(now, -3), agency=None), lasting(at(now, 3), agency=""), lasting(at(), agency="")
+    times = [(None, at(now, -3)), ("", at(now, 3)), ("", at())]
+    records = (lasting(time, agency=agency) for agency, time in times)
     assert [(*row[:3], row[4]) for row in run("freshness_by_agency", *records)] == [
         ("agency", None, 1, 0.13),
         ("agency", "", 2, -0.13),
