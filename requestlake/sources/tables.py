@@ -10,7 +10,7 @@ from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -280,11 +280,20 @@ class BucketedTable(VersionedTable):
         for folder in {_parent(name) for name in self._unused()}:
             self._spark.sql(f"DROP TABLE IF EXISTS {_catalog_name(folder)}")
 
+    def in_buckets(self, rows: DataFrame) -> DataFrame:
+        """Check that keys are unique, which leaves each bucket in one task and so in one file.
+
+        Unlike a repartition, this costs no shuffle if the rows already lie by key.
+        """
+        is_unique = F.count("*").over(Window.partitionBy(self._bucket_key)) == 1
+        fault = F.assert_true(is_unique, f"A {self._bucket_key} is repeated.")
+        return rows.withColumn("_fault", fault).where(F.isnull("_fault")).drop("_fault")
+
     def _save(self, rows: DataFrame, write: str) -> dict[str, int]:
         settings, folder, key = self._spark.conf, f"data/{write}", self._bucket_key
         adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
         buckets = int(adaptive or settings.get("spark.sql.shuffle.partitions"))
-        writer = rows.repartition(buckets, key).write.format(self._format)
+        writer = self.in_buckets(rows).write.format(self._format)
         writer.bucketBy(buckets, key).sortBy(key).saveAsTable(
             _catalog_name(folder), path=self._root.own_child(folder)
         )

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from requestlake.operators.joins import Lookup
 from requestlake.operators.numbering import number_rows
+from requestlake.operators.scoring import predict_requests
 from requestlake.queries import ingestion, serving, validation
+from requestlake.queries.dataset import Dataset
+from requestlake.sources.served import ServedTables
 from tests.support import physical_plan, tuples
 
 
@@ -36,6 +39,13 @@ def test_predictions_are_joined_on_the_partitioning_that_validation_left(spark,
     assert plan.count("Exchange hashpartitioning(unique_key") == 2
 
 
+def test_scoring_the_served_requests_keeps_their_buckets(spark, tiny, folder):
+    data, table = Dataset(spark, tiny), ServedTables(spark, folder).requests
+    table.overwrite(data.clean())
+    predictions = predict_requests(table.read(), data.models().latest())
+    assert "Exchange hashpartitioning" not in physical_plan(table.in_buckets(predictions))
+
+
 def test_each_landed_file_is_parsed_once(spark, tiny):
     assert physical_plan(ingestion.read_raw_files(spark, tiny)).count("from_json") == 1
 

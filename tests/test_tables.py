@@ -118,6 +118,9 @@ def test_bucketed_tables_join_without_a_shuffle_also_under_a_new_catalog(spark,
     joined = left.read().join(right.read().hint("merge"), "key")
     assert "Exchange" not in physical_plan(joined)
     assert joined.count() == 20
+    assert len(left.files()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with pytest.raises(PySparkException, match="key is repeated"):
+        left.overwrite(rows(("a", 1, "l"), ("a", 2, "l")))
 
 
 def test_a_name_is_published_only_once(spark, folder):
