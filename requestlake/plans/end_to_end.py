@@ -15,18 +15,13 @@ from requestlake.plans.enrich import EnrichmentRun, run_enrichment
 from requestlake.plans.ingest import SAMPLE_SIZE, ingest_trailing_year, pull_recent_sample
 from requestlake.plans.monitor import MonitorRun, run_monitor
 from requestlake.plans.serve import ServingRun, answer, open_served, run_serving
-from requestlake.plans.validate import (
-    ValidationRun,
-    maintain_clean_layer,
-    run_validation,
-    validate_raw_folder,
-)
+from requestlake.plans.validate import ValidationRun, maintain_clean_layer, run_validation
 from requestlake.sources.clean_layer import CleanLayer
-from requestlake.sources.landed_files import read_folder
 from requestlake.sources.models import ModelFolder
 from requestlake.sources.portal import Portal
 from requestlake.sources.raw_layer import RawLayer
 from requestlake.sources.served import ServedTables
+from requestlake.sources.split_files import read_split_folder
 
 
 @dataclass(frozen=True)
@@ -62,7 +57,8 @@ class Lake:
         """Rebuild the clean months that the raw layer has, or a folder of JSON array files."""
         arguments = self.folder("clean"), self.folder("reports"), now, self.rules
         if json_folder is not None:
-            return validate_raw_folder(read_folder(self.spark, json_folder), *arguments)
+            records, manifest = read_split_folder(self.spark, json_folder)
+            return run_validation(records, *arguments, manifest)
         raw = RawLayer(self.spark, self.folder("raw"))
         if not raw.exists():
             raise NoDataError(f"Nothing has landed in {self.folder('raw')} yet.")

@@ -41,14 +41,14 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
 
 
-def file_records(parsed_files: DataFrame) -> DataFrame:
+def file_records(parsed_files: DataFrame, first_position: Column | int = 0) -> DataFrame:
     """Give one raw record per array element, with its file and its position in it."""
     # Exploding the bare column would make Spark add a filter that parses every body again.
     elements = F.posexplode(F.coalesce("parsed", F.array())).alias("source_pos", "record")
-    return parsed_files.select("file_month", "file_name", elements).select(
+    return parsed_files.select("*", elements).select(
         "file_month",
         F.col("file_name").alias("source_file"),
-        F.col("source_pos").cast("long"),
+        (F.col("source_pos").cast("long") + first_position).alias("source_pos"),
         "record.*",
     )
 

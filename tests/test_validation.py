@@ -23,8 +23,23 @@ from requestlake.plans.validate import (
 from requestlake.queries.dataset import Dataset
 from requestlake.schemas import FLAGS, PORTAL_SCHEMA, REQUEST_FIELDS
 from requestlake.sources.clean_layer import CleanLayer
-from requestlake.sources.landed_files import read_folder
-from tests.support import SOUND_RECORD, dicts, fingerprints, frame, raw_frame, read_report, tuples
+from requestlake.sources.landed_files import (
+    file_manifest,
+    file_records,
+    parse_files,
+    read_folder,
+)
+from requestlake.sources.split_files import read_split_folder
+from tests.support import (
+    SOUND_RECORD,
+    configured,
+    dicts,
+    fingerprints,
+    frame,
+    raw_frame,
+    read_report,
+    tuples,
+)
 
 NOW = datetime(2025, 6, 1)
 
@@ -135,6 +150,31 @@ def test_a_real_folder_is_validated_and_left_untouched(spark, tmp_path):
     assert fingerprints(raw) == before
 
 
+def test_files_cut_over_many_tasks_read_as_if_whole(spark, tmp_path):
+    records = [{**SOUND_RECORD, "unique_key": n, "geo": {"x": n}, "tags": [n]} for n in range(200)]
+    pretty = json.dumps(records, indent=2)
+    layouts = [pretty, f"\n{pretty}\n", json.dumps(records), json.dumps(records, indent=1), "[]"]
+    # Deliberately broken files, made up for the test.
+    cut = pretty.rindex("\n  },")
+    broken = [pretty[: cut + more] for more in (-9, 0, 4, 5, 6)]
+    broken += [f"{pretty[:-2]},\n]", pretty[1:], pretty * 2, f"{pretty}\n  }},", f"{pretty} junk"]
+    broken += [pretty.replace("\n  },", "\n  },[", 1), pretty.replace('"x": 9\n', '"x": \n')]
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    for number, body in enumerate(layouts + broken):
+        (raw / f"311_202501_{number:02}.json").write_text(body)
+
+    whole = parse_files(read_folder(spark, str(raw)))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "30k"}):
+        found, states = read_split_folder(spark, str(raw))
+    assert tuples(found) == tuples(file_records(whole))
+    assert tuples(states) == tuples(file_manifest(whole), "file_name", "file_state")
+
+    run = Lake(spark, tmp_path / "lake").validate(NOW, json_folder=str(raw))
+    assert run.requests.count() == len(records)
+    assert read_report(run.report_path)["unreadable_files"] == len(broken)
+
+
 @pytest.mark.parametrize("files", [0, 3, 50_000])
 def test_a_report_has_one_layout_at_every_size(spark, folder, files):
     names = F.explode(F.slice(F.sequence(F.lit(0), F.lit(files)), 1, files).cast("array<string>"))
