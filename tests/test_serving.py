@@ -181,7 +181,8 @@ def test_a_run_that_stopped_half_way_ends_with_every_row_once(spark, data, tiny,
         for name, rows in wanted.items():
             assert month[name] == sum(row["file_month"] == month["file_month"] for row in rows)
     assert sum(month["rows_right"] for month in months) > 0.9 * len(usable)
-    kinds = [path.name.split("_")[0] for path in sorted(Path(lake.folder("reports")).iterdir())]
+    reports = sorted(Path(lake.folder("reports")).glob("*.json"))
+    kinds = [path.name.split("_")[0] for path in reports]
     assert kinds == ["enrichment", "observability", "quality", "quality"]
 
 
