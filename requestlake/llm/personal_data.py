@@ -6,13 +6,17 @@ term's *disclosure*: 0 if they are independent, and 1 if the term occurs nowhere
 """
 
 import re
+import string
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from itertools import chain
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from requestlake.frames import spare_name
 from requestlake.functions import evaluate_once
 from requestlake.llm.documents import attach_findings, row_key, text_key, text_of
 from requestlake.llm.spans import located_matches, replace_spans, span, span_texts
@@ -20,7 +24,7 @@ from requestlake.operators.joins import HotKeys
 from requestlake.scratch import Scratch
 from requestlake.session import checkpointed
 
-TERM = r"[a-zA-Z\p{L}\p{M}\p{N}]+"
+TERM = r"[\p{L}\p{M}\p{N}]+"
 REMOVED = "[REMOVED]"
 
 _SPAN_TYPE = "struct<start:int,rank:int,end:int,kind:string,value:string,replacement:string>"
@@ -29,13 +33,13 @@ _SPAN_TYPE = "struct<start:int,rank:int,end:int,kind:string,value:string,replace
 class Kind(NamedTuple):
     """A kind of protected entity: the matches of a Java ``pattern`` that pass ``is_valid``.
 
-    ``cue`` is a cheaper pattern that every such match contains.
+    Every such match contains one of the ``cues``, which are cheaper to look for.
     """
 
     name: str
     pattern: str
     is_valid: Callable[[Column], Column] = F.isnotnull
-    cue: str = ""
+    cues: Sequence[str] = ("",)
 
 
 def _digits(value: Column) -> Column:
@@ -68,11 +72,11 @@ IDENTIFIERS = (
     Kind(
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        cue="@",
+        cues="@",
     ),
-    Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_address, cue=r"[0-9]\."),
-    Kind("card", r"[0-9](?:[ -]?[0-9])++", _is_card),
-    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
+    Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_address, cues=string.digits),
+    Kind("card", r"[0-9](?:[ -]?[0-9])++", _is_card, cues=string.digits),
+    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, cues="+"),
 )
 
 
@@ -110,25 +114,29 @@ def sanitize(docs: DataFrame, protection: Protection = Protection()) -> DataFram
     """
     with Scratch(docs.sparkSession) as scratch:
         revealing = checkpointed(_revealing_terms(docs, protection, scratch))
+    replacements = spare_name("replacements", docs)
 
     def with_terms(mentions: Column) -> Column:
         def as_span(match: Column) -> Column:
-            replacement = F.try_element_at("spans", F.lower(match["value"]))
+            replacement = F.try_element_at(replacements, F.lower(match["value"]))
             return _span(match, len(protection.kinds), "term", replacement)
 
         words = F.transform(located_matches(_blanked(mentions), TERM), as_span)
         terms = F.filter(words, lambda word: word["replacement"].isNotNull())
-        return F.when(F.isnull("spans"), mentions).otherwise(F.sort_array(F.concat(mentions, terms)))
+        both = F.sort_array(F.concat(mentions, terms))
+        return F.when(F.isnull(replacements), mentions).otherwise(both)
 
     spans = F.transform(
         evaluate_once(_mentions(protection.kinds), with_terms),
         lambda s: F.struct(*(s[f].alias(f) for f in ("kind", "start", "end", "replacement"))),
     )
     sanitized = replace_spans(text_of(), F.col("spans"), lambda part: part["replacement"])
+    is_clean = F.size("spans") == 0
     return (
-        attach_findings(docs, revealing.withColumnRenamed("replacements", "spans"))
+        attach_findings(docs, revealing.withColumnRenamed("replacements", replacements))
         .withColumn("spans", spans)
-        .withColumn("sanitized_text", F.when(F.size("spans") > 0, sanitized).otherwise(F.col("text")))
+        .withColumn("sanitized_text", F.when(is_clean, F.col("text")).otherwise(sanitized))
+        .drop(replacements)
     )
 
 
@@ -193,8 +201,10 @@ def _disclosures(
 
     def forms(terms: Column) -> Column:
         def with_broader(own: Column) -> Column:
-            broader = F.array_distinct(F.transform(own, lambda term: _broader(term, protection)))
-            return F.array_union(own, F.array_compact(broader))
+            return evaluate_once(
+                F.array_compact(F.transform(own, lambda term: _broader(term, protection))),
+                lambda more: F.when(F.size(more) > 0, F.array_union(own, more)).otherwise(own),
+            )
 
         return F.explode(evaluate_once(terms, with_broader)).alias("form")
 
@@ -221,8 +231,9 @@ def _mentions(kinds: Sequence[Kind]) -> Column:
     """Give the ordered spans of a document's entities."""
 
     def of_kind(text: Column, rank: int, kind: Kind) -> Column:
-        searched = F.when(text.rlike(kind.cue), text)
-        valid = F.filter(located_matches(searched, kind.pattern), lambda m: kind.is_valid(m["value"]))
+        searched = F.when(reduce(or_, map(text.contains, kind.cues)), text)
+        matches = located_matches(searched, kind.pattern)
+        valid = F.filter(matches, lambda match: kind.is_valid(match["value"]))
         label = F.lit(f"[{kind.name.upper()}]")
         return F.transform(valid, lambda match: _span(match, rank, kind.name, label))
 
