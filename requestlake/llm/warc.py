@@ -90,7 +90,7 @@ def record_bytes(end: bytes = RECORD_END) -> Column:
 
 
 def write_warc_files(records: DataFrame, path: str, records_per_file: int = 10_000) -> None:
-    """Write gzip-compressed WARC files into a new folder, through Spark's own commit protocol."""
+    """Write gzip-compressed WARC files into a new folder. Spark commits and names the files."""
     writer = records.select(record_bytes(end=b"").cast("string")).write
     writer = writer.option("maxRecordsPerFile", records_per_file)
     writer.text(path, compression="gzip", lineSep=RECORD_END.decode())
