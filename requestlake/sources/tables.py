@@ -5,7 +5,7 @@ import math
 import uuid
 from bisect import bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Container, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -192,10 +192,11 @@ class VersionedTable:
             tasks = math.ceil(sum(self._files[name].size for name in due) / target)
             self.replace_files(due, self.in_key_order(self.read_files(due), tasks))
 
-    def expire(self) -> None:
-        """Remove the replaced files that this run wrote. DataFrames read earlier may then fail."""
+    def expire(self, only: Container[str] | None = None) -> None:
+        """Remove those ``unused_files`` that this run wrote. Earlier DataFrames may then fail."""
         for name in self._unused():
-            self._root.remove_if_own(name)
+            if only is None or self._root.child(name) in only:
+                self._root.remove_if_own(name)
 
     def unused_files(self) -> list[str]:
         """List files that the current table does not use, as input to a retention policy."""

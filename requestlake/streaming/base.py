@@ -9,6 +9,8 @@ from requestlake.sources.tables import VersionedTable
 
 # A running job merges a partition's small files whenever it has this many.
 SMALL_FILES_PER_COMPACTION = 64
+# It removes a file that it wrote and replaced once readers have had this many batches to finish.
+BATCHES_PER_SWEEP = 100
 
 
 class StreamJob(ABC):
@@ -59,6 +61,7 @@ class TableUpdateJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.tables: list[VersionedTable] = []
+        self._replaced: set[str] = set()
 
     @abstractmethod
     def absorb(self, batch: DataFrame, mark: BatchMark) -> None:
@@ -67,6 +70,8 @@ class TableUpdateJob(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         def handle(batch: DataFrame, batch_id: int) -> None:
             self.compact(SMALL_FILES_PER_COMPACTION)
+            if (batch_id + 1) % BATCHES_PER_SWEEP == 0:
+                self._sweep()
             self.absorb(batch, BatchMark(batch_id))
 
         return stream.writeStream.foreachBatch(handle)
@@ -81,3 +86,8 @@ class TableUpdateJob(StreamJob):
         table = VersionedTable(self.spark, f"{self.folder}/{name}", schema, partition_by, **keys)
         self.tables.append(table)
         return table
+
+    def _sweep(self) -> None:
+        for table in self.tables:
+            table.expire(only=self._replaced)
+        self._replaced = {path for table in self.tables for path in table.unused_files()}

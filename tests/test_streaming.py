@@ -173,12 +173,14 @@ def test_a_small_batch_reads_and_rewrites_few_files(spark, folder, monkeypatch,
     assert len(before - all_files()) <= 4
 
 
-def test_a_running_job_merges_its_small_files(spark, folder, monkeypatch):
+def test_a_running_job_merges_small_files_and_sweeps_old_ones(spark, folder, monkeypatch):
     monkeypatch.setattr(base, "SMALL_FILES_PER_COMPACTION", 2)
+    monkeypatch.setattr(base, "BATCHES_PER_SWEEP", 1)
     job = StatusTracker(spark, folder)
     rows = dated_records(spark, [(str(n), n * 31) for n in range(4)], "a")
     assert replay_by_month(job, rows, deliveries=4).count() == 4
     assert (job.tables[0].notes(), len(job.tables[0].files())) == ({"batch_id": 3}, 2)
+    assert len(job.tables[0].unused_files()) == 2
 
 
 def test_an_earlier_record_displaces_a_row_and_a_later_copy_rewrites_nothing(spark, folder):
