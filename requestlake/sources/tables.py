@@ -181,13 +181,19 @@ class VersionedTable:
             rows = resolve(self.read_files(touched).unionByName(rows))
         self.replace_files(touched, self.in_key_order(rows), notes)
 
-    def compact(self, least_files: int = 2) -> None:
-        """Merge the small files of each partition that has ``least_files`` of them or more."""
+    def compact(self, least_files: int = 2, with_neighbors: bool = False) -> None:
+        """Merge the small files of each partition that has ``least_files`` of them or more.
+
+        ``with_neighbors`` takes in the files near their keys. Otherwise a few stray keys in every
+        batch would, in time, leave all files with ranges that overlap.
+        """
         target, small = FILE_BYTES.value(self._spark), defaultdict(list)
         for name in self.files():
             if self._files[name].size < target / 4:
                 small[_partition(name)].append(name)
         due = [name for names in small.values() if len(names) >= least_files for name in names]
+        if due and with_neighbors and self._key:
+            due = sorted({*due, *self.files_near(self.read_files(due))})
         if due:
             tasks = math.ceil(sum(self._files[name].size for name in due) / target)
             self.replace_files(due, self.in_key_order(self.read_files(due), tasks))

@@ -79,7 +79,7 @@ class TableUpdateJob(StreamJob):
     def compact(self, least_files: int = 2) -> None:
         """Merge the small files that batches leave. A running job does this between its batches."""
         for table in self.tables:
-            table.compact(least_files)
+            table.compact(least_files, with_neighbors=True)
 
     def open_table(self, name: str, schema: str, *partition_by: str, **keys: str) -> VersionedTable:
         """Add a table in the job's folder to its ``tables``."""

@@ -15,7 +15,7 @@ from requestlake.sources import files as folders
 from requestlake.sources import tables
 from requestlake.sources.files import Folder
 from requestlake.sources.tables import BucketedTable, VersionedTable
-from tests.support import fingerprints, physical_plan, tuples
+from tests.support import configured, fingerprints, physical_plan, tuples
 
 SCHEMA = "key string, value int, part string"
 
@@ -79,6 +79,17 @@ def test_compacting_keeps_the_rows_in_fewer_files(table, rows):
     assert len(table.read().inputFiles()) == 2
 
 
+def test_stray_keys_do_not_leave_every_compacted_file_wide(spark, folder, rows):
+    table = VersionedTable(spark, folder, SCHEMA, key="key")
+    with configured(spark, {tables.FILE_BYTES.name: "12000"}):
+        for batch in range(8):
+            keys = ["", *(f"{batch}{n:03}" for n in range(150))]
+            table.append(rows(*((key, n, "x") for n, key in enumerate(keys))).coalesce(1))
+            table.compact(with_neighbors=True)
+    assert len(table.files_within([("0001", "0001")])) == 1
+    assert table.read().count() == 8 * 151
+
+
 def test_a_new_reader_starts_from_the_last_listing(spark, folder, rows, monkeypatch):
     monkeypatch.setattr(tables, "_VERSIONS_PER_LISTING", 3)
     writer = VersionedTable(spark, folder, SCHEMA, ("part",))
