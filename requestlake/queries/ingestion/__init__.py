@@ -1,5 +1,6 @@
 """Getting requests out of the portal and into the raw layer."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,8 @@ SLICE_COLUMNS = (
     "borough",
 )
 
+logger = logging.getLogger(__name__)
+
 
 def source_slice(
     spark: SparkSession,
@@ -108,7 +111,9 @@ def live_portal_pull(spark: SparkSession, folder: str) -> DataFrame:
     portal = RecordedPortal(Dataset(spark, folder).table("portal_responses"))
     raw_folder, (start, end) = new_run_folder(spark), windows.trailing_range(PORTAL_READ_AT)
     failed = portal.incomplete(windows.list_month_windows(spark, start, end))
-    ingest_range(portal, raw_folder, start, min((window.start for window in failed), default=end))
+    if failed:
+        logger.warning("Stopping before %s, of which a page never came", failed[0].file_month)
+    ingest_range(portal, raw_folder, start, failed[0].start if failed else end)
     return RawLayer(spark, raw_folder).records().drop("source_file")
 
 

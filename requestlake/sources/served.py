@@ -1,5 +1,6 @@
 """The tables that analysts query."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from requestlake.schemas import PREDICTIONS_SCHEMA, REQUESTS_SCHEMA
@@ -46,6 +47,9 @@ class ServedTables:
     def republish(self) -> None:
         """Bring the catalog's names up to date, if it is this folder that they show."""
         catalog = self._spark.catalog
-        name = f"{catalog.currentDatabase()}.requests"
-        if catalog.tableExists(name) and catalog.getTable(name).description == self._origin:
+        try:
+            shown = catalog.getTable(f"{catalog.currentDatabase()}.requests").description
+        except AnalysisException:
+            return
+        if shown == self._origin:
             self.publish()

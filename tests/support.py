@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -154,6 +155,18 @@ def configured(spark, settings):
                 spark.conf.set(name, value)
 
 
+def side_by_side(request, spark, check):
+    """Yield, for a module's fixture, the future of ``check(session, case)`` for each ``case``.
+
+    The selected cases run a few at a time, because each alone leaves most cores idle.
+    """
+    items = (item for item in request.session.items if item.module is request.module)
+    cases = (item.callspec.params["case"] for item in items if "case" in item.fixturenames)
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(check, spark.newSession(), case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 def _sort_key(row):
     floats = [round(value, 6) for value in row if isinstance(value, float)]
     others = [(0,) if value is None or isinstance(value, float) else (1, value) for value in row]

@@ -1,6 +1,5 @@
 """Every query whose result SQL can state, compared with that SQL on DuckDB."""
 
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from pathlib import Path
 from threading import Lock
@@ -9,7 +8,7 @@ import pytest
 
 from requestlake import queries
 from requestlake.queries.catalog import all_queries
-from tests.support import AS_IF_LARGE, assert_same_rows, configured, expected
+from tests.support import AS_IF_LARGE, assert_same_rows, configured, expected, side_by_side
 
 QUERIES = all_queries()
 SQL_FILES = {path.stem for path in Path(queries.__file__).parent.glob("*/*.sql")}
@@ -42,24 +41,17 @@ CASES = [
 ]
 
 
-def compare(spark, name, folder, settings):
-    session = spark.newSession()
-    with configured(session, settings), TURNS.get(name, nullcontext()):
-        result = QUERIES[name](session, folder).drop(*OPEN_COLUMNS.get(name, ()))
-        assert_same_rows(result, expected(folder, SQL_OF[name]))
-
-
 @pytest.fixture(scope="module")
 def comparisons(request, spark, small, awkward):
-    """Start the selected cases a few at a time, because each alone leaves most cores idle."""
     folders = {"small": small, "awkward": awkward}
-    items = (item for item in request.session.items if item.module is request.module)
-    with ThreadPoolExecutor(4) as pool:
-        yield {
-            (name, data, mode): pool.submit(compare, spark, name, folders[data], SETTINGS[mode])
-            for name, data, mode in (item.callspec.params["case"] for item in items)
-        }
-        pool.shutdown(cancel_futures=True)
+
+    def compare(session, case):
+        name, data, mode = case
+        with configured(session, SETTINGS[mode]), TURNS.get(name, nullcontext()):
+            result = QUERIES[name](session, folders[data]).drop(*OPEN_COLUMNS.get(name, ()))
+            assert_same_rows(result, expected(folders[data], SQL_OF[name]))
+
+    yield from side_by_side(request, spark, compare)
 
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)
