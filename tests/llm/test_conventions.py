@@ -14,7 +14,7 @@ from requestlake.llm.repeats import remove_repeats
 from requestlake.llm.secret_scan import find_secrets
 from requestlake.llm.vocabulary import Vocabulary
 from tests.llm.corpora import documents, numbered, prose
-from tests.support import dicts
+from tests.support import dicts, side_by_side
 
 
 def against_one_item(docs):
@@ -35,8 +35,7 @@ OPERATORS = {
 WORK_NAMES = "n row_key _ROW_KEY _set_key _result _replacements _salt size words term a.b".split()
 
 
-@pytest.mark.parametrize("name", OPERATORS)
-def test_empty_tables_clashing_columns_and_stray_bytes(spark, name):
+def check_conventions(spark, name):
     operator = OPERATORS[name]
     empty = operator(documents(spark, []))
     assert dicts(empty) == []
@@ -54,3 +53,13 @@ def test_empty_tables_clashing_columns_and_stray_bytes(spark, name):
 
     untouched = dict.fromkeys(WORK_NAMES, "mine")
     assert results(crowded) == [row | untouched for row in results(operator(docs))]
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    yield from side_by_side(request, spark, check_conventions)
+
+
+@pytest.mark.parametrize("case", OPERATORS)
+def test_empty_tables_clashing_columns_and_stray_bytes(checks, case):
+    checks[case].result()

@@ -8,7 +8,7 @@ from requestlake.llm.near_duplicates import drop_near_duplicates, link_counts, s
 from requestlake.llm.shingles import Similarity
 from requestlake.llm.token_groups import TokenGroupMatrix
 from tests.llm.corpora import ODD_ROWS, documents, edited, numbered, prose, rows_of
-from tests.support import tuples
+from tests.support import AS_IF_LARGE, configured, side_by_side, tuples
 
 
 def brute_force(rows, similarity):
@@ -47,17 +47,27 @@ def tangled_corpus():
     return numbered(*texts) + ODD_ROWS
 
 
-@pytest.mark.parametrize(
-    ("similarity", "group_tokens"),
-    [(Similarity(3, 90), 65_536), (Similarity(3, 90), 500), (Similarity(5, 60), 300)],
-)
-def test_classes_are_the_components_of_all_links(spark, as_if_large, similarity, group_tokens):
-    rows = tangled_corpus()
+def check_classes(spark, case):
+    (similarity, group_tokens), rows = case, tangled_corpus()
+    with configured(spark, AS_IF_LARGE):
+        found = rows_of(similarity_classes(documents(spark, rows), similarity, group_tokens), rows)
     wanted = brute_force(rows, similarity)
-    for row in rows_of(similarity_classes(documents(spark, rows), similarity, group_tokens), rows):
+    for row in found:
         assert (row["n_shingles"], row["component_id"]) == wanted[row["doc_id"], row["text"]][:2]
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    yield from side_by_side(request, spark, check_classes)
+
+
+@pytest.mark.parametrize(
+    "case", [(Similarity(3, 90), 65_536), (Similarity(3, 90), 500), (Similarity(5, 60), 300)]
+)
+def test_classes_are_the_components_of_all_links(checks, case):
+    checks[case].result()
+
+
 def test_every_link_is_counted(spark):
     rows, similarity = tangled_corpus(), Similarity()
     wanted = brute_force(rows, similarity)
