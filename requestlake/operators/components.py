@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from requestlake.operators.joins import HotKeys
+from requestlake.operators.joins import Lookup, join_dimension
 from requestlake.session import checkpointed
 
 
@@ -15,22 +15,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     constant factor on average, so even a long chain takes a logarithmic number of levels. A
     component is named after one of its nodes.
 
-    A node has at most as many followers as links, so its degree tells how far to split it in joins.
+    Leaders are measured before each join: broadcast once they are few, and else hubs are salted.
     """
     links = _both_ways(edges)
     levels = []
     while not (links := checkpointed(links)).isEmpty():
-        degrees = checkpointed(_leaders(links, seed=len(levels)))
-        leaders, hubs = degrees.drop("n"), HotKeys(degrees, ["node"])
-        levels.append((leaders, hubs))
-        links = _between_leaders(links, leaders, hubs)
+        leaders = checkpointed(_leaders(links, seed=len(levels)))
+        levels.append(leaders.drop("n"))
+        links = _between_leaders(links, Lookup(leaders, ["node"]))
 
-    components = links.toDF("node", "component").limit(0)
-    for leaders, hubs in reversed(levels):
+    components = (levels.pop() if levels else links).toDF("node", "component")
+    for leaders in reversed(levels):
         above = components.withColumnRenamed("node", "leader")
-        components = hubs.join(leaders, above, ["leader"], ["node"], "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
+        joined = join_dimension(leaders, above, "leader", spread_by=["node"])
+        component = F.coalesce("component", "leader").alias("component")
+        components = checkpointed(joined.select("node", component))
     return components
 
 
@@ -48,11 +47,8 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     return by_node.agg(best["node"].alias("leader"), F.count("*").alias("n"))
 
 
-def _between_leaders(links: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
-    half_led = hubs.join(links, leaders.toDF("a", "leader_a"), ["a"], ["b"])
-    return (
-        hubs.join(half_led, leaders.toDF("b", "leader_b"), ["b"], ["a"])
-        .where(F.col("leader_a") != F.col("leader_b"))
-        .select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b"))
-        .distinct()
-    )
+def _between_leaders(links: DataFrame, leaders: Lookup) -> DataFrame:
+    # Each pass puts one end's leader in its place and swaps the two ends.
+    for _ in range(2):
+        links = leaders.attach(links.toDF("node", "other"), ["other"]).select("other", "leader")
+    return links.toDF("a", "b").where("a != b").distinct()
