@@ -139,12 +139,12 @@ def _split_pattern(code_points: int) -> str:
     Regex libraries follow different Unicode versions, and disagree on the newest letters. Classes
     that end with the basic plane match several times faster, so most texts use those.
     """
-    everything = "".join(map(chr, range(code_points))).encode(errors="ignore").decode()
+    everything = np.arange(code_points, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
     single_bytes = {bytes([byte]): byte for byte in range(256)}
 
     def ranges(name: str) -> str:
         members = bytes(plain_encoding(f"{name}+", single_bytes).encode_ordinary(everything))
-        points = np.array([ord(member) for member in members.decode()])
+        points = np.frombuffer(members.decode().encode("utf-32-le"), "<u4")
         runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
         return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
 

@@ -15,7 +15,7 @@ from requestlake.llm.documents import row_key, text_key, text_of
 from requestlake.llm.shingles import Similarity, with_prefixes
 from requestlake.llm.token_groups import TokenGroupMatrix
 from requestlake.operators.components import connected_components
-from requestlake.operators.joins import HotKeys, Lookup
+from requestlake.operators.joins import HotKeys, Lookup, join_dimension
 from requestlake.scratch import Scratch
 from requestlake.session import checkpointed
 
@@ -138,7 +138,17 @@ def _labels(matrix: TokenGroupMatrix, scratch: Scratch) -> DataFrame:
     apart = contested.where(F.col("label") != F.col("lead"))
     visits = matrix.visits(matrix.candidate_groups(apart, contested))
     further = links_of(visits.join(first_visits.hint("merge"), ["set_id", "target"], "left_anti"))
-    return labels if further.isEmpty() else connected_components(further.union(labels))
+    return _united(labels, further)
+
+
+def _united(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Merge the components that further links join. Only their labels need to be searched."""
+    for _ in range(2):
+        links = _with_labels(links.toDF("set_id", "other"), labels).select("other", "label")
+    merged = connected_components(links.toDF("a", "b").where("a != b"))
+    renamed = join_dimension(labels, merged.toDF("component", "merged"), "component", ["node"])
+    newly_linked = merged.join(labels.hint("merge"), "node", "left_anti")
+    return renamed.select("node", F.coalesce("merged", "component")).union(newly_linked)
 
 
 def _with_labels(sets: DataFrame, labels: DataFrame) -> DataFrame:

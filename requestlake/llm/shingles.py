@@ -81,11 +81,11 @@ def _commonness(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> np
     """Give for each counter how far it stands out from the typical one, on a log scale."""
     schema = "row int, counts binary"
     counted = map_rows(docs.select(bytes_of()), partial(_count_tokens, similarity), schema)
-    summed = map_rows(counted.repartition("row").sortWithinPartitions("row"), _sum_counts, schema)
-    counts = np.zeros(_COUNTER_SHAPE, np.float32)
+    summed = map_rows(counted.repartition("row").sortWithinPartitions("row"), _to_levels, schema)
+    levels = np.zeros(_COUNTER_SHAPE, np.uint8)
     for row, packed in scratch.store(summed).collect():
-        counts[row] = np.frombuffer(packed, np.float32)
-    return np.log2(1 + np.maximum(counts - np.median(counts), 0)).astype(np.uint8).ravel()
+        levels[row] = np.frombuffer(packed, np.uint8)
+    return levels.ravel()
 
 
 def _count_tokens(similarity: Similarity, texts: Iterator[tuple]) -> Iterator[tuple]:
@@ -97,6 +97,8 @@ def _count_tokens(similarity: Similarity, texts: Iterator[tuple]) -> Iterator[tu
             yield row, values.tobytes()
 
 
-def _sum_counts(rows: Iterator[tuple]) -> Iterator[tuple]:
+def _to_levels(rows: Iterator[tuple]) -> Iterator[tuple]:
     for row, parts in groupby(rows, lambda part: part[0]):
-        yield row, sum(np.frombuffer(packed, np.float32) for _, packed in parts).tobytes()
+        counts = sum(np.frombuffer(packed, np.float32) for _, packed in parts)
+        excess = np.maximum(counts - np.median(counts), 0)
+        yield row, np.log2(1 + excess).astype(np.uint8).tobytes()
