@@ -5,7 +5,8 @@ benchmark window selects the same fingerprint at the same place in it, so none i
 under a third of the k-grams are joined. Hits are extended to whole windows and compared as text.
 """
 
-from functools import partial, reduce
+from collections.abc import Callable
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +19,8 @@ from requestlake.operators.joins import fits_broadcast, join_dimension
 from requestlake.scratch import Scratch
 from requestlake.session import checkpointed
 
-# Letters, digits and everything beyond ASCII. Capitals are folded before this applies.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are made of letters, digits and everything beyond ASCII.
+SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 _PLACE_BITS = 31
 
 
@@ -38,17 +38,15 @@ def find_contamination(
     """
     with Scratch(docs.sparkSession) as scratch:
         windows = scratch.store(_benchmark_windows(benchmark, window_words))
-        hits = _extended_hits(docs, windows, gram_words, scratch)
+        hits = _extended_hits(docs, windows, window_words, gram_words, scratch)
         confirmed = join_dimension(hits, windows, "window", ["row_key", "start"])
         found = checkpointed(_per_document(confirmed))
 
     def or_empty(name: str) -> Column:
         return F.coalesce(name, F.array().cast(found.schema[name].dataType))
 
-    return attach_findings(
-        docs.withColumn("n_words", F.regexp_count(text_of(), F.lit(_WORD_IN_ANY_CASE)).cast("long")),
-        found,
-    ).withColumns(
+    counted = docs.withColumn("n_words", F.size(_words(text_of())).cast("long"))
+    return attach_findings(counted, found).withColumns(
         {
             "hit_windows": or_empty("hit_windows"),
             "item_ids": or_empty("item_ids"),
@@ -62,27 +60,43 @@ def winnow(words: Column, width: int, gram_words: int) -> Column:
     """Give the places, from 0, of the k-grams that the windows of ``width`` words select."""
     k = min(gram_words, width)
 
-    def ranked(bound: Column, place: Column) -> Column:
+    def chained(left: Column, right: Column, covered: int) -> Column:
+        return F.shiftleft(left, covered).bitwiseXOR(right)
+
+    def placed(gram: Column, place: Column) -> Column:
         # With its place in the low bits, the least value is the leftmost of the least hashes.
-        return F.shiftleft(_gram_hash(bound, place, k), _PLACE_BITS).bitwiseOR(place)
+        return F.shiftleft(gram, _PLACE_BITS + 1).bitwiseOR(place)
 
-    def minima(grams: Column) -> Column:
-        if k == width:
-            return grams
-        starts = F.sequence(F.lit(0), F.size(grams) - (width - k + 1))
-        return F.transform(starts, lambda i: F.least(*(grams[i + j] for j in range(width - k + 1))))
+    def smaller(left: Column, right: Column, _: int) -> Column:
+        return F.least(left, right)
 
     def selected(bound: Column) -> Column:
-        grams = F.transform(F.sequence(F.lit(0), F.size(bound) - k), lambda i: ranked(bound, i))
-        least = F.array_distinct(evaluate_once(grams, minima))
+        grams = _fold_windows(F.transform(bound, lambda word: F.crc32(word)), k, chained)
+        least = F.array_distinct(_fold_windows(F.transform(grams, placed), width - k + 1, smaller))
         places = F.transform(least, lambda gram: gram.bitwiseAND(2**_PLACE_BITS - 1).cast("int"))
-        return F.when(F.size(bound) >= width, places)
+        every_place = F.sequence(F.lit(0), F.size(bound) - k)
+        return F.when(F.size(bound) >= width, places if k < width else every_place)
 
     return evaluate_once(words, selected)
 
 
+def _fold_windows(values: Column, width: int, combine: Callable, covered: int = 1) -> Column:
+    """Reduce every run of ``width`` values to one, doubling the runs in each step."""
+    if covered == width:
+        return values
+    step = min(covered, width - covered)
+
+    def doubled(runs: Column) -> Column:
+        left, right = (F.slice(runs, first, F.size(runs) - step) for first in (1, step + 1))
+        return F.zip_with(left, right, lambda a, b: combine(a, b, covered))
+
+    return _fold_windows(evaluate_once(values, doubled), width, combine, covered + step)
+
+
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
+    spaces = " " * len(SEPARATORS)
+    spaced = F.translate(text, ascii_uppercase + SEPARATORS, ascii_lowercase + spaces)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _gram_hash(words: Column, place: Column, k: int) -> Column:
@@ -91,14 +105,17 @@ def _gram_hash(words: Column, place: Column, k: int) -> Column:
 
 def _fingerprints(texts: DataFrame, widths: list[int], gram_words: int) -> DataFrame:
     """Add a row per ``width``, selected ``place`` and ``fingerprint`` of the column ``words``."""
-
-    def of_width(width: int) -> DataFrame:
-        words = F.col("words")
-        gram = _gram_hash(words, F.col("place"), min(gram_words, width))
-        selected = texts.withColumn("place", F.explode(winnow(words, width, gram_words)))
-        return selected.withColumns({"width": F.lit(width), "fingerprint": gram.bitwiseXOR(width)})
-
-    return reduce(DataFrame.union, map(of_width, widths))
+    words, place = F.col("words"), F.col("place")
+    selections = (F.struct(F.lit(width), winnow(words, width, gram_words)) for width in widths)
+    hashes = (
+        F.when(F.col("width") == width, _gram_hash(words, place, min(gram_words, width)))
+        for width in widths
+    )
+    return (
+        texts.select("*", F.inline(F.array(*selections)).alias("width", "places"))
+        .select(*texts.columns, "width", F.explode("places").alias("place"))
+        .withColumn("fingerprint", F.coalesce(*hashes, F.lit(0)).bitwiseXOR(F.col("width")))
+    )
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -115,38 +132,44 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _extended_hits(
-    docs: DataFrame, windows: DataFrame, gram_words: int, scratch: Scratch
+    docs: DataFrame, windows: DataFrame, window_words: int, gram_words: int, scratch: Scratch
 ) -> DataFrame:
-    """Give ``row_key, start, window`` wherever a document selects a benchmark's fingerprint."""
-    ((widths,),) = windows.agg(F.collect_set(F.size("window"))).collect()
-    fingerprints = partial(_fingerprints, widths=widths or [gram_words], gram_words=gram_words)
+    """Give ``row_key, start, window`` wherever a document selects a benchmark's fingerprint.
+
+    A short item is looked up by its first k-gram alone, so that all lengths need only one pass.
+    """
+    passages, length = windows.select(F.col("window").alias("words")), F.size("words")
+    width = F.when(length == window_words, length).otherwise(F.least(length, F.lit(gram_words)))
+    ((widths,),) = passages.agg(F.collect_set(width)).collect()
+    fingerprints = partial(_fingerprints, widths=widths or [window_words], gram_words=gram_words)
+    extent = F.struct(F.col("place").alias("offset"), length.alias("length"))
     seeds = scratch.store(
-        fingerprints(windows.select(F.col("window").alias("words")))
-        .where(F.size("words") == F.col("width"))
+        fingerprints(passages)
+        .where(F.col("width") == width)
         .groupBy("fingerprint")
-        .agg(F.collect_set("place").alias("offsets"))
+        .agg(F.collect_set(extent).alias("extents"))
     )
-    selected = fingerprints(docs.select(row_key().alias("row_key"), _words(text_of()).alias("words")))
+    worded = docs.select(row_key().alias("row_key"), _words(text_of()).alias("words"))
+    selected = fingerprints(worded)
 
     if fits_broadcast(seeds):
-        hits = selected.join(F.broadcast(seeds), "fingerprint")
-        hits = hits.withColumn("offset", F.explode("offsets"))
+        hits = selected.join(F.broadcast(seeds), "fingerprint").select("*", F.inline("extents"))
     else:
         # A document's words must not go through a shuffle once per fingerprint.
         bare = scratch.store(selected.drop("words"))
         per_document = (
             join_dimension(bare, seeds, "fingerprint", ["row_key", "place"])
-            .withColumn("offset", F.explode("offsets"))
+            .select("row_key", "place", F.inline("extents"))
             .groupBy("row_key")
-            .agg(F.collect_set(F.struct("place", "offset", "width")).alias("hits"))
+            .agg(F.collect_set(F.struct("place", "offset", "length")).alias("hits"))
         )
         words = _words(text_of(F.col("data").cast("string")))
         with_text = keyed_bytes(docs, copies=1).join(per_document.hint("merge"), "row_key")
         hits = with_text.withColumn("words", words).select("row_key", "words", F.inline("hits"))
 
     start = F.col("place") - F.col("offset")
-    inside = hits.where(start.between(0, F.size("words") - F.col("width")))
-    window = F.slice("words", start + 1, F.col("width"))
+    inside = hits.where(start.between(0, F.size("words") - F.col("length")))
+    window = F.slice("words", start + 1, F.col("length"))
     return scratch.store(inside.select("row_key", start.alias("start"), window.alias("window")))
 
 
