@@ -1,5 +1,8 @@
 """Reading a document's text, and telling documents apart without trusting their ids."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +23,17 @@ def bytes_of(text: ColumnOrName = "text") -> Column:
     return F.coalesce(as_column(text), F.lit("")).cast("binary")
 
 
+def phrase_pattern(phrases: Iterable[str]) -> str:
+    """Write a pattern, for Python or Java, of the phrases wherever they are not part of a word.
+
+    Phrases may begin or end with punctuation, and any white space may part their words. The longest
+    is preferred, and blank ones match nothing.
+    """
+    worded = sorted({" ".join(phrase.split()) for phrase in phrases} - {""}, reverse=True)
+    choices = "|".join(r"\s+".join(map(re.escape, phrase.split())) for phrase in worded)
+    return rf"(?<!\w)(?:{choices or '(?!)'})(?!\w)"
+
+
 def text_key() -> Column:
     """Identify a document's text by 128 bits of its SHA-256."""
     return _digest(bytes_of())

@@ -5,7 +5,6 @@ term tells as much about it as their pointwise mutual information. The ratio of
 term's *disclosure*: 0 if they are independent, and 1 if the term occurs nowhere else.
 """
 
-import re
 import string
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from requestlake.frames import spare_name
 from requestlake.functions import evaluate_once
-from requestlake.llm.documents import attach_findings, row_key, text_key, text_of
+from requestlake.llm.documents import attach_findings, phrase_pattern, row_key, text_key, text_of
 from requestlake.llm.spans import located_matches, replace_spans, span, span_texts
 from requestlake.operators.joins import HotKeys
 from requestlake.scratch import Scratch
@@ -82,8 +81,7 @@ IDENTIFIERS = (
 
 def listed_kind(name: str, entities: Sequence[str]) -> Kind:
     """Protect given words or phrases too, such as diagnoses or names, in any case."""
-    longest_first = sorted(entities, key=len, reverse=True)
-    return Kind(name, rf"(?iU)\b(?:{'|'.join(map(re.escape, longest_first)) or '(?!)'})\b")
+    return Kind(name, f"(?iU){phrase_pattern(entities)}")
 
 
 class Protection(NamedTuple):

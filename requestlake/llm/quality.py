@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from requestlake.functions.numbers import total
 from requestlake.llm.batches import with_computed
-from requestlake.llm.documents import bytes_of, text_of
+from requestlake.llm.documents import bytes_of, phrase_pattern, text_of
 from requestlake.llm.hashing import word_window_hashes
 
 REPEAT_WINDOW_WORDS = 8
@@ -112,11 +112,11 @@ def build_ledger(
 
     Store the result, with or without the text: no later question needs the text again. A null or
     empty text measures zero throughout, and so fails only the rules on having too few words.
-    ``blocked_words`` are matched as whole words, in either case.
+    ``blocked_words`` are words or phrases. They are matched whole, in either case.
     """
     if len({rule.bit for rule in rules} & set(range(63))) < len(rules):
         raise ValueError("Every rule needs a bit of its own, from 0 to 62.")
-    blocked = re.compile(rf"(?i)\b(?:{'|'.join(map(re.escape, blocked_words))})\b")
+    blocked = re.compile(phrase_pattern(blocked_words), re.IGNORECASE)
     measure = partial(_measure, blocked if blocked_words else None)
     schema = ", ".join(f"{name} long" for name in Measurements._fields)
     measured = with_computed(docs, lambda: measure, schema, bytes_of(text_of()))

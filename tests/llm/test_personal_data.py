@@ -104,6 +104,13 @@ def test_terms_are_generalized_only_where_the_broader_term_is_safe(spark):
     assert result[0] == "the [DIAGNOSIS] town 10*** [REMOVED]"
 
 
+def test_listed_entities_may_end_in_punctuation_or_wrap_over_lines(spark):
+    kinds = [listed_kind("listed", ["XQ+", "Zelda", "Zelda Quill Jr.", "@zq", "", " "])]
+    texts = ["tested xq+ today", "Zelda\n  Quill Jr. came", "ask @zq", "Zeldas of a@zq"]
+    wanted = ["tested [LISTED] today", "[LISTED] came", "ask [LISTED]", texts[3]]
+    assert sanitized(spark, texts, kinds=kinds) == wanted
+
+
 def test_copies_of_one_text_are_no_evidence(spark):
     assert sanitized(spark, ["Zelda z@mail.example"] * 3) == ["Zelda [EMAIL]"] * 3
 

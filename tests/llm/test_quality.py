@@ -82,6 +82,12 @@ def test_an_ablation_equals_applying_the_changed_policy(ledger):
     assert set(tuples(quality.rule_ablations(ledger.limit(0)), "n_kept", "n_changed")) == {(0, 0)}
 
 
+def test_a_block_list_may_have_phrases_punctuation_and_blank_lines(spark):
+    docs = documents(spark, numbered("win $$$ or BUY\nnow!", "buy nowhere", "plain words", None))
+    ledger = quality.build_ledger(docs, blocked_words=["$$$", "buy  now", ""])
+    assert tuples(ledger, "doc_id", "n_blocked_words") == [(0, 2), (1, 0), (2, 0), (3, 0)]
+
+
 def test_rules_may_not_share_a_bit(spark):
     with pytest.raises(ValueError, match="bit of its own"):
         quality.build_ledger(documents(spark, []), [*quality.RULES, quality.Rule(0, "x", "true")])
