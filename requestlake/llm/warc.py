@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from requestlake.llm.batches import map_rows
 from requestlake.llm.documents import bytes_of, text_of
-from requestlake.operators.joins import Lookup
+from requestlake.operators.joins import HotKeys, Lookup
+from requestlake.operators.validation import first_per_key
 
 LINE_END = "\r\n"
 RECORD_END = b"\r\n\r\n"
@@ -99,7 +100,8 @@ def write_warc_files(records: DataFrame, path: str, records_per_file: int = 10_0
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
     """Read the records of plain or gzip-compressed WARC files. A damaged file is an error.
 
-    A task holds one file as it is stored, at most 2 GB, and unpacks a record at a time.
+    A task holds one file as it is stored, at most 2 GB, and unpacks a record at a time. Revisit
+    records come with an empty payload, which ``resolve_revisits`` fills in.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     records = map_rows(files, _split_records, "head binary, payload binary, is_revisit boolean")
@@ -107,6 +109,27 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
     return records.select("head", "payload", digest, "is_revisit")
 
 
+def resolve_revisits(stored: DataFrame) -> DataFrame:
+    """Give every revisit record the payload that its ``WARC-Payload-Digest`` names.
+
+    That label is compared with the SHA-1 of the other records' bytes, not with their headers. A
+    revisit whose payload is not among them gets a null ``payload`` and ``digest``. The records are
+    read several times, so they should come from a table or an archive.
+    """
+    label, content = header_field("WARC-Payload-Digest"), ("payload", "digest")
+    revisits = stored.where("is_revisit").drop(*content).withColumn("label", F.upper(label))
+    others = stored.where("NOT is_revisit")
+    labelled = others.select(F.upper(_digest_label(F.sha1("payload"))).alias("label"), *content)
+    originals = first_per_key(labelled, order=["digest"], key="label")
+    popular = HotKeys(revisits.groupBy("label").agg(F.count("*").alias("n")), ["label"])
+    resolved = popular.join(revisits, originals, ["label"], ["head"], "left")
+    return others.unionByName(resolved.drop("label"))
+
+
+def _digest_label(sha1: Column) -> Column:
+    return F.concat(F.lit("sha1:"), base32(sha1))
+
+
 def _record_id(identity: Column) -> Column:
     """Derive a name-based UUID, so that a task that is run again writes the same records."""
     layout = "(.{8})(.{4}).(.{3}).(.{3})(.{12}).*"
@@ -130,7 +153,7 @@ def _head(date: Column) -> Column:
         "WARC-Date": date,
         "WARC-Target-URI": F.col("url"),
         "WARC-Page-ID": F.col("page_id"),
-        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), base32(F.col("sha1"))),
+        "WARC-Payload-Digest": _digest_label(F.col("sha1")),
         "WARC-Profile": if_revisit(REVISIT_PROFILE),
         "WARC-Refers-To": if_revisit(F.col("original.record_id")),
         "WARC-Refers-To-Target-URI": if_revisit(F.col("original.url")),

@@ -111,6 +111,16 @@ def test_files_hold_the_exact_records_and_read_back(spark, folder):
         assert tuples(read.where("NOT is_revisit")) == tuples(records.where("NOT is_revisit"))
 
 
+def test_revisits_read_from_files_get_their_payloads_back(spark, folder, as_if_large):
+    hot = [(100 + n, f"http://{n}.example/", "<p>same</p>") for n in range(100)]
+    records = records_of(spark, [*PAGES[:-1], *hot])
+    warc.write_warc_files(records, f"{folder}/out")
+    read = warc.read_warc_files(spark, f"{folder}/out")
+    assert tuples(warc.resolve_revisits(read)) == tuples(records)
+    orphans = warc.resolve_revisits(read.where("is_revisit"))
+    assert tuples(orphans, "payload", "digest") == [(None, None)] * 103
+
+
 def test_foreign_records_keep_their_exact_headers(spark, folder):
     header = b"WARC/1.0\r\nwarc-type:  resource\r\nX: \xff\r\ncontent-length:2\r\n\r\n"
     record = header + b"\x00\xfe\r\n\r\n"
