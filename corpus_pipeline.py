@@ -1,7 +1,11 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the dataset's tables.
-All but the last return the columns they were given.
+All but the last return the columns they were given, whatever those are named.
+
+Texts of any length are processed whole, and an empty table gives an empty table. The first stage
+drops null and empty texts, and the others let them pass. The second keeps one of several equal
+rows, and the others treat them all alike. A null id sorts last, and other nulls are carried along.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +21,7 @@ from requestlake.llm.shingles import Similarity
 from requestlake.llm.vocabulary import Vocabulary
 from requestlake.scratch import write_parquet
 from requestlake.session import new_run_folder
+from requestlake.sources.files import Folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,12 +68,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each stage's output stays in a new shared folder."""
-    docs, folder = read_table(spark, sf_dir, "documents"), new_run_folder(spark)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and store what each returns under ``output``.
+
+    By default that is a new shared folder. Given the folder of a run over the same dataset that
+    stopped, only its unfinished stages are run. A half-written stage is neither read nor changed.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    folder, dataset = Folder(spark, output or new_run_folder(spark)), Folder(spark, sf_dir).path
+    if not folder.has("dataset"):
+        folder.publish_text("dataset", dataset)
+    elif (earlier := folder.read_text("dataset")) != dataset:
+        raise ValueError(f"{folder.path} holds a run over another dataset, {earlier}.")
     for name, stage in STAGES:
-        write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        marker = f"{name}/complete"
+        if not folder.has(marker):
+            attempt = folder.stamped_name(f"{name}/attempt")
+            write_parquet(stage(spark, docs, sf_dir), folder.child(attempt))
+            folder.publish_text(marker, attempt)
+        docs = spark.read.parquet(folder.child(folder.read_text(marker)))
     return docs
 
 

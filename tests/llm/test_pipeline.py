@@ -1,6 +1,7 @@
 """The pipeline, on a made-up corpus with something for every stage to catch."""
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -67,11 +68,32 @@ def test_the_result_is_the_token_ids_of_the_redacted_survivors(spark, dataset):
     assert all(row["decodes_to_text"] for row in result)
 
 
+def test_a_stopped_run_goes_on_with_the_stage_that_failed(spark, dataset, monkeypatch):
+    def failing(session, docs, tables):
+        return docs.where(F.assert_true(F.col("doc_id") < 6, "stopped half way").isNull())
+
+    def run(first, last, tables):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("last", last)])
+        return corpus_pipeline.run(spark, tables, output=f"{folder}/output")
+
+    folder = dataset(ROWS)
+    with pytest.raises(PySparkException, match="stopped half way"):
+        run(corpus_pipeline.filter_by_quality, failing, folder)
+    resumed = run(failing, corpus_pipeline.tokenize, f"{folder}/")
+    assert [doc_id for (doc_id,) in tuples(resumed, "doc_id")] == [0, 1, 2, 3, 5, 6]
+
+    documents(spark, []).write.parquet(f"{folder}/other/documents.parquet")
+    with pytest.raises(ValueError, match="another dataset"):
+        run(failing, failing, f"{folder}/other")
+
+
 def test_null_texts_pass_the_later_stages(spark, dataset):
     folder = dataset([(1, None), (2, "")])
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[1:-1]:
         assert tuples(stage(spark, docs, folder)) == tuples(docs)
+    encoded = corpus_pipeline.tokenize(spark, docs, folder)
+    assert tuples(encoded) == [(1, [], 0, True), (2, [], 0, True)]
 
 
 def test_an_empty_corpus_gives_an_empty_result(spark, dataset):
