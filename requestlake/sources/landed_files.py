@@ -16,7 +16,7 @@ MANIFEST_SCHEMA = (
 
 
 def read_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """Read a folder as ``file_name, body`` rows, one per file, optionally as a stream."""
+    """Read a folder as ``file_name, body`` rows, one per file that has a byte, or as a stream."""
     reader = spark.readStream if streaming else spark.read
     return reader.text(folder, wholetext=True).select(
         F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body")

@@ -8,6 +8,7 @@ one piece or is put together again, and gives the same records as if it had been
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from requestlake.frames import local_frame
 from requestlake.functions.json_arrays import request_array
 from requestlake.operators.joins import broadcast_if_small
 from requestlake.session import checkpointed
@@ -20,7 +21,8 @@ _BLOCK = ["file_name", "file_block_start"]
 
 def read_split_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Give the records of a folder's monthly files, and each such file's ``file_state``."""
-    pieces = checkpointed(_pieces(spark, folder))
+    cut = spark.read.text(folder, lineSep=_CUT).select("value", "_metadata.*")
+    pieces = checkpointed(_pieces(cut))
     blocks = checkpointed(_judged_blocks(pieces))
     judged = pieces.join(broadcast_if_small(blocks), _BLOCK)
 
@@ -33,13 +35,19 @@ def read_split_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
     states = blocks.select("file_name", "file_state").dropna().distinct()
     return (
         file_records(sound, first_position=F.col("first")).union(file_records(mended)),
-        states.union(file_manifest(mended).select(*states.columns)),
+        _of_every_file(cut, states.union(file_manifest(mended).select(*states.columns))),
     )
 
 
-def _pieces(spark: SparkSession, folder: str) -> DataFrame:
+def _of_every_file(cut: DataFrame, states: DataFrame) -> DataFrame:
+    """Add the files without a single byte as unreadable. Spark lists them, but reads no row."""
+    names = ((path.rpartition("/")[2],) for path in cut.inputFiles())
+    listed = month_files(local_frame(cut.sparkSession, names, "file_name string"))
+    return listed.select("file_name").join(states, "file_name", "left").fillna("unreadable")
+
+
+def _pieces(cut: DataFrame) -> DataFrame:
     """Parse each piece as an array of its own, and note whether it opens or closes the file's."""
-    cut = spark.read.text(folder, lineSep=_CUT).select("value", "_metadata.*")
     opened = F.when(F.col("opens"), F.col("value")).otherwise(F.concat(F.lit("["), "value"))
     return (
         month_files(cut.select(*_BLOCK, "file_size", "value"))

@@ -175,6 +175,14 @@ def test_files_cut_over_many_tasks_read_as_if_whole(spark, tmp_path):
     assert read_report(run.report_path)["unreadable_files"] == len(broken)
 
 
+def test_a_file_cut_off_before_its_first_byte_is_reported(spark, tmp_path):
+    files = {"311_202501_a b.json": "[]", "311_202502_c.json": "", "311_sample_d.json": ""}
+    for name, body in files.items():
+        (tmp_path / name).write_text(body)
+    _, states = read_split_folder(spark, str(tmp_path))
+    assert [state for _, state in tuples(states)] == ["empty", "unreadable"]
+
+
 @pytest.mark.parametrize("files", [0, 3, 50_000])
 def test_a_report_has_one_layout_at_every_size(spark, folder, files):
     names = F.explode(F.slice(F.sequence(F.lit(0), F.lit(files)), 1, files).cast("array<string>"))
