@@ -158,11 +158,11 @@ def configured(spark, settings):
 def side_by_side(request, spark, check):
     """Yield, for a module's fixture, the future of ``check(session, case)`` for each ``case``.
 
-    The selected cases run a few at a time, because each alone leaves most cores idle.
+    As many of the selected cases run at a time as there are cores. Each alone leaves most idle.
     """
     items = (item for item in request.session.items if item.module is request.module)
     cases = (item.callspec.params["case"] for item in items if "case" in item.fixturenames)
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as pool:
         yield {case: pool.submit(check, spark.newSession(), case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
