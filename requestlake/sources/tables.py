@@ -87,6 +87,11 @@ class VersionedTable:
         wanted = {partition or _DEFAULT_PARTITION for partition in partitions or ()}
         return [name for name in self._files if partitions is None or _partition(name) in wanted]
 
+    def greatest_key(self) -> str | int | None:
+        """Give the greatest stored key, if there is one, without reading a file."""
+        keys = (self._files[name].greatest_key for name in self.files())
+        return max((key for key in keys if key is not None), default=None)
+
     def files_near(self, stored: DataFrame) -> list[str]:
         """Name the files whose range holds a key of ``stored``, which has the key columns too."""
         if not self.files():

@@ -46,11 +46,12 @@ class DailyVolume(TableUpdateJob):
     """Counts raw records and their exact distinct keys by day of creation and agency.
 
     The keys already counted are stored in key order, and a batch consults only files near its own.
+    Of the counts, it rewrites only the files near its days.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._counts = self.open_table("counts", _VOLUME_SCHEMA)
+        self._counts = self.open_table("counts", f"day int, {_VOLUME_SCHEMA}", key="day")
         self._seen = self.open_table("seen", _SEEN_SCHEMA, key="unique_key")
 
     def absorb(self, batch: DataFrame, mark: BatchMark) -> None:
@@ -66,22 +67,12 @@ class DailyVolume(TableUpdateJob):
         unseen = self._not_yet_seen(arrivals) if self._seen.exists() else arrivals
         if mark.is_missing_from(self._counts):
             new_keys = unseen.select("created_day", "agency", F.lit(1).alias("n"))
-            counts = (
-                self._counts.read()
-                .unionByName(arrivals, allowMissingColumns=True)
-                .unionByName(new_keys, allowMissingColumns=True)
-                .groupBy("created_day", "agency")
-                .agg(
-                    F.sum("records").alias("records"),
-                    F.sum("n").alias("n"),
-                    F.max("newest_record").alias("newest_record"),
-                )
-            )
-            self._counts.overwrite(counts, mark.notes)
+            changes = arrivals.unionByName(new_keys, allowMissingColumns=True)
+            self._counts.merge(changes, _summed_volumes, mark.notes)
         self._seen.append(self._seen.in_key_order(unseen), mark.notes)
 
     def result(self) -> DataFrame:
-        return self._counts.read()
+        return self._counts.read().drop("day")
 
     def _not_yet_seen(self, arrivals: DataFrame) -> DataFrame:
         seen = self._seen.with_keys_of(arrivals)
@@ -164,3 +155,11 @@ class DriftWatch(TableUpdateJob):
 
     def result(self) -> DataFrame:
         return self._alerts.read()
+
+
+def _summed_volumes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(F.unix_date("created_day").alias("day"), "created_day", "agency").agg(
+        F.sum("records").alias("records"),
+        F.sum("n").alias("n"),
+        F.max("newest_record").alias("newest_record"),
+    )

@@ -1,5 +1,6 @@
 """Requests by complaint type and time, kept so that the drift check never reads the requests."""
 
+import math
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -11,20 +12,23 @@ from requestlake.operators.monitoring import Thresholds, Timespan, drift_alerts,
 from requestlake.session import checkpointed
 from requestlake.streaming.base import BatchMark, TableUpdateJob
 
-_DAILY_SCHEMA = "day int, complaint_type_norm string, n bigint"
+_TOTALS_SCHEMA = "complaint_type_norm string, n bigint"
+_DAILY_SCHEMA = f"day int, {_TOTALS_SCHEMA}"
 _MOMENTS_SCHEMA = f"{_DAILY_SCHEMA}, created_date timestamp_ntz"
 _EPOCH = date(1970, 1, 1)
 
 
 class TypeCounts:
-    """Sums per day, and behind them a ledger of signed counts per moment.
+    """Sums per type and per day, and behind them a ledger of signed counts per moment.
 
     Only two days need their moments: the last, for the newest time, and that of the cutoff.
+    The baseline is a type's total less its recent days, so earlier days are never read for it.
     """
 
     def __init__(self, job: TableUpdateJob, thresholds: Thresholds):
         self._thresholds = thresholds
-        self._daily = job.open_table("daily_counts", _DAILY_SCHEMA)
+        self._daily = job.open_table("daily_counts", _DAILY_SCHEMA, key="day")
+        self._totals = job.open_table("total_counts", _TOTALS_SCHEMA)
         self._moments = job.open_table("moment_counts", _MOMENTS_SCHEMA, key="day")
 
     def apply(self, changes: DataFrame, mark: BatchMark) -> None:
@@ -34,29 +38,30 @@ class TypeCounts:
             moments = _summed(dated, "day", "complaint_type_norm", "created_date")
             self._moments.append(self._moments.in_key_order(moments), mark.notes)
         if mark.is_missing_from(self._daily):
-            days = self._daily.read().unionByName(dated, allowMissingColumns=True)
-            self._daily.overwrite(_summed(days, "day", "complaint_type_norm"), mark.notes)
+            self._daily.merge(dated, _daily_sums, mark.notes)
+        if mark.is_missing_from(self._totals):
+            types = self._totals.read().unionByName(dated, allowMissingColumns=True)
+            self._totals.overwrite(_summed(types, "complaint_type_norm"), mark.notes)
 
     def newest(self) -> datetime | None:
         """Give the latest creation time that still counts."""
-        ((last_day,),) = self._daily.read().agg(F.max("day")).collect()
-        remaining = _summed(self._moments_of(last_day), "created_date")
+        remaining = _summed(self._moments_of(self._daily.greatest_key()), "created_date")
         return remaining.agg(F.max("created_date")).collect()[0][0]
 
     def alerts(self, newest: datetime | None) -> DataFrame:
         """Run the drift check for the period that ends at ``newest``."""
         span, period = Timespan(None, newest, self._thresholds), self._thresholds.recent_days
         cutoff_day = (newest.date() - timedelta(period) - _EPOCH).days if newest else 0
-        whole_days = self._daily.read().where(F.col("day") != cutoff_day)
-        is_recent = F.coalesce(F.col("created_date") >= span.cutoff, F.col("day") > cutoff_day)
+        later_files = self._daily.files_within([(cutoff_day + 1, math.inf)])
+        whole_days = self._daily.read_files(later_files).where(F.col("day") > cutoff_day)
+        first_day = self._moments_of(cutoff_day).where(F.col("created_date") >= span.cutoff)
+        recent = first_day.drop("created_date").union(whole_days).withColumnRenamed("n", "recent")
+        recent_n = total("recent")
         counts = (
-            self._moments_of(cutoff_day)
-            .unionByName(whole_days, allowMissingColumns=True)
+            self._totals.read()
+            .unionByName(recent, allowMissingColumns=True)
             .groupBy("complaint_type_norm")
-            .agg(
-                total(F.when(~is_recent, F.col("n"))).alias("baseline_n"),
-                total(F.when(is_recent, F.col("n"))).alias("recent_n"),
-            )
+            .agg((total("n") - recent_n).alias("baseline_n"), recent_n.alias("recent_n"))
             .where("baseline_n + recent_n > 0")
         )
         return drift_alerts(share_comparison(checkpointed(counts)), self._thresholds)
@@ -66,5 +71,9 @@ class TypeCounts:
         return self._moments.read_files(files).where(F.col("day") == day)
 
 
+def _daily_sums(rows: DataFrame) -> DataFrame:
+    return _summed(rows, "day", "complaint_type_norm")
+
+
 def _summed(rows: DataFrame, *by: str) -> DataFrame:
     return rows.groupBy(*by).agg(F.sum("n").alias("n")).where("n != 0")
