@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from requestlake.frames import spare_name
 from requestlake.functions import evaluate_once
-from requestlake.llm.documents import attach_findings, phrase_pattern, row_key, text_key, text_of
+from requestlake.llm.documents import attach_findings, phrase_pattern, row_key, text_of
 from requestlake.llm.spans import located_matches, replace_spans, span, span_texts
 from requestlake.operators.joins import HotKeys
 from requestlake.scratch import Scratch
@@ -88,15 +88,15 @@ class Protection(NamedTuple):
     """What is protected, and how strictly.
 
     A term co-occurs with an entity if it stands within ``context_chars`` of a mention. It is too
-    revealing from a disclosure of ``max_disclosure``, if ``min_texts`` different texts show the two
-    together. ``broader_terms`` maps lower-case terms to more general ones; a number of four or more
+    revealing from a disclosure of ``max_disclosure``, even if one text alone shows the two
+    together. Only a term with that share of the entity's information can get there, so common words
+    stay. ``broader_terms`` maps lower-case terms to more general ones; a number of four or more
     digits is generalized to its first two.
     """
 
     kinds: Sequence[Kind] = IDENTIFIERS
     context_chars: int = 200
     max_disclosure: float = 0.9
-    min_texts: int = 2
     broader_terms: Mapping[str, str] = {}
 
 
@@ -184,10 +184,10 @@ def _contexts(docs: DataFrame, protection: Protection) -> DataFrame:
 
     mentions = F.inline(evaluate_once(_mentions(protection.kinds), contexts))
     return (
-        docs.select(row_key().alias("row_key"), text_key().alias("text_key"), "text")
-        .select("row_key", "text_key", mentions)
+        docs.select(row_key().alias("row_key"), "text")
+        .select("row_key", mentions)
         .withColumn("term", F.explode_outer("terms"))
-        .groupBy("row_key", "text_key", "entity")
+        .groupBy("row_key", "entity")
         .agg(F.collect_set("term").alias("terms"))
     )
 
@@ -212,10 +212,9 @@ def _disclosures(
         return HotKeys(counts, [key]).join(pairs, named, [key], [other])
 
     pairs = (
-        contexts.select("text_key", "entity", forms(F.col("terms")))
+        contexts.select("entity", forms(F.col("terms")))
         .groupBy("entity", "form")
-        .agg(F.count("*").alias("n"), F.count_distinct("text_key").alias("texts"))
-        .where(F.col("texts") >= protection.min_texts)
+        .agg(F.count("*").alias("n"))
     )
     pairs = with_count(pairs, docs.select(forms(_terms(text_of()))), "form", "entity")
     pairs = with_count(pairs, contexts, "entity", "form")

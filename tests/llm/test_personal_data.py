@@ -4,6 +4,8 @@ import math
 import random
 import re
 
+import pytest
+
 from requestlake.llm import queries
 from requestlake.llm.personal_data import IDENTIFIERS, Protection, listed_kind, sanitize
 from tests.llm.corpora import (
@@ -68,20 +70,21 @@ def test_identifiers_are_those_of_the_plain_patterns(spark):
 def test_very_long_runs_and_very_many_matches(spark):
     runs = "a" * 500_000 + " @", "1 " * 300_000, "x@y" + ".z" * 100_000
     rows = numbered(*runs, "é a@b.c " * 5000)
-    result = sanitize(documents(spark, rows)).selectExpr("doc_id", "size(spans)")
-    assert tuples(result) == [(0, 0), (1, 0), (2, 1), (3, 5000)]
+    terms = "size(filter(spans, s -> s.kind = 'term')) AS terms"
+    result = sanitize(documents(spark, rows)).selectExpr("doc_id", "size(spans)", terms)
+    assert tuples(result) == [(0, 0, 0), (1, 0, 0), (2, 1, 0), (3, 10_000, 5000)]
 
 
 def test_overlapping_identifiers_are_masked_whole(spark):
     texts = ["😀 1.2.3.4@mail.example, +1 (555) 010-0000.", "\ufeffhost 10.0.0.1\ufeff!"]
-    assert sanitized(spark, texts) == ["😀 [EMAIL], [PHONE].", "\ufeffhost [IP]\ufeff!"]
+    assert sanitized(spark, texts) == ["😀 [EMAIL], [PHONE].", "\ufeff[REMOVED] [IP]\ufeff!"]
 
 
 def test_a_term_found_only_beside_an_entity_goes_and_common_terms_stay(spark, as_if_large):
     texts = ["write to Zelda z@mail.example, ZELDA", "the clerk Zelda z@mail.example lonely"]
     assert sanitized(spark, texts) == [
         "write to [REMOVED] [EMAIL], [REMOVED]",
-        "the clerk [REMOVED] [EMAIL] lonely",
+        "the clerk [REMOVED] [EMAIL] [REMOVED]",
     ]
 
 
@@ -107,12 +110,14 @@ def test_terms_are_generalized_only_where_the_broader_term_is_safe(spark):
 def test_listed_entities_may_end_in_punctuation_or_wrap_over_lines(spark):
     kinds = [listed_kind("listed", ["XQ+", "Zelda", "Zelda Quill Jr.", "@zq", "", " "])]
     texts = ["tested xq+ today", "Zelda\n  Quill Jr. came", "ask @zq", "Zeldas of a@zq"]
-    wanted = ["tested [LISTED] today", "[LISTED] came", "ask [LISTED]", texts[3]]
+    wanted = ["[REMOVED] [LISTED] [REMOVED]", "[LISTED] [REMOVED]", "[REMOVED] [LISTED]", texts[3]]
     assert sanitized(spark, texts, kinds=kinds) == wanted
 
 
-def test_copies_of_one_text_are_no_evidence(spark):
-    assert sanitized(spark, ["Zelda z@mail.example"] * 3) == ["Zelda [EMAIL]"] * 3
+@pytest.mark.parametrize("copies", [1, 3])
+def test_one_text_is_enough_to_reveal_an_entity(spark, copies):
+    texts = ["write to Zelda z@mail.example"] * copies
+    assert sanitized(spark, texts) == ["write to [REMOVED] [EMAIL]"] * copies
 
 
 def test_the_query_on_the_dataset(spark, small):
