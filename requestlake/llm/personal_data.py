@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from requestlake.frames import spare_name
 from requestlake.functions import evaluate_once
 from requestlake.llm.documents import attach_findings, phrase_pattern, row_key, text_of
-from requestlake.llm.spans import located_matches, replace_spans, span, span_texts
+from requestlake.llm.spans import located_matches, replace_spans
 from requestlake.operators.joins import HotKeys
 from requestlake.scratch import Scratch
 from requestlake.session import checkpointed
@@ -27,6 +27,8 @@ TERM = r"[\p{L}\p{M}\p{N}]+"
 REMOVED = "[REMOVED]"
 
 _SPAN_TYPE = "struct<start:int,rank:int,end:int,kind:string,value:string,replacement:string>"
+# Spark searches a map entry by entry, so a document's replacements are split into many small maps.
+_TERM_BUCKETS = 128
 
 
 class Kind(NamedTuple):
@@ -87,7 +89,7 @@ def listed_kind(name: str, entities: Sequence[str]) -> Kind:
 class Protection(NamedTuple):
     """What is protected, and how strictly.
 
-    A term co-occurs with an entity if it stands within ``context_chars`` of a mention. It is too
+    A term co-occurs with an entity if one document holds both, however far apart. It is too
     revealing from a disclosure of ``max_disclosure``, even if one text alone shows the two
     together. Only a term with that share of the entity's information can get there, so common words
     stay. ``broader_terms`` maps lower-case terms to more general ones; a number of four or more
@@ -95,7 +97,6 @@ class Protection(NamedTuple):
     """
 
     kinds: Sequence[Kind] = IDENTIFIERS
-    context_chars: int = 200
     max_disclosure: float = 0.9
     broader_terms: Mapping[str, str] = {}
 
@@ -105,8 +106,8 @@ def sanitize(docs: DataFrame, protection: Protection = Protection()) -> DataFram
 
     A span has a ``kind``, a ``start`` and exclusive ``end`` in code points, and a ``replacement``.
     Spans are ordered by start and then kind, and those of different kinds may overlap. The kind
-    ``term`` marks every use of a word that reveals an entity beside which the document has it. Such
-    a word is generalized if its broader term is safe, and otherwise removed.
+    ``term`` marks every use of a word that reveals an entity which the document mentions. Such a
+    word is generalized if its broader term is safe, and otherwise removed.
 
     A document without an entity, such as a null or empty one, has no spans and keeps its text.
     """
@@ -116,7 +117,8 @@ def sanitize(docs: DataFrame, protection: Protection = Protection()) -> DataFram
 
     def with_terms(mentions: Column) -> Column:
         def as_span(match: Column) -> Column:
-            replacement = F.try_element_at(replacements, F.lower(match["value"]))
+            term = F.lower(match["value"])
+            replacement = F.try_element_at(F.try_element_at(replacements, _bucket(term)), term)
             return _span(match, len(protection.kinds), "term", replacement)
 
         words = F.transform(located_matches(_blanked(mentions), TERM), as_span)
@@ -140,88 +142,92 @@ def sanitize(docs: DataFrame, protection: Protection = Protection()) -> DataFram
 
 def _revealing_terms(docs: DataFrame, protection: Protection, scratch: Scratch) -> DataFrame:
     """Map, for each ``row_key`` that has any, the revealing terms to their ``replacements``."""
-    contexts = scratch.store(_contexts(docs, protection))
-    pairs = scratch.store(_disclosures(docs, contexts, protection, scratch))
-    uses = (
-        contexts.select("row_key", "entity", F.explode("terms").alias("term"))
-        .withColumn("broader", _broader(F.col("term"), protection))
-        .withColumn("form", F.explode(F.array_compact(F.array("term", "broader"))))
-    )
-    reveals = F.col("disclosure") >= protection.max_disclosure
-
-    def reveals_as(form: str) -> Column:
-        return F.bool_or(F.col("form").eqNullSafe(F.col(form)))
-
-    safe_broader = F.when(~reveals_as("broader"), F.col("broader"))
+    revealing = scratch.store(_revealing_forms(docs, protection, scratch))
+    unsafe = revealing.select("row_key", F.col("form").alias("broader"), F.lit(1).alias("unsafe"))
+    becomes = F.coalesce(F.when(F.isnull("unsafe"), F.col("broader")), F.lit(REMOVED))
     return (
-        HotKeys(pairs, ["entity", "form"])
-        .join(uses, pairs.where(reveals), ["entity", "form"], ["row_key"])
-        .groupBy("row_key", "term", "broader")
-        .agg(F.when(reveals_as("term"), F.coalesce(safe_broader, F.lit(REMOVED))).alias("becomes"))
-        .where(F.isnotnull("becomes"))
+        revealing.withColumn("broader", _broader(F.col("form"), protection))
+        .join(unsafe.hint("merge"), ["row_key", "broader"], "left")
+        .groupBy("row_key", _bucket(F.col("form")).alias("bucket"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("form", becomes))).alias("terms"))
         .groupBy("row_key")
-        .agg(F.map_from_entries(F.collect_list(F.struct("term", "becomes"))).alias("replacements"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "terms"))).alias("replacements"))
     )
 
 
-def _contexts(docs: DataFrame, protection: Protection) -> DataFrame:
-    """Give a row per document and ``entity``, with the distinct ``terms`` around its mentions."""
-
-    def around(mention: Column) -> Column:
-        # One more code point on either side, in a padded text, shows which words were cut.
-        start = F.greatest(mention["start"] - protection.context_chars, F.lit(0))
-        return span(start, mention["end"] + protection.context_chars + 2)
+def _revealing_forms(docs: DataFrame, protection: Protection, scratch: Scratch) -> DataFrame:
+    """Give each ``form``, a term or a broader one, that reveals an entity of its ``row_key``."""
+    n_docs = docs.count()
+
+    def reveals(n: Column, n_entity: Column) -> Column:
+        information = F.log(n_docs / n_entity)
+        mutual_information = information + F.log(n / F.col("n_form"))
+        return F.try_divide(mutual_information, information) >= protection.max_disclosure
+
+    def may_reveal(group: Column) -> Column:
+        # The best case, in which the rarer of the two never occurs without the other.
+        return reveals(F.least(F.col("n_form"), group["n_entity"]), group["n_entity"])
+
+    with_entities = _contents(docs, protection, least_entities=1)
+    holders = scratch.store(with_entities.withColumn("holder", F.monotonically_increasing_id()))
+    form, count = F.explode("forms").alias("form"), F.count("*").alias("n")
+    counts = scratch.store(_contents(docs, protection).select(form).groupBy("form").agg(count))
+    uses = holders.select("holder", "row_key", form)
+    candidates = scratch.store(
+        HotKeys(counts, ["form"])
+        .join(uses, counts.withColumnRenamed("n", "n_form"), ["form"], ["holder"])
+        .join(_entity_groups(holders, scratch).hint("merge"), "holder")
+        .select("holder", "row_key", "form", "n_form", F.inline(F.filter("groups", may_reveal)))
+    )
+    pair = ["group", "form"]
+    together = candidates.groupBy(*pair, "n_form", "n_entity").agg(count)
+    pairs = scratch.store(together.where(reveals(F.col("n"), F.col("n_entity"))).select(*pair, "n"))
+    revealing = HotKeys(pairs, pair).join(candidates, pairs, pair, ["holder"])
+    return revealing.select("row_key", "form").distinct()
 
-    def described(mention: Column, context: Column) -> Column:
-        entity = F.xxhash64(mention["kind"], F.translate(F.lower(mention["value"]), " ()-", ""))
-        whole_words = F.regexp_replace(context, rf"\A{TERM}|{TERM}+\z", "")
-        return F.struct(entity.alias("entity"), _terms(whole_words).alias("terms"))
 
-    def contexts(mentions: Column) -> Column:
-        padded = F.concat(F.lit(" "), _blanked(mentions), F.lit(" "))
-        texts = span_texts(padded, F.transform(mentions, around))
-        return F.when(F.size(mentions) > 0, F.zip_with(mentions, texts, described))
+def _contents(docs: DataFrame, protection: Protection, least_entities: int = 0) -> DataFrame:
+    """Give each document's distinct ``entities``, and the ``forms`` of all its other text."""
 
-    mentions = F.inline(evaluate_once(_mentions(protection.kinds), contexts))
-    return (
-        docs.select(row_key().alias("row_key"), "text")
-        .select("row_key", mentions)
-        .withColumn("term", F.explode_outer("terms"))
-        .groupBy("row_key", "entity")
-        .agg(F.collect_set("term").alias("terms"))
-    )
+    def entity(mention: Column) -> Column:
+        return F.xxhash64(mention["kind"], F.translate(F.lower(mention["value"]), " ()-", ""))
 
+    def with_broader(own: Column) -> Column:
+        return evaluate_once(
+            F.array_compact(F.transform(own, lambda term: _broader(term, protection))),
+            lambda more: F.when(F.size(more) > 0, F.array_union(own, more)).otherwise(own),
+        )
 
-def _disclosures(
-    docs: DataFrame, contexts: DataFrame, protection: Protection, scratch: Scratch
-) -> DataFrame:
-    """Give the ``disclosure`` of each ``form`` that ``n`` documents have beside an ``entity``."""
+    def described(mentions: Column) -> Column:
+        entities = F.array_distinct(F.transform(mentions, entity)).alias("entities")
+        forms = evaluate_once(_terms(_blanked(mentions)), with_broader).alias("forms")
+        return F.when(F.size(mentions) >= least_entities, F.array(F.struct(entities, forms)))
 
-    def forms(terms: Column) -> Column:
-        def with_broader(own: Column) -> Column:
-            return evaluate_once(
-                F.array_compact(F.transform(own, lambda term: _broader(term, protection))),
-                lambda more: F.when(F.size(more) > 0, F.array_union(own, more)).otherwise(own),
-            )
+    content = F.inline(evaluate_once(_mentions(protection.kinds), described))
+    return docs.select(row_key().alias("row_key"), "text").select("row_key", content)
 
-        return F.explode(evaluate_once(terms, with_broader)).alias("form")
 
-    def with_count(pairs: DataFrame, rows: DataFrame, key: str, other: str) -> DataFrame:
-        counts = scratch.store(rows.groupBy(key).agg(F.count("*").alias("n")))
-        named = counts.withColumnRenamed("n", f"n_{key}")
-        return HotKeys(counts, [key]).join(pairs, named, [key], [other])
+def _entity_groups(holders: DataFrame, scratch: Scratch) -> DataFrame:
+    """Give the ``groups`` of each ``holder``'s entities, with their numbers of documents.
 
-    pairs = (
-        contexts.select("entity", forms(F.col("terms")))
-        .groupBy("entity", "form")
-        .agg(F.count("*").alias("n"))
+    Entities of exactly the same documents are revealed by the same terms, so they are judged as one
+    ``group``. A directory then costs its number of terms, and not that times its addresses.
+    """
+    mentions = holders.select("holder", F.explode("entities").alias("entity"))
+    fingerprint = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("holder")))
+    entities = scratch.store(
+        mentions.groupBy("entity").agg(F.count("*").alias("n"), fingerprint.alias("group"))
+    )
+    return (
+        HotKeys(entities, ["entity"])
+        .join(mentions, entities, ["entity"], ["holder"])
+        .groupBy("holder")
+        .agg(F.collect_set(F.struct("group", F.col("n").alias("n_entity"))).alias("groups"))
     )
-    pairs = with_count(pairs, docs.select(forms(_terms(text_of()))), "form", "entity")
-    pairs = with_count(pairs, contexts, "entity", "form")
-    information = F.log(docs.count() / F.col("n_entity"))
-    mutual_information = information + F.log(F.col("n") / F.col("n_form"))
-    disclosure = F.try_divide(mutual_information, information)
-    return pairs.select("entity", "form", "n", disclosure.alias("disclosure"))
+
+
+def _bucket(term: Column) -> Column:
+    return F.pmod(F.hash(term), F.lit(_TERM_BUCKETS))
 
 
 def _mentions(kinds: Sequence[Kind]) -> Column:

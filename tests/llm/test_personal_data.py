@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -48,6 +49,29 @@ def identifiers(text):
     return sorted(found, key=lambda span: span[1])
 
 
+def revealing_terms(texts):
+    """Give the term spans of each text, by scoring every pair of an entity and a term."""
+    entities, words = [], []
+    for text in texts:
+        rest, found = text or "", identifiers(text)
+        for _, start, end in found:
+            rest = rest[:start] + " " * (end - start) + rest[end:]
+        entities.append({(kind, re.sub("[ ()-]", "", text[a:b].lower())) for kind, a, b in found})
+        words.append([(m[0].lower(), *m.span()) for m in re.finditer(r"[^\W_]+", rest)])
+    terms = [{word[0] for word in of_text} for of_text in words]
+    alone = Counter(item for items in entities + terms for item in items)
+    together = Counter((e, t) for es, ts in zip(entities, terms) for e in es for t in ts)
+
+    def disclosure(entity, term):
+        lift = len(texts) * together[entity, term] / (alone[entity] * alone[term])
+        return math.log(lift) / math.log(len(texts) / alone[entity])
+
+    return [
+        {f"term:{a}:{b}" for term, a, b in ws if any(disclosure(e, term) >= 0.9 for e in es)}
+        for es, ws in zip(entities, words)
+    ]
+
+
 def sanitized(spark, texts, **protection):
     filler = [f"write to the clerk of the town about code 10{n:03}" for n in range(100, 160)]
     result = sanitize(documents(spark, numbered(*texts, *filler)), Protection(**protection))
@@ -120,15 +144,34 @@ def test_one_text_is_enough_to_reveal_an_entity(spark, copies):
     assert sanitized(spark, texts) == ["write to [REMOVED] [EMAIL]"] * copies
 
 
+def test_a_term_reveals_an_entity_from_anywhere_in_the_document(spark):
+    gaps = ["to ", "the ", "to the clerk " * 100, "of the town " * 100]
+    texts = [f"Zelda {gap}z@mail.example" for gap in gaps]
+    assert sanitized(spark, texts) == [f"[REMOVED] {gap}[EMAIL]" for gap in gaps]
+
+
+def test_repeated_rows_and_parts_of_identifiers_do_not_dilute_a_term(spark):
+    rows = [(0, "Zelda z@mail.example")] * 3 + [(1, "zelda@mail.example"), (2, "the town")]
+    result = sanitize(documents(spark, rows)).where("doc_id = 0")
+    assert tuples(result, "sanitized_text") == [("[REMOVED] [EMAIL]",)] * 3
+
+
+def test_every_name_of_a_directory_goes(spark):
+    directory = "".join(f"name{n} a{n}@mail.example " for n in range(5000))
+    assert sanitized(spark, [directory]) == ["[REMOVED] [EMAIL] " * 5000]
+
+
 def test_the_query_on_the_dataset(spark, small):
     texts = dict(table_rows(small, "documents", "doc_id", "text"))
     result = queries.personal_data_spans(spark, small)
     assert_no_python(result)
     rows = dicts(result)
     assert len(rows) == len(texts)
+    terms = dict(zip(texts, revealing_terms(texts.values())))
     for row in rows:
         wanted = [":".join(map(str, span)) for span in identifiers(texts[row["doc_id"]])]
         assert row["base_sha256"] == sha256(",".join(wanted))
         assert row["n_card"] == sum(span.startswith("card") for span in wanted)
         assert set(wanted) <= set(row["spans"].split(","))
         assert wanted or not row["spans"]
+        assert set(re.findall("term:[0-9:]+", row["spans"])) == terms[row["doc_id"]]
