@@ -37,7 +37,7 @@ _KNOWN_DIGEST = re.compile(
     r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
     r"|(?:md5|sha\d+)-.+"
 )
-# The parts that names, paths and dates are made of: words, long numbers and separators.
+# The parts that names, paths and dates may be made of: letter runs, long numbers and separators.
 _NAME_PART = re.compile(r"[A-Z]?[a-z]{3,}|(?<![A-Za-z0-9])(?:[A-Z]+|[0-9]+)(?![A-Za-z0-9])|[/_-]")
 _LEAST_NAME_SHARE = 0.75
 # Tokenizing costs more than linear time, so long strings are counted in pieces.
@@ -74,10 +74,7 @@ def find_secrets(
 
 def _scan(encoding: tiktoken.Encoding, test: TokenTest, text: str) -> tuple:
     def measured(kind: str, start: int, end: int) -> tuple:
-        cuts = range(start, end, _CHARS_PER_COUNT)
-        pieces = (text[cut : min(cut + _CHARS_PER_COUNT, end)] for cut in cuts)
-        tokens = sum(len(encoding.encode_ordinary(piece)) for piece in pieces)
-        return kind, start, end, (end - start) / tokens
+        return kind, start, end, (end - start) / _count_tokens(encoding, text[start:end])
 
     known = [measured(*shape) for shape in _known_shapes(text)]
     covered = bytearray(len(text))
@@ -86,7 +83,7 @@ def _scan(encoding: tiktoken.Encoding, test: TokenTest, text: str) -> tuple:
     suspects = (
         measured(RANDOM, *match.span())
         for match in re.finditer(rf"[A-Za-z0-9+/_-]{{{test.min_chars},}}(?:==?(?!\w))?", text)
-        if covered.find(0, *match.span()) >= 0 and not _is_public(match[0])
+        if covered.find(0, *match.span()) >= 0 and not _is_public(encoding, test, match[0])
     )
     random = [suspect for suspect in suspects if suspect[-1] < test.max_chars_per_token]
     return (sorted(known + random, key=lambda secret: secret[1]),)
@@ -98,6 +95,17 @@ def _known_shapes(text: str) -> Iterator[tuple]:
         yield from ((kind, *match.span()) for match in matches if len(match[1]) >= least_length)
 
 
-def _is_public(string: str) -> bool:
-    in_name_parts = sum(map(len, _NAME_PART.findall(string)))
+def _count_tokens(encoding: tiktoken.Encoding, string: str) -> int:
+    cuts = range(0, len(string), _CHARS_PER_COUNT)
+    return sum(len(encoding.encode_ordinary(string[cut : cut + _CHARS_PER_COUNT])) for cut in cuts)
+
+
+def _is_public(encoding: tiktoken.Encoding, test: TokenTest, string: str) -> bool:
+    def is_word(letters: str) -> bool:
+        # A vocabulary knows most words in lower case, and many only after a space.
+        counts = (_count_tokens(encoding, lead + letters.lower()) for lead in (" ", ""))
+        return any(len(letters) / tokens >= test.max_chars_per_token for tokens in counts)
+
+    parts = _NAME_PART.findall(string)
+    in_name_parts = sum(len(part) for part in parts if not part.isalpha() or is_word(part))
     return in_name_parts >= _LEAST_NAME_SHARE * len(string) or bool(_KNOWN_DIGEST.fullmatch(string))

@@ -3,6 +3,7 @@
 import base64
 import random
 import re
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 
@@ -57,6 +58,14 @@ def test_random_strings_are_found_without_any_keyword(scan):
     assert redacted.count(("é use [SECRET] here",)) >= 0.98 * len(keys)
 
 
+@pytest.mark.parametrize("letters", [ascii_lowercase, ascii_uppercase], ids=["lower", "upper"])
+@pytest.mark.parametrize("numbers", ["", "234567", digits], ids=["letters", "base32", "base36"])
+def test_random_keys_of_one_case_are_not_taken_for_names(scan, letters, numbers):
+    keys = ["".join(random.Random(n).choices(letters + numbers, k=20 + n % 21)) for n in range(900)]
+    redacted = tuples(scan(numbered(*(f"é use {key} here" for key in keys))), "redacted_text")
+    assert redacted.count(("é use [SECRET] here",)) >= 0.98 * len(keys)
+
+
 def test_digests_and_identifiers_are_left_alone(scan):
     harmless = numbered(
         "123e4567-e89b-12d3-a456-426614174000",
