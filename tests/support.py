@@ -3,8 +3,9 @@
 import hashlib
 import json
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import numpy as np
@@ -139,6 +140,35 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark, action):
+    """Give the size of the shuffle files that an action writes in a local session.
+
+    Spark may free them at any time, so they are watched while the action runs.
+    """
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders, sizes, done = list(disks.localDirsString()), {}, Event()
+
+    def files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    def watch(earlier):
+        is_last_look = False
+        while not is_last_look:
+            is_last_look = done.wait(0.05)
+            for path in files() - earlier:
+                with suppress(FileNotFoundError):
+                    sizes[path] = path.stat().st_size
+
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(watch, files())
+        try:
+            action()
+        finally:
+            done.set()
+        watching.result()
+    return sum(sizes.values())
+
+
 @contextmanager
 def configured(spark, settings):
     """Change session settings for a while."""
