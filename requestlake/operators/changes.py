@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from requestlake.functions.times import month_key, parse_timestamp
+from requestlake.operators.joins import join_by_request
 from requestlake.operators.validation import (
     DEFAULT_RULES,
     Rules,
@@ -64,8 +65,11 @@ def upsert_requests(target: DataFrame, source: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     kept = F.when(F.col("action") == "unchanged", F.col("old")).otherwise(F.col("new"))
+    # Unlike a full join, both halves still lie by key, so storing them needs no further shuffle.
+    known = join_by_request(old, new, "left")
+    unknown = join_by_request(new, old, "left_anti")
     return (
-        old.join(new, "unique_key", "full")
+        unknown.unionByName(known, allowMissingColumns=True)
         .withColumn("action", action)
         .select("unique_key", kept.alias("kept"), "action")
         .select("unique_key", "kept.*", "action")

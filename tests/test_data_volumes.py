@@ -6,11 +6,13 @@ from hashlib import sha512
 import pyarrow.parquet as pq
 import pytest
 
+from requestlake.operators.changes import current_portal_requests, upsert_requests
 from requestlake.operators.validation import claims, shuffle_lean
 from requestlake.plans.validate import run_validation
 from requestlake.queries.dataset import Dataset
 from requestlake.schemas import CLEAN_SCHEMA
 from requestlake.sources.clean_layer import CleanLayer
+from requestlake.sources.served import ServedTables
 from tests import support
 
 NOW = datetime(2025, 7, 20)
@@ -62,3 +64,12 @@ def test_a_lean_shuffle_returns_every_normalized_value(spark):
     pairs = [("quay", "QUAY"), (" a  b", "A B"), (None, ""), ("x", None), (None, None), ("ß", "SS")]
     rows = support.frame(spark, [{"city": a, "city_norm": b} for a, b in pairs], CLEAN_SCHEMA)
     support.assert_same_rows(shuffle_lean(rows, lambda lean: lean.repartition(2)), rows)
+
+
+def test_an_upsert_leaves_the_stored_requests_in_their_buckets(spark, data, folder):
+    table = ServedTables(spark, folder).requests
+    table.overwrite(data.clean())
+    source = current_portal_requests(data.portal().where("row_id < 10"), NOW)
+    merged = upsert_requests(table.read(), source)
+    assert support.shuffled_bytes(spark, lambda: table.overwrite(merged)) < TEXT_BYTES / 4
+    assert table.read().count() == ROWS
