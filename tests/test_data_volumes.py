@@ -8,9 +8,11 @@ import pytest
 
 from requestlake.operators.changes import current_portal_requests, upsert_requests
 from requestlake.operators.validation import claims, shuffle_lean
+from requestlake.plans.serve import run_serving
 from requestlake.plans.validate import run_validation
 from requestlake.queries.dataset import Dataset
 from requestlake.schemas import CLEAN_SCHEMA
+from requestlake.session import checkpointed
 from requestlake.sources.clean_layer import CleanLayer
 from requestlake.sources.served import ServedTables
 from tests import support
@@ -73,3 +75,12 @@ def test_an_upsert_leaves_the_stored_requests_in_their_buckets(spark, data, fold
     merged = upsert_requests(table.read(), source)
     assert support.shuffled_bytes(spark, lambda: table.overwrite(merged)) < TEXT_BYTES / 4
     assert table.read().count() == ROWS
+
+
+def test_serving_shuffles_each_text_once(spark, data, folder):
+    requests, models = checkpointed(data.clean()), data.models()
+    table = ServedTables(spark, f"{folder}/bucketed").requests
+    table.overwrite(requests)
+    scoring = support.shuffled_bytes(spark, lambda: run_serving(table.read(), models, folder))
+    in_all = support.shuffled_bytes(spark, lambda: run_serving(requests, models, folder))
+    assert in_all - scoring < 1.7 * TEXT_BYTES
