@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from requestlake.operators.changes import current_portal_requests, upsert_requests
+from requestlake.operators.quality import rejected_records
 from requestlake.operators.validation import claims, shuffle_lean
 from requestlake.plans.serve import run_serving
 from requestlake.plans.validate import run_validation
@@ -84,3 +85,10 @@ def test_serving_shuffles_each_text_once(spark, data, folder):
     scoring = support.shuffled_bytes(spark, lambda: run_serving(table.read(), models, folder))
     in_all = support.shuffled_bytes(spark, lambda: run_serving(requests, models, folder))
     assert in_all - scoring < 1.7 * TEXT_BYTES
+
+
+def test_rejects_are_found_without_shuffling_sound_records(spark, data, as_if_large):
+    def check():
+        assert support.tuples(rejected_records(data.raw()), "claimed_pos") == [(None,), (7,)]
+
+    assert support.shuffled_bytes(spark, check) < TEXT_BYTES / 4
