@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from requestlake.sources.landed_files import MANIFEST_SCHEMA, file_manifest, parse_files
 from requestlake.sources.portal import with_file_month
 from requestlake.sources.raw_layer import RawLayer
+from requestlake.sources.tables import WRITE_OPTIONS
 from requestlake.streaming.base import StreamJob
 
 
@@ -18,7 +19,7 @@ class ContinuousIngest(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = with_file_month(stream).writeStream.format("json").partitionBy("file_month")
-        return writer.option("path", self.layer.stream_folder.path)
+        return writer.options(path=self.layer.stream_folder.path, **WRITE_OPTIONS["json"])
 
     def result(self) -> DataFrame:
         return self.layer.streamed()

@@ -1,7 +1,11 @@
 """How much the jobs shuffle and write, and how much of it one task gets."""
 
+import gzip
+import json
 from datetime import datetime
 from hashlib import sha512
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +15,7 @@ from requestlake.operators.quality import rejected_records
 from requestlake.operators.validation import claims, shuffle_lean
 from requestlake.plans.serve import run_serving
 from requestlake.plans.validate import run_validation
+from requestlake.queries import streams
 from requestlake.queries.dataset import Dataset
 from requestlake.schemas import CLEAN_SCHEMA
 from requestlake.session import checkpointed
@@ -92,3 +97,13 @@ def test_rejects_are_found_without_shuffling_sound_records(spark, data, as_if_la
         assert support.tuples(rejected_records(data.raw()), "claimed_pos") == [(None,), (7,)]
 
     assert support.shuffled_bytes(spark, check) < TEXT_BYTES / 4
+
+
+def gzipped_records(frame):
+    paths = (Path(unquote(urlparse(name).path)) for name in frame.inputFiles())
+    texts = (gzip.decompress(path.read_bytes()) for path in paths)
+    return [json.loads(line) for text in texts for line in text.splitlines()]
+
+
+def test_a_stream_lands_compressed_json(spark, dataset):
+    assert len(gzipped_records(streams.stream_ingest(spark, dataset))) == ROWS + 1
