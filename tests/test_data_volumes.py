@@ -107,3 +107,10 @@ def gzipped_records(frame):
 
 def test_a_stream_lands_compressed_json(spark, dataset):
     assert len(gzipped_records(streams.stream_ingest(spark, dataset))) == ROWS + 1
+
+
+def test_a_few_stored_rivals_do_not_make_a_batch_shuffle(spark, data, folder):
+    layer, batch = CleanLayer(spark, folder), checkpointed(claims(data.raw(), NOW))
+    layer.add(batch.where("unique_key = '7'"))
+    assert support.shuffled_bytes(spark, lambda: layer.contest(batch)) < TEXT_BYTES / 4
+    assert layer.contest(batch).winners.count() == ROWS
