@@ -18,7 +18,7 @@ from requestlake.plans.validate import run_validation
 from requestlake.queries import streams
 from requestlake.queries.dataset import Dataset
 from requestlake.schemas import CLEAN_SCHEMA
-from requestlake.session import checkpointed
+from requestlake.session import TASK_BYTES, checkpointed
 from requestlake.sources.clean_layer import CleanLayer
 from requestlake.sources.served import ServedTables
 from tests import support
@@ -114,3 +114,24 @@ def test_a_few_stored_rivals_do_not_make_a_batch_shuffle(spark, data, folder):
     layer.add(batch.where("unique_key = '7'"))
     assert support.shuffled_bytes(spark, lambda: layer.contest(batch)) < TEXT_BYTES / 4
     assert layer.contest(batch).winners.count() == ROWS
+
+
+@pytest.fixture
+def cramped(spark):
+    """A session that would do everything in one task, though a task may only take 100 kB."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    session.conf.set(TASK_BYTES.name, 100_000)
+    return session
+
+
+def test_agreement_is_counted_in_as_many_tasks_as_the_requests_need(cramped, dataset):
+    counts = streams.stream_prediction_agreement(cramped, dataset)
+    assert support.tuples(counts, "n_matching") == [(ROWS + 1,)]
+    assert int(cramped.conf.get("spark.sql.shuffle.partitions")) > TEXT_BYTES / 100_000
+
+
+def test_a_small_dataset_leaves_the_session_alone(spark, dataset):
+    before = spark.conf.getAll
+    Dataset(spark, dataset)
+    assert spark.conf.getAll == before
