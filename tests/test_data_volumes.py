@@ -12,6 +12,7 @@ import pytest
 
 from requestlake.operators.changes import current_portal_requests, upsert_requests
 from requestlake.operators.quality import rejected_records
+from requestlake.operators.service_levels import repeat_complaints
 from requestlake.operators.validation import claims, shuffle_lean
 from requestlake.plans.serve import run_serving
 from requestlake.plans.validate import run_validation
@@ -135,3 +136,8 @@ def test_a_small_dataset_leaves_the_session_alone(spark, dataset):
     before = spark.conf.getAll
     Dataset(spark, dataset)
     assert spark.conf.getAll == before
+
+
+def test_troubles_reported_once_stay_out_of_the_timeline(spark, data):
+    requests = checkpointed(data.clean())
+    assert support.shuffled_bytes(spark, lambda: repeat_complaints(requests).count()) < ROWS * 32
