@@ -16,7 +16,7 @@ from requestlake.operators.service_levels import repeat_complaints
 from requestlake.operators.validation import claims, shuffle_lean
 from requestlake.plans.serve import run_serving
 from requestlake.plans.validate import run_validation
-from requestlake.queries import streams
+from requestlake.queries import ingestion, streams
 from requestlake.queries.dataset import Dataset
 from requestlake.schemas import CLEAN_SCHEMA
 from requestlake.session import TASK_BYTES, checkpointed
@@ -141,3 +141,7 @@ def test_a_small_dataset_leaves_the_session_alone(spark, dataset):
 def test_troubles_reported_once_stay_out_of_the_timeline(spark, data):
     requests = checkpointed(data.clean())
     assert support.shuffled_bytes(spark, lambda: repeat_complaints(requests).count()) < ROWS * 32
+
+
+def test_a_scan_is_landed_as_compressed_json(spark, dataset):
+    assert len(gzipped_records(ingestion.land_raw(spark, dataset))) == ROWS + 1
