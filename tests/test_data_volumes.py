@@ -145,3 +145,8 @@ def test_troubles_reported_once_stay_out_of_the_timeline(spark, data):
 
 def test_a_scan_is_landed_as_compressed_json(spark, dataset):
     assert len(gzipped_records(ingestion.land_raw(spark, dataset))) == ROWS + 1
+
+
+def test_streamed_validation_shuffles_each_text_once(spark, dataset):
+    moved = support.shuffled_bytes(spark, lambda: streams.stream_validation(spark, dataset))
+    assert moved < 2 * TEXT_BYTES
