@@ -9,6 +9,7 @@ from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from requestlake.operators.changes import current_portal_requests, upsert_requests
 from requestlake.operators.quality import rejected_records
@@ -16,7 +17,7 @@ from requestlake.operators.service_levels import repeat_complaints
 from requestlake.operators.validation import claims, shuffle_lean
 from requestlake.plans.serve import run_serving
 from requestlake.plans.validate import run_validation
-from requestlake.queries import ingestion, streams
+from requestlake.queries import ingestion, streams, validation
 from requestlake.queries.dataset import Dataset
 from requestlake.schemas import CLEAN_SCHEMA
 from requestlake.session import TASK_BYTES, checkpointed
@@ -150,3 +151,12 @@ def test_a_scan_is_landed_as_compressed_json(spark, dataset):
 def test_streamed_validation_shuffles_each_text_once(spark, dataset):
     moved = support.shuffled_bytes(spark, lambda: streams.stream_validation(spark, dataset))
     assert moved < 2 * TEXT_BYTES
+
+
+def most_rows_in_a_task(frame):
+    return max(n for _, n in checkpointed(frame).groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_first_records_are_chosen_in_small_tasks(cramped, dataset):
+    assert most_rows_in_a_task(validation.drop_missing_required(cramped, dataset)) < ROWS / 10
+    assert most_rows_in_a_task(validation.dedup_keep_first(cramped, dataset)) < ROWS / 10
