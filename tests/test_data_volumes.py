@@ -160,3 +160,7 @@ def most_rows_in_a_task(frame):
 def test_first_records_are_chosen_in_small_tasks(cramped, dataset):
     assert most_rows_in_a_task(validation.drop_missing_required(cramped, dataset)) < ROWS / 10
     assert most_rows_in_a_task(validation.dedup_keep_first(cramped, dataset)) < ROWS / 10
+
+
+def test_requests_are_validated_in_small_tasks(cramped, dataset):
+    assert most_rows_in_a_task(validation.validate(cramped, dataset)) < ROWS / 10
