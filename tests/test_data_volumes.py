@@ -164,3 +164,8 @@ def test_first_records_are_chosen_in_small_tasks(cramped, dataset):
 
 def test_requests_are_validated_in_small_tasks(cramped, dataset):
     assert most_rows_in_a_task(validation.validate(cramped, dataset)) < ROWS / 10
+
+
+def test_a_year_is_landed_as_compressed_json(spark, dataset):
+    records = gzipped_records(ingestion.ingest_trailing_year_job(spark, dataset))
+    assert sorted(record["source_pos"] for record in records) == list(range(ROWS + 1))
