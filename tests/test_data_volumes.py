@@ -17,7 +17,7 @@ from requestlake.operators.service_levels import repeat_complaints
 from requestlake.operators.validation import claims, shuffle_lean
 from requestlake.plans.serve import run_serving
 from requestlake.plans.validate import run_validation
-from requestlake.queries import ingestion, streams, validation
+from requestlake.queries import audits, ingestion, streams, validation
 from requestlake.queries.dataset import Dataset
 from requestlake.schemas import CLEAN_SCHEMA
 from requestlake.session import TASK_BYTES, checkpointed
@@ -169,3 +169,9 @@ def test_requests_are_validated_in_small_tasks(cramped, dataset):
 def test_a_year_is_landed_as_compressed_json(spark, dataset):
     records = gzipped_records(ingestion.ingest_trailing_year_job(spark, dataset))
     assert sorted(record["source_pos"] for record in records) == list(range(ROWS + 1))
+
+
+def test_fields_are_profiled_in_small_tasks(cramped, dataset):
+    profile = audits.raw_field_profile(cramped, dataset)
+    assert ", 1), ENSURE_REQUIREMENTS" not in support.physical_plan(profile)
+    assert ("descriptor", ROWS + 1) in support.tuples(profile, "field_name", "distinct_values")
