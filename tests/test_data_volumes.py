@@ -15,6 +15,7 @@ from requestlake.operators.changes import current_portal_requests, upsert_reques
 from requestlake.operators.quality import rejected_records
 from requestlake.operators.service_levels import repeat_complaints
 from requestlake.operators.validation import claims, shuffle_lean
+from requestlake.plans.ingest import ingest_trailing_year
 from requestlake.plans.serve import run_serving
 from requestlake.plans.validate import run_validation
 from requestlake.queries import audits, ingestion, streams, validation
@@ -22,7 +23,10 @@ from requestlake.queries.dataset import Dataset
 from requestlake.schemas import CLEAN_SCHEMA
 from requestlake.session import TASK_BYTES, checkpointed
 from requestlake.sources.clean_layer import CleanLayer
+from requestlake.sources.portal import TablePortal
+from requestlake.sources.raw_layer import RawLayer
 from requestlake.sources.served import ServedTables
+from requestlake.sources.tables import WRITE_OPTIONS
 from tests import support
 
 NOW = datetime(2025, 7, 20)
@@ -175,3 +179,15 @@ def test_fields_are_profiled_in_small_tasks(cramped, dataset):
     profile = audits.raw_field_profile(cramped, dataset)
     assert ", 1), ENSURE_REQUIREMENTS" not in support.physical_plan(profile)
     assert ("descriptor", ROWS + 1) in support.tuples(profile, "field_name", "distinct_values")
+
+
+def test_compressed_months_join_those_that_landed_as_plain_json(spark, data, folder, monkeypatch):
+    moved = F.replace("created_date", F.lit("-01-"), F.lit("-02-"))
+    portal = TablePortal(data.portal().union(data.portal().withColumn("created_date", moved)))
+    with monkeypatch.context() as plain:
+        plain.setitem(WRITE_OPTIONS, "json", {})
+        ingest_trailing_year(portal, folder, datetime(2025, 2, 1))
+    ingest_trailing_year(portal, folder, NOW)
+    layer = RawLayer(spark, folder)
+    assert len(gzipped_records(layer.pulled(["202502"]))) == ROWS + 1
+    assert layer.records().dropna(subset="unique_key").count() == 2 * (ROWS + 1)
