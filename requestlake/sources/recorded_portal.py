@@ -11,12 +11,13 @@ from requestlake.functions.json_arrays import request_array
 from requestlake.operators.joins import broadcast_if_small
 from requestlake.operators.windows import MonthWindow
 from requestlake.session import checkpointed
+from requestlake.sources.portal import Portal
 
 _WINDOWS_SCHEMA = "file_month string, window_start timestamp_ntz, window_end timestamp_ntz"
 _WINDOW = ["window_start", "window_end"]
 
 
-class RecordedPortal:
+class RecordedPortal(Portal):
     """Puts month windows together from logged pages, by the rules of a live pull.
 
     An answer is sound if its status is 200 and its body one whole array of objects. The latest

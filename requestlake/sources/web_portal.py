@@ -10,6 +10,7 @@ from requestlake.functions.times import portal_time_text
 from requestlake.operators.windows import MonthWindow
 from requestlake.schemas import RECORD_SCHEMA, REQUEST_FIELDS
 from requestlake.session import checkpointed
+from requestlake.sources.portal import Portal
 from requestlake.sources.web_source import SodaSource
 
 # ":id" is the service's own row number. It keeps rows with equal values in one order.
@@ -17,7 +18,7 @@ KEY_ORDER = "unique_key,:id"
 NEWEST_FIRST = "created_date DESC,unique_key,:id"
 
 
-class WebPortal:
+class WebPortal(Portal):
     """Reads pages on the executors, over at most ``connections`` connections at a time.
 
     ``options`` go to the data source, for example ``token``, ``page_size``, ``pause`` and

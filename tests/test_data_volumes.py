@@ -21,7 +21,7 @@ from requestlake.plans.validate import run_validation
 from requestlake.queries import audits, ingestion, streams, validation
 from requestlake.queries.dataset import Dataset
 from requestlake.schemas import CLEAN_SCHEMA
-from requestlake.session import TASK_BYTES, checkpointed
+from requestlake.session import TASK_BYTES, checkpointed, shared_folder
 from requestlake.sources.clean_layer import CleanLayer
 from requestlake.sources.portal import TablePortal
 from requestlake.sources.raw_layer import RawLayer
@@ -175,6 +175,27 @@ def test_a_year_is_landed_as_compressed_json(spark, dataset):
     assert sorted(record["source_pos"] for record in records) == list(range(ROWS + 1))
 
 
+def test_a_pull_keeps_its_sorted_rows_compressed_until_they_have_landed(
+    spark, data, folder, monkeypatch
+):
+    shared_folder(spark)
+    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    earlier, land, kept = set(checkpoints.rglob("part-*")), RawLayer.land, {}
+
+    def watched(layer, records, windows):
+        read = {Path(unquote(urlparse(name).path)) for name in records.inputFiles()}
+        for path in read | (set(checkpoints.rglob("part-*")) - earlier):
+            kept[path] = path.stat().st_size
+        land(layer, records, windows)
+
+    monkeypatch.setattr(RawLayer, "land", watched)
+    ingest_trailing_year(TablePortal(data.portal()), folder, NOW)
+    assert 0 < sum(kept.values()) < 0.75 * TEXT_BYTES
+    assert not any(path.exists() for path in kept)
+    places = support.tuples(RawLayer(spark, folder).records(), "source_pos")
+    assert places == [(place,) for place in range(ROWS + 1)]
+
+
 def test_fields_are_profiled_in_small_tasks(cramped, dataset):
     profile = audits.raw_field_profile(cramped, dataset)
     assert ", 1), ENSURE_REQUIREMENTS" not in support.physical_plan(profile)
