stream_incident_sessions: join only recurring keys to incidents

Symptom: A batch of 0.07 GB of portal rows wrote 818 MB of shuffle and read 907 MB.
Evidence: Five of the nine large shuffles, 466 MB, merged the copies of a key, joined reports to their incidents and counted distinct keys. Every report took that path, also one whose key occurs once.
Fix: Compare key hashes first. Spans and counts of single keys now add up from the slots, and only repeated keys are merged, joined to their incidents and counted distinctly. Hot keys are still salted, and the stored tables keep their layout.
Effect: at 1 GB of input CPU 1294 -> 1034 s, shuffle 7.66 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.29 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 155 -> 168 MB; at 6 GB of input CPU 5323 -> 3901 s, shuffle 44.42 -> 14.43 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.40 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 159 -> 202 MB; with hot keys, at 1 GB of input CPU 1180 -> 723 s, shuffle 7.48 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 155 -> 168 MB.

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from requestlake.functions import ColumnOrName
 from requestlake.functions.text import normalize_text
 from requestlake.functions.times import day_of, parse_timestamp
-from requestlake.operators.joins import Lookup, broadcast_if_small
+from requestlake.operators.joins import Lookup, broadcast_if_small, split_by_repeats
 from requestlake.session import checkpointed
 from requestlake.streaming.base import BatchMark, TableUpdateJob
 
@@ -62,15 +62,20 @@ class IncidentTracker(TableUpdateJob):
         # The reports go last, so a repeated batch finds them as they were the first time.
         if not mark.is_missing_from(self._reports):
             return
-        new = checkpointed(
-            batch.groupBy(*_PLACE, self._slot("created").alias("slot"), "unique_key").agg(
-                F.min("created").alias("first_created"), F.max("created").alias("last_created")
+        arrivals = checkpointed(batch.select(*_PLACE, "unique_key", "created"))
+        new = _distinct_reports(
+            arrivals.select(
+                *_PLACE,
+                self._slot("created").alias("slot"),
+                "unique_key",
+                F.col("created").alias("first_created"),
+                F.col("created").alias("last_created"),
             )
         )
         if mark.is_missing_from(self._incidents):
             files, rows = self._reopen(new) if self._reports.exists() else ([], self._group(new))
             self._incidents.replace_files(files, self._incidents.in_key_order(rows), mark.notes)
-        self._reports.append(self._reports.in_key_order(new), mark.notes)
+        self._reports.append(self._reports.in_key_order(new.drop("recurs")), mark.notes)
 
     def result(self) -> DataFrame:
         incidents = self._incidents.read().drop("slot", "last_slot")
@@ -101,27 +106,66 @@ class IncidentTracker(TableUpdateJob):
         sizes = earlier.groupBy(*slot).agg(F.count("*").alias("n"))
         marked = sizes.join(stale_slots.hint("merge"), slot, "left")
         reopened = Lookup(marked, slot, F.col("is_stale")).attach(earlier, ["unique_key"])
+        reports = new.drop("recurs").unionByName(checkpointed(reopened.drop("is_stale")))
 
         untouched = nearby.join(broadcast_if_small(stale.select(*slot)), slot, "left_anti")
-        return files, self._group(new.unionByName(reopened.drop("is_stale"))).unionByName(untouched)
+        return files, self._group(_distinct_reports(reports)).unionByName(untouched)
 
     def _group(self, reports: DataFrame) -> DataFrame:
-        first = F.min("first_created").alias("first_created")
-        last = F.max("last_created").alias("last_created")
+        """Find the incidents of ``_distinct_reports``.
+
+        An incident's span and its keys that do not recur add up from its slots. Only recurring keys
+        are joined to their incidents, to be counted once in each.
+        """
+        slot, recurs = [*_PLACE, "slot"], F.col("recurs")
         in_time_order = Window.partitionBy(*_PLACE).orderBy("slot")
+        in_incident = Window.partitionBy(*_PLACE, "incident")
         gap = F.col("first_created") - F.lag("last_created").over(in_time_order)
-        slots = (
-            reports.groupBy(*_PLACE, "slot")
-            .agg(first, last, F.count("*").alias("n"))
+        of_incident = {
+            "first_created": F.min("first_created").over(in_incident),
+            "last_created": F.max("last_created").over(in_incident),
+            "reports": F.sum("reports").over(in_incident),
+            "is_counted": F.sum("n").over(in_incident) == 0,
+        }
+        # A fully counted incident keeps its first slot, any other its slots with keys to count.
+        is_first, has_recurring = F.col("slot") == self._slot("first_created"), F.col("n") > 0
+        slots = checkpointed(
+            reports.groupBy(*slot)
+            .agg(*_span(), F.count_if(~recurs).alias("reports"), F.count_if(recurs).alias("n"))
             .withColumn("opens", gap > F.make_dt_interval(hours=F.lit(self._quiet_hours)))
-            .select(*_PLACE, "slot", "n", F.count_if("opens").over(in_time_order).alias("incident"))
+            .withColumn("incident", F.count_if("opens").over(in_time_order))
+            .withColumns(of_incident)
+            .where((F.col("is_counted") & is_first) | has_recurring)
+            .drop("opens", "incident", "is_counted")
+        )
+        recounted = (
+            Lookup(slots, slot, wanted=has_recurring)
+            .attach(reports.where(recurs).select(*slot, "unique_key"), ["unique_key"])
+            .groupBy(*_PLACE, "first_created", "last_created")
+            .agg((F.max("reports") + F.count_distinct("unique_key")).alias("reports"))
         )
         return (
-            Lookup(slots, [*_PLACE, "slot"])
-            .attach(reports, ["unique_key"])
-            .groupBy(*_PLACE, "incident")
-            .agg(first, last, F.count_distinct("unique_key").alias("reports"))
+            slots.where(~has_recurring)
+            .drop("slot", "n")
+            .unionByName(recounted)
             .withColumn("slot", self._slot("first_created"))
             .withColumn("last_slot", self._slot("last_created"))
-            .drop("incident")
         )
+
+
+def _distinct_reports(stored: DataFrame) -> DataFrame:
+    """Give one row per place, slot and key. A key ``recurs`` if it has several slots in its place.
+
+    A report that is alone with its key is not shuffled.
+    """
+    single, contested = split_by_repeats(stored, "unique_key")
+    recurs = F.count("*").over(Window.partitionBy(*_PLACE, "unique_key")) > 1
+    merged = checkpointed(
+        contested.groupBy(*_PLACE, "slot", "unique_key").agg(*_span()).withColumn("recurs", recurs)
+    )
+    return single.withColumn("recurs", F.lit(False)).unionByName(merged)
+
+
+def _span() -> tuple[Column, Column]:
+    first, last = F.min("first_created"), F.max("last_created")
+    return first.alias("first_created"), last.alias("last_created")
