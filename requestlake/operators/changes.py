@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from requestlake.functions.times import month_key, parse_timestamp
@@ -53,8 +53,12 @@ def repulled_requests(
     return conform(drop_claimed(candidates, staying), now, rules)
 
 
-def upsert_requests(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Merge two tables with unique keys. ``action`` is inserted, updated or unchanged."""
+def upsert_requests(target: DataFrame, source: DataFrame, by_key: bool = True) -> DataFrame:
+    """Merge two tables with unique keys. ``action`` is inserted, updated or unchanged.
+
+    Each table is read once. With ``by_key`` the result still lies by key, so storing it needs no
+    further shuffle. A result that is only read can do without that, and takes a plain full join.
+    """
     values = [name for name in target.columns if name != "unique_key"]
     old = target.select("unique_key", F.struct(*values).alias("old"))
     new = source.select("unique_key", F.struct(*values).alias("new"))
@@ -65,17 +69,31 @@ def upsert_requests(target: DataFrame, source: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     kept = F.when(F.col("action") == "unchanged", F.col("old")).otherwise(F.col("new"))
-    # Unlike a full join, both halves still lie by key, so storing them needs no further shuffle.
-    known = join_by_request(old, new, "left")
-    unknown = join_by_request(new, old, "left_anti")
+    pairs = _paired_by_key(old, new) if by_key else join_by_request(old, new, "full")
     return (
-        unknown.unionByName(known, allowMissingColumns=True)
-        .withColumn("action", action)
+        pairs.withColumn("action", action)
         .select("unique_key", kept.alias("kept"), "action")
         .select("unique_key", "kept.*", "action")
     )
 
 
+def _paired_by_key(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Pair unique keys as a full join does, after which Spark would forget that rows lie by key."""
+    # Spark skips this shuffle for a side that already lies by key in as many partitions.
+    old, new = old.repartition("unique_key"), new.repartition("unique_key")
+    has_key, is_old = F.isnotnull("unique_key"), F.isnotnull("old")
+    old_first = Window.partitionBy("unique_key").orderBy(is_old.desc())
+    partner = F.when(has_key, F.lead("new").over(old_first))
+    is_taken = has_key & ~is_old & F.lag(is_old, default=False).over(old_first)
+    # A union that begins with a catalog table loses its partitioning, so the new rows lead.
+    return (
+        new.unionByName(old, allowMissingColumns=True)
+        .withColumns({"new": F.coalesce("new", partner), "is_taken": is_taken})
+        .where("NOT is_taken")
+        .drop("is_taken")
+    )
+
+
 def _usable(portal_rows: DataFrame) -> DataFrame:
     is_dated = parse_timestamp("created_date").isNotNull()
     return portal_rows.where(F.isnotnull("unique_key") & is_dated)
